@@ -1,0 +1,70 @@
+"""A sparse logistic model of failure over numbers and named facts.
+
+Examples have `numbers`, an array of fixed length, and `terms`, an array of strings such as
+`passed:l3_s33`. Failures are rare and most of the thousands of inputs are noise, so an L1 penalty keeps
+only those with clear evidence. The log-odds are a plain sum, which makes every score explainable.
+"""
+
+import math
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickline.models.evaluation import is_held_out, is_labelled, ranking_quality
+from tickline.sources.files import join
+from tickline.sources.lake import PARQUET
+from tickline.sources.reports import report
+from tickline.sources.workspace import materialize
+
+MAX_TERMS = 1 << 15
+MIN_TERM_PRODUCTS = 50
+
+# An input gets a weight once its tie to failure is about this many standard errors from none.
+EVIDENCE = 2.5
+
+
+def fit(examples: DataFrame, folder: str) -> None:
+    """Learn from the labelled examples that aren't held out, and save the model in the folder."""
+    learning = _with_vectors(materialize(examples.where(is_labelled() & ~is_held_out())))
+    count, failure_rate = learning.agg(F.count("*"), F.avg("response")).first()
+    if not count:
+        raise ValueError("There is no labelled product to learn from")
+    penalty = EVIDENCE * math.sqrt(failure_rate * (1 - failure_rate) / count)
+    stages = [
+        CountVectorizer(inputCol="terms", outputCol="facts", binary=True, minDF=MIN_TERM_PRODUCTS, vocabSize=MAX_TERMS),
+        VectorAssembler(inputCols=["vector", "facts"], outputCol="features"),
+        LogisticRegression(labelCol="response", regParam=penalty, elasticNetParam=1.0, maxIter=30, tol=1e-5),
+    ]
+    Pipeline(stages=stages).fit(learning).write().overwrite().save(join(folder, "model"))
+
+
+def load(folder: str) -> PipelineModel:
+    return PipelineModel.load(join(folder, "model"))
+
+
+def with_scores(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    """The examples with their input vector `features` and their chance of failure, `score`."""
+    return model.transform(_with_vectors(examples)).withColumn("score", vector_to_array("probability")[1])
+
+
+def score_held_out(model: PipelineModel, examples: DataFrame, folder: str) -> DataFrame:
+    """Store `id, response, score` for the held-out products, and report how well the scores rank them."""
+    scored = with_scores(model, examples.where(is_held_out())).select("id", "response", "score")
+    scores = PARQUET.write(scored, join(folder, "scores"))
+    report(scores.sparkSession, folder, "held_out", ranking_quality(scores))
+    return scores
+
+
+def weights(model: PipelineModel, number_names: list[str]) -> list[tuple[int, str, float]]:
+    """Position in `features`, name and weight of each input that the model uses."""
+    names = [*number_names, *model.stages[0].vocabulary]
+    coefficients = model.stages[-1].coefficients.toArray().tolist()
+    return [(position, names[position], weight) for position, weight in enumerate(coefficients) if weight]
+
+
+def _with_vectors(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("vector", array_to_vector("numbers"))
