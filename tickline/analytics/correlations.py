@@ -25,7 +25,7 @@ _SUMMARY_COLUMNS = "a bigint, b bigint, n bigint, squares_ab double, " + ", ".jo
 
 def sensor_correlations(measurements: Measurements, min_products: int = 30) -> DataFrame:
     """`column_a, column_b, n_both, correlation` (Pearson's); null if a sensor is constant on the shared products."""
-    summaries = measurements.products.select("values").mapInArrow(_summarize_pairs, _SUMMARY_COLUMNS)
+    summaries = measurements.products.select("cells").mapInArrow(_summarize_pairs, _SUMMARY_COLUMNS)
     pair = Window.partitionBy("a", "b")
     n = F.col("n")
     for side in "ab":
@@ -118,7 +118,7 @@ def _summarize_pairs(batches: Iterator[pa.RecordBatch], rows_at_once: int = 1024
     sums = None
     for batch in batches:
         for start in range(0, batch.num_rows, rows_at_once):
-            values = to_matrix(batch.column("values").slice(start, rows_at_once))
+            values = to_matrix(batch.column("cells").slice(start, rows_at_once))
             sums = sums or _PairSums(values.shape[1])
             sums.add(values)
     if sums:

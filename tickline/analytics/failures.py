@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 
 from tickline.analytics.routes import product_paths
 from tickline.functions.clock import DAY, PLANT_CLOCK, Clock, shift_name
-from tickline.functions.expressions import cells_of, constant_array
 from tickline.functions.stations import route_text
 from tickline.operators.components import connected_components
-from tickline.operators.events import EVENT_ORDER, first_ticks, station_passes, tick_arrays, visited_tokens
+from tickline.operators.events import EVENT_ORDER, first_ticks, fold_dates, melt_events, station_passes, visited_tokens
 from tickline.operators.joins import look_up
 from tickline.operators.labels import FAILED, with_labels
 from tickline.operators.missing import FILL_WORD
 from tickline.operators.series import fill_gaps
 from tickline.operators.subsequences import frequent_subsequences
-from tickline.operators.wide import cell_columns
+from tickline.operators.wide import Folded
 from tickline.sources.workspace import materialize
 
 
@@ -61,17 +60,16 @@ def by_shift(date: DataFrame, labels: DataFrame, clock: Clock = PLANT_CLOCK) ->
 
 def by_category(categorical: DataFrame, labels: DataFrame, fill_word: str = FILL_WORD) -> DataFrame:
     """Per column and code, however rare. Null cells count as the fill word."""
-    names = cell_columns(categorical)
-    products = categorical.select("id", cells_of(names, "string").alias("codes")).dropDuplicates(["id"])
-    cells = with_labels(products, labels).select("response", F.posexplode_outer("codes").alias("position", "code"))
-    rates = _failure_rates(cells, "position", F.coalesce("code", F.lit(fill_word)).alias("code"))
-    return rates.select(constant_array(names, "string")[F.col("position")].alias("column_name"), *rates.columns[1:])
+    products = Folded.of(categorical).once_per_id()
+    cells = products.with_rows(with_labels(products.rows, labels)).melt()
+    rates = _failure_rates(cells, "position", F.coalesce("cell", F.lit(fill_word)).alias("code"))
+    return rates.select(products.column_name(), *rates.columns[1:])
 
 
 def by_day(date: DataFrame, labels: DataFrame, clock: Clock = PLANT_CLOCK) -> DataFrame:
     """Per day on which products had their last event, empty days included, and over the last seven days."""
-    rows, _ = tick_arrays(date)
-    finished = rows.groupBy("id").agg(clock.day_index(F.max(F.array_max("ticks"))).alias("day_index")).dropna()
+    last_day = clock.day_index(F.max(F.array_max("cells")))
+    finished = fold_dates(date).rows.groupBy("id").agg(last_day.alias("day_index")).dropna()
     days = fill_gaps(with_labels(finished, labels).groupBy("day_index").agg(*_outcomes()), [], "day_index")
     week = Window.orderBy("day_index").rowsBetween(-6, 0)
     weekly_rate = F.try_divide(F.sum("failed").over(week), F.sum("labelled").over(week))
@@ -131,15 +129,15 @@ def station_sets(
 
 def outbreaks(date: DataFrame, labels: DataFrame) -> DataFrame:
     """Groups of failed products that were at one station in the same tick, directly or through each other."""
-    rows, stations = tick_arrays(date)
+    folded = fold_dates(date)
     failed_ids = labels.groupBy("id").agg(F.max("response").alias("response")).where(F.col("response") == FAILED)
-    failed = materialize(look_up(rows, failed_ids, "id", "semi").dropDuplicates(["id"]))
-    moments = station_passes(failed, stations, "ticks").select("id", *EVENT_ORDER)
+    failed = materialize(look_up(folded.rows, failed_ids, "id", "semi").dropDuplicates(["id"]))
+    moments = melt_events(folded.with_rows(failed))
     # Tying each product to the lowest id of its moment connects the same products as all pairs would.
     lowest = moments.groupBy(*EVENT_ORDER).agg(F.min("id").alias("lowest"))
     roots = connected_components(look_up(moments, lowest, list(EVENT_ORDER), "inner").select("id", "lowest"))
     members = (
-        failed.select("id", F.array_min("ticks").alias("first_tick"), F.array_max("ticks").alias("last_tick"))
+        failed.select("id", F.array_min("cells").alias("first_tick"), F.array_max("cells").alias("last_tick"))
         .dropna()
         .join(roots.withColumnRenamed("node", "id"), "id", "left")
         .withColumn("outbreak_id", F.coalesce("root", "id"))

@@ -19,10 +19,10 @@ from tickline.operators.timeline import Timeline
 def visits(feed: DataFrame, clock: Clock = PLANT_CLOCK) -> DataFrame:
     """Every visit, numbered per product, with the time spent there and the wait since the visit before."""
     timeline = Timeline.fit(feed, "id", FEED_ORDER)
-    events = timeline.scan(feed_events(feed), previous=EVENT_ORDER).withColumn("arrives", changes_station().cast("int"))
+    events = timeline.with_previous(feed_events(feed)).withColumn("arrives", changes_station().cast("int"))
     wait = F.when(F.col("arrives") == 1, F.col("tick") - F.col("prev_tick"))
     return (
-        timeline.scan(events, totals={"visit_no": "arrives"})
+        timeline.with_total(events, "visit_no", F.col("arrives"))
         .groupBy("id", F.col("visit_no").cast("int").alias("visit_no"), "line", "station")
         .agg(
             F.min("tick").alias("first_tick"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickline.functions.clock import PLANT_CLOCK, Clock
 from tickline.functions.expressions import constant_array, div
-from tickline.functions.stations import path_id, route_text
+from tickline.functions.stations import path_id, route_text, token
 from tickline.operators.events import first_ticks, product_readings
 from tickline.operators.feed import route_steps
 from tickline.operators.packing import WIDE_LENGTH, date_heads, reading_tokens, tick_gaps
@@ -23,18 +23,19 @@ _FIRST_LETTER = 0x4E00
 
 def cycle_times(date: DataFrame, clock: Clock = PLANT_CLOCK) -> DataFrame:
     """Per product: entry, exit, time through the plant, longest wait, number of stations and lines taken."""
-    ticks, lines, tokens = F.col("readings.tick"), F.col("readings.line"), reading_tokens("readings")
-    lines_before = F.array_prepend(lines, F.lit(None).cast("int"))
-    line_changes = F.zip_with(lines, lines_before, lambda line, before: F.nullif(line, before))
+    ticks, lines = F.col("readings.tick"), F.col("readings.line")
+    first, last = F.element_at("readings", 1), F.element_at("readings", -1)
+    places = F.zip_with(lines, "readings.station", lambda line, number: F.shiftleft(line.cast("long"), 32) + number)
+    line_changes = F.zip_with(lines, F.array_prepend(lines, None), lambda line, before: F.nullif(line, before))
     return product_readings(date).select(
         "id",
-        F.array_min(ticks).alias("first_tick"),
-        F.array_max(ticks).alias("last_tick"),
-        F.element_at(tokens, 1).alias("entry_token"),
-        F.element_at(tokens, -1).alias("exit_token"),
-        clock.minutes(F.array_max(ticks) - F.array_min(ticks)).alias("cycle_min"),
+        first["tick"].alias("first_tick"),
+        last["tick"].alias("last_tick"),
+        token(first["line"], first["station"]).alias("entry_token"),
+        token(last["line"], last["station"]).alias("exit_token"),
+        clock.minutes(last["tick"] - first["tick"]).alias("cycle_min"),
         clock.minutes(F.array_max(tick_gaps(ticks))).alias("longest_gap_min"),
-        F.size(F.array_distinct(F.arrays_zip(lines, "readings.station"))).alias("n_stations"),
+        F.size(F.array_distinct(places)).alias("n_stations"),
         F.array_compact(line_changes).alias("line_route"),
     )
 
@@ -68,7 +69,7 @@ def route_deviation(date: DataFrame) -> DataFrame:
 
     def spelled(route: str) -> Column:
         """One letter per token, so that Spark's string edit distance applies."""
-        return F.array_join(F.transform(route, lambda token: letters[token]), "")
+        return F.array_join(F.transform(route, lambda stop: letters[stop]), "")
 
     # There is one usual route per line, and the lines come from the column names.
     return routes.join(F.broadcast(usual_routes), "line_key", "left").select(

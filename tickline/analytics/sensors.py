@@ -3,6 +3,9 @@
 Statistics cover finite readings only.
 """
 
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,7 +85,7 @@ def failure_signal(measurements: Measurements) -> DataFrame:
         .groupBy("sensor", "reading")
         .agg(F.count_if(response == FAILED).alias("failed"), F.count_if(response == PASSED).alias("passed"))
     )
-    counted = Timeline.fit(histogram, "sensor", ["reading"]).scan(histogram, totals={"passed_so_far": "passed"})
+    counted = Timeline.fit(histogram, "sensor", ["reading"]).with_total(histogram, "passed_so_far", passed)
     wins = F.sum(failed * (F.col("passed_so_far") - passed / 2))
     sensors = counted.groupBy("sensor").agg(
         F.sum(failed).alias("n_failed"),
@@ -129,18 +132,23 @@ def weekly_drift(measurements: Measurements, date: DataFrame, clock: Clock = PLA
 def control_chart_alarms(
     measurements: Measurements, date: DataFrame, history: int = 50, sigmas: float = 3.0, block_rows: int = 10_000
 ) -> DataFrame:
-    """The readings that lie more than `sigmas` standard deviations from the mean of their sensor's last `history`."""
+    """The readings that lie more than `sigmas` standard deviations from the mean of their sensor's last `history`.
+
+    Spark ranks the readings and cuts them into overlapping blocks. Within a block NumPy slides the window,
+    some ten times faster than a window function, which would add up each frame row by row.
+    """
+
+    def alarms(block: pa.Table) -> pa.Table:
+        block = block.sort_by("rank").select(["sensor", "id", "tick", "reading"])
+        values = block.column("reading").to_numpy()
+        # A block's first rows are history only: either borrowed from the block before, or the sensor's very first.
+        histories = sliding_window_view(values[:-1], history) if len(values) > history else np.empty((0, history))
+        offsets = histories - histories[:, :1]
+        mean, std = histories[:, 0] + offsets.mean(axis=1), offsets.std(axis=1, ddof=1)
+        judged = block.slice(history).append_column("history_mean", [mean]).append_column("history_std", [std])
+        return judged.filter((std > 0) & (np.abs(values[history:] - mean) > sigmas * std))
+
     readings = materialize(measurements.dated_readings(date))
-    timeline = Timeline.fit(readings, "sensor", ["tick", "id"])
-    ranked = timeline.scan(readings.withColumn("one", F.lit(1)), totals={"rank": "one"})
-    blocks = RankBlocks("sensor", history, block_rows)
-    recent = blocks.window.rowsBetween(-history, -1)
-    judged = blocks.overlapping(ranked).withColumns(
-        {"history_mean": F.avg("reading").over(recent), "history_std": F.stddev("reading").over(recent)}
-    )
-    alarms = blocks.trim(judged).where(
-        (F.col("rank") > history)
-        & (F.col("history_std") > 0)
-        & (F.abs(F.col("reading") - F.col("history_mean")) > sigmas * F.col("history_std"))
-    )
-    return measurements.named(alarms.select("sensor", "id", "tick", "reading", "history_mean", "history_std"))
+    ranked = Timeline.fit(readings, "sensor", ["tick", "id"]).with_total(readings, "rank")
+    columns = "sensor int, id bigint, tick bigint, reading double, history_mean double, history_std double"
+    return measurements.named(RankBlocks("sensor", history, block_rows).groups(ranked).applyInArrow(alarms, columns))

@@ -12,7 +12,7 @@ from tickline.operators.joins import look_up
 from tickline.operators.keys import product_keys
 from tickline.operators.missing import null_map
 from tickline.operators.packing import date_heads, reading_tokens
-from tickline.operators.wide import cell_columns, text_columns
+from tickline.operators.wide import Folded, text_columns
 from tickline.session import side_by_side
 from tickline.sources.lake import LAKE_PARTITIONS
 from tickline.sources.tables import CATEGORICAL, DATE, small_table
@@ -97,11 +97,12 @@ def identical_columns(table: DataFrame, fingerprint_bits: int = 22) -> list[list
     One scan sums a hash of id and cell per column, small enough not to overflow. Columns with equal sums
     are then compared cell by cell with the first of them, so a collision costs a scan but is never wrong.
     """
-    names = cell_columns(table)
-    sums = (f"sum(shiftright(xxhash64(id, {quoted(name)}), {64 - fingerprint_bits}))" for name in names)
-    by_fingerprint: dict[int, list[str]] = {}
-    for name, fingerprint in zip(names, table.agg(array_of(sums, "bigint")).first()[0], strict=True):
-        by_fingerprint.setdefault(fingerprint, []).append(name)
+    folded = Folded.of(table)
+    small_hash = F.shiftright(F.xxhash64("id", "cell"), 64 - fingerprint_bits)
+    fingerprints = dict(folded.melt().where(F.col("cell").isNotNull()).groupBy("position").agg(F.sum(small_hash)).collect())
+    by_fingerprint: dict[int | None, list[str]] = {}
+    for position, name in enumerate(folded.names):
+        by_fingerprint.setdefault(fingerprints.get(position), []).append(name)
 
     groups, candidates = [], list(by_fingerprint.values())
     while pairs := [(first, name) for first, *others in candidates for name in others]:

@@ -7,7 +7,9 @@ from fractions import Fraction
 from pathlib import Path
 from typing import Any
 
-from tickline.functions.clock import Clock
+from pyspark.sql import Column
+
+from tickline.functions.clock import DAY, Clock
 from tickline.operators.missing import FILL_WORD
 from tickline.operators.packing import WIDE_LENGTH, sequence_table_name
 from tickline.sources.files import join
@@ -33,6 +35,7 @@ class Settings:
     decimal_ticks: bool = False
     minutes_per_tick: int = 6
     max_length: int = WIDE_LENGTH
+    partition_days: int = 7
     experiment: str = "default"
     run_name: str = "ingest"
     tags: dict = field(default_factory=dict)
@@ -46,7 +49,7 @@ class Settings:
         ]
         problems += [
             f"{name} must be at least 1"
-            for name in ("minutes_per_tick", "max_length")
+            for name in ("minutes_per_tick", "max_length", "partition_days")
             if isinstance(getattr(self, name), int) and getattr(self, name) < 1
         ]
         if problems:
@@ -82,6 +85,10 @@ class Settings:
     def clock(self) -> Clock:
         return Clock(Fraction(self.minutes_per_tick, 100 if self.decimal_ticks else 1))
 
+    def period(self, tick: Column) -> Column:
+        """The partition that a tick belongs to in the tables that are kept up to date."""
+        return self.clock.period_index(tick, self.partition_days * DAY)
+
     def lake_path(self, table: str) -> str:
         self.require("lake_dir")
         return join(self.lake_dir, table)

@@ -4,6 +4,6 @@ import numpy as np
 import pyarrow as pa
 
 
-def to_matrix(arrays: pa.ListArray, dtype: type = np.float64) -> np.ndarray:
+def to_matrix(arrays: pa.ListArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a new matrix. Null elements become NaN."""
-    return arrays.flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(len(arrays), -1)
+    return arrays.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(arrays), -1)

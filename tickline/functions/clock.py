@@ -36,7 +36,8 @@ class Clock:
     def minutes(self, ticks: Column) -> Column:
         """The length of a number of ticks."""
         rate = Fraction(self.minutes_per_tick)
-        return ticks.cast("double") * rate.numerator / rate.denominator
+        scaled = ticks.cast("double") * float(rate.numerator)
+        return scaled if rate.denominator == 1 else scaled / rate.denominator
 
     def ticks(self, minutes: int) -> int:
         """How many ticks make the given minutes."""
@@ -45,14 +46,17 @@ class Clock:
             raise ValueError(f"{minutes} minutes are no whole number of {self.minutes_per_tick}-minute ticks")
         return count.numerator
 
+    def period_index(self, tick: Column, period_minutes: int) -> Column:
+        return floor_div(*self._in_periods(tick, period_minutes))
+
     def hour_index(self, tick: Column) -> Column:
-        return floor_div(*self._in_periods(tick, HOUR))
+        return self.period_index(tick, HOUR)
 
     def day_index(self, tick: Column) -> Column:
-        return floor_div(*self._in_periods(tick, DAY))
+        return self.period_index(tick, DAY)
 
     def week_index(self, tick: Column) -> Column:
-        return floor_div(*self._in_periods(tick, WEEK))
+        return self.period_index(tick, WEEK)
 
     def hour_of_day(self, tick: Column) -> Column:
         return (div(*self._in_periods(tick, HOUR)) % 24).cast("int")
@@ -66,7 +70,7 @@ class Clock:
 
     def _in_periods(self, tick: Column, period_minutes: int) -> tuple[Column, int]:
         rate = Fraction(self.minutes_per_tick) / period_minutes
-        return tick * rate.numerator, rate.denominator
+        return tick if rate.numerator == 1 else tick * rate.numerator, rate.denominator
 
 
 PLANT_CLOCK = Clock()

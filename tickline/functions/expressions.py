@@ -5,7 +5,7 @@ quicker than one JVM call per column.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,14 +31,8 @@ def constant_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def count_true_sql(conditions: Sequence[str]) -> str:
-    """SQL that counts the true conditions, as a balanced tree that stays shallow at any width."""
-    if not conditions:
-        return "0"
-    if len(conditions) == 1:
-        return f"if({conditions[0]}, 1, 0)"
-    middle = len(conditions) // 2
-    return f"({count_true_sql(conditions[:middle])} + {count_true_sql(conditions[middle:])})"
+def array_sum(values: Column | str, data_type: str = "double") -> Column:
+    return F.aggregate(values, F.lit(0).cast(data_type), lambda total, value: total + value)
 
 
 def div(dividend: Column, divisor: Column | int) -> Column:

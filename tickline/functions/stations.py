@@ -48,12 +48,12 @@ def columns_by_station(names: Iterable[str], rule: str = STATION_PREFIX) -> dict
     return dict(sorted(groups.items()))
 
 
-def date_columns(names: Iterable[str], rule: str = DATE_NAME) -> dict[Station, list[str]]:
-    """Like `columns_by_station`, for a table that is of no use without date columns."""
-    groups = columns_by_station(names, rule)
-    if not groups:
+def date_stations(names: Iterable[str], rule: str = DATE_NAME) -> list[Station | None]:
+    """Each name's station, None if it is no date column. Fails if none is."""
+    stations = [station_of(name, rule) for name in names]
+    if not any(stations):
         raise NoDateColumns(f"The table has no date column: no name matches {rule}")
-    return groups
+    return stations
 
 
 def station_array(stations: Iterable[Station | None]) -> Column:

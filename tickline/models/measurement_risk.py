@@ -1,32 +1,26 @@
-"""The chance of failure from a product's readings, codes and station times, and what drives it."""
+"""The chance of failure from a product's readings, codes and station times."""
 
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickline.functions.clock import PLANT_CLOCK, shift_name
-from tickline.functions.expressions import cells_of, constant_array, is_finite
+from tickline.functions.clock import PLANT_CLOCK, Clock, shift_name
+from tickline.functions.expressions import constant_array, is_finite
 from tickline.functions.stations import Station
-from tickline.models import additive
 from tickline.models.evaluation import is_held_out
 from tickline.models.scaling import Scaling
+from tickline.models.scorecard import Scorecard
 from tickline.operators.events import first_ticks
 from tickline.operators.measurements import Measurements
-from tickline.operators.wide import cell_columns
+from tickline.operators.wide import Folded
 from tickline.sources.files import Files, join
-from tickline.sources.tables import small_table
 from tickline.sources.workspace import materialize
 
 # Readings further out than this many standard deviations count as lying just there.
 MAX_DEVIATION = 4.0
 
-_EXPLANATION_COLUMNS = "scope string, id bigint, place int, feature string, contribution double"
-
 
 @dataclass(frozen=True)
 class Products:
@@ -38,128 +32,65 @@ class Products:
 
     @classmethod
     def of(cls, numeric: DataFrame, categorical: DataFrame, date: DataFrame) -> "Products":
-        measurements, code_names = Measurements.of(numeric), cell_columns(categorical)
-        codes = categorical.select("id", cells_of(code_names, "string").alias("codes")).dropDuplicates(["id"])
+        measurements, codes = Measurements.of(numeric), Folded.of(categorical).once_per_id()
         ticks, stations = first_ticks(date)
-        rows = materialize(measurements.products.join(codes, "id", "left").join(ticks, "id", "left"))
-        return cls(Measurements(rows, measurements.names), code_names, stations)
+        rows = measurements.products.join(codes.rows.selectExpr("id", "cells AS codes"), "id", "left")
+        return cls(Measurements(materialize(rows.join(ticks, "id", "left")), measurements.names), codes.names, stations)
+
+    def examples(self, scaling: Scaling, clock: Clock = PLANT_CLOCK) -> DataFrame:
+        """Standardised readings and the cycle time as numbers; stations, shifts, days, gaps and codes as terms."""
+        if self.measurements.names != scaling.names:
+            raise ValueError("The products' measurement columns aren't those that the model was learned on")
+        ticks = F.coalesce("first_ticks", F.array())
+        places = constant_array((f"l{line}_s{station}" for line, station in self.stations), "string")
+        passes = F.filter(F.arrays_zip(places.alias("place"), ticks.alias("tick")), lambda at: at["tick"].isNotNull())
+
+        def about_pass(at: Column) -> Column:
+            return F.array(
+                F.concat(F.lit("passed:"), at["place"]),
+                F.concat(F.lit("shift:"), at["place"], F.lit("="), shift_name(clock.hour_of_day(at["tick"]))),
+                F.concat(F.lit("day:"), at["place"], F.lit("="), clock.day_index(at["tick"]).cast("string")),
+            )
+
+        def is_gap(cell: Column) -> Column:
+            return F.get(ticks, cell["at"]).isNotNull() & (cell["cells"].isNull() | ~is_finite(cell["cells"]))
+
+        sensors = [F.col("cells"), self.measurements.station_positions(self.stations).alias("at")]
+        gaps = _named_where(sensors, [f"missing:{name}" for name in scaling.names], is_gap)
+        codes = [F.coalesce("codes", F.array()).alias("code")]
+        coded = _named_where(codes, [f"code:{name}=" for name in self.code_names], lambda cell: cell["code"].isNotNull())
+        terms = F.concat(
+            F.flatten(F.transform(passes, about_pass)),
+            gaps["name"],
+            F.transform(coded, lambda cell: F.concat(cell["name"], cell["code"])),
+        )
+        cycle = F.log1p(F.zeroifnull(clock.minutes(F.array_max(ticks) - F.array_min(ticks))))
+        numbers = F.array_append(scaling.standardized(limit=MAX_DEVIATION), cycle)
+        described = self.measurements.products.withColumns({"numbers": numbers, "terms": terms})
+        return described.drop("cells", "codes", "first_ticks")
 
 
-@dataclass(frozen=True)
-class RiskModel:
-    """The model with the sensors it was learned on and their usual levels."""
+def fit(products: Products, folder: str) -> tuple[Scorecard, DataFrame]:
+    """Learn from the products that aren't held out, and save the model in the folder.
 
-    pipeline: PipelineModel
-    scaling: Scaling
+    Returns the saved scorecard and all products as examples for it.
+    """
+    rows, names = products.measurements.products, products.measurements.names
+    spark = rows.sparkSession
+    scaling = Scaling.without_outliers(Measurements(rows.where(~is_held_out()), names))
+    examples = materialize(products.examples(scaling))
+    Scorecard.fit(examples, [*(f"reading:{name}" for name in names), "cycle:log_minutes"]).save(spark, folder)
+    Files(spark).write_json(join(folder, "scaling.json"), asdict(scaling))
+    return Scorecard.load(spark, folder), examples
 
-    @classmethod
-    def fit(cls, products: Products, folder: str) -> "RiskModel":
-        """Learn from the products that aren't held out, save the model in the folder, and return the saved one."""
-        rows, names = products.measurements.products, products.measurements.names
-        scaling = Scaling.without_outliers(Measurements(rows.where(~is_held_out()), names))
-        Files(rows.sparkSession).write_json(join(folder, "scaling.json"), asdict(scaling))
-        additive.fit(_examples(products, scaling), folder)
-        return cls.load(rows.sparkSession, folder)
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "RiskModel":
-        return cls(additive.load(folder), Scaling(**Files(spark).read_json(join(folder, "scaling.json"))))
-
-    def score(self, products: Products) -> DataFrame:
-        """`id, score` for all products."""
-        return additive.with_scores(self.pipeline, _examples(products, self.scaling)).select("id", "score")
-
-    def score_held_out(self, products: Products, folder: str) -> DataFrame:
-        return additive.score_held_out(self.pipeline, _examples(products, self.scaling), folder)
-
-    def explain(self, products: Products, per_product: int = 5) -> DataFrame:
-        """What moves the scores, as `scope, id, place, kind, line, station, feature, contribution`.
-
-        A contribution is the input's weight times its distance from the average product's, so a product's
-        contributions add up to its log-odds less the average log-odds. Scope `product` lists each product's
-        largest ones. Scope `overall` ranks all inputs by their mean absolute contribution, and scope
-        `station` the stations by the sum of that over their inputs.
-        """
-        ranked = self._ranked_contributions(products, per_product)
-        line, station = (
-            F.regexp_extract("feature", r"(?i)\A\w+:l([0-9]+)_s([0-9]+)", group).try_cast("int") for group in (1, 2)
-        )
-        kind = F.substring_index("feature", ":", 1)
-        described = ranked.withColumns({"kind": kind, "line": line, "station": station})
-        stations = (
-            described.where("scope = 'overall' AND line IS NOT NULL")
-            .groupBy(F.lit("station").alias("scope"), F.lit("station").alias("kind"), "line", "station")
-            .agg(F.sum("contribution").alias("contribution"))
-            .withColumn("feature", F.format_string("station:l%d_s%d", "line", "station"))
-        )
-        return described.unionByName(_placed(stations), allowMissingColumns=True).select(
-            "scope", "id", "place", "kind", "line", "station", "feature", "contribution"
-        )
+def score(products: Products, folder: str) -> DataFrame:
+    """`id, score` for any products, labelled or not, by the model that `fit` saved."""
+    spark = products.measurements.products.sparkSession
+    scaling = Scaling(**Files(spark).read_json(join(folder, "scaling.json")))
+    return products.examples(scaling).select("id", Scorecard.load(spark, folder).score())
 
-    def _ranked_contributions(self, products: Products, per_product: int) -> DataFrame:
-        scored = additive.with_scores(self.pipeline, _examples(products, self.scaling))
-        used = additive.weights(self.pipeline, _number_names(self.scaling))
-        if not used:
-            return small_table(scored.sparkSession, [], _EXPLANATION_COLUMNS)
-        positions, names, weights = zip(*used, strict=True)
-        sliced = VectorSlicer(inputCol="features", outputCol="used", indices=list(positions)).transform(scored)
-        effects = F.zip_with(vector_to_array("used"), constant_array(weights, "double"), lambda x, weight: x * weight)
-        rows = materialize(sliced.select("id", effects.alias("effects")))
-        averages = rows.select(F.posexplode("effects")).groupBy("pos").avg("col").collect()
-
-        average = constant_array((mean for _, mean in sorted(averages)), "double")
-        entries = F.zip_with(
-            F.zip_with("effects", average, lambda effect, mean: effect - mean),
-            constant_array(names, "string"),
-            lambda value, name: F.struct((-F.abs(value)).alias("order"), name.alias("feature"), value.alias("contribution")),
-        )
-        largest = F.posexplode(F.slice(F.sort_array(entries), 1, per_product))
-        each = rows.select("id", largest).selectExpr(
-            "'product' AS scope", "id", "pos + 1 AS place", "col.feature", "col.contribution"
-        )
-        overall = (
-            rows.select(F.inline(entries))
-            .groupBy(F.lit("overall").alias("scope"), "feature")
-            .agg(F.avg(F.abs("contribution")).alias("contribution"))
-        )
-        return each.unionByName(_placed(overall), allowMissingColumns=True)
-
-
-def _placed(summary: DataFrame) -> DataFrame:
-    """Rank a table that has one row per input or station."""
-    by_contribution = Window.partitionBy("scope").orderBy(F.desc("contribution"), "feature")
-    return summary.withColumn("place", F.row_number().over(by_contribution))
-
-
-def _number_names(scaling: Scaling) -> list[str]:
-    return [*(f"reading:{name}" for name in scaling.names), "cycle:log_minutes"]
-
-
-def _examples(products: Products, scaling: Scaling) -> DataFrame:
-    measurements, clock = products.measurements, PLANT_CLOCK
-    if measurements.names != scaling.names:
-        raise ValueError("The products' measurement columns aren't those that the model was learned on")
-    ticks = F.coalesce("first_ticks", F.array())
-    places = [f"l{line}_s{station}" for line, station in products.stations]
-
-    def terms(values: Column, names: list[str], spelling: str, detail: Callable[[Column], Column]) -> Column:
-        """One term for each element that has a `detail`, which follows the element's spelled name."""
-        starts = constant_array((spelling.format(name) for name in names), "string")
-        return F.zip_with(starts, values, lambda start, value: F.concat(start, detail(value)))
-
-    passed_without_reading = F.zip_with(
-        "values",
-        measurements.station_positions(products.stations),
-        lambda value, at: F.get(ticks, at).isNotNull() & ~F.coalesce(is_finite(value), F.lit(False)),
-    )
-    all_terms = F.concat(
-        terms(ticks, places, "passed:{}", lambda tick: F.when(tick.isNotNull(), "")),
-        terms(ticks, places, "shift:{}=", lambda tick: F.when(tick.isNotNull(), shift_name(clock.hour_of_day(tick)))),
-        terms(ticks, places, "day:{}=", lambda tick: clock.day_index(tick).cast("string")),
-        terms(passed_without_reading, measurements.names, "missing:{}", lambda missing: F.when(missing, "")),
-        terms(F.coalesce("codes", F.array()), products.code_names, "code:{}=", lambda code: code),
-    )
-    cycle = F.log1p(F.coalesce(clock.minutes(F.array_max(ticks) - F.array_min(ticks)), F.lit(0.0)))
-    numbers = F.array_append(scaling.standardized(limit=MAX_DEVIATION), cycle)
-    examples = measurements.products.withColumns({"numbers": numbers, "terms": F.array_compact(all_terms)})
-    return examples.drop("values", "codes", "first_ticks")
+
+def _named_where(arrays: list[Column], names: list[str], keep: Callable[[Column], Column]) -> Column:
+    """The positions of parallel arrays that pass a test, as structs that also have the position's `name`."""
+    return F.filter(F.arrays_zip(*arrays, constant_array(names, "string").alias("name")), keep)

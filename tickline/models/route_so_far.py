@@ -14,6 +14,7 @@ from tickline.operators.events import product_readings
 from tickline.operators.feed import route_steps
 from tickline.operators.packing import reading_tokens
 from tickline.operators.series import cumulate, value_at
+from tickline.operators.timeline import RankBlocks
 from tickline.sources.files import join
 from tickline.sources.lake import PARQUET
 from tickline.sources.reports import report
@@ -25,8 +26,9 @@ MIN_EXAMPLES = 30
 
 def predict_next_station(feed: DataFrame, folder: str) -> DataFrame:
     """Learn each context's commonest successor, save that, and predict every move of the held-out products."""
-    context = F.array_compact(F.array("from_token", "earlier_token"))
-    moves = materialize(route_steps(feed).where("move_no > 0")).withColumn("context", context)
+    steps = route_steps(feed).where("move_no > 0").withColumnRenamed("move_no", "rank")
+    moves = materialize(RankBlocks("id").with_previous(steps, "from_token")).withColumnRenamed("rank", "move_no")
+    moves = moves.withColumn("context", F.array_compact(F.array("from_token", "prev_from_token")))
     successors = _frequencies(moves.where(~is_held_out()), "to_token")
     commonest = F.min(F.struct((-F.col("frequency")).alias("rarity"), "to_token"))["to_token"]
     model = _save(successors.groupBy("context").agg(commonest.alias("prediction"), F.sum("frequency").alias("total")), folder)

@@ -27,14 +27,15 @@ class Scaling:
         near = F.abs(F.col("reading") - first["mean"]) <= sigmas * first["std"]
         return cls._of_readings(measurements.readings().where(near), measurements.names)
 
-    def standardized(self, limit: float = float("inf")) -> Column:
-        """A product's `values` in standard deviations from the mean, at most `limit`; 0 where that is unknown."""
+    def standardized(self, limit: float | None = None) -> Column:
+        """A product's `cells` in standard deviations from the mean, at most `limit`; 0 where that is unknown."""
 
         def deviation(value: Column, level: Column) -> Column:
-            clipped = F.greatest(F.least((value - level["mean"]) / level["std"], F.lit(limit)), F.lit(-limit))
+            distance = (value - level["mean"]) / level["std"]
+            clipped = F.greatest(F.least(distance, F.lit(limit)), F.lit(-limit)) if limit else distance
             return F.when(is_finite(value) & level.isNotNull(), clipped).otherwise(0.0)
 
-        return F.zip_with("values", self._levels(), deviation)
+        return F.zip_with("cells", self._levels(), deviation)
 
     def _levels(self) -> Column:
         return constant_array(self.levels, "struct<mean:double,std:double>")

@@ -1,7 +1,8 @@
 """A small convolutional network over the packed sequences, trained data-parallel on Spark.
 
-An event is its token's embedding plus a projection of its wait and hour. A convolution looks at each event
-with the two before it; maximum and mean over the masked events feed a logistic output.
+An event is its token's embedding plus a projection of its wait and hour. Padding is masked out, and so are
+events that only repeat the one before. A convolution looks at each event with the two before it; maximum and
+mean over the sequence feed a logistic output.
 
 Training is local SGD with model averaging: in each epoch every task starts from the shared weights and
 runs Adam over its own rows, and Spark averages the results. Only weights leave the tasks.
@@ -30,6 +31,9 @@ CHANNELS = 16
 MAX_TOKENS = 4096
 
 STEP_ROWS = 64
+TARGET_STEPS = 200
+MIN_EPOCHS = 3
+MAX_EPOCHS = 8
 MIN_TASK_ROWS = 1500
 MAX_TASK_ROWS = 500_000
 WEIGHT_DECAY = 0.1
@@ -93,12 +97,14 @@ class SequenceNetwork:
     def evaluate(self, step: pa.RecordBatch, learn: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
         """The rows' chances of failure and, to learn from them, the gradient of their mean log loss."""
         embedding, kernel, bias, output, intercept = self._layers()
-        mask = to_matrix(step.column("mask"), bool)
+        tokens, minutes, hours, mask = (to_matrix(step.column(name)) for name in SEQUENCE_ARRAYS)
+        mask = mask == 1
+        mask[:, 1:] &= (tokens[:, 1:] != tokens[:, :-1]) | (minutes[:, 1:] > 0)
         row, place = np.nonzero(mask)
         lengths = mask.sum(axis=1)[:, None]
         starts = np.cumsum(lengths) - lengths[:, 0]
 
-        inputs = self._inputs(*(to_matrix(step.column(name))[mask] for name in ("tokens", "dt", "hour")))
+        inputs = self._inputs(tokens[mask], minutes[mask], hours[mask])
         events = inputs @ embedding
         reaches = [(place >= back)[:, None] for back in range(KERNEL)]
         windows = np.hstack([np.roll(events, back, axis=0) * reaches[back] for back in range(KERNEL)])
@@ -133,7 +139,7 @@ class SequenceNetwork:
         return [piece.reshape(shape) for piece, shape in zip(pieces, shapes, strict=True)]
 
 
-def train(sequences: DataFrame, epochs: int = 8, learning_rate: float = 0.03) -> SequenceNetwork:
+def train(sequences: DataFrame, learning_rate: float = 0.03) -> SequenceNetwork:
     """Learn from the labelled sequences that aren't held out."""
     learning = sequences.where(is_labelled() & ~is_held_out())
     count, failed = learning.agg(F.count("*"), F.sum("response")).first()
@@ -149,16 +155,17 @@ def train(sequences: DataFrame, epochs: int = 8, learning_rate: float = 0.03) ->
     examples = materialize(mixed.select("response", *SEQUENCE_ARRAYS))
 
     network = SequenceNetwork.untrained([token for token, _ in commonest], (failed + 0.5) / (count + 1))
-    for _ in range(epochs):
+    epochs = math.ceil(TARGET_STEPS * STEP_ROWS * tasks / count)
+    for _ in range(min(max(epochs, MIN_EPOCHS), MAX_EPOCHS)):
         network = network.after_epoch(examples, learning_rate)
     return network
 
 
-def train_and_score(sequences: DataFrame, folder: str, epochs: int = 8) -> DataFrame:
+def train_and_score(sequences: DataFrame, folder: str) -> DataFrame:
     """Train, save, and score all sequences with the saved network: `id, response, score, held_out`."""
     spark, path = sequences.sparkSession, join(folder, "network.json")
     sequences = materialize(sequences.select("id", "response", "length", *SEQUENCE_ARRAYS))
-    train(sequences, epochs).save(spark, path)
+    train(sequences).save(spark, path)
     scored = SequenceNetwork.load(spark, path).score(sequences).withColumn("held_out", is_held_out())
     scores = PARQUET.write(scored, join(folder, "scores"))
     report(spark, folder, "held_out", ranking_quality(scores.where("held_out")))

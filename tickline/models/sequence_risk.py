@@ -3,44 +3,39 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickline.functions.clock import HOUR, shift_name
-from tickline.models import additive
+from tickline.functions.clock import EARLY_FROM, HOUR, NIGHT_FROM
+from tickline.functions.expressions import array_sum
+from tickline.models.scorecard import Scorecard
 from tickline.sources.workspace import materialize
 
 LONG_WAIT_MIN = 4 * HOUR
 
+NUMBER_NAMES = ("log_events", "log_total_minutes", "log_longest_wait", "night_share")
+
 
 def sequence_examples(sequences: DataFrame) -> DataFrame:
-    """Describe each sequence by its stations, the shifts in which it met them, and its waits.
+    """Describe each sequence by the stations that it passed, met at night, and waited long for.
 
-    The mask picks the events, so padding never passes for token 0.
+    The mask tells where the events end, so padding never passes for token 0.
     """
-    events = F.filter(F.arrays_zip("tokens", "dt", "hour", "mask"), lambda event: event["mask"] == 1)
-
-    def stop(event: Column) -> Column:
-        waited = event["dt"] > LONG_WAIT_MIN
-        return F.struct(event["tokens"].alias("token"), shift_name(event["hour"]).alias("shift"), waited.alias("waited"))
-
-    def facts(stop: Column) -> Column:
-        token = stop["token"].cast("string")
-        return F.array(
-            F.concat(F.lit("passed:"), token),
-            F.concat(F.lit("shift:"), token, F.lit("="), stop["shift"]),
-            F.when(stop["waited"], F.concat(F.lit("waited:"), token)),
-        )
-
-    waits = F.col("events.dt")
-    total_wait = F.aggregate(waits, F.lit(0.0), lambda total, wait: total + wait)
-    night_events = F.size(F.filter("events.hour", lambda hour: shift_name(hour) == "night"))
-    numbers = [F.log1p(F.size("events")), F.log1p(total_wait), F.log1p(F.array_max(waits)), night_events / F.size("events")]
-    terms = F.flatten(F.transform(F.array_distinct(F.transform("events", stop)), facts))
-    return sequences.select("id", "response", events.alias("events")).select(
-        "id", "response", F.array(*numbers).alias("numbers"), F.array_compact(terms).alias("terms")
+    events = sequences.withColumn("n", F.size(F.array_remove("mask", 0))).select(
+        "id", "response", "n", *(F.slice(name, 1, F.col("n")).alias(name) for name in ("tokens", "dt", "hour"))
+    )
+    at_night = F.zip_with("tokens", "hour", lambda token, hour: F.when((hour < EARLY_FROM) | (hour >= NIGHT_FROM), token))
+    after_long_wait = F.zip_with("tokens", "dt", lambda token, wait: F.when(wait > LONG_WAIT_MIN, token))
+
+    def terms(kind: str, tokens: Column | str) -> Column:
+        return F.transform(F.array_distinct(tokens).cast("array<string>"), lambda token: F.concat(F.lit(f"{kind}:"), token))
+
+    numbers = F.array(F.log1p("n"), F.log1p(array_sum("dt")), F.log1p(F.array_max("dt")), F.size("night") / F.col("n"))
+    all_terms = F.concat(terms("passed", "tokens"), terms("night", "night"), terms("waited", after_long_wait))
+    return events.withColumn("night", F.array_compact(at_night)).select(
+        "id", "response", numbers.alias("numbers"), F.array_compact(all_terms).alias("terms")
     )
 
 
 def fit_and_score(sequences: DataFrame, folder: str) -> DataFrame:
     """Learn from labelled sequences, save the model, and score the held-out ones with the saved model."""
-    examples = materialize(sequence_examples(sequences))
-    additive.fit(examples, folder)
-    return additive.score_held_out(additive.load(folder), examples, folder)
+    spark, examples = sequences.sparkSession, materialize(sequence_examples(sequences))
+    Scorecard.fit(examples, NUMBER_NAMES).save(spark, folder)
+    return Scorecard.load(spark, folder).score_held_out(examples, folder)

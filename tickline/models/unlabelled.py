@@ -56,11 +56,9 @@ def anomaly_scores(measurements: Measurements, folder: str, components: int = 5)
     explains are written to the folder.
     """
     spark, names = measurements.products.sparkSession, measurements.names
-    stored = Measurements(materialize(measurements.products.select("id", "values")), names)
-    scaling = Scaling.of(stored)
-    products = stored.products.select(
-        "id", F.size(F.filter("values", is_finite)).alias("n_values"), scaling.standardized().alias("standardized")
-    )
+    scaling = Scaling.of(measurements)
+    n_values = F.size(F.filter("cells", is_finite)).alias("n_values")
+    products = materialize(measurements.products.select("id", n_values, scaling.standardized().alias("standardized")))
     if not any(scaling.levels):
         return products.select("id", "n_values", F.lit(0.0).alias("score"))
 

@@ -5,27 +5,32 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickline.functions.expressions import count_true_sql, quoted
-from tickline.functions.stations import DATE_NAME, TOKENS_PER_LINE, date_columns
-from tickline.operators.features import with_previous_event
-from tickline.operators.feed import ARRIVAL_ORDER, feed_events
+from tickline.functions.expressions import array_sum
+from tickline.functions.stations import DATE_NAME, TOKENS_PER_LINE, date_stations
+from tickline.operators.events import EVENT_ORDER, fold_dates
+from tickline.operators.feed import feed_events
 from tickline.operators.packing import SEQUENCE_ARRAYS
-from tickline.operators.timeline import Timeline
+from tickline.operators.timeline import RankBlocks, Timeline
+from tickline.operators.wide import Folded
+from tickline.sources.tables import small_table
 
 
-def cells_per_station(date: DataFrame, rule: str = DATE_NAME) -> DataFrame:
-    """`line, station, wide_cells` for every station of a date table, counted without melting it."""
-    stations = [
-        f"struct({line}, {station}, coalesce(sum({count_true_sql([f'{quoted(n)} IS NOT NULL' for n in names])}), 0))"
-        for (line, station), names in date_columns(date.columns, rule).items()
-    ]
-    counted = date.selectExpr(f"array({', '.join(stations)}) AS stations")
-    return counted.select(F.inline("stations").alias("line", "station", "wide_cells"))
+def cells_per_station(date: Folded, rule: str = DATE_NAME) -> DataFrame:
+    """`line, station, wide_cells` for every station in a date table's names, from a count per column."""
+    stations = enumerate(date_stations(date.names, rule))
+    columns = [(position, *station) for position, station in stations if station]
+    counts = date.melt().groupBy("position").agg(F.count("cell").alias("wide_cells"))
+    return (
+        small_table(counts.sparkSession, columns, "position int, line int, station int")
+        .join(counts, "position", "left")
+        .groupBy("line", "station")
+        .agg(F.zeroifnull(F.sum("wide_cells")).alias("wide_cells"))
+    )
 
 
 def reconcile_events(date: DataFrame, event_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per station, the date table's `wide_cells` beside each named table's rows, and whether all are `balanced`."""
-    counts = cells_per_station(date)
+    counts = cells_per_station(fold_dates(date))
     for name, events in event_tables.items():
         per_station = events.groupBy("line", "station").agg(F.count("*").alias(name))
         counts = counts.unionByName(per_station, allowMissingColumns=True)
@@ -39,15 +44,19 @@ def reconcile_events(date: DataFrame, event_tables: Mapping[str, DataFrame]) ->
 
 def falling_ticks(ranked: DataFrame) -> DataFrame:
     """The ranked events whose tick is below that of the event one rank earlier."""
-    return with_previous_event(ranked).where(F.col("tick") < F.col("prev_tick"))
+    return RankBlocks("id").with_previous(ranked, "tick").where(F.col("tick") < F.col("prev_tick"))
 
 
 def backward_arrivals(feed: DataFrame) -> DataFrame:
     """The feed's events that are older than the one that arrived just before them for the same product."""
-    timeline = Timeline.fit(feed, "id", ARRIVAL_ORDER)
-    arrivals = timeline.scan(feed_events(feed, "id", "tick", "arrival_tick"), rank="arrival_rank", previous=["tick"])
-    return arrivals.where(F.col("tick") < F.col("prev_tick")).select(
-        "event_id", "id", "arrival_rank", "tick", "prev_tick", (F.col("tick") - F.col("prev_tick")).alias("delta_ticks")
+    # The first two columns settle the order. The others ride along, to be required and looked back on.
+    timeline = Timeline.fit(feed, "id", ["arrival_tick", "event_id", *EVENT_ORDER])
+    events = timeline.with_previous(feed_events(feed, "id", "arrival_tick", *EVENT_ORDER))
+    return (
+        timeline.with_total(events, "arrival_rank")
+        .select("event_id", "id", F.col("arrival_rank").cast("int"), "tick", "prev_tick")
+        .withColumn("delta_ticks", F.col("tick") - F.col("prev_tick"))
+        .where(F.col("delta_ticks") < 0)
     )
 
 
@@ -59,7 +68,7 @@ def colliding_stations(events: DataFrame) -> DataFrame:
 def sequence_quality(sequences: DataFrame, max_length: int) -> DataFrame:
     """One row about a sequence table. `wrong_length` and `wrong_mask` are 0 if it is sound."""
     right_length = F.least(*(F.size(name).eqNullSafe(max_length) for name in SEQUENCE_ARRAYS))
-    right_mask = F.aggregate("mask", F.lit(0), lambda total, bit: total + bit).eqNullSafe(F.col("length"))
+    right_mask = array_sum("mask", "int").eqNullSafe(F.col("length"))
     truncated = F.count_if(F.col("truncated") == 1)
     return sequences.agg(
         F.count("*").alias("sequences"),

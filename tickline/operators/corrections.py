@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickline.functions.expressions import cells_of, constant_array, quoted
-from tickline.operators.wide import cell_columns
+from tickline.functions.expressions import constant_array
+from tickline.operators.wide import Folded
 
 
 def correction_fault(columns: Sequence[str]) -> Column:
@@ -15,13 +15,12 @@ def correction_fault(columns: Sequence[str]) -> Column:
     return F.when(F.col("id").isNull(), "no_id").when(~known, "unknown_column")
 
 
-def corrected_rows(date: DataFrame, valid_corrections: DataFrame) -> DataFrame:
+def corrected_rows(date: Folded, valid_corrections: DataFrame) -> Folded:
     """The new rows of the corrected products, given a date table with one row per id.
 
     Of several corrections to a cell the one issued last wins, then the highest `correction_id`. A null
     tick clears the cell. An unknown id starts from a row of nulls.
     """
-    names = cell_columns(date)
     patches = (
         valid_corrections.groupBy("id", "column_name")
         .agg(F.max_by("tick", F.struct("issued_tick", "correction_id")).alias("tick"))
@@ -32,10 +31,7 @@ def corrected_rows(date: DataFrame, valid_corrections: DataFrame) -> DataFrame:
     def patched(name: Column, tick: Column) -> Column:
         return F.when(F.map_contains_key("patch", name), F.col("patch")[name]).otherwise(tick)
 
-    stored = date.select("id", cells_of(names, "bigint").alias("ticks"))
-    ticks = F.zip_with(constant_array(names, "string"), F.coalesce("ticks", F.array()), patched)
-    return (
-        patches.join(stored, "id", "left")
-        .select("id", ticks.alias("ticks"))
-        .selectExpr("id", *(f"ticks[{position}] AS {quoted(name)}" for position, name in enumerate(names)))
-    )
+    # Narrowing the table first spares its untouched rows the shuffle of an outer join.
+    stored = date.rows.select("id", "cells").join(valid_corrections.select("id").distinct(), "id", "semi")
+    cells = F.zip_with(constant_array(date.names, "string"), F.coalesce("cells", F.array()), patched)
+    return date.with_rows(patches.join(stored, "id", "left").select("id", cells.alias("cells")))

@@ -4,12 +4,15 @@ A product's events are ordered by tick, line, station. A `reading` is the struct
 array of readings sorts into event order.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickline.functions.expressions import array_of, cells_of, constant_array, div, quoted
-from tickline.functions.stations import DATE_NAME, Station, date_columns, station_array
+from tickline.functions.stations import DATE_NAME, Station, columns_by_station, date_stations, station_array
 from tickline.operators.timeline import Timeline
+from tickline.operators.wide import Folded
 from tickline.sources.workspace import materialize
 
 EVENT_ORDER = ("tick", "line", "station")
@@ -18,17 +21,21 @@ RANKED_COLUMNS = ("id", "line", "station", "tick", "rank")
 BLOCK_EVENTS = 100_000
 
 
-def tick_arrays(date: DataFrame, rule: str = DATE_NAME) -> tuple[DataFrame, list[Station]]:
-    """Each row as `id, ticks`, and the station of each array position. From here on, plans are narrow."""
-    columns = [(name, station) for station, names in date_columns(date.columns, rule).items() for name in names]
-    rows = date.select("id", cells_of((name for name, _ in columns), "bigint").alias("ticks"))
-    return rows, [station for _, station in columns]
+def date_columns(date: DataFrame) -> list[str]:
+    return [name for name, station in zip(date.columns, date_stations(date.columns), strict=True) if station]
+
+
+def fold_dates(date: DataFrame) -> Folded:
+    """The `id` and the date columns of a wide table."""
+    names = date_columns(date)
+    return Folded(date.select("id", cells_of(names, "bigint").alias("cells")), names)
 
 
-def sorted_readings(ticks: Column, stations: list[Station]) -> Column:
-    """The non-null ticks of one array as readings in event order."""
+def sorted_readings(date: Folded) -> Column:
+    """A row's ticks as readings in event order."""
+    stations = date_stations(date.names)
     readings = F.arrays_zip(
-        ticks.alias("tick"),
+        F.col("cells").alias("tick"),
         constant_array((s.line for s in stations), "int").alias("line"),
         constant_array((s.station for s in stations), "int").alias("station"),
     )
@@ -40,18 +47,18 @@ def product_readings(date: DataFrame) -> DataFrame:
 
     A product has at most one reading per column, so it is put in order within its row: no event is shuffled.
     """
-    rows, stations = tick_arrays(date)
+    folded = fold_dates(date)
     return (
-        rows.groupBy("id")
-        .agg(F.count("*").alias("copies"), F.first("ticks").alias("ticks"))
-        .where(F.array_max("ticks").isNotNull())
-        .select("id", "copies", sorted_readings(F.col("ticks"), stations).alias("readings"))
+        folded.rows.groupBy("id")
+        .agg(F.count("*").alias("copies"), F.first("cells").alias("cells"))
+        .where(F.array_max("cells").isNotNull())
+        .select("id", "copies", sorted_readings(folded).alias("readings"))
     )
 
 
 def first_ticks(date: DataFrame) -> tuple[DataFrame, list[Station]]:
     """`id, first_ticks` per product, copies once: its earliest tick, or null, at each of the listed stations."""
-    stations = date_columns(date.columns)
+    stations = columns_by_station(date_columns(date), DATE_NAME)
     earliest = array_of((f"least(NULL, {', '.join(map(quoted, names))})" for names in stations.values()), "bigint")
     return date.select("id", earliest.alias("first_ticks")).dropDuplicates(["id"]), list(stations)
 
@@ -62,21 +69,20 @@ def visited_tokens(stations: list[Station]) -> Column:
     return F.array_compact(F.zip_with("first_ticks", tokens, lambda tick, token: F.when(tick.isNotNull(), token)))
 
 
-def station_passes(products: DataFrame, stations: list[Station], ticks: str = "first_ticks") -> DataFrame:
+def station_passes(products: DataFrame, stations: Sequence[Station | None], ticks: str = "first_ticks") -> DataFrame:
     """Replace an array of ticks by one row with `position, line, station, tick` for each that is set."""
     others = [name for name in products.columns if name != ticks]
     place = station_array(stations)[F.col("position")]
-    # With the inner variant Spark would build the array a second time, only to test that it isn't empty.
     return (
         products.select(*others, F.posexplode_outer(ticks).alias("position", "tick"))
-        .where(F.col("tick").isNotNull())
+        .where(F.col("tick").isNotNull() & place.isNotNull())
         .select(*others, "position", place["line"].alias("line"), place["station"].alias("station"), "tick")
     )
 
 
-def melt_events(date: DataFrame, rule: str = DATE_NAME) -> DataFrame:
-    """`id, line, station, tick` for every event of every row, in one scan."""
-    return station_passes(*tick_arrays(date, rule), ticks="ticks").drop("position")
+def melt_events(date: Folded, rule: str = DATE_NAME) -> DataFrame:
+    """`id, line, station, tick` for every event of every row, in one scan. Columns outside the rule give none."""
+    return station_passes(date.rows.select("id", "cells"), date_stations(date.names, rule), "cells").drop("position")
 
 
 def rank_events(events: DataFrame, block_events: int = BLOCK_EVENTS) -> DataFrame:
@@ -85,7 +91,7 @@ def rank_events(events: DataFrame, block_events: int = BLOCK_EVENTS) -> DataFram
     Equal events are counted first and spelled out last, so neither they nor copies of a row weigh on the sort.
     """
     moments = materialize(events.groupBy("id", *EVENT_ORDER).agg(F.count("*").alias("copies")))
-    counted = Timeline.fit(moments, "id", EVENT_ORDER).scan(moments, totals={"so_far": "copies"})
+    counted = Timeline.fit(moments, "id", EVENT_ORDER).with_total(moments, "so_far", F.col("copies"))
     runs = counted.select(
         "id",
         (F.col("so_far") - F.col("copies")).alias("start"),
@@ -96,7 +102,7 @@ def rank_events(events: DataFrame, block_events: int = BLOCK_EVENTS) -> DataFram
 
 
 def rank_date_rows(date: DataFrame, block_events: int = BLOCK_EVENTS, with_previous: bool = False) -> DataFrame:
-    """The same as `rank_events(melt_events(date))` if the rows of an id are copies, and much cheaper.
+    """The same as `melt_events` and `rank_events` if the rows of an id are copies, and much cheaper.
 
     `with_previous` adds `prev_tick` and `prev_station` from the event one rank earlier.
     """

@@ -9,25 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickline.functions.clock import PLANT_CLOCK, Clock, shift_name
-from tickline.functions.stations import Station
 from tickline.operators.events import RANKED_COLUMNS, rank_date_rows, sorted_readings
 from tickline.operators.feed import FEED_ORDER, feed_events
 from tickline.operators.timeline import RankBlocks, Timeline
+from tickline.operators.wide import Folded
 
 ENRICHED_COLUMNS = (*RANKED_COLUMNS, "dt_min", "hour", "dow", "shift", "is_jump")
 
-BY_PRODUCT = RankBlocks("id")
-
-
-def with_previous_event(ranked: DataFrame, blocks: RankBlocks = BY_PRODUCT) -> DataFrame:
-    """Ranked events with `prev_tick` and `prev_station` from one rank earlier, grouped by id."""
-    previous = {f"prev_{name}": F.lag(name).over(blocks.window) for name in ("tick", "station")}
-    return blocks.trim(blocks.overlapping(ranked).withColumns(previous))
-
 
 def enrich_ranked(ranked: DataFrame, clock: Clock = PLANT_CLOCK) -> DataFrame:
     """Add the features to events that already have their ranks."""
-    return _with_features(with_previous_event(ranked), clock).select(*ENRICHED_COLUMNS)
+    return _with_features(RankBlocks("id").with_previous(ranked, "tick", "station"), clock).select(*ENRICHED_COLUMNS)
 
 
 def enrich_date_rows(date: DataFrame, clock: Clock = PLANT_CLOCK) -> DataFrame:
@@ -38,26 +30,22 @@ def enrich_date_rows(date: DataFrame, clock: Clock = PLANT_CLOCK) -> DataFrame:
 def enrich_feed(feed: DataFrame, clock: Clock = PLANT_CLOCK) -> DataFrame:
     """Clean, rank and enrich the feed. Ranks and features share one sort."""
     timeline = Timeline.fit(feed, "id", FEED_ORDER)
-    ranked = timeline.scan(feed_events(feed), rank="rank", previous=["tick", "station"])
-    return _with_features(ranked, clock).select("event_id", *ENRICHED_COLUMNS)
+    ranked = timeline.with_total(timeline.with_previous(feed_events(feed)), "rank")
+    return _with_features(ranked.withColumn("rank", F.col("rank").cast("int")), clock).select("event_id", *ENRICHED_COLUMNS)
 
 
-def enrich_tick_arrays(products: DataFrame, stations: list[Station], clock: Clock = PLANT_CLOCK) -> DataFrame:
-    """Rank and enrich products that are one `id, ticks` row each. Needs no shuffle, so it suits streams."""
+def enrich_single_rows(date: Folded, clock: Clock = PLANT_CLOCK) -> DataFrame:
+    """Rank and enrich products that are one date row each, without a shuffle. Further columns of the rows stay."""
+    others = [name for name in date.rows.columns if name not in ("id", "cells")]
     before = F.get("readings", F.col("position") - 1)
     ranked = (
-        products.select("id", sorted_readings(F.col("ticks"), stations).alias("readings"))
+        date.rows.select("id", *others, sorted_readings(date).alias("readings"))
         .select("*", F.posexplode_outer("readings").alias("position", "reading"))
         .where(F.col("position").isNotNull())
-        .select(
-            "id",
-            "reading.*",
-            (F.col("position") + 1).alias("rank"),
-            before["tick"].alias("prev_tick"),
-            before["station"].alias("prev_station"),
-        )
+        .select("*", "reading.*", (F.col("position") + 1).alias("rank"))
+        .withColumns({"prev_tick": before["tick"], "prev_station": before["station"]})
     )
-    return _with_features(ranked, clock).select(*ENRICHED_COLUMNS)
+    return _with_features(ranked, clock).select(*ENRICHED_COLUMNS, *others)
 
 
 def _with_features(events: DataFrame, clock: Clock) -> DataFrame:

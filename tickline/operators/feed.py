@@ -8,7 +8,6 @@ from tickline.operators.events import EVENT_ORDER
 from tickline.operators.timeline import Timeline
 
 FEED_ORDER = (*EVENT_ORDER, "event_id")
-ARRIVAL_ORDER = ("arrival_tick", "event_id")
 
 ACCEPTED = "accepted"
 
@@ -46,7 +45,7 @@ def station_arrivals(feed: DataFrame, timeline: Timeline | None = None) -> DataF
     # Events equal in time and place follow each other, so one of them can stand for all.
     moments = complete_messages(feed).select("id", *EVENT_ORDER).distinct()
     return (
-        timeline.scan(moments, previous=EVENT_ORDER)
+        timeline.with_previous(moments)
         .where(changes_station())
         .withColumns(
             {
@@ -70,19 +69,8 @@ def moves(feed: DataFrame) -> DataFrame:
 
 
 def route_steps(feed: DataFrame) -> DataFrame:
-    """Each product's route as rows of `id, move_no, to_token`, with the two tokens before it.
-
-    Move 0 is the product's entry into the plant. `from_token` and `earlier_token` are null where the
-    route doesn't reach back that far.
-    """
+    """Each product's route as rows of `id, move_no, from_token, to_token`. Move 0, from null, enters the plant."""
     timeline = Timeline.fit(feed, "id", EVENT_ORDER)
     steps = station_arrivals(feed, timeline).where(~F.col("to_token").eqNullSafe(F.col("from_token")))
-    # The struct is set even where the token in it is null, as a scan requires.
-    numbered = timeline.scan(steps.withColumn("origin", F.struct("from_token")), rank="step", previous=["origin"])
-    return numbered.select(
-        "id",
-        (F.col("step") - 1).alias("move_no"),
-        F.col("prev_origin.from_token").alias("earlier_token"),
-        "from_token",
-        "to_token",
-    )
+    move_no = (F.col("step") - 1).cast("int").alias("move_no")
+    return timeline.with_total(steps, "step").select("id", move_no, "from_token", "to_token")

@@ -7,49 +7,44 @@ and `n_events` its number of ticks. They compare numbers in names, not times.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickline.functions.expressions import count_true_sql, quoted
-from tickline.functions.stations import DATE_NAME, date_columns
-
-KEY_COLUMNS = ("line_key", "station_first", "station_last", "n_events")
-
-
-def with_own_keys(date: DataFrame, rule: str = DATE_NAME) -> DataFrame:
-    """Date rows with the keys of their own cells, in place of any old ones. Needs no shuffle."""
-    stations = date_columns(date.columns, rule)
-    ticks_at = {station: f"_ticks_{number}" for number, station in enumerate(stations)}
-    counts = [
-        f"{count_true_sql([f'{quoted(name)} IS NOT NULL' for name in names])} AS {ticks_at[station]}"
-        for station, names in stations.items()
-    ]
-
-    def first_visited(field: str, descending: bool = False) -> str:
-        candidates = sorted(((getattr(s, field), count) for s, count in ticks_at.items()), reverse=descending)
-        return f"CASE {' '.join(f'WHEN {count} > 0 THEN {value}' for value, count in candidates)} END"
-
-    return date.selectExpr("*", *counts).selectExpr(
-        *(quoted(name) for name in date.columns if name not in KEY_COLUMNS),
-        f"{first_visited('line')} AS line_key",
-        f"{first_visited('station')} AS station_first",
-        f"{first_visited('station', descending=True)} AS station_last",
-        f"{' + '.join(ticks_at.values())} AS n_events",
-    )
+from tickline.functions.expressions import div
+from tickline.functions.stations import DATE_NAME, date_stations, station_array
+from tickline.operators.events import fold_dates
+from tickline.operators.wide import KEY_COLUMNS, Folded
 
 
 def product_keys(date: DataFrame) -> DataFrame:
-    """One row of keys per id, for a table in which the rows of an id are copies."""
-    return with_own_keys(date).select("id", *KEY_COLUMNS).distinct()
+    """One row of keys per id, for a wide table in which the rows of an id are copies."""
+    copies = F.count_if(F.col("position") == 0)
+    return _keys(fold_dates(date), DATE_NAME, div(F.count("place"), copies))
 
 
-def pooled_keys(date: DataFrame, rule: str = DATE_NAME) -> DataFrame:
+def pooled_keys(date: Folded, rule: str = DATE_NAME) -> DataFrame:
     """One row of keys per id from the cells of all its rows, repeats included."""
-    return with_own_keys(date, rule).groupBy("id").agg(*_merged())
+    return _keys(date, rule, F.count("place"))
+
+
+def with_own_keys(date: Folded) -> Folded:
+    """Date rows with the keys of their own cells, in place of any old ones. Needs no shuffle."""
+    stations = station_array(date_stations(date.names))
+    places = F.array_compact(F.zip_with("cells", stations, lambda tick, place: F.when(tick.isNotNull(), place)))
+    keys = [F.array_min("places.line"), F.array_min("places.station"), F.array_max("places.station"), F.size("places")]
+    keyed = date.rows.withColumn("places", places).withColumns(dict(zip(KEY_COLUMNS, keys, strict=True)))
+    return date.with_rows(keyed.drop("places"))
 
 
 def merge_keys(a: DataFrame, b: DataFrame) -> DataFrame:
     """Unite keys that were derived from different columns or rows. `in_a` and `in_b` tell who had the id."""
-    sides = a.select("id", *KEY_COLUMNS, F.lit(True).alias("from_a")).union(b.select("id", *KEY_COLUMNS, F.lit(False)))
-    from_a = F.col("from_a")
-    return sides.groupBy("id").agg(*_merged(), F.bool_or(from_a).alias("in_a"), F.bool_or(~from_a).alias("in_b"))
+    a, b = (side.select("id", F.struct(*KEY_COLUMNS).alias(name)) for name, side in (("a", a), ("b", b)))
+    return a.join(b, "id", "full").select(
+        "id",
+        F.least("a.line_key", "b.line_key").alias("line_key"),
+        F.least("a.station_first", "b.station_first").alias("station_first"),
+        F.greatest("a.station_last", "b.station_last").alias("station_last"),
+        (F.zeroifnull("a.n_events") + F.zeroifnull("b.n_events")).alias("n_events"),
+        F.col("a").isNotNull().alias("in_a"),
+        F.col("b").isNotNull().alias("in_b"),
+    )
 
 
 def with_keys(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
@@ -65,10 +60,19 @@ def key_coverage(keys: DataFrame) -> DataFrame:
     return keys.agg(F.count("*").alias("ids_total"), F.count_if(F.col("n_events") > 0).alias("ids_with_events"))
 
 
-def _merged() -> list[Column]:
-    return [
-        F.min("line_key").alias("line_key"),
-        F.min("station_first").alias("station_first"),
-        F.max("station_last").alias("station_last"),
-        F.sum("n_events").cast("int").alias("n_events"),
-    ]
+def _keys(date: Folded, rule: str, n_events: Column) -> DataFrame:
+    has_tick = F.col("cell").isNotNull()
+    place = F.when(has_tick, station_array(date_stations(date.names, rule))[F.col("position")])
+    # Each row's first cell stays even if it is null, so that a product without ticks isn't lost.
+    return (
+        date.melt()
+        .where(has_tick | (F.col("position") == 0))
+        .withColumn("place", place)
+        .groupBy("id")
+        .agg(
+            F.min("place.line").alias("line_key"),
+            F.min("place.station").alias("station_first"),
+            F.max("place.station").alias("station_last"),
+            n_events.cast("int").alias("n_events"),
+        )
+    )

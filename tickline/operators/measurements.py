@@ -5,16 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickline.functions.expressions import cells_of, constant_array, is_finite
+from tickline.functions.expressions import constant_array, is_finite
 from tickline.functions.stations import Station, station_of
 from tickline.operators.events import first_ticks
-from tickline.operators.wide import cell_columns
+from tickline.operators.wide import Folded
 from tickline.sources.tables import small_table
 
 
 @dataclass(frozen=True)
 class Measurements:
-    """One row per product, with all its measurements in the array `values`.
+    """One row per product, with all its measurements in the array `cells`.
 
     In long form a measurement column goes by its position, `sensor`, and gets its name back at the end.
     """
@@ -25,14 +25,12 @@ class Measurements:
     @classmethod
     def of(cls, numeric: DataFrame) -> "Measurements":
         """From a wide table in which the rows of an id are copies."""
-        names = cell_columns(numeric)
-        label = [name for name in numeric.columns if name == "response"]
-        rows = numeric.select("id", *label, cells_of(names, "double").alias("values"))
-        return cls(rows.dropDuplicates(["id"]), names)
+        folded = Folded.of(numeric).once_per_id()
+        return cls(folded.rows, folded.names)
 
     def cells(self) -> DataFrame:
         """One row per product and `sensor`, with a `reading` that may be null, NaN or infinite."""
-        return self.products.select("*", F.posexplode_outer("values").alias("sensor", "reading")).drop("values")
+        return Folded(self.products, self.names).melt().withColumnsRenamed({"position": "sensor", "cell": "reading"})
 
     def readings(self) -> DataFrame:
         """The finite cells."""

@@ -3,17 +3,18 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.functions.expressions import array_of, cells_of, constant_array, count_true_sql, quoted
-from tickline.operators.wide import cell_columns, text_columns
+from tickline.functions.expressions import cells_of, quoted
+from tickline.operators.wide import Folded, text_columns
+from tickline.sources.tables import small_table
 
 FILL_WORD = "UNK"
 
 
 def fill_categorical(table: DataFrame, fill_word: str = FILL_WORD) -> DataFrame:
-    """Replace null strings and nothing else. Unlike `fillna` this takes names with dots."""
+    """A wide table with its null strings replaced, and nothing else. Unlike `fillna` this takes names with dots."""
     word = "'" + fill_word.replace("\\", "\\\\").replace("'", "\\'") + "'"
     strings = set(text_columns(table))
     return table.selectExpr(
@@ -21,41 +22,57 @@ def fill_categorical(table: DataFrame, fill_word: str = FILL_WORD) -> DataFrame:
     )
 
 
+def fill_cells(codes: Folded, fill_word: str = FILL_WORD) -> Folded:
+    """`fill_categorical` for a folded table."""
+    return codes.with_cells(F.transform("cells", lambda code: F.coalesce(code, F.lit(fill_word))))
+
+
 def null_strings(table: DataFrame) -> Column:
     """How many cells of a row `fill_categorical` would replace."""
-    return F.expr(count_true_sql([f"{quoted(name)} IS NULL" for name in text_columns(table)]))
+    names = text_columns(table)
+    return len(names) - F.size(F.array_compact(cells_of(names, "string")))
 
 
-def filled_cells(table: DataFrame, fill_word: str = FILL_WORD) -> Column:
+def filled_cells(table: Folded, fill_word: str = FILL_WORD) -> Column:
     """How many of a row's cells hold a value: not null, NaN or the fill word."""
-    types = dict(table.dtypes)
-    numbers = [_has_value_sql(name, types[name]) for name in cell_columns(table) if types[name] != "string"]
-    codes = F.filter(cells_of(text_columns(table), "string"), lambda code: code != fill_word)
-    return F.expr(count_true_sql(numbers)) + F.size(codes)
+    if table.cell_type == "string":
+        return F.size(F.filter("cells", lambda code: code != fill_word))
+    return F.size(F.filter("cells", lambda cell: _holds_value(cell, table.cell_type)))
 
 
-def null_counts(table: DataFrame) -> DataFrame:
-    """`column_name, null_count, null_frac, row_count` for every column, in one scan. NaN counts as null."""
-    values = array_of((f"count_if({_has_value_sql(*column)})" for column in table.dtypes), "bigint")
-    null_count = F.col("row_count") - F.col("n_values")
+def null_map(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """`dataset, column_name, null_count, null_frac, row_count` for every column. NaN counts as null.
+
+    A table's columns of one type are counted together, so each column is read once.
+    """
+    cells, columns = [], []
+    for dataset, table in tables.items():
+        for data_type in dict.fromkeys(data_type for _, data_type in table.dtypes):
+            names = [name for name, of_type in table.dtypes if of_type == data_type]
+            holds_value = _holds_value(F.col("cell"), data_type)
+            # Empty cells are dropped early, except a row's first one, which stands for the row.
+            cells.append(
+                Folded(table.select(cells_of(names, data_type).alias("cells")), names)
+                .melt()
+                .where(holds_value | (F.col("position") == 0))
+                .select((F.col("position") + len(columns)).alias("number"), holds_value.alias("holds_value"))
+            )
+            columns += [(number, dataset, name) for number, name in enumerate(names, len(columns))]
+    counts = (
+        reduce(DataFrame.union, cells)
+        .groupBy("number")
+        .agg(F.count_if("holds_value").alias("n_values"), F.count("*").alias("n_cells"))
+    )
+    null_count = F.col("row_count") - F.zeroifnull("n_values")
     return (
-        table.agg(F.count("*").alias("row_count"), values.alias("counts"))
-        .select("row_count", F.posexplode("counts").alias("position", "n_values"))
-        .select(
-            constant_array(table.columns, "string")[F.col("position")].alias("column_name"),
-            null_count.alias("null_count"),
-            F.coalesce(F.try_divide(null_count, "row_count"), F.lit(0.0)).alias("null_frac"),
-            "row_count",
-        )
+        small_table(counts.sparkSession, columns, "number int, dataset string, column_name string")
+        .join(counts, "number", "left")
+        .withColumn("row_count", F.max("n_cells").over(Window.partitionBy("dataset")))
+        .withColumns({"null_count": null_count, "null_frac": null_count / F.col("row_count")})
+        .select("dataset", "column_name", "null_count", "null_frac", "row_count")
+        .fillna(0)
     )
 
 
-def null_map(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """`null_counts` of several tables, with their names as `dataset`."""
-    maps = [null_counts(table).select(F.lit(dataset).alias("dataset"), "*") for dataset, table in tables.items()]
-    return reduce(DataFrame.unionByName, maps)
-
-
-def _has_value_sql(name: str, data_type: str) -> str:
-    column = quoted(name)
-    return f"{column} IS NOT NULL" + (f" AND NOT isnan({column})" if data_type in ("double", "float") else "")
+def _holds_value(cell: Column, data_type: str) -> Column:
+    return cell.isNotNull() & ~F.isnan(cell) if data_type in ("double", "float") else cell.isNotNull()

@@ -57,7 +57,8 @@ def date_heads(date: DataFrame, max_length: int) -> DataFrame:
     readings, copies = F.col("readings"), F.col("copies")
     length = F.size(readings) * copies
     positions = F.sequence(F.lit(0), F.least(length, F.lit(max_length)) - 1)
-    head = F.transform(positions, lambda position: readings[div(position, copies)])
+    repeated = F.transform(positions, lambda position: readings[div(position, copies)])
+    head = F.when(copies == 1, F.slice(readings, 1, max_length)).otherwise(repeated)
     return product_readings(date).select("id", length.alias("length_orig"), head.alias("head"))
 
 
@@ -75,15 +76,10 @@ def event_heads(events: DataFrame, max_length: int, *aggregates: Column) -> Data
     return events.groupBy("id").agg(F.count("*").alias("length_orig"), *aggregates).join(heads, "id")
 
 
-def merge_heads(stored: DataFrame, new: DataFrame, max_length: int, *aggregates: Column) -> DataFrame:
-    """The heads of the ids in `new`, united with their stored ones. A late event may push the last one out."""
-    touched = stored.select(new.columns).join(new, "id", "semi")
+def merge_heads(heads: DataFrame, max_length: int, *aggregates: Column) -> DataFrame:
+    """Unite the few heads that an id has from different events. A late event may push the last one out."""
     head = F.slice(F.sort_array(F.flatten(F.collect_list("head"))), 1, max_length)
-    return (
-        touched.unionByName(new)
-        .groupBy("id")
-        .agg(F.sum("length_orig").alias("length_orig"), *aggregates, head.alias("head"))
-    )
+    return heads.groupBy("id").agg(F.sum("length_orig").alias("length_orig"), *aggregates, head.alias("head"))
 
 
 def reading_tokens(readings: Column | str) -> Column:

@@ -4,12 +4,14 @@ A plain window sorts all rows of a key in one task. That fails for a key such as
 pieces share. The two tools here give the same results with the large keys spread over many tasks.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickline.functions.expressions import constant_array, div
 
@@ -24,11 +26,11 @@ _SLICE = "_slice"
 class Timeline:
     """The order of each key's rows, with the large keys cut into slices of about equal size.
 
-    Windows run per key and slice. What a slice needs from the ones before it comes from a summary with
-    one row per slice. A cut is a value of the whole sort key, so even rows of one id and tick can be
-    parted. Results are exact for any cuts; the cuts only decide how evenly the work is shared.
+    Windows run per key and slice. A cut is one of the rows, as `(key, *order)`, and ends a slice, so even rows
+    of one id and tick can be parted. Results are exact whichever rows are the cuts; that only decides how
+    evenly the work is shared. The key and order columns must be set and must tell the rows apart.
 
-    The key and order columns must be set and must tell the rows apart.
+    Both steps leave a helper column in their result, so that one after the other needs a single sort.
     """
 
     key: str
@@ -45,74 +47,57 @@ class Timeline:
         slices = min(slices or SLICES_PER_PARTITION * partitions, MAX_SLICES)
         fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(rows.count(), 1))
         sample = sorted(map(tuple, rows.select(key, *order).sample(fraction, seed=0).dropna().collect()))
-        step = max(SAMPLES_PER_SLICE, -(-len(sample) // slices))
+        step = max(SAMPLES_PER_SLICE, math.ceil(len(sample) / slices))
         cuts = {cut for _, of_key in groupby(sample, lambda row: row[0]) for cut in list(of_key)[step::step]}
         return cls(key, tuple(order), tuple(sorted(cuts)))
 
-    def scan(
-        self,
-        rows: DataFrame,
-        rank: str | None = None,
-        previous: Sequence[str] = (),
-        totals: Mapping[str, str] | None = None,
-    ) -> DataFrame:
-        """Walk along each key's rows and add columns.
-
-        `rank` names the row's number, from 1. Each column in `previous`, which must hold no nulls, gets a
-        `prev_<column>` from the row before. `totals` maps new names to the columns that they sum up to and
-        including the row. A helper column stays in the result, so a second scan needs no second shuffle.
-        """
-        sums = {name: F.col(column) for name, column in (totals or {}).items()} | ({rank: F.lit(1)} if rank else {})
-        if self.cuts and _SLICE not in rows.columns:
-            rows = rows.withColumn(_SLICE, self._slice_number(rows))
-        part = [self.key, _SLICE] if self.cuts else [self.key]
-        in_order = Window.partitionBy(*part).orderBy(*self.order)
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-        scanned = rows.withColumns(
-            {name: F.sum(value).over(so_far) for name, value in sums.items()}
-            | {f"prev_{name}": F.lag(name).over(in_order) for name in previous}
-        )
+    def with_previous(self, rows: DataFrame) -> DataFrame:
+        """Add `prev_<column>` for each order column, null on a key's first row. The rows must include the cuts."""
+        rows = self._sliced(rows)
+        previous = {name: F.lag(name).over(self._window()) for name in self.order}
         if self.cuts:
-            # The summary has at most two rows per cut, however large the input is.
-            scanned = (
-                scanned.join(F.broadcast(self._before_each_slice(rows, sums, previous)), part, "left")
-                .withColumns(
-                    {name: F.col(name) + F.coalesce(f"_before.{name}", F.lit(0)) for name in sums}
-                    | {f"prev_{name}": F.coalesce(f"prev_{name}", f"_before.prev_{name}") for name in previous}
-                )
-                .select(scanned.columns)
-            )
-        return scanned.withColumn(rank, F.col(rank).cast("int")) if rank else scanned
+            cut = F.get(self._constants(self.cuts, rows), F.col(_SLICE) - 1)
+            same_key = cut[self.key] == F.col(self.key)
+            previous = {name: F.coalesce(lag, F.when(same_key, cut[name])) for name, lag in previous.items()}
+        return rows.withColumns({f"prev_{name}": value for name, value in previous.items()})
+
+    def with_total(self, rows: DataFrame, name: str, value: Column | int = 1) -> DataFrame:
+        """Add the sum of a value up to and including each row; by default the row's rank."""
+        rows = self._sliced(rows)
+        total = F.sum(F.lit(value))
+        summed = rows.withColumn(name, total.over(self._window().rowsBetween(Window.unboundedPreceding, 0)))
+        if not self.cuts:
+            return summed
+        earlier = Window.partitionBy(self.key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        carried = rows.where(self._is_cut()).groupBy(self.key, _SLICE).agg(F.sum(total).over(earlier).alias("_carried"))
+        # There are at most two rows per cut to broadcast, however large the input is.
+        return (
+            summed.join(F.broadcast(carried), [self.key, _SLICE], "left")
+            .withColumn(name, F.col(name) + F.zeroifnull("_carried"))
+            .select(summed.columns)
+        )
+
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(self.key, *([_SLICE] if self.cuts else [])).orderBy(*self.order)
 
     def _is_cut(self) -> Column:
         return F.col(self.key).isin(sorted({cut[0] for cut in self.cuts}))
 
-    def _slice_number(self, rows: DataFrame) -> Column:
-        """How many cuts lie at or before a row, by binary search; 0 for the keys that stay whole."""
+    def _constants(self, cuts: Sequence[tuple], rows: DataFrame) -> Column:
         names = [self.key, *self.order]
-        cut_type = rows.select(names).schema.simpleString()
-        cuts = constant_array((dict(zip(names, cut, strict=True)) for cut in self.cuts), cut_type)
-        strides = constant_array((1 << bit for bit in reversed(range(len(self.cuts).bit_length()))), "int")
+        cut_type = StructType([rows.schema[name] for name in names]).simpleString()
+        return constant_array((dict(zip(names, cut, strict=True)) for cut in cuts), cut_type)
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= F.struct(*names), passed + stride).otherwise(passed)
-
-        return F.when(self._is_cut(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
-
-    def _before_each_slice(self, rows: DataFrame, sums: Mapping[str, Column], previous: Sequence[str]) -> DataFrame:
-        last_row = F.max(F.struct(*dict.fromkeys([*self.order, *previous]))).alias("_last")
-        slices = (
-            rows.where(self._is_cut())
-            .groupBy(self.key, _SLICE)
-            .agg(last_row, *(F.sum(value).alias(name) for name, value in sums.items()))
-        )
-        in_order = Window.partitionBy(self.key).orderBy(_SLICE)
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        before = F.struct(
-            *(F.sum(name).over(earlier).alias(name) for name in sums),
-            *(F.lag(f"_last.{name}").over(in_order).alias(f"prev_{name}") for name in previous),
-        )
-        return slices.select(self.key, _SLICE, before.alias("_before"))
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add how many cuts lie before a row, one bit per step of a binary search; 0 for the keys that stay whole."""
+        if not self.cuts or _SLICE in rows.columns:
+            return rows
+        sliced, is_cut = rows.withColumn(_SLICE, F.lit(0)), self._is_cut()
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            middle = F.get(self._constants(self.cuts[(1 << bit) - 1 :: 2 << bit], rows), _SLICE)
+            beyond = F.when(is_cut & (middle < F.struct(self.key, *self.order)), 1).otherwise(0)
+            sliced = sliced.withColumn(_SLICE, F.col(_SLICE) * 2 + beyond)
+        return sliced
 
 
 @dataclass(frozen=True)
@@ -120,22 +105,29 @@ class RankBlocks:
     """A look back over a fixed number of rows, for rows that already have a gapless `rank`.
 
     Each key is cut into blocks of consecutive ranks, and a block's last rows are also sent to the next
-    one. Use `window` on the `overlapping` rows, then `trim` away the borrowed ones.
+    one, so that every row finds its predecessors in its own block.
     """
 
     key: str
     look_back: int = 1
     block_rows: int = 100_000
 
-    def overlapping(self, ranked: DataFrame) -> DataFrame:
-        return ranked.withColumn("_block", F.explode(F.sequence(self._block(), self._block(self.look_back))))
+    def with_previous(self, ranked: DataFrame, *columns: str) -> DataFrame:
+        """Add `prev_<column>` from `look_back` ranks earlier. The result is grouped by key and in rank order."""
+        in_order = Window.partitionBy(self.key, "_block").orderBy("rank")
+        return (
+            self._overlapping(ranked)
+            .withColumns({f"prev_{name}": F.lag(name, self.look_back).over(in_order) for name in columns})
+            .where(F.col("_block") == self._block())
+            .drop("_block")
+        )
 
-    @property
-    def window(self) -> WindowSpec:
-        return Window.partitionBy(self.key, "_block").orderBy("rank")
+    def groups(self, ranked: DataFrame) -> GroupedData:
+        """The blocks, each with its borrowed rows, for a function that takes one block at a time."""
+        return self._overlapping(ranked).groupBy(self.key, "_block")
 
-    def trim(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("_block") == self._block()).drop("_block")
+    def _overlapping(self, ranked: DataFrame) -> DataFrame:
+        return ranked.withColumn("_block", F.explode_outer(F.sequence(self._block(), self._block(self.look_back))))
 
     def _block(self, rows_ahead: int = 0) -> Column:
         return div(F.col("rank").cast("long") + (rows_ahead - 1), self.block_rows)

@@ -1,12 +1,14 @@
 """Wide tables: one row per product and one column per sensor, mostly null."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickline.functions.expressions import cells_of, constant_array, quoted
-from tickline.operators.keys import KEY_COLUMNS
+
+KEY_COLUMNS = ("line_key", "station_first", "station_last", "n_events")
 
 
 def cell_columns(table: DataFrame) -> list[str]:
@@ -18,20 +20,56 @@ def text_columns(table: DataFrame) -> list[str]:
     return [name for name, data_type in table.dtypes if data_type == "string"]
 
 
-def once_per_id(table: DataFrame) -> DataFrame:
-    """One row per id, for a table in which the rows of an id are copies.
+@dataclass(frozen=True)
+class Folded:
+    """A wide table with the columns `names` folded into one array column, `cells`.
 
-    The row travels as one struct, which spares Spark an aggregate function per column.
+    Spark plans and generates code per column, and gives up whole-stage code beyond 100 of them. So tables
+    are folded right after the scan and unfolded right before the write, and all steps between are narrow.
     """
-    cells = ", ".join(quoted(name) for name in table.columns if name != "id")
-    return table.selectExpr("id", f"struct({cells}) AS cells").dropDuplicates(["id"]).select("id", "cells.*")
-
-
-def melt_cells(table: DataFrame, names: Sequence[str], cell_type: str) -> DataFrame:
-    """`id, column_name, cell` for every non-null cell of the named columns."""
-    return (
-        table.select("id", cells_of(names, cell_type).alias("cells"))
-        .select("id", F.posexplode_outer("cells").alias("position", "cell"))
-        .where(F.col("cell").isNotNull())
-        .select("id", constant_array(names, "string")[F.col("position")].alias("column_name"), "cell")
-    )
+
+    rows: DataFrame
+    names: list[str]
+
+    @classmethod
+    def of(cls, table: DataFrame, names: Sequence[str] | None = None) -> "Folded":
+        """Fold the named columns, by default all cell columns. They must share a type."""
+        names = cell_columns(table) if names is None else list(names)
+        types = dict(table.dtypes)
+        others = sorted(set(types) - set(names), key=table.columns.index)
+        cells = cells_of(names, types[names[0]] if names else "string")
+        return cls(table.select(*map(quoted, others), cells.alias("cells")), names)
+
+    @property
+    def cell_type(self) -> str:
+        return self.rows.schema["cells"].dataType.elementType.simpleString()
+
+    def unfold(self) -> DataFrame:
+        """The wide table: `id`, the cells, then any other columns."""
+        cells = (f"cells[{position}] AS {quoted(name)}" for position, name in enumerate(self.names))
+        others = (quoted(name) for name in self.rows.columns if name not in ("id", "cells"))
+        return self.rows.selectExpr("id", *cells, *others)
+
+    def with_rows(self, rows: DataFrame) -> "Folded":
+        return Folded(rows, self.names)
+
+    def with_cells(self, cells: Column) -> "Folded":
+        return self.with_rows(self.rows.withColumn("cells", cells))
+
+    def once_per_id(self) -> "Folded":
+        """One row per id, for a table in which the rows of an id are copies."""
+        return self.with_rows(self.rows.dropDuplicates(["id"]))
+
+    def melt(self) -> DataFrame:
+        """One row per `cell`, null ones too, with its column's `position`."""
+        # With the inner variant Spark would build the array a second time, only to test that it isn't empty.
+        return self.rows.select("*", F.posexplode_outer("cells").alias("position", "cell")).drop("cells")
+
+    def column_name(self) -> Column:
+        """For melted rows, the name of the cell's column."""
+        return by_position(self.names, "string").alias("column_name")
+
+
+def by_position(values: Iterable, element_type: str) -> Column:
+    """For melted rows, the entry of a per-column list that belongs to the cell's column."""
+    return constant_array(values, element_type)[F.col("position")]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickline.config import Settings
 from tickline.operators.corrections import corrected_rows, correction_fault
 from tickline.operators.keys import with_own_keys
-from tickline.operators.wide import cell_columns, once_per_id
+from tickline.operators.wide import Folded
 from tickline.session import side_by_side
 from tickline.sources.keyed_table import KeyedTable
 from tickline.sources.lake import LAKE_PARTITIONS
@@ -21,7 +21,7 @@ def date_table(spark: SparkSession, settings: Settings) -> KeyedTable:
 
 def store_date_table(date: DataFrame, settings: Settings) -> None:
     """Overwrite the date table with one keyed row per product."""
-    date_table(date.sparkSession, settings).overwrite(with_own_keys(once_per_id(date)))
+    date_table(date.sparkSession, settings).overwrite(with_own_keys(Folded.of(date).once_per_id()).unfold())
 
 
 def apply_corrections(corrections: DataFrame, settings: Settings) -> DataFrame:
@@ -31,12 +31,12 @@ def apply_corrections(corrections: DataFrame, settings: Settings) -> DataFrame:
     replace the quarantine table. Applying the same log again changes nothing.
     """
     table = date_table(corrections.sparkSession, settings)
-    stored = table.read()
-    judged = corrections.withColumn("reason", correction_fault(cell_columns(stored)))
+    stored = Folded.of(table.read())
+    judged = corrections.withColumn("reason", correction_fault(stored.names))
     valid = judged.where(F.col("reason").isNull()).drop("reason")
     side_by_side(
         corrections.sparkSession,
-        lambda: table.upsert(with_own_keys(corrected_rows(stored, valid))),
+        lambda: table.upsert(with_own_keys(corrected_rows(stored, valid)).unfold()),
         lambda: settings.storage.write(judged.where(F.col("reason").isNotNull()), settings.lake_path(QUARANTINE)),
     )
     return valid

@@ -10,9 +10,9 @@ from tickline.operators.feed import complete_messages, feed_events
 from tickline.operators.labels import with_labels
 from tickline.operators.packing import SEQUENCE_COLUMNS, event_heads, merge_heads, with_sequence
 from tickline.session import side_by_side
+from tickline.sources.append_table import PERIOD
 from tickline.sources.keyed_table import KeyedTable
 from tickline.sources.reports import report
-from tickline.sources.workspace import materialize
 
 
 def store_enriched_feed(feed: DataFrame, settings: Settings) -> DataFrame:
@@ -43,10 +43,10 @@ def store_feed_sequences(feed: DataFrame, verdicts: DataFrame, settings: Setting
 def refreshed_sequences(spark: SparkSession, settings: Settings) -> KeyedTable:
     """The table that `refresh_sequences` keeps.
 
-    It is partitioned by the week of a product's first arrival, so a refresh leaves old weeks alone
+    It is partitioned by the time of a product's first arrival, so a refresh leaves old periods alone
     unless they have news. Its version is the arrival tick up to which it is complete.
     """
-    return KeyedTable(spark, settings.sequences_path, ["id"], ["first_week"], settings.storage)
+    return KeyedTable(spark, settings.sequences_path, ["id"], [PERIOD], settings.storage)
 
 
 def refresh_sequences(feed: DataFrame, verdicts: DataFrame, settings: Settings, before: int | None = None) -> DataFrame:
@@ -73,15 +73,14 @@ def refresh_sequences(feed: DataFrame, verdicts: DataFrame, settings: Settings,
     )
     judged = verdicts.where(is_new).groupBy("id").agg(F.max(arrival).alias("last_arrival"))
     news = heads.unionByName(judged, allowMissingColumns=True)
-    if since is None:
-        stored = news.limit(0)
-    else:
-        stored, news = table.read(), materialize(news)
+    if since is not None:
+        touched = complete_messages(feed.where(is_new)).select("id").union(judged.select("id"))
+        news = news.union(table.rows_of(touched).select(news.columns))
 
-    merged = merge_heads(stored, news, settings.max_length, *span).where(F.col("length_orig").isNotNull())
+    merged = merge_heads(news, settings.max_length, *span).where(F.col("length_orig").isNotNull())
     labelled = with_labels(merged, verdicts.where(arrival < before))
     sequences = with_sequence(labelled, settings.max_length, settings.clock)
-    table.upsert(sequences.withColumn("first_week", settings.clock.week_index(F.col("first_arrival"))), before)
+    table.upsert(sequences.withColumn(PERIOD, settings.period(F.col("first_arrival"))), before)
     return table.read()
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tickline.config import Settings
 from tickline.functions.stations import LAX_DATE_NAME
-from tickline.operators.keys import KEY_COLUMNS, key_coverage, pooled_keys, with_keys
-from tickline.operators.missing import fill_categorical, filled_cells, null_map
+from tickline.operators.keys import key_coverage, pooled_keys, with_keys
+from tickline.operators.missing import fill_cells, filled_cells, null_map
+from tickline.operators.wide import KEY_COLUMNS, Folded
 from tickline.session import side_by_side
 from tickline.sources.exports import Export, find_exports
 from tickline.sources.files import join
@@ -45,15 +46,15 @@ def ingest(spark: SparkSession, settings: Settings) -> Figures:
         key_coverage(keys).first,
         quarantine.agg(F.sum("occurrences")).first,
     )
-    metrics = size_metrics(tables, dict(row_counts)) | coverage.asDict() | {"rows_quarantined": quarantined or 0}
+    metrics = size_metrics(lake, dict(row_counts)) | coverage.asDict() | {"rows_quarantined": quarantined or 0}
     record_ingest(spark, settings, metrics, null_map=null_map_path)
     return report(spark, settings.reports_path, "ingest", metrics)
 
 
-def lake_rows(export: Export, settings: Settings) -> DataFrame:
+def lake_rows(export: Export, settings: Settings) -> Folded:
     """An export's rows as the lake holds them, still without keys."""
-    table = export.table(settings.decimal_ticks)
-    return fill_categorical(table, settings.fill_word) if export.dataset == CATEGORICAL else table
+    table = export.folded(settings.decimal_ticks)
+    return fill_cells(table, settings.fill_word) if export.dataset == CATEGORICAL else table
 
 
 def rows_without_id(exports: Iterable[Export]) -> DataFrame:
@@ -61,15 +62,17 @@ def rows_without_id(exports: Iterable[Export]) -> DataFrame:
 
 
 def write_lake(
-    tables: Mapping[str, DataFrame], keys: DataFrame, settings: Settings
+    tables: Mapping[str, Folded], keys: DataFrame, settings: Settings
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Store the keys, then each table with its keys. Returns the stored tables and the stored keys."""
     keys = settings.storage.write(keys, settings.lake_path(KEYS))
-    writes = [
-        partial(settings.storage.write, with_keys(table, keys), settings.lake_path(dataset), LAKE_PARTITIONS)
-        for dataset, table in tables.items()
-    ]
-    return dict(zip(tables, side_by_side(keys.sparkSession, *writes), strict=True)), keys
+
+    def write(dataset: str) -> DataFrame:
+        keyed = tables[dataset].with_rows(with_keys(tables[dataset].rows, keys))
+        return settings.storage.write(keyed.unfold(), settings.lake_path(dataset), LAKE_PARTITIONS)
+
+    stored = side_by_side(keys.sparkSession, *(partial(write, dataset) for dataset in tables))
+    return dict(zip(tables, stored, strict=True)), keys
 
 
 def read_lake(spark: SparkSession, settings: Settings) -> dict[str, DataFrame]:
@@ -78,25 +81,21 @@ def read_lake(spark: SparkSession, settings: Settings) -> dict[str, DataFrame]:
 
 def lake_inventory(spark: SparkSession, settings: Settings) -> DataFrame:
     """One narrow row per lake row: `dataset, id`, the keys, `response` and the number of `filled_cells`."""
-    parts = [
-        table.select(
-            F.lit(dataset).alias("dataset"),
-            "id",
-            *KEY_COLUMNS,
-            F.col("response") if "response" in table.columns else F.lit(None).cast("int").alias("response"),
-            filled_cells(table, settings.fill_word).alias("filled_cells"),
-        )
-        for dataset, table in read_lake(spark, settings).items()
-    ]
+    parts = []
+    for dataset, table in read_lake(spark, settings).items():
+        folded = Folded.of(table)
+        response = F.col("response") if "response" in table.columns else F.lit(None).cast("int").alias("response")
+        filled = filled_cells(folded, settings.fill_word).alias("filled_cells")
+        parts.append(folded.rows.select(F.lit(dataset).alias("dataset"), "id", *KEY_COLUMNS, response, filled))
     return reduce(DataFrame.unionByName, parts)
 
 
 def size_metrics(tables: Mapping[str, DataFrame], row_counts: Mapping[str, int]) -> dict[str, int]:
-    """`rows_numeric`, `columns_numeric` and so on, for tables without keys."""
+    """`rows_numeric`, `columns_numeric` and so on. Keys don't count as columns."""
     metrics = {}
     for dataset, table in tables.items():
         kind = dataset.removeprefix("train_")
-        metrics |= {f"rows_{kind}": row_counts[dataset], f"columns_{kind}": len(table.columns)}
+        metrics |= {f"rows_{kind}": row_counts[dataset], f"columns_{kind}": len(set(table.columns) - set(KEY_COLUMNS))}
     return metrics
 
 

@@ -21,7 +21,7 @@ def build_events(spark: SparkSession, settings: Settings) -> Figures:
     """Overwrite `events_long` from the date files under `raw_dir`. Only strictly named columns give events."""
     settings.require("raw_dir", "lake_dir")
     files = find_exports(spark, settings.raw_dir, [DATE])
-    date = Export.open(spark, files, DATE, settings.skip_corrupt_files).table(settings.decimal_ticks)
+    date = Export.open(spark, files, DATE, settings.skip_corrupt_files).folded(settings.decimal_ticks)
     unranked = melt_events(date, STRICT_DATE_NAME)
     events, (wide_cells,) = side_by_side(
         spark,

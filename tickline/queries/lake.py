@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tickline.analytics import table_audit
 from tickline.config import Settings
-from tickline.functions.expressions import cells_of, quoted
+from tickline.functions.expressions import array_sum, cells_of, quoted
 from tickline.operators import keys, missing
 from tickline.operators.labels import summarize_verdicts
-from tickline.operators.wide import cell_columns
+from tickline.operators.wide import KEY_COLUMNS, Folded, cell_columns
 from tickline.plans import corrections, ingest
 from tickline.session import side_by_side
 from tickline.sources.files import join
@@ -54,7 +54,8 @@ def lake_partition_summary(spark: SparkSession, data_dir: str, out_dir: str | No
     """Write the three tables to the lake, and show how their rows spread over its partitions."""
     tables = load_wide(spark, data_dir)
     settings = Settings(lake_dir=output_folder(spark, out_dir, "lake"))
-    lake, _ = ingest.write_lake(tables, keys.product_keys(tables[DATE]), settings)
+    folded = {dataset: Folded.of(table) for dataset, table in tables.items()}
+    lake, _ = ingest.write_lake(folded, keys.product_keys(tables[DATE]), settings)
     return table_audit.partition_summary(lake)
 
 
@@ -86,7 +87,7 @@ def upsert_date_corrections(spark: SparkSession, data_dir: str, out_dir: str | N
 
     table = corrections.date_table(spark, settings).read()
     ticks = F.array_compact(cells_of(cell_columns(table), "bigint"))
-    tick_sum = F.when(F.col("n_events") > 0, F.aggregate(ticks, F.lit(0).cast("long"), lambda total, tick: total + tick))
+    tick_sum = F.when(F.col("n_events") > 0, array_sum(ticks, "bigint"))
     corrected_ids = applied.select("id", F.lit(True).alias("corrected")).distinct()
-    products = table.select("id", *keys.KEY_COLUMNS, tick_sum.alias("tick_sum"))
+    products = table.select("id", *KEY_COLUMNS, tick_sum.alias("tick_sum"))
     return products.join(corrected_ids, "id", "left").fillna(False, ["corrected"])

@@ -5,8 +5,8 @@ Where there are labels, the products whose id is divisible by 5 are held out to
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickline.models import load_forecast, route_so_far, sequence_network, sequence_risk, unlabelled
-from tickline.models.measurement_risk import Products, RiskModel
+from tickline.models import load_forecast, measurement_risk, route_so_far, sequence_network, sequence_risk, unlabelled
+from tickline.models.explanation import explain
 from tickline.operators.labels import with_labels
 from tickline.operators.measurements import Measurements
 from tickline.operators.packing import pack_date_rows
@@ -17,14 +17,14 @@ from tickline.sources.workspace import output_folder
 def predict_failure_from_measurements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The held-out products' chance of failure, from their measurements, codes and station times."""
     folder = output_folder(spark, out_dir, "measurement_risk")
-    products = Products.of(*load_wide(spark, data_dir).values())
-    return RiskModel.fit(products, folder).score_held_out(products, folder)
+    card, examples = measurement_risk.fit(_products(spark, data_dir), folder)
+    return card.score_held_out(examples, folder)
 
 
 def explain_failure_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stations, sensors and codes that drive the failure model's score, overall and for each product."""
-    products = Products.of(*load_wide(spark, data_dir).values())
-    return RiskModel.fit(products, output_folder(spark, out_dir, "measurement_risk")).explain(products)
+    folder = output_folder(spark, out_dir, "measurement_risk")
+    return explain(*measurement_risk.fit(_products(spark, data_dir), folder))
 
 
 def predict_failure_from_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,5 +64,9 @@ def measurement_anomaly_scores(spark: SparkSession, data_dir: str, out_dir: str
     return unlabelled.anomaly_scores(measurements, output_folder(spark, out_dir, "anomalies"))
 
 
+def _products(spark: SparkSession, data_dir: str) -> measurement_risk.Products:
+    return measurement_risk.Products.of(*load_wide(spark, data_dir).values())
+
+
 def _sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_labels(pack_date_rows(load(spark, data_dir, DATE)), load(spark, data_dir, NUMERIC))

@@ -10,6 +10,7 @@ from tickline.operators.events import rank_date_rows
 from tickline.operators.features import enrich_date_rows, enrich_ranked
 from tickline.operators.keys import product_keys
 from tickline.operators.packing import FEED_LENGTH, SEQUENCE_COLUMNS, WIDE_LENGTH, pack_date_rows
+from tickline.operators.wide import Folded
 from tickline.plans import feed, ingest, sequences
 from tickline.session import side_by_side
 from tickline.sources.reports import report
@@ -45,11 +46,11 @@ def pack_sequences(
     """Store the date table's enriched events and the numeric lake table, then run the packing stage on them."""
     lake_dir = output_folder(spark, out_dir, "sequences")
     settings = Settings(lake_dir=lake_dir, max_length=max_length, skip_corrupt_files=skip_corrupt_files)
-    date = load(spark, data_dir, DATE)
+    date, numeric = load(spark, data_dir, DATE), load(spark, data_dir, NUMERIC)
     side_by_side(
         spark,
         lambda: settings.storage.write(enrich_date_rows(date), settings.enriched_path),
-        lambda: ingest.write_lake({NUMERIC: load(spark, data_dir, NUMERIC)}, product_keys(date), settings),
+        lambda: ingest.write_lake({NUMERIC: Folded.of(numeric)}, product_keys(date), settings),
     )
     sequences.pack_sequences(spark, settings)
     return settings.storage.read(spark, settings.sequences_path)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickline.config import Settings
 from tickline.operators.packing import FEED_LENGTH, SEQUENCE_COLUMNS
+from tickline.sources.append_table import PERIOD
 from tickline.sources.tables import DATE, FEED, VERDICTS, load_stream
 from tickline.sources.workspace import output_folder
 from tickline.streaming import landing, products, stations
@@ -23,14 +24,14 @@ def stream_wide_to_events(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Turn wide date rows into ranked, enriched events as they arrive, ignoring rows that are sent again."""
     settings = _settings(spark, out_dir, "streamed_events")
     landing.append_enriched_events(load_stream(spark, data_dir, DATE), settings).awaitTermination()
-    return settings.storage.read(spark, settings.enriched_path)
+    return landing.enriched_table(spark, settings).read()
 
 
 def stream_product_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every product's keys and present position up to date."""
     settings = _settings(spark, out_dir, "live_keys")
     products.track_keys(load_stream(spark, data_dir, FEED), settings).awaitTermination()
-    return products.key_table(spark, settings).read().drop("week")
+    return products.key_table(spark, settings).read().drop("last_event", PERIOD)
 
 
 def stream_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,7 +53,7 @@ def stream_shift_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Keep counts of events and products per station and eight-hour shift."""
     settings = _settings(spark, out_dir, "shift_load")
     stations.track_shift_load(load_stream(spark, data_dir, FEED), settings).awaitTermination()
-    return stations.shift_table(spark, settings).read().drop("week")
+    return stations.shift_table(spark, settings).read().drop(PERIOD)
 
 
 def stream_station_yield(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,15 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # With hundreds of columns, smaller batches stay in the processor's cache.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Sparse rows compress so well that a small shuffle block is still a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Wide projections are slow to compile. Keep them, and share them between the session and its streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One sketch per sensor or per station and day fits in memory; by default 128 of them would force a sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
 

@@ -25,6 +25,10 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def glob(self, pattern: str) -> list[str]:
+        system, location = self._locate(pattern)
+        return [status.getPath().toString() for status in system.globStatus(location) or []]
+
     def first_line(self, path: str) -> str:
         """The first line of a text file, which may be compressed; empty for an empty file."""
         system, location = self._locate(path)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickline.operators.joins import look_up
 from tickline.sources.files import Files, join
 from tickline.sources.lake import PARQUET, Storage
 
@@ -59,6 +60,10 @@ class KeyedTable:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return self.storage.read(self.spark, self.path, StructType.fromJson(state["schema"]))
 
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The stored rows with any of the keys, which may repeat."""
+        return look_up(self.read(), keys.select(self.key).distinct(), self.key, "semi")
+
     def overwrite(self, rows: DataFrame, version: int = 0) -> None:
         """Start the table afresh."""
         self._save_state(None)
@@ -83,9 +88,9 @@ class KeyedTable:
         keys = changes.select(self.key)
         if remove is not None:
             keys = keys.union(remove.select(self.key))
-        touched = self._folders(changes) | self._folders(stored.join(keys, self.key, "semi"))
-        untouched_rows = stored.where(self._folder().isin(sorted(touched))).join(keys, self.key, "anti")
-        merged = untouched_rows.unionByName(changes, allowMissingColumns=True)
+        touched = self._folders(changes) | self._folders(self.rows_of(keys))
+        neighbours = look_up(stored.where(self._folder().isin(sorted(touched))), keys.distinct(), self.key, "anti")
+        merged = neighbours.unionByName(changes, allowMissingColumns=True)
         staged = PARQUET.write(merged, join(self._journal, "partitions"))
         state = {
             "version": version,

@@ -27,12 +27,12 @@ class Storage:
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Overwrite a table and return what is now stored."""
-        self._save(rows, path, partition_by, "static")
+        self._save(_rebalanced(rows, partition_by), path, partition_by, "static")
         return self.read(rows.sparkSession, path, rows.schema)
 
-    def replace_partitions(self, rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    def replace_partitions(self, rows: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True) -> None:
         """Overwrite the partitions that the rows fall into, and leave the others."""
-        self._save(rows, path, partition_by, "dynamic")
+        self._save(_rebalanced(rows, partition_by) if rebalance else rows, path, partition_by, "dynamic")
 
     def read(self, spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
         reader = spark.read.format(self.format).option("ignoreCorruptFiles", self.skip_corrupt_files)
@@ -45,13 +45,15 @@ class Storage:
 
     def _save(self, rows: DataFrame, path: str, partition_by: Sequence[str], overwrite_mode: str) -> None:
         options = {"compression": self.codec, "partitionOverwriteMode": overwrite_mode}
-        if not partition_by:
-            rows.write.save(path, self.format, "overwrite", **options)
-            return
-        # Rebalancing gives a small partition one file, not one per task, and shares a huge one among tasks.
-        rows.hint("rebalance", *partition_by).write.save(path, self.format, "overwrite", list(partition_by), **options)
-        # Folder names carry no types, and an empty partitioned table has no data file at all.
-        Files(rows.sparkSession).write_json(join(path, _SCHEMA_FILE), rows.schema.jsonValue())
+        rows.write.save(path, self.format, "overwrite", list(partition_by) or None, **options)
+        if partition_by:
+            # Folder names carry no types, and an empty partitioned table has no data file at all.
+            Files(rows.sparkSession).write_json(join(path, _SCHEMA_FILE), rows.schema.jsonValue())
+
+
+def _rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rebalancing gives a small partition one file, not one per task, and shares a huge one among tasks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
 PARQUET = Storage()

@@ -7,14 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickline.config import Settings
 from tickline.functions.stations import LAX_DATE_NAME
-from tickline.operators.keys import KEY_COLUMNS, merge_keys, pooled_keys, with_keys
+from tickline.operators.keys import merge_keys, pooled_keys, with_keys
+from tickline.operators.missing import fill_categorical
+from tickline.operators.wide import KEY_COLUMNS, Folded, cell_columns
 from tickline.plans.ingest import KEYS, QUARANTINE, lake_rows, rows_without_id
 from tickline.session import side_by_side
 from tickline.sources.exports import LISTING_OPTIONS, Export, listed_exports
 from tickline.sources.keyed_table import KeyedTable
 from tickline.sources.lake import LAKE_PARTITIONS
-from tickline.sources.tables import DATASETS, DATE, small_table
-from tickline.streaming.runner import start
+from tickline.sources.tables import CATEGORICAL, DATASETS, DATE, small_table
+from tickline.streaming.runner import on_batches
 
 _LISTING_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _KEY_COLUMNS = ", ".join(["id bigint", *(f"{name} int" for name in KEY_COLUMNS)])
@@ -32,11 +34,10 @@ def ingest_arrivals(
     listing = spark.readStream.format("binaryFile").schema(_LISTING_COLUMNS)
     listing = listing.options(maxFilesPerTrigger=files_per_batch, **LISTING_OPTIONS)
     new_files = listing.load(settings.raw_dir).drop("content")
-    return start(spark, new_files.writeStream.foreachBatch(partial(_ingest, settings)), "ingest", settings, every)
+    return on_batches(new_files, partial(_ingest, spark, settings), "ingest", settings, every)
 
 
-def _ingest(settings: Settings, listing: DataFrame, number: int) -> None:
-    spark = listing.sparkSession
+def _ingest(spark: SparkSession, settings: Settings, listing: DataFrame, number: int) -> None:
     files = listed_exports(listing)
     if not files:
         return
@@ -52,25 +53,37 @@ def _ingest(settings: Settings, listing: DataFrame, number: int) -> None:
     side_by_side(spark, update_lake, lambda: settings.storage.write(rows_without_id(exports), quarantine))
 
 
-def _updated_keys(spark: SparkSession, settings: Settings, date: DataFrame | None, number: int) -> DataFrame:
+def _updated_keys(spark: SparkSession, settings: Settings, date: Folded | None, number: int) -> DataFrame:
     """All keys so far, each with the `batch` that last changed it."""
     table = KeyedTable(spark, settings.lake_path(KEYS), ["id"], ["batch"], settings.storage)
     if date is not None:
         keys = pooled_keys(date, LAX_DATE_NAME)
         if table.exists:
-            keys = merge_keys(table.read().join(date, "id", "semi"), keys)
+            keys = merge_keys(table.rows_of(keys), keys)
         table.upsert(keys.selectExpr("id", *KEY_COLUMNS, f"{number}L AS batch"), number)
     return table.read() if table.exists else small_table(spark, [], f"{_KEY_COLUMNS}, batch bigint")
 
 
-def _upsert(settings: Settings, dataset: str, arrived: DataFrame | None, keys: DataFrame, number: int) -> None:
+def _upsert(settings: Settings, dataset: str, arrived: Folded | None, keys: DataFrame, number: int) -> None:
     """Add a dataset's new rows, and store again the rows whose keys this batch has changed."""
     table = KeyedTable(keys.sparkSession, settings.lake_path(dataset), ["id"], LAKE_PARTITIONS, settings.storage)
     parts = [] if arrived is None else [arrived]
     if table.exists:
-        # An upsert replaces all rows of an id, so the earlier rows of a returning id go along too.
-        ids = reduce(DataFrame.union, (rows.select("id") for rows in [keys.where(f"batch = {number}"), *parts]))
-        parts.insert(0, table.read().join(ids, "id", "semi").drop(*KEY_COLUMNS))
+        parts.insert(0, Folded.of(_affected_rows(table, arrived, keys.where(f"batch = {number}")).drop(*KEY_COLUMNS)))
     if parts:
-        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        table.upsert(with_keys(rows, keys), number)
+        keyed = (part.with_rows(with_keys(part.rows, keys)).unfold() for part in parts)
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), keyed)
+        if dataset == CATEGORICAL and set(parts[0].names) != set(parts[-1].names):
+            rows = fill_categorical(rows, settings.fill_word)
+        table.upsert(rows, number)
+
+
+def _affected_rows(table: KeyedTable, arrived: Folded | None, changed_keys: DataFrame) -> DataFrame:
+    if arrived is None:
+        return table.rows_of(changed_keys)
+    stored = table.read()
+    if arrived.cell_type == "string" and set(arrived.names) - set(cell_columns(stored)):
+        # Every stored row needs the fill word in the new columns.
+        return stored
+    # An upsert replaces all rows of an id, so the earlier rows of a returning id go along too.
+    return table.rows_of(changed_keys.select("id").union(arrived.rows.select("id")))

@@ -5,44 +5,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickline.config import Settings
-from tickline.operators.events import tick_arrays
-from tickline.operators.features import enrich_tick_arrays
+from tickline.operators.events import fold_dates
+from tickline.operators.features import enrich_single_rows
 from tickline.operators.feed import ACCEPTED, message_status
 from tickline.session import side_by_side
-from tickline.streaming.runner import for_each_batch, start
+from tickline.sources.append_table import PERIOD, AppendTable
+from tickline.streaming.runner import on_batches
 
-EVENTS = "events"
-QUARANTINE = "quarantine/events"
+
+def event_table(spark: SparkSession, settings: Settings) -> AppendTable:
+    return AppendTable(spark, settings.lake_path("events"), "event_id", settings.storage)
+
+
+def quarantine_table(spark: SparkSession, settings: Settings) -> AppendTable:
+    return AppendTable(spark, settings.lake_path("quarantine/events"), "event_id", settings.storage)
+
+
+def enriched_table(spark: SparkSession, settings: Settings) -> AppendTable:
+    return AppendTable(spark, settings.enriched_path, "id", settings.storage)
 
 
 def land_events(feed: DataFrame, settings: Settings, every: str | None = None) -> StreamingQuery:
     """Append complete messages to the event table, and the others, with their `status`, to the quarantine."""
+    spark, accepted = feed.sparkSession, F.col("status") == ACCEPTED
 
     def append(messages: DataFrame, number: int) -> None:
-        # A batch has its own folder in each table, so a replay overwrites it and doubles nothing.
-        def write(rows: DataFrame, table: str) -> None:
-            settings.storage.write(rows, settings.lake_path(f"{table}/batch={number}"))
-
-        accepted = F.col("status") == ACCEPTED
         side_by_side(
-            messages.sparkSession,
-            lambda: write(messages.where(accepted).drop("status"), EVENTS),
-            lambda: write(messages.where(~accepted), QUARANTINE),
+            spark,
+            lambda: event_table(spark, settings).add_new(messages.where(accepted).drop("status"), number),
+            lambda: quarantine_table(spark, settings).add_new(messages.where(~accepted), number),
         )
 
-    first_copies = feed.dropDuplicates(["event_id"]).withColumn("status", message_status())
-    return for_each_batch(first_copies, append, "land_events", settings, every)
+    messages = feed.withColumns({"status": message_status(), PERIOD: settings.period(F.col("arrival_tick"))})
+    return on_batches(messages, append, "land_events", settings, every)
 
 
 def landed_messages(spark: SparkSession, settings: Settings) -> DataFrame:
     """The event table and the quarantine together, with each message's `status`."""
-    events, quarantine = (settings.storage.read(spark, settings.lake_path(table)) for table in (EVENTS, QUARANTINE))
-    return events.withColumn("status", F.lit(ACCEPTED)).unionByName(quarantine).drop("batch")
+    events = event_table(spark, settings).read().withColumn("status", F.lit(ACCEPTED))
+    return events.unionByName(quarantine_table(spark, settings).read())
 
 
 def append_enriched_events(date: DataFrame, settings: Settings, every: str | None = None) -> StreamingQuery:
-    """Append the ranked, enriched events of each product's first wide date row; later copies are ignored."""
-    rows, stations = tick_arrays(date)
-    events = enrich_tick_arrays(rows.dropDuplicates(["id"]), stations, settings.clock)
-    writer = events.writeStream.format(settings.format).options(path=settings.enriched_path, compression=settings.codec)
-    return start(date.sparkSession, writer, "enriched_events", settings, every)
+    """Append the ranked, enriched events of each product's wide date row; copies of the row are ignored."""
+    table, folded = enriched_table(date.sparkSession, settings), fold_dates(date)
+
+    def append(rows: DataFrame, number: int) -> None:
+        table.append(enrich_single_rows(folded.with_rows(table.unseen(rows, number)), settings.clock), number)
+
+    rows = folded.rows.withColumn(PERIOD, settings.period(F.zeroifnull(F.array_min("cells"))))
+    return on_batches(rows, append, "enriched_events", settings, every)

@@ -1,9 +1,9 @@
 """Streams that keep one row per product current: its keys, its sequence, and whether it has stalled.
 
-The tables are partitioned by week, so a batch rewrites recent weeks and leaves finished products alone.
+The tables are partitioned by time, so a batch rewrites recent periods and leaves finished products alone.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,9 +13,10 @@ from tickline.functions.stations import token
 from tickline.operators.events import EVENT_ORDER
 from tickline.operators.feed import complete_messages
 from tickline.operators.packing import event_heads, merge_heads, with_sequence
+from tickline.sources.append_table import PERIOD
 from tickline.sources.files import Files
 from tickline.sources.keyed_table import KeyedTable
-from tickline.streaming.runner import for_each_batch
+from tickline.streaming.runner import on_changes, on_new_events
 
 
 def key_table(spark: SparkSession, settings: Settings) -> KeyedTable:
@@ -31,43 +32,49 @@ def alert_table(spark: SparkSession, settings: Settings) -> KeyedTable:
 
 
 def by_product(spark: SparkSession, path: str, settings: Settings) -> KeyedTable:
-    return KeyedTable(spark, path, ["id"], ["week"], settings.storage)
+    return KeyedTable(spark, path, ["id"], [PERIOD], settings.storage)
 
 
 def track_keys(feed: DataFrame, settings: Settings, every: str | None = None) -> StreamingQuery:
     """Upsert each product's keys and latest position. A late event never moves a product back."""
-    keys = (
-        _first_copies(feed)
-        .groupBy("id")
-        .agg(
-            F.min("line").alias("line_key"),
-            F.min("station").alias("station_first"),
-            F.max("station").alias("station_last"),
-            F.count("*").alias("n_events"),
-            _last_event()["tick"].alias("last_tick"),
-            token(_last_event()["line"], _last_event()["station"]).alias("last_token"),
-            settings.clock.week_index(_last_event()["tick"]).alias("week"),
-        )
-    )
+    table = key_table(feed.sparkSession, settings)
 
-    def upsert(changed: DataFrame, number: int) -> None:
-        key_table(changed.sparkSession, settings).upsert(changed, number)
+    def upsert(events: DataFrame, number: int) -> None:
+        parts = events.selectExpr(
+            "id",
+            "line AS line_key",
+            "station AS station_first",
+            "station AS station_last",
+            "1L AS n_events",
+            "struct(tick, line, station) AS last_event",
+        )
+        if table.exists:
+            parts = parts.union(table.rows_of(events).select(parts.columns))
+        keys = parts.groupBy("id").agg(
+            *(F.min(name).alias(name) for name in ("line_key", "station_first")),
+            F.max("station_last").alias("station_last"),
+            F.sum("n_events").alias("n_events"),
+            F.max("last_event").alias("last_event"),
+        )
+        tick = F.col("last_event.tick")
+        position = {"last_tick": tick, "last_token": token("last_event.line", "last_event.station")}
+        table.upsert(keys.withColumns(position | {PERIOD: settings.period(tick)}), number)
 
-    return for_each_batch(keys, upsert, "product_keys", settings, every)
+    return on_new_events(feed, upsert, "product_keys", settings, every)
 
 
 def track_sequences(feed: DataFrame, settings: Settings, every: str | None = None) -> StreamingQuery:
     """Upsert each product's packed sequence. New events are merged into the head that is stored with it."""
+    table = sequence_table(feed.sparkSession, settings)
 
     def upsert(events: DataFrame, number: int) -> None:
-        table = sequence_table(events.sparkSession, settings)
         heads = event_heads(events, settings.max_length)
         if table.exists:
-            heads = merge_heads(table.read(), heads, settings.max_length)
-        week = settings.clock.week_index(F.col("head")[0]["tick"])
-        table.upsert(with_sequence(heads, settings.max_length, settings.clock).withColumn("week", week), number)
+            heads = merge_heads(heads.union(table.rows_of(events).select(heads.columns)), settings.max_length)
+        sequences = with_sequence(heads, settings.max_length, settings.clock)
+        table.upsert(sequences.withColumn(PERIOD, settings.period(F.col("head")[0]["tick"])), number)
 
-    return for_each_batch(_first_copies(feed), upsert, f"sequences_{settings.max_length}", settings, every)
+    return on_new_events(feed, upsert, f"sequences_{settings.max_length}", settings, every)
 
 
 def track_stalls(
@@ -82,22 +89,22 @@ def track_stalls(
     products = (
         events.unionByName(judged, allowMissingColumns=True)
         .groupBy("id")
-        .agg(_last_event().alias("last"), F.max("response").isNull().alias("is_open"))
+        .agg(F.max(F.struct(*EVENT_ORDER)).alias("last"), F.max("response").isNull().alias("is_open"))
         .select("id", "last.line", "last.station", F.col("last.tick").alias("last_tick"), "is_open")
     )
 
     def update(changed: DataFrame, number: int) -> None:
         spark = changed.sparkSession
         open_products = by_product(spark, settings.lake_path("open_products"), settings)
-        week = settings.clock.week_index(F.col("last_tick"))
-        open_products.upsert(changed.where("is_open").drop("is_open").withColumn("week", week), number, remove=changed)
+        still_open = changed.where("is_open").drop("is_open").withColumn(PERIOD, settings.period(F.col("last_tick")))
+        open_products.upsert(still_open, number, remove=changed)
 
         now = _advance_clock(Files(spark), settings.lake_path("plant_clock.json"), changed)
         silence = settings.clock.minutes(F.lit(now) - F.col("last_tick"))
-        alerts = open_products.read().drop("week").withColumn("silent_min", silence).where(silence > silent_min)
+        alerts = open_products.read().drop(PERIOD).withColumn("silent_min", silence).where(silence > silent_min)
         alert_table(spark, settings).upsert(alerts, number, remove=changed)
 
-    return for_each_batch(products, update, "stalled_products", settings, every)
+    return on_changes(products, update, "stalled_products", settings, every)
 
 
 def _advance_clock(files: Files, path: str, changed: DataFrame) -> int | None:
@@ -105,11 +112,3 @@ def _advance_clock(files: Files, path: str, changed: DataFrame) -> int | None:
     now = max((tick for tick in ticks if tick is not None), default=None)
     files.write_json(path, now)
     return now
-
-
-def _first_copies(feed: DataFrame) -> DataFrame:
-    return complete_messages(feed).select("event_id", "id", *EVENT_ORDER).dropDuplicates(["event_id"])
-
-
-def _last_event() -> Column:
-    return F.max(F.struct(*EVENT_ORDER))

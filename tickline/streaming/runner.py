@@ -1,17 +1,24 @@
 """Starting streams.
 
 Every job takes `every`: an interval such as `"1 minute"` to run until stopped, or None to work off what
-has arrived and then end. Either way a restart goes on from the checkpoint in the lake folder.
+has arrived and then end. Either way a restart goes on from the checkpoint in the lake folder. A batch that
+was interrupted is then replayed with the same rows and the same number.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickline.config import Settings
+from tickline.operators.events import EVENT_ORDER
+from tickline.operators.feed import complete_messages
+from tickline.sources.append_table import PERIOD, AppendTable
 from tickline.sources.lake import PARQUET
 
+BatchStep = Callable[[DataFrame, int], None]
+
 # Without watermarks state never expires, so it belongs on disk, not on the heap. A session's own choice wins.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,29 +29,38 @@ STATE_DEFAULTS = {
 }
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, name: str, settings: Settings, every: str | None
-) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", settings.lake_path(f"_checkpoints/{name}"))
+def on_batches(stream: DataFrame, step: BatchStep, name: str, settings: Settings, every: str | None) -> StreamingQuery:
+    """Hand each batch of a stream to a step, with its number."""
+    conf = stream.sparkSession.conf
+    writer = stream.writeStream.outputMode("update").foreachBatch(step)
+    writer = writer.option("checkpointLocation", settings.lake_path(f"_streams/{name}/checkpoint"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = {key: value for key, value in STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    unset = {key: value for key, value in STATE_DEFAULTS.items() if conf.get(key, None) is None}
     # A stream copies the session's settings when it starts, so these needn't stay.
     try:
         for key, value in unset.items():
-            spark.conf.set(key, value)
+            conf.set(key, value)
         return writer.start()
     finally:
         for key in unset:
-            spark.conf.unset(key)
+            conf.unset(key)
+
+
+def on_changes(aggregate: DataFrame, step: BatchStep, name: str, settings: Settings, every: str | None) -> StreamingQuery:
+    """Hand the rows of a streaming aggregate that each batch has changed to a step."""
+    path = settings.lake_path(f"_streams/{name}/changes")
 
+    def run(changed: DataFrame, number: int) -> None:
+        # Storing the rows advances the state once, whether the step reads them several times or not at all.
+        # The stream's own session has adaptive execution switched off, so they are read back in the caller's.
+        PARQUET.write(changed, path)
+        step(PARQUET.read(aggregate.sparkSession, path, changed.schema), number)
 
-def for_each_batch(
-    changes: DataFrame, apply: Callable[[DataFrame, int], None], name: str, settings: Settings, every: str | None
-) -> StreamingQuery:
-    """Hand each batch's new or changed rows to `apply`, with a number that is the same if the batch is replayed."""
+    return on_batches(aggregate, run, name, settings, every)
 
-    def run(batch: DataFrame, number: int) -> None:
-        # Storing the batch advances the state once, whether `apply` reads the rows several times or not at all.
-        apply(PARQUET.write(batch, settings.lake_path(f"_checkpoints/{name}_batch")), number)
 
-    return start(changes.sparkSession, changes.writeStream.outputMode("update").foreachBatch(run), name, settings, every)
+def on_new_events(feed: DataFrame, step: BatchStep, name: str, settings: Settings, every: str | None) -> StreamingQuery:
+    """Hand each complete event of the feed to a step in exactly one batch."""
+    events = complete_messages(feed).select("event_id", "id", *EVENT_ORDER, settings.period(F.col("tick")).alias(PERIOD))
+    seen = AppendTable(feed.sparkSession, settings.lake_path(f"_streams/{name}/events"), "event_id")
+    return on_batches(events, lambda batch, number: step(seen.add_new(batch, number), number), name, settings, every)

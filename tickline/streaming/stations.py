@@ -7,17 +7,19 @@ from pyspark.sql.streaming import StreamingQuery
 from tickline.config import Settings
 from tickline.functions.clock import shift_name
 from tickline.operators.feed import complete_messages
+from tickline.operators.joins import look_up
 from tickline.operators.labels import FAILED
+from tickline.sources.append_table import PERIOD, AppendTable
 from tickline.sources.keyed_table import KeyedTable
 from tickline.streaming.products import by_product
-from tickline.streaming.runner import for_each_batch
+from tickline.streaming.runner import on_batches, on_changes
 
 WINDOW = ["line", "station", "shift_start"]
 YIELD_COUNTS = ["products", "labelled", "failed"]
 
 
 def shift_table(spark: SparkSession, settings: Settings) -> KeyedTable:
-    return KeyedTable(spark, settings.lake_path("shift_load"), WINDOW, ["week"], settings.storage)
+    return KeyedTable(spark, settings.lake_path("shift_load"), WINDOW, [PERIOD], settings.storage)
 
 
 def yield_table(spark: SparkSession, settings: Settings) -> KeyedTable:
@@ -27,28 +29,25 @@ def yield_table(spark: SparkSession, settings: Settings) -> KeyedTable:
 def track_shift_load(feed: DataFrame, settings: Settings, every: str | None = None) -> StreamingQuery:
     """Upsert the exact number of events and of distinct products per station and eight-hour shift.
 
-    A message announces two things for its window, an event and a product. Counting the first mention of
-    each keeps the state in small entries; no window holds a set of ids.
+    The windows that a batch touches, however old, are counted again from the stored events.
     """
-    clock = settings.clock
-    windows = (
-        complete_messages(feed)
-        .withColumn("shift_start", clock.shift_start(F.col("tick")))
-        .selectExpr(*WINDOW, "stack(2, true, event_id, false, id) AS (is_event, number)")
-        .dropDuplicates()
-        .groupBy(*WINDOW)
-        .agg(
-            shift_name(F.pmod(clock.hour_index(F.col("shift_start")), F.lit(24))).alias("shift"),
-            F.count_if("is_event").alias("n_events"),
-            F.count_if(~F.col("is_event")).alias("products"),
-            clock.week_index(F.col("shift_start")).alias("week"),
+    spark, clock, start = feed.sparkSession, settings.clock, F.col("shift_start")
+    seen = AppendTable(spark, settings.lake_path("_streams/shift_load/events"), "event_id")
+
+    def upsert(batch: DataFrame, number: int) -> None:
+        events = new = seen.add_new(batch, number)
+        if number > 0:
+            events = look_up(seen.periods_with(new), new.select(WINDOW).distinct(), WINDOW, "semi")
+        windows = events.groupBy(*WINDOW, PERIOD).agg(
+            shift_name(F.pmod(clock.hour_index(start), F.lit(24))).alias("shift"),
+            F.count("*").alias("n_events"),
+            F.count_distinct("id").alias("products"),
         )
-    )
-
-    def upsert(changed: DataFrame, number: int) -> None:
-        shift_table(changed.sparkSession, settings).upsert(changed, number)
+        shift_table(spark, settings).upsert(windows, number)
 
-    return for_each_batch(windows, upsert, "shift_load", settings, every)
+    events = complete_messages(feed).withColumn("shift_start", clock.shift_start(F.col("tick")))
+    events = events.select("event_id", "id", *WINDOW, settings.period(start).alias(PERIOD))
+    return on_batches(events, upsert, "shift_load", settings, every)
 
 
 def track_yield(feed: DataFrame, verdicts: DataFrame, settings: Settings, every: str | None = None) -> StreamingQuery:
@@ -65,7 +64,7 @@ def track_yield(feed: DataFrame, verdicts: DataFrame, settings: Settings, every:
         .agg(
             F.collect_set("place").alias("stations"),
             F.max("response").alias("response"),
-            settings.clock.week_index(F.max("arrival_tick")).alias("week"),
+            settings.period(F.max("arrival_tick")).alias(PERIOD),
         )
     )
 
@@ -81,7 +80,7 @@ def track_yield(feed: DataFrame, verdicts: DataFrame, settings: Settings, every:
         totals.upsert(counts.withColumn("failure_rate", F.try_divide("failed", "labelled")), number)
         counted.upsert(changed, number)
 
-    return for_each_batch(products, update, "station_yield", settings, every)
+    return on_changes(products, update, "station_yield", settings, every)
 
 
 def _shares(products: DataFrame, sign: int) -> DataFrame:
