@@ -1,10 +1,13 @@
 """Helpers shared by the tests: comparing results, and running SQL over a folder of tables."""
 
+import itertools
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -37,10 +40,40 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(left) == len(right), f"found {len(left)} rows, expected {len(right)}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> int:
+    """Returns the number of rows compared."""
     names, expected = run_sql(statement, data_dir)
     assert actual.columns == names, f"found columns {actual.columns}, expected {names}"
     assert_same_rows(actual, expected)
+    return len(expected)
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as it ran, after adaptive execution."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+class Stop(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_at(owner: object, method: str, call: int) -> Iterator[None]:
+    """Raise `Stop` in place of the n-th call of a method, and of all later ones."""
+    real, calls = getattr(owner, method), itertools.count(1)
+
+    def maybe(*args: Any, **kwargs: Any) -> Any:
+        if next(calls) >= call:
+            raise Stop
+        return real(*args, **kwargs)
+
+    with mock.patch.object(owner, method, maybe):
+        yield
+
+
+def data_files(folder: str) -> set[Path]:
+    return set(Path(folder).rglob("part-*"))
 
 
 def _order(row: tuple) -> tuple[list[str], list[str]]:

@@ -14,6 +14,7 @@ from tickline.config import BadSettings, Settings
 from tickline.functions.stations import NoDateColumns
 from tickline.plans.full_run import STAGES, run_stages
 from tickline.session import build_session
+from tickline.sources.exports import UnusableExport
 from tickline.sources.lake import MissingInputs
 from tickline.streaming.ingest import ingest_arrivals
 
@@ -37,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tickline").setLevel(logging.INFO)
     try:
         arguments.command(arguments, Settings.load(arguments.config, arguments.set))
-    except (BadSettings, MissingInputs, NoDateColumns) as problem:
+    except (BadSettings, MissingInputs, NoDateColumns, UnusableExport) as problem:
         print(f"tickline: {problem}", file=sys.stderr)
         return 2
     return 0

@@ -55,7 +55,7 @@ def missing_files_message(status: DataFrame) -> str | None:
 
 
 def date_column_catalog(files: DataFrame) -> DataFrame:
-    """The date headers' names under both naming rules. A name that is only lax counts in the keys but gives no event."""
+    """The date headers' names under both naming rules. A merely lax name counts in the keys but gives no event."""
     return archived_columns(files.where(F.col("dataset") == DATE)).select(
         "column_name",
         _follows(STRICT_DATE_NAME).alias("is_strict"),

@@ -106,7 +106,7 @@ def previous_failures(date: DataFrame, labels: DataFrame, clock: Clock = PLANT_C
 def station_sets(
     date: DataFrame, labels: DataFrame, min_share: Fraction = Fraction(1, 4), min_failed: int = 5
 ) -> DataFrame:
-    """The sets of stations, of any size, that `min_share` of the failed products all passed, and their failure rates."""
+    """The sets of stations, of any size, that `min_share` of the failed products passed, with their failure rates."""
     products, stations = first_ticks(date)
     # In ascending order a set of tokens is a route, and its subsets are that route's subsequences.
     route = F.sort_array(F.array_distinct(visited_tokens(stations)))

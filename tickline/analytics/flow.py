@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tickline.functions.clock import PLANT_CLOCK, Clock
 from tickline.functions.expressions import div
-from tickline.operators.events import EVENT_ORDER
 from tickline.operators.feed import FEED_ORDER, changes_station, feed_events, moves, station_arrivals
 from tickline.operators.labels import FAILED, with_labels
 from tickline.operators.series import cumulate, value_at

@@ -45,13 +45,14 @@ def remaining_travel(links: DataFrame, matrix_tokens: int = MATRIX_TOKENS) -> Da
     Every arrival at a station ends in one departure: a move, or an exit where a product's events end.
     """
     arrivals = links.groupBy(F.col("to_token").alias("token")).agg(F.sum("moves").alias("departures"))
-    onward = links.withColumnRenamed("from_token", "token").join(arrivals, "token", "right").fillna(0, ["moves", "minutes"])
+    leaving = links.withColumnRenamed("from_token", "token")
+    onward = arrivals.join(leaving, "token", "left").fillna(0, ["moves", "minutes"])
     stations = onward.groupBy("token", "departures").agg(
         ((F.col("departures") - F.sum("moves")) / F.col("departures")).alias("exit_rate"),
         (F.sum("moves") / F.col("departures")).alias("expected_moves"),
         (F.sum("minutes") / F.col("departures")).alias("expected_min"),
     )
-    chances = onward.where("moves > 0").select("token", "to_token", (F.col("moves") / F.col("departures")).alias("chance"))
+    chances = onward.where("moves > 0").selectExpr("token", "to_token", "moves / departures AS chance")
     index = _token_index(links, matrix_tokens)
     return _walks_by_joins(stations, chances) if index is None else _walks_by_matrix(stations, chances, index)
 
@@ -105,7 +106,8 @@ def _walks_by_matrix(stations: DataFrame, chances: DataFrame, index: dict[int, i
         system[index[source], index[target]] -= chance
     rows = sorted(stations.collect())
     first_step = np.reshape([(row.expected_moves, row.expected_min) for row in rows], (-1, 2))
-    solved = [(*row[:3], *whole_walk) for row, whole_walk in zip(rows, np.linalg.solve(system, first_step), strict=True)]
+    whole_walks = np.linalg.solve(system, first_step)
+    solved = [(*row[:3], *walk) for row, walk in zip(rows, whole_walks, strict=True)]
     return small_table(stations.sparkSession, solved, stations.schema.toDDL())
 
 

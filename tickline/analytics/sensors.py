@@ -25,7 +25,7 @@ def series(measurements: Measurements, date: DataFrame) -> DataFrame:
     place = station_array(map(station_of, measurements.names))[F.col("sensor")]
     readings = measurements.dated_cells(date).where(is_finite(F.col("reading")))
     return measurements.named(
-        readings.select("id", "sensor", place["line"].alias("line"), place["station"].alias("station"), "tick", "reading")
+        readings.withColumn("place", place).select("id", "sensor", "place.line", "place.station", "tick", "reading")
     )
 
 
@@ -43,7 +43,7 @@ def daily_outages(measurements: Measurements, date: DataFrame, clock: Clock = PL
 def profile(measurements: Measurements) -> DataFrame:
     """Per sensor: its cells by kind, and the range, mean and sample standard deviation of the finite ones."""
     cell = F.col("cell")
-    cells = measurements.cells().withColumnRenamed("reading", "cell").withColumn("reading", F.when(is_finite(cell), cell))
+    cells = measurements.cells().withColumnRenamed("reading", "cell")
     counts = {
         "n_null": cell.isNull(),
         "n_nan": F.isnan(cell),
@@ -52,7 +52,7 @@ def profile(measurements: Measurements) -> DataFrame:
     }
     is_constant = (F.min("reading") == F.max("reading")) & (F.count("reading") > 1)
     sensors = (
-        with_offset_removed(cells)
+        with_offset_removed(cells.withColumn("reading", F.when(is_finite(cell), cell)))
         .groupBy("sensor")
         .agg(
             *(F.count_if(condition).alias(name) for name, condition in counts.items()),

@@ -99,7 +99,8 @@ def identical_columns(table: DataFrame, fingerprint_bits: int = 22) -> list[list
     """
     folded = Folded.of(table)
     small_hash = F.shiftright(F.xxhash64("id", "cell"), 64 - fingerprint_bits)
-    fingerprints = dict(folded.melt().where(F.col("cell").isNotNull()).groupBy("position").agg(F.sum(small_hash)).collect())
+    filled = folded.melt().where(F.col("cell").isNotNull())
+    fingerprints = dict(filled.groupBy("position").agg(F.sum(small_hash)).collect())
     by_fingerprint: dict[int | None, list[str]] = {}
     for position, name in enumerate(folded.names):
         by_fingerprint.setdefault(fingerprints.get(position), []).append(name)

@@ -66,7 +66,7 @@ class Settings:
             if not equals:
                 raise BadSettings(f"An override must read name=value, not {override}")
             if entry and types.get(section) is dict:
-                values.setdefault(section, {})[entry] = text
+                values.setdefault(section, {})[name if section == "spark" else entry] = text
             else:
                 values[name] = text if types.get(name) is str else _toml_value(text)
         if unknown := sorted(set(values) - set(types)):

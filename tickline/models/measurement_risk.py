@@ -58,7 +58,8 @@ class Products:
         sensors = [F.col("cells"), self.measurements.station_positions(self.stations).alias("at")]
         gaps = _named_where(sensors, [f"missing:{name}" for name in scaling.names], is_gap)
         codes = [F.coalesce("codes", F.array()).alias("code")]
-        coded = _named_where(codes, [f"code:{name}=" for name in self.code_names], lambda cell: cell["code"].isNotNull())
+        code_names = [f"code:{name}=" for name in self.code_names]
+        coded = _named_where(codes, code_names, lambda cell: cell["code"].isNotNull())
         terms = F.concat(
             F.flatten(F.transform(passes, about_pass)),
             gaps["name"],

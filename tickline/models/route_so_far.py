@@ -31,7 +31,8 @@ def predict_next_station(feed: DataFrame, folder: str) -> DataFrame:
     moves = moves.withColumn("context", F.array_compact(F.array("from_token", "prev_from_token")))
     successors = _frequencies(moves.where(~is_held_out()), "to_token")
     commonest = F.min(F.struct((-F.col("frequency")).alias("rarity"), "to_token"))["to_token"]
-    model = _save(successors.groupBy("context").agg(commonest.alias("prediction"), F.sum("frequency").alias("total")), folder)
+    contexts = successors.groupBy("context").agg(commonest.alias("prediction"), F.sum("frequency").alias("total"))
+    model = _save(contexts, folder)
 
     predicted = _with_predictions(moves.where(is_held_out()), model).select(
         "id",
@@ -42,7 +43,7 @@ def predict_next_station(feed: DataFrame, folder: str) -> DataFrame:
         F.col("prediction_1").alias("baseline"),
     )
     predictions = PARQUET.write(predicted, join(folder, "predictions"))
-    right, baseline = (F.avg(F.col("to_token").eqNullSafe(F.col(c)).cast("int")) for c in ("predicted_token", "baseline"))
+    right, baseline = (F.expr(f"avg(int(to_token <=> {name}))") for name in ("predicted_token", "baseline"))
     quality = predictions.agg(F.count("*").alias("moves"), right.alias("accuracy"), baseline.alias("baseline_accuracy"))
     report(feed.sparkSession, folder, "held_out", quality.first().asDict())
     return predictions.drop("baseline")
@@ -79,7 +80,7 @@ def predict_cycle_time(date: DataFrame, folder: str, first_events: int = 10, clo
     predicted = _with_predictions(products.where(is_held_out()), model).withColumns(estimates)
     predictions = PARQUET.write(predicted.select("id", "cycle_min", *estimates), join(folder, "predictions"))
     error, baseline = (F.avg(F.abs(F.col(name) - F.col("cycle_min"))) for name in estimates)
-    quality = predictions.agg(F.count("*").alias("products"), error.alias("mae_min"), baseline.alias("baseline_mae_min"))
+    quality = predictions.agg(F.count("*"), error, baseline).toDF("products", "mae_min", "baseline_mae_min")
     report(date.sparkSession, folder, "held_out", quality.first().asDict())
     return predictions.drop("baseline")
 

@@ -41,7 +41,7 @@ class Scorecard:
 
     @classmethod
     def fit(cls, examples: DataFrame, number_names: Sequence[str]) -> "Scorecard":
-        """Learn from the labelled examples that aren't held out. They are read several times, so pass a stored table."""
+        """Learn from the labelled examples that aren't held out. Pass a stored table: it is read several times."""
         learning = examples.where(is_labelled() & ~is_held_out())
         count, failed = learning.agg(F.count("*"), F.zeroifnull(F.sum("response"))).first()
         if not 0 < failed < count:
@@ -87,6 +87,7 @@ class Scorecard:
 
     def score_held_out(self, examples: DataFrame, folder: str) -> DataFrame:
         """Store `id, response, score` for the held-out products, and report how well the scores rank them."""
-        scores = PARQUET.write(examples.where(is_held_out()).select("id", "response", self.score()), join(folder, "scores"))
+        scored = examples.where(is_held_out()).select("id", "response", self.score())
+        scores = PARQUET.write(scored, join(folder, "scores"))
         report(scores.sparkSession, folder, "held_out", ranking_quality(scores))
         return scores

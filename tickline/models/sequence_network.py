@@ -48,10 +48,11 @@ class SequenceNetwork:
 
     @classmethod
     def untrained(cls, tokens: list[int], failure_rate: float, seed: int = 0) -> "SequenceNetwork":
+        """A network that gives every sequence the failure rate as its score."""
         size = sum(map(math.prod, _shapes(len(tokens))))
         network = cls(np.sort(tokens), np.random.default_rng(seed).normal(0.0, 0.2, size))
         *_, output, intercept = network._layers()
-        output *= 0.25
+        output[:] = 0.0
         intercept[:] = math.log(failure_rate / (1 - failure_rate))
         return network
 
@@ -69,7 +70,8 @@ class SequenceNetwork:
             for step in _steps(batches):
                 yield step.select(["id", "response"]).append_column("score", pa.array(self.evaluate(step)[0]))
 
-        return sequences.select("id", "response", *SEQUENCE_ARRAYS).mapInArrow(run, "id bigint, response int, score double")
+        inputs = sequences.select("id", "response", *SEQUENCE_ARRAYS)
+        return inputs.mapInArrow(run, "id bigint, response int, score double")
 
     def after_epoch(self, examples: DataFrame, learning_rate: float) -> "SequenceNetwork":
         """The average, weighted by rows, of what each task makes of this network."""
@@ -118,7 +120,8 @@ class SequenceNetwork:
         error = (chances - step.column("response").to_numpy()) / len(chances)
         to_peaks, to_means = np.hsplit(np.outer(error, output), 2)
         is_peak = (hidden == peaks[row]).astype(np.float64)
-        to_hidden = (is_peak * (to_peaks / np.add.reduceat(is_peak, starts))[row] + (to_means / lengths)[row]) * (hidden > 0)
+        through_peaks = is_peak * (to_peaks / np.add.reduceat(is_peak, starts))[row]
+        to_hidden = (through_peaks + (to_means / lengths)[row]) * (hidden > 0)
         to_windows = np.hsplit(to_hidden @ kernel.T, KERNEL)
         to_events = sum(np.roll(to_windows[back] * reaches[back], -back, axis=0) for back in range(KERNEL))
         parts = [inputs.T @ to_events, windows.T @ to_hidden, to_hidden.sum(axis=0), error @ pooled, error.sum()]
@@ -144,7 +147,7 @@ def train(sequences: DataFrame, learning_rate: float = 0.03) -> SequenceNetwork:
     learning = sequences.where(is_labelled() & ~is_held_out())
     count, failed = learning.agg(F.count("*"), F.sum("response")).first()
     if not count:
-        raise ValueError("There is no labelled sequence to learn from")
+        return SequenceNetwork.untrained([], failure_rate=0.5)
     used = learning.select(F.explode(F.array_distinct(F.slice("tokens", 1, F.col("length")))).alias("token"))
     commonest = used.groupBy("token").count().orderBy(F.desc("count"), "token").take(MAX_TOKENS)
 

@@ -21,11 +21,13 @@ def sequence_examples(sequences: DataFrame) -> DataFrame:
     events = sequences.withColumn("n", F.size(F.array_remove("mask", 0))).select(
         "id", "response", "n", *(F.slice(name, 1, F.col("n")).alias(name) for name in ("tokens", "dt", "hour"))
     )
-    at_night = F.zip_with("tokens", "hour", lambda token, hour: F.when((hour < EARLY_FROM) | (hour >= NIGHT_FROM), token))
+    by_day = (EARLY_FROM, NIGHT_FROM - 1)
+    at_night = F.zip_with("tokens", "hour", lambda token, hour: F.when(~hour.between(*by_day), token))
     after_long_wait = F.zip_with("tokens", "dt", lambda token, wait: F.when(wait > LONG_WAIT_MIN, token))
 
     def terms(kind: str, tokens: Column | str) -> Column:
-        return F.transform(F.array_distinct(tokens).cast("array<string>"), lambda token: F.concat(F.lit(f"{kind}:"), token))
+        spelled = F.array_distinct(tokens).cast("array<string>")
+        return F.transform(spelled, lambda token: F.concat(F.lit(f"{kind}:"), token))
 
     numbers = F.array(F.log1p("n"), F.log1p(array_sum("dt")), F.log1p(F.array_max("dt")), F.size("night") / F.col("n"))
     all_terms = F.concat(terms("passed", "tokens"), terms("night", "night"), terms("waited", after_long_wait))

@@ -31,7 +31,8 @@ def enrich_feed(feed: DataFrame, clock: Clock = PLANT_CLOCK) -> DataFrame:
     """Clean, rank and enrich the feed. Ranks and features share one sort."""
     timeline = Timeline.fit(feed, "id", FEED_ORDER)
     ranked = timeline.with_total(timeline.with_previous(feed_events(feed)), "rank")
-    return _with_features(ranked.withColumn("rank", F.col("rank").cast("int")), clock).select("event_id", *ENRICHED_COLUMNS)
+    enriched = _with_features(ranked.withColumn("rank", F.col("rank").cast("int")), clock)
+    return enriched.select("event_id", *ENRICHED_COLUMNS)
 
 
 def enrich_single_rows(date: Folded, clock: Clock = PLANT_CLOCK) -> DataFrame:

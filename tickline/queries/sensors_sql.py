@@ -16,7 +16,8 @@ _DATED = f"{PASSES}, {_READINGS}, dated AS (SELECT * FROM readings JOIN passes U
 _PAIRS = f"""{_READINGS},
 pairs AS (
     SELECT a.column_name AS column_a, b.column_name AS column_b, count(*) AS n_both,
-           if(min(a.reading) < max(a.reading) AND min(b.reading) < max(b.reading), corr(a.centred, b.centred), NULL) AS r
+           CASE WHEN min(a.reading) < max(a.reading) AND min(b.reading) < max(b.reading)
+                THEN corr(a.centred, b.centred) END AS r
     FROM readings a JOIN readings b ON a.id = b.id AND a.column_name < b.column_name
     GROUP BY column_a, column_b HAVING n_both >= 30
 )"""

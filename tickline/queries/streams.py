@@ -61,7 +61,8 @@ def stream_station_yield(spark: SparkSession, data_dir: str, out_dir: str | None
     settings = _settings(spark, out_dir, "station_yield")
     feed, verdicts = load_stream(spark, data_dir, FEED), load_stream(spark, data_dir, VERDICTS)
     stations.track_yield(feed, verdicts, settings).awaitTermination()
-    return stations.yield_table(spark, settings).read().select("line", "station", *stations.YIELD_COUNTS, "failure_rate")
+    stored = stations.yield_table(spark, settings).read()
+    return stored.select("line", "station", *stations.YIELD_COUNTS, "failure_rate")
 
 
 def _settings(spark: SparkSession, out_dir: str | None, label: str) -> Settings:

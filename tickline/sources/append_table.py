@@ -56,7 +56,8 @@ class AppendTable:
 
     def _folders(self, periods: Iterable[object], batch: int | str = "*") -> list[str]:
         files = Files(self.spark)
-        return [path for period in periods for path in files.glob(join(self.path, f"{PERIOD}={period}/{BATCH}={batch}"))]
+        patterns = (join(self.path, f"{PERIOD}={period}", f"{BATCH}={batch}") for period in periods)
+        return [path for pattern in patterns for path in files.glob(pattern)]
 
     def _read(self, folders: list[str], like: DataFrame) -> DataFrame:
         reader = self.spark.read.format(self.storage.format).option("basePath", self.path)

@@ -25,6 +25,10 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """A path as listings spell it: absolute, with its scheme."""
+        return self._locate(path)[1].toString()
+
     def glob(self, pattern: str) -> list[str]:
         system, location = self._locate(pattern)
         return [status.getPath().toString() for status in system.globStatus(location) or []]

@@ -30,7 +30,9 @@ class Storage:
         self._save(_rebalanced(rows, partition_by), path, partition_by, "static")
         return self.read(rows.sparkSession, path, rows.schema)
 
-    def replace_partitions(self, rows: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True
+    ) -> None:
         """Overwrite the partitions that the rows fall into, and leave the others."""
         self._save(_rebalanced(rows, partition_by) if rebalance else rows, path, partition_by, "dynamic")
 

@@ -38,7 +38,7 @@ def ingest_arrivals(
 
 
 def _ingest(spark: SparkSession, settings: Settings, listing: DataFrame, number: int) -> None:
-    files = listed_exports(listing)
+    files = listed_exports(listing, settings.raw_dir)
     if not files:
         return
     datasets = sorted({file.dataset for file in files})

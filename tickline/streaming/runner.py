@@ -46,7 +46,9 @@ def on_batches(stream: DataFrame, step: BatchStep, name: str, settings: Settings
             conf.unset(key)
 
 
-def on_changes(aggregate: DataFrame, step: BatchStep, name: str, settings: Settings, every: str | None) -> StreamingQuery:
+def on_changes(
+    aggregate: DataFrame, step: BatchStep, name: str, settings: Settings, every: str | None
+) -> StreamingQuery:
     """Hand the rows of a streaming aggregate that each batch has changed to a step."""
     path = settings.lake_path(f"_streams/{name}/changes")
 
@@ -61,6 +63,7 @@ def on_changes(aggregate: DataFrame, step: BatchStep, name: str, settings: Setti
 
 def on_new_events(feed: DataFrame, step: BatchStep, name: str, settings: Settings, every: str | None) -> StreamingQuery:
     """Hand each complete event of the feed to a step in exactly one batch."""
-    events = complete_messages(feed).select("event_id", "id", *EVENT_ORDER, settings.period(F.col("tick")).alias(PERIOD))
+    period = settings.period(F.col("tick")).alias(PERIOD)
+    events = complete_messages(feed).select("event_id", "id", *EVENT_ORDER, period)
     seen = AppendTable(feed.sparkSession, settings.lake_path(f"_streams/{name}/events"), "event_id")
     return on_batches(events, lambda batch, number: step(seen.add_new(batch, number), number), name, settings, every)
