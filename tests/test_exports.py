@@ -25,6 +25,7 @@ def export(spark, tmp_path):
 def test_numeric_cells_are_typed_and_junk_is_null(export, tmp_path):
     plant.write_csv_files(tmp_path)
     numeric = export(NUMERIC).table()
+    assert numeric.schema == export(NUMERIC).schema
     assert numeric.dtypes == [("id", "bigint"), ("L0_S0_F0", "double"), ("L1_S2_F1", "double"), ("response", "int")]
     assert_same_rows(
         numeric,

@@ -13,6 +13,7 @@ import pytest
 from tests import plant
 from tests.support import assert_matches_sql, assert_same_rows, data_folder, run_sql
 from tickline.models import measurement_risk
+from tickline.models.evaluation import inspection_tradeoff
 from tickline.models.explanation import explain
 from tickline.models.load_forecast import forecast_last_week
 from tickline.models.scorecard import Scorecard
@@ -112,6 +113,18 @@ def test_contributions_are_weights_times_distances_from_the_average(table):
     assert_same_rows(explain(card, examples).select("scope", "id", "place", "kind", "contribution"), expected)
 
 
+def test_the_tradeoff_matches_counting_at_each_threshold(table):
+    rows = [(0.95, 1), (0.6, 0), (0.55, 1), (0.5, None), (0.3, 0), (0.3, 1), (0.1, 0), (0.0, 0)]
+    score, failed = np.array([row for row in rows if row[1] is not None]).T
+    expected = []
+    for threshold in (0.0, 0.25, 0.5, 0.75):
+        flagged = score >= threshold
+        count, caught = int(flagged.sum()), int(failed[flagged].sum())
+        mcc = float(np.corrcoef(flagged, failed)[0, 1]) if threshold else None
+        expected.append((threshold, count, caught, caught / count, caught / 3, mcc))
+    assert_same_rows(inspection_tradeoff(table("score double, response int", *rows), steps=4), expected)
+
+
 def test_padding_is_not_station_zero(table):
     columns = "id bigint, response int, tokens array<int>, dt array<double>, hour array<int>, mask array<int>"
     sequences = table(columns, (1, 0, [5, 0], [0.0, 0.0], [8, 0], [1, 0]), (2, 0, [5, 0], [0.0, 0.0], [8, 0], [1, 1]))

@@ -37,6 +37,7 @@ STATEMENTS = {
     lake.id_integrity: lake_sql.INCONSISTENT_IDS,
     lake.duplicate_columns: lake_sql.DUPLICATE_COLUMNS,
     lake.upsert_date_corrections: lake_sql.CORRECTED_DATES,
+    sequences.melt_events: sequences_sql.MELTED_EVENTS,
     sequences.enrich_events: sequences_sql.ENRICHED_EVENTS,
     sequences.pack_sequences: sequences_sql.PACKED_SEQUENCES,
     sequences.enrich_event_log: sequences_sql.ENRICHED_FEED,
@@ -50,6 +51,7 @@ STATEMENTS = {
     flow.station_transitions: flow_sql.STATION_TRANSITIONS,
     flow.rework_by_station: flow_sql.REWORK_BY_STATION,
     flow.weekly_bottlenecks: flow_sql.WEEKLY_BOTTLENECKS,
+    flow.time_to_verdict: flow_sql.TIME_TO_VERDICT,
     flow.product_cycle_times: flow_sql.CYCLE_TIMES,
     flow.route_deviation: flow_sql.ROUTE_DEVIATION,
     flow.frequent_route_patterns: flow_sql.ROUTE_PATTERNS,
@@ -71,6 +73,7 @@ STATEMENTS = {
     sensors.measurement_failure_signal: sensors_sql.FAILURE_SIGNAL,
     sensors.daily_null_map: sensors_sql.DAILY_OUTAGES,
     sensors.measurement_drift: sensors_sql.WEEKLY_DRIFT,
+    sensors.sensor_level_shifts: sensors_sql.LEVEL_SHIFTS,
     sensors.control_chart_alarms: sensors_sql.CONTROL_CHART_ALARMS,
     sensors.sensor_correlations: sensors_sql.SENSOR_CORRELATIONS,
     sensors.correlated_sensor_groups: sensors_sql.SENSOR_GROUPS,

@@ -59,6 +59,14 @@ def test_a_partition_lost_while_being_replaced_comes_back_from_the_journal(table
     assert_same_rows(keyed.read(), AFTER)
 
 
+def test_a_marker_survives_a_stop_inside_its_rename_and_a_cut_off_draft_counts_for_nothing(spark, tmp_path):
+    with pytest.raises(Stop), stopping_at(Files, "_publish_draft", 1):
+        Files(spark).write_json(str(tmp_path / "whole.json"), {"version": 3})
+    (tmp_path / ".cut.json.draft").write_text('{"versi')
+    assert Files(spark).read_json(str(tmp_path / "whole.json")) == {"version": 3}
+    assert Files(spark).read_json(str(tmp_path / "cut.json")) is None
+
+
 @pytest.mark.parametrize("storage", [PARQUET, Storage("orc", "snappy")], ids=["parquet", "orc"])
 def test_overwrite_drops_old_partitions_and_keeps_key_types(spark, spark_conf, table, tmp_path, storage):
     spark_conf({"spark.sql.sources.partitionOverwriteMode": "dynamic"})

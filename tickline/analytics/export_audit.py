@@ -56,11 +56,14 @@ def missing_files_message(status: DataFrame) -> str | None:
 
 def date_column_catalog(files: DataFrame) -> DataFrame:
     """The date headers' names under both naming rules. A merely lax name counts in the keys but gives no event."""
+    name = F.col("column_name")
+    strict, lax = (rf"\A{rule}\z" for rule in (STRICT_DATE_NAME, LAX_DATE_NAME))
     return archived_columns(files.where(F.col("dataset") == DATE)).select(
-        "column_name",
-        _follows(STRICT_DATE_NAME).alias("is_strict"),
-        _follows(LAX_DATE_NAME).alias("is_lax"),
-        *_line_and_station(LAX_DATE_NAME),
+        name,
+        name.rlike(strict).alias("is_strict"),
+        name.rlike(lax).alias("is_lax"),
+        F.regexp_extract(name, lax, 1).try_cast("int").alias("line"),
+        F.regexp_extract(name, lax, 2).try_cast("int").alias("station"),
         "n_files",
     )
 
@@ -113,20 +116,8 @@ def parse_losses(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def events_in_hundredths(files: DataFrame, lines: DataFrame) -> DataFrame:
     """`id, line, station, tick` from the date files, in hundredths of a tick, so that decimals aren't lost."""
-    return (
-        archived_cells(files.where(F.col("dataset") == DATE), lines)
-        .where(_follows(STRICT_DATE_NAME))
-        .select("id", *_line_and_station(STRICT_DATE_NAME), parse_hundredths(F.col("cell")).alias("tick"))
-        .where(F.col("tick").isNotNull())
-    )
-
-
-def _follows(rule: str) -> Column:
-    return F.col("column_name").rlike(rf"\A{rule}\z")
-
-
-def _line_and_station(rule: str) -> list[Column]:
-    return [
-        F.regexp_extract("column_name", rf"\A{rule}\z", group).try_cast("int").alias(name)
-        for group, name in enumerate(["line", "station"], 1)
-    ]
+    stations = date_column_catalog(files).where("is_strict").select("column_name", "line", "station")
+    # Exploding drops the cells that don't parse; a filter would parse each cell a second time.
+    tick = F.explode(F.array_compact(F.array(parse_hundredths(F.col("cell"))))).alias("tick")
+    cells = archived_cells(files.where(F.col("dataset") == DATE), lines)
+    return cells.join(stations, "column_name").select("id", "line", "station", tick)

@@ -40,6 +40,7 @@ def by_station(date: DataFrame, labels: DataFrame) -> DataFrame:
     per_station = passes.groupBy("line", "station").agg(
         *_outcomes(), F.count(once).alias("labelled_once"), F.count_if(once == FAILED).alias("failed_once")
     )
+    # This window holds one row per station.
     plant = Window.partitionBy()
     plant_rate = F.try_divide(F.sum("failed_once").over(plant), F.sum("labelled_once").over(plant))
     rates = {"failure_rate": _failure_rate(), "lift": F.try_divide(_failure_rate(), plant_rate)}
@@ -71,6 +72,7 @@ def by_day(date: DataFrame, labels: DataFrame, clock: Clock = PLANT_CLOCK) -> Da
     last_day = clock.day_index(F.max(F.array_max("cells")))
     finished = fold_dates(date).rows.groupBy("id").agg(last_day.alias("day_index")).dropna()
     days = fill_gaps(with_labels(finished, labels).groupBy("day_index").agg(*_outcomes()), [], "day_index")
+    # This window holds one row per day.
     week = Window.orderBy("day_index").rowsBetween(-6, 0)
     weekly_rate = F.try_divide(F.sum("failed").over(week), F.sum("labelled").over(week))
     return days.withColumns({"failure_rate": _failure_rate(), "failure_rate_7d": weekly_rate})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickline.functions.clock import PLANT_CLOCK, Clock
 from tickline.functions.expressions import div
-from tickline.operators.feed import FEED_ORDER, changes_station, feed_events, moves, station_arrivals
+from tickline.operators.feed import FEED_ORDER, changes_station, complete_messages, feed_events, moves, station_arrivals
 from tickline.operators.labels import FAILED, with_labels
 from tickline.operators.series import cumulate, value_at
 from tickline.operators.timeline import Timeline
@@ -102,6 +102,29 @@ def wait_quantiles(feed: DataFrame, rank_error: float = 0.001, clock: Clock = PL
     return _waits(feed, clock).groupBy("token", "week_index").agg(F.count("*").alias("moves"), *estimates)
 
 
+def time_to_verdict(feed: DataFrame, verdicts: DataFrame, clock: Clock = PLANT_CLOCK) -> DataFrame:
+    """Per entry line, the share of products that still wait for a verdict so many `hours` after their first event.
+
+    Averages over finished products look too good, as the slow ones haven't finished yet. This Kaplan-Meier
+    estimate counts a product without a verdict for as long as it has been watched, up to the last arrival in
+    either feed. Each hour tells how many were `waiting` at its start, were `judged` in it, or are `still_open`.
+    """
+    entries = complete_messages(feed).groupBy("id").agg(F.min(F.struct("tick", "line")).alias("entry"))
+    decided = verdicts.dropna(subset=["response"]).groupBy("id").agg(F.min("arrival_tick").alias("verdict_tick"))
+    now = feed.select("arrival_tick").union(verdicts.select("arrival_tick")).agg(F.max("arrival_tick")).scalar()
+    watched = F.greatest(F.coalesce("verdict_tick", now) - F.col("entry.tick"), F.lit(0))
+    hours = (
+        entries.join(decided, "id", "left")
+        .select("entry.line", clock.hour_index(watched).alias("hours"), "verdict_tick")
+        .groupBy("line", "hours")
+        .agg(F.count("verdict_tick").alias("judged"), F.count_if(F.isnull("verdict_tick")).alias("still_open"))
+    )
+    line = Window.partitionBy("line")
+    waiting = F.sum(F.col("judged") + F.col("still_open")).over(line.orderBy(F.desc("hours")))
+    share = F.product(1 - F.col("judged") / F.col("waiting")).over(line.orderBy("hours"))
+    return hours.withColumn("waiting", waiting).withColumn("share_waiting", share)
+
+
 def _waits(feed: DataFrame, clock: Clock) -> DataFrame:
     return moves(feed).select(
         F.col("to_token").alias("token"),

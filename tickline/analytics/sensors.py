@@ -6,13 +6,13 @@ Statistics cover finite readings only.
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.clock import PLANT_CLOCK, Clock
 from tickline.functions.expressions import is_finite, without_noise
 from tickline.functions.stations import station_array, station_of
-from tickline.operators.labels import FAILED, PASSED
+from tickline.operators.labels import area_under_roc, outcomes_by_value
 from tickline.operators.measurements import Measurements, with_offset_removed
 from tickline.operators.timeline import RankBlocks, Timeline
 from tickline.sources.workspace import materialize
@@ -73,59 +73,83 @@ def quantiles(measurements: Measurements, rank_error: float = 0.0005) -> DataFra
 
 
 def failure_signal(measurements: Measurements) -> DataFrame:
-    """Per sensor, the means of failed and passed products and the exact area under the ROC curve.
-
-    The area is the share of (failed, passed) pairs in which the failed reading is higher, ties counting
-    half. It follows from a running count along the distinct readings; no pair is formed.
-    """
-    response, failed, passed = F.col("response"), F.col("failed"), F.col("passed")
-    histogram = materialize(
-        measurements.readings()
-        .where(response.isin(FAILED, PASSED))
-        .groupBy("sensor", "reading")
-        .agg(F.count_if(response == FAILED).alias("failed"), F.count_if(response == PASSED).alias("passed"))
-    )
-    counted = Timeline.fit(histogram, "sensor", ["reading"]).with_total(histogram, "passed_so_far", passed)
-    wins = F.sum(failed * (F.col("passed_so_far") - passed / 2))
+    """Per sensor, the mean readings of failed and of passed products, and the exact area under the ROC curve."""
+    failed, passed = F.col("failed"), F.col("passed")
+    counted = outcomes_by_value(measurements.readings(), "sensor", "reading")
     sensors = counted.groupBy("sensor").agg(
         F.sum(failed).alias("n_failed"),
         F.sum(passed).alias("n_passed"),
         F.try_divide(F.sum(failed * F.col("reading")), F.sum(failed)).alias("mean_failed"),
         F.try_divide(F.sum(passed * F.col("reading")), F.sum(passed)).alias("mean_passed"),
-        F.try_divide(wins, F.sum(failed).cast("double") * F.sum(passed)).alias("auc"),
+        area_under_roc().alias("auc"),
     )
     return measurements.for_every_sensor(sensors).fillna(0, ["n_failed", "n_passed"])
 
 
 def weekly_drift(measurements: Measurements, date: DataFrame, clock: Clock = PLANT_CLOCK) -> DataFrame:
     """Per sensor and week, how many standard deviations its mean lies from the sensor's overall mean."""
-    weeks = (
-        with_offset_removed(measurements.dated_readings(date))
-        .groupBy("sensor", clock.week_index(F.col("tick")).alias("week_index"))
+    weeks = _levels(measurements.dated_readings(date), clock.week_index(F.col("tick")).alias("week_index"))
+    has_other_weeks = F.col("n_values") < F.col("all_values")
+    return measurements.named(
+        weeks.select(
+            "sensor",
+            "week_index",
+            "n_values",
+            "mean_value",
+            F.sqrt("variance").alias("std_value"),
+            F.when(has_other_weeks, without_noise(F.try_divide("shift", "overall_std"))).alias("drift"),
+        )
+    )
+
+
+def level_shifts(
+    measurements: Measurements, date: DataFrame, min_readings: int = 30, clock: Clock = PLANT_CLOCK
+) -> DataFrame:
+    """Per sensor, the day that best splits its readings into an earlier and a later level, as a recalibration does.
+
+    `step` is the later mean less the earlier one, and `z` that step in standard errors. Noise alone rarely
+    reaches 4. Both sides need `min_readings`.
+    """
+    days = _levels(measurements.dated_readings(date), clock.day_index(F.col("tick")).alias("day_index"))
+    earlier = Window.partitionBy("sensor").orderBy("day_index").rowsBetween(Window.unboundedPreceding, -1)
+    n_before, n_after = F.col("n_before"), F.col("n_after")
+    # Deviations from the overall mean add up to 0, so what the earlier days have too much the later ones lack.
+    excess = F.sum(F.col("n_values") * F.col("shift")).over(earlier)
+    strongest = Window.partitionBy("sensor").orderBy(F.abs("z").desc(), "day_index")
+    splits = (
+        days.withColumns({"n_before": F.sum("n_values").over(earlier), "excess": excess})
+        .withColumn("n_after", F.col("all_values") - n_before)
+        .where((n_before >= min_readings) & (n_after >= min_readings) & (F.col("overall_std") > 0))
+        .withColumn("step", -F.col("excess") * (1 / n_before + 1 / n_after))
+        .withColumn("z", F.col("step") / F.col("overall_std") / F.sqrt(1 / n_before + 1 / n_after))
+        .withColumn("place", F.row_number().over(strongest))
+    )
+    return measurements.named(splits.where("place = 1").select("sensor", "day_index", n_before, n_after, "step", "z"))
+
+
+def _levels(readings: DataFrame, period: Column) -> DataFrame:
+    """Count, mean and variance per sensor and period, with the mean's `shift` from the sensor's overall mean.
+
+    The sensor's `all_values` and `overall_std` follow from the periods' figures, without a second pass.
+    """
+    is_constant = (F.min("residue") == F.max("residue")) & (F.count("*") > 1)
+    periods = (
+        with_offset_removed(readings)
+        .groupBy("sensor", period)
         .agg(
             F.count("*").alias("n_values"),
-            F.first("offset").alias("offset"),
             F.avg("residue").alias("level"),
-            F.variance("residue").alias("variance"),
-            (F.min("residue") == F.max("residue")).alias("is_constant"),
+            (F.first("offset") + F.avg("residue")).alias("mean_value"),
+            F.when(is_constant, 0.0).otherwise(F.variance("residue")).alias("variance"),
         )
     )
-    # The overall mean and spread follow from the weekly ones.
     sensor = Window.partitionBy("sensor")
     n, shift = F.col("n_values"), F.col("shift")
-    squares = F.coalesce((n - 1) * F.col("variance"), F.lit(0.0)) + n * shift * shift
-    overall_std = F.sqrt(F.try_divide(F.sum(squares).over(sensor), F.sum(n).over(sensor) - 1))
-    drift = F.when(F.count("*").over(sensor) > 1, without_noise(F.try_divide(shift, overall_std)))
-    overall_level = F.sum(n * F.col("level")).over(sensor) / F.sum(n).over(sensor)
-    return measurements.named(
-        weeks.withColumn("shift", F.col("level") - overall_level).select(
-            "sensor",
-            "week_index",
-            n,
-            (F.col("offset") + F.col("level")).alias("mean_value"),
-            F.when(F.col("is_constant") & (n > 1), 0.0).otherwise(F.sqrt("variance")).alias("std_value"),
-            drift.alias("drift"),
-        )
+    squares = F.zeroifnull((n - 1) * F.col("variance")) + n * shift * shift
+    return (
+        periods.withColumn("all_values", F.sum(n).over(sensor))
+        .withColumn("shift", F.col("level") - F.sum(n * F.col("level")).over(sensor) / F.col("all_values"))
+        .withColumn("overall_std", F.sqrt(F.try_divide(F.sum(squares).over(sensor), F.col("all_values") - 1)))
     )
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from tickline.functions.expressions import array_of, constant_array, quoted
 from tickline.functions.stations import Station, columns_by_station
-from tickline.operators.joins import look_up
-from tickline.operators.keys import product_keys
+from tickline.operators.keys import product_keys, with_keys
 from tickline.operators.missing import null_map
 from tickline.operators.packing import date_heads, reading_tokens
 from tickline.operators.wide import Folded, text_columns
 from tickline.session import side_by_side
 from tickline.sources.lake import LAKE_PARTITIONS
 from tickline.sources.tables import CATEGORICAL, DATE, small_table
+from tickline.sources.workspace import materialize_all
 
 
 def keyed_null_map(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -23,13 +23,12 @@ def keyed_null_map(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Only ids are joined with the keys; the wide rows are counted where they lie.
     """
-    keys = product_keys(tables[DATE])
-    key_columns = {dataset: look_up(table.select("id"), keys, "id").drop("id") for dataset, table in tables.items()}
+    own_columns, keys = materialize_all(null_map(tables), product_keys(tables[DATE]))
+    key_columns = {dataset: with_keys(table.select("id"), keys).drop("id") for dataset, table in tables.items()}
     filled_names = constant_array(text_columns(tables[CATEGORICAL]), "string")
     is_filled = (F.col("dataset") == CATEGORICAL) & F.array_contains(filled_names, F.col("column_name"))
     return (
-        null_map(tables)
-        .unionByName(null_map(key_columns))
+        own_columns.unionByName(null_map(key_columns))
         .withColumn("raw_null_count", F.col("null_count"))
         .withColumns({name: F.when(is_filled, 0).otherwise(F.col(name)) for name in ("null_count", "null_frac")})
     )

@@ -1,10 +1,9 @@
 """Held-out products, and how well a model does on them."""
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.operators.labels import FAILED, PASSED
+from tickline.operators.labels import FAILED, PASSED, area_under_roc, outcomes_by_value
 from tickline.sources.reports import Figures
 
 HOLD_OUT_EVERY = 5
@@ -20,8 +19,33 @@ def is_labelled() -> Column:
 
 
 def ranking_quality(scores: DataFrame) -> Figures:
-    """The area under the ROC curve of `score` over the labelled rows; None unless both outcomes occur."""
-    labelled = scores.where(is_labelled())
-    total, failed = labelled.agg(F.count("*"), F.count_if(F.col("response") == FAILED)).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="response", numBins=10_000)
-    return {"labelled": total, "failed": failed, "auc": evaluator.evaluate(labelled) if 0 < failed < total else None}
+    """How many rows are labelled and failed, and the area under the ROC curve of their `score`, if there is one."""
+    counted = outcomes_by_value(scores.withColumn("model", F.lit(0)), "model", "score")
+    labelled, failed = (F.zeroifnull(F.sum(count)) for count in (F.col("failed") + F.col("passed"), "failed"))
+    return counted.agg(labelled, failed, area_under_roc()).toDF("labelled", "failed", "auc").first().asDict()
+
+
+def inspection_tradeoff(scores: DataFrame, steps: int = 100) -> DataFrame:
+    """What flagging the labelled products from each `threshold` of the score upward would achieve.
+
+    `mcc` is Matthews' correlation, which unlike accuracy stays meaningful when failures are rare.
+    """
+    bins = (
+        scores.where(is_labelled())
+        .groupBy(F.floor(F.col("score") * steps).alias("step"))
+        .agg(F.count("*").alias("products"), F.count_if(F.col("response") == FAILED).alias("failed"))
+    )
+    # There is at most one row per step.
+    from_top = Window.orderBy(F.desc("step"))
+    whole = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    flagged, caught = (F.sum(name).over(from_top) for name in ("products", "failed"))
+    products, failed = (F.sum(name).over(whole).cast("double") for name in ("products", "failed"))
+    spread = F.sqrt(failed * flagged * (products - failed) * (products - flagged))
+    return bins.select(
+        (F.col("step") / steps).alias("threshold"),
+        flagged.alias("flagged"),
+        caught.alias("caught"),
+        (caught / flagged).alias("precision"),
+        F.try_divide(caught, failed).alias("recall"),
+        F.try_divide(products * caught - failed * flagged, spread).alias("mcc"),
+    )

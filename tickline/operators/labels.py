@@ -1,8 +1,11 @@
 """Inspection labels: `response` is 1 for failed, 0 for passed and null for unknown."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickline.operators.timeline import Timeline
+from tickline.sources.workspace import materialize
+
 FAILED = 1
 PASSED = 0
 
@@ -23,3 +26,23 @@ def summarize_verdicts(verdicts: DataFrame) -> DataFrame:
 def with_labels(products: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Add `response` from any table with `id` and `response`. Never adds or multiplies rows."""
     return products.join(summarize_verdicts(verdicts).select("id", "response"), "id", "left")
+
+
+def outcomes_by_value(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """Per group and distinct value, the `failed` and `passed` rows, and `passed_so_far` up to that value."""
+    response = F.col("response")
+    histogram = materialize(
+        rows.where(response.isin(FAILED, PASSED))
+        .groupBy(group, value)
+        .agg(F.count_if(response == FAILED).alias("failed"), F.count_if(response == PASSED).alias("passed"))
+    )
+    return Timeline.fit(histogram, group, [value]).with_total(histogram, "passed_so_far", F.col("passed"))
+
+
+def area_under_roc() -> Column:
+    """An aggregate over `outcomes_by_value`: the share of (failed, passed) pairs in which the failed value is higher.
+
+    Ties count half. The result is exact, yet no pair is formed.
+    """
+    wins = F.sum(F.col("failed") * (F.col("passed_so_far") - F.col("passed") / 2))
+    return F.try_divide(wins, F.sum("failed").cast("double") * F.sum("passed"))

@@ -25,7 +25,7 @@ class Measurements:
     @classmethod
     def of(cls, numeric: DataFrame) -> "Measurements":
         """From a wide table in which the rows of an id are copies."""
-        folded = Folded.of(numeric).once_per_id()
+        folded = Folded.of(numeric).with_cells(F.col("cells").cast("array<double>")).once_per_id()
         return cls(folded.rows, folded.names)
 
     def cells(self) -> DataFrame:

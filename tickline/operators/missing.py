@@ -12,6 +12,8 @@ from tickline.sources.tables import small_table
 
 FILL_WORD = "UNK"
 
+_FLOATING = ("double", "float")
+
 
 def fill_categorical(table: DataFrame, fill_word: str = FILL_WORD) -> DataFrame:
     """A wide table with its null strings replaced, and nothing else. Unlike `fillna` this takes names with dots."""
@@ -41,23 +43,21 @@ def filled_cells(table: Folded, fill_word: str = FILL_WORD) -> Column:
 
 
 def null_map(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """`dataset, column_name, null_count, null_frac, row_count` for every column. NaN counts as null.
+    """`dataset, column_name, null_count, null_frac, row_count` for every column, in one scan per table.
 
-    A table's columns of one type are counted together, so each column is read once.
+    NaN counts as null.
     """
     cells, columns = [], []
     for dataset, table in tables.items():
-        for data_type in dict.fromkeys(data_type for _, data_type in table.dtypes):
-            names = [name for name, of_type in table.dtypes if of_type == data_type]
-            holds_value = _holds_value(F.col("cell"), data_type)
-            # Empty cells are dropped early, except a row's first one, which stands for the row.
-            cells.append(
-                Folded(table.select(cells_of(names, data_type).alias("cells")), names)
-                .melt()
-                .where(holds_value | (F.col("position") == 0))
-                .select((F.col("position") + len(columns)).alias("number"), holds_value.alias("holds_value"))
-            )
-            columns += [(number, dataset, name) for number, name in enumerate(names, len(columns))]
+        folded = _fold_all(table)
+        holds_value = _holds_value(F.col("cell"), folded.cell_type)
+        # Empty cells are dropped early, except a row's first one, which stands for the row.
+        cells.append(
+            folded.melt()
+            .where(holds_value | (F.col("position") == 0))
+            .select((F.col("position") + len(columns)).alias("number"), holds_value.alias("holds_value"))
+        )
+        columns += [(number, dataset, name) for number, name in enumerate(folded.names, len(columns))]
     counts = (
         reduce(DataFrame.union, cells)
         .groupBy("number")
@@ -74,5 +74,14 @@ def null_map(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _fold_all(table: DataFrame) -> Folded:
+    """All columns, whatever their types, as one array in which only being null or NaN is kept."""
+    cells = (
+        quoted(name) if data_type in _FLOATING else f"if({quoted(name)} IS NULL, NULL, 0Y)"
+        for name, data_type in table.dtypes
+    )
+    return Folded(table.selectExpr(f"array({', '.join(cells)}) AS cells"), table.columns)
+
+
 def _holds_value(cell: Column, data_type: str) -> Column:
-    return cell.isNotNull() & ~F.isnan(cell) if data_type in ("double", "float") else cell.isNotNull()
+    return cell.isNotNull() & ~F.isnan(cell) if data_type in _FLOATING else cell.isNotNull()

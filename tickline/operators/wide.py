@@ -1,19 +1,21 @@
 """Wide tables: one row per product and one column per sensor, mostly null."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickline.functions.expressions import cells_of, constant_array, quoted
+from tickline.functions.expressions import constant_array, quoted
 
 KEY_COLUMNS = ("line_key", "station_first", "station_last", "n_events")
 
+_OTHER_COLUMNS = ("id", "response", *KEY_COLUMNS)
+
 
 def cell_columns(table: DataFrame) -> list[str]:
     """A wide table's columns without id, label and keys."""
-    return [name for name in table.columns if name not in ("id", "response", *KEY_COLUMNS)]
+    return [name for name in table.columns if name not in _OTHER_COLUMNS]
 
 
 def text_columns(table: DataFrame) -> list[str]:
@@ -32,13 +34,11 @@ class Folded:
     names: list[str]
 
     @classmethod
-    def of(cls, table: DataFrame, names: Sequence[str] | None = None) -> "Folded":
-        """Fold the named columns, by default all cell columns. They must share a type."""
-        names = cell_columns(table) if names is None else list(names)
-        types = dict(table.dtypes)
-        others = sorted(set(types) - set(names), key=table.columns.index)
-        cells = cells_of(names, types[names[0]] if names else "string")
-        return cls(table.select(*map(quoted, others), cells.alias("cells")), names)
+    def of(cls, table: DataFrame) -> "Folded":
+        """Fold a table's cell columns, which Spark casts to their common type."""
+        names = cell_columns(table)
+        others = [name for name in table.columns if name in _OTHER_COLUMNS]
+        return cls(table.selectExpr(*others, f"array({', '.join(map(quoted, names))}) AS cells"), names)
 
     @property
     def cell_type(self) -> str:

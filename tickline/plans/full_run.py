@@ -11,12 +11,14 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tickline.config import BadSettings, Settings
 from tickline.plans.ingest import ingest
 from tickline.plans.sequences import build_events, enrich_events, pack_sequences
+from tickline.session import side_by_side
 from tickline.sources.exports import ExportFile, find_exports
 from tickline.sources.files import Files
 from tickline.sources.lake import MissingInputs
@@ -46,8 +48,9 @@ STAGES = {
 def run_stages(
     spark: SparkSession, settings: Settings, stages: Sequence[str] = tuple(STAGES), force: bool = False
 ) -> dict[str, Figures]:
-    """Run the named stages in their natural order and return each one's check figures.
+    """Run the named stages and return each one's check figures.
 
+    The lake and the events don't depend on each other and are built at the same time.
     Stages whose stored output is up to date are skipped unless `force` is set.
     """
     if unknown := sorted(set(stages) - set(STAGES)):
@@ -55,18 +58,12 @@ def run_stages(
     chosen = [name for name in STAGES if name in stages]
     markers = _Markers(Files(spark), settings)
     exports = _check_inputs(spark, settings, chosen, markers)
-    checks = {}
-    for name in chosen:
-        made_from = _made_from(STAGES[name], settings, exports, markers)
-        marker = markers.read(name)
-        if marker and marker["made_from"] == made_from and not force:
-            log.info("%s is up to date: %s", name, marker["checks"])
-        else:
-            markers.write(name, None)
-            marker = {"run": uuid.uuid4().hex, "made_from": made_from, "checks": STAGES[name].job(spark, settings)}
-            markers.write(name, marker | {"outputs": STAGES[name].outputs(settings)})
-        checks[name] = marker["checks"]
-    return checks
+
+    def run(*names: str) -> dict[str, Figures]:
+        return {name: _run_stage(spark, name, exports, markers, force) for name in names if name in chosen}
+
+    lake, events = side_by_side(spark, partial(run, "ingest"), partial(run, "events", "features"))
+    return lake | events | run("pack")
 
 
 @dataclass(frozen=True)
@@ -87,6 +84,20 @@ class _Markers:
         return self.settings.lake_path(f"_stages/{name}.json")
 
 
+def _run_stage(spark: SparkSession, name: str, exports: list[ExportFile], markers: _Markers, force: bool) -> Figures:
+    stage, settings = STAGES[name], markers.settings
+    made_from = _made_from(stage, settings, exports, markers)
+    marker = markers.read(name)
+    if marker and marker["made_from"] == made_from and not force:
+        log.info("%s is up to date: %s", name, marker["checks"])
+        return marker["checks"]
+    markers.write(name, None)
+    checks = stage.job(spark, settings)
+    marker = {"run": uuid.uuid4().hex, "made_from": made_from, "outputs": stage.outputs(settings), "checks": checks}
+    markers.write(name, marker)
+    return checks
+
+
 def _check_inputs(spark: SparkSession, settings: Settings, chosen: list[str], markers: _Markers) -> list[ExportFile]:
     """The CSV files of the chosen stages. Fails with one message for all that they lack."""
     datasets = [dataset for dataset in DATASETS if any(dataset in STAGES[name].datasets for name in chosen)]

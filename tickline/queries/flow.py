@@ -31,6 +31,11 @@ def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.wait_quantiles(load(spark, data_dir, FEED))
 
 
+def time_to_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour after entry, the share of products without a verdict, counting unfinished ones fairly."""
+    return flow.time_to_verdict(load(spark, data_dir, FEED), load(spark, data_dir, VERDICTS))
+
+
 def station_shortest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stations can be reached from which, in how few moves and how little time."""
     return network.shortest_routes(network.station_links(load(spark, data_dir, FEED)))

@@ -45,6 +45,22 @@ FROM (
 ) QUALIFY place <= 3
 """
 
+TIME_TO_VERDICT = f"""
+WITH {RANKED_FEED},
+watched AS (
+    SELECT line, (SELECT min(arrival_tick) FROM event_labels WHERE id = ranked.id AND response IS NOT NULL) AS verdict,
+           (SELECT max(arrival_tick) FROM (FROM event_log UNION ALL BY NAME FROM event_labels)) AS last_arrival, tick
+    FROM ranked WHERE rank = 1
+),
+spans AS (SELECT line, verdict, greatest(coalesce(verdict, last_arrival) - tick, 0) // 10 AS hours FROM watched),
+counts AS (
+    SELECT line, hours, count(verdict) AS judged, count(*) - count(verdict) AS still_open,
+           (SELECT count(*) FROM spans later WHERE later.line = spans.line AND later.hours >= spans.hours) AS waiting
+    FROM spans GROUP BY line, hours
+)
+SELECT *, product(1 - judged / waiting) OVER (PARTITION BY line ORDER BY hours) AS share_waiting FROM counts
+"""
+
 CYCLE_TIMES = f"""
 WITH {DATE_EVENTS_ONCE}
 SELECT id, min(tick) AS first_tick, max(tick) AS last_tick,

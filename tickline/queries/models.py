@@ -5,7 +5,15 @@ Where there are labels, the products whose id is divisible by 5 are held out to
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickline.models import load_forecast, measurement_risk, route_so_far, sequence_network, sequence_risk, unlabelled
+from tickline.models import (
+    evaluation,
+    load_forecast,
+    measurement_risk,
+    route_so_far,
+    sequence_network,
+    sequence_risk,
+    unlabelled,
+)
 from tickline.models.explanation import explain
 from tickline.operators.labels import with_labels
 from tickline.operators.measurements import Measurements
@@ -21,6 +29,11 @@ def predict_failure_from_measurements(spark: SparkSession, data_dir: str, out_di
     return card.score_held_out(examples, folder)
 
 
+def inspection_tradeoff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each risk threshold, how many held-out products an extra inspection would take, and what it would catch."""
+    return evaluation.inspection_tradeoff(predict_failure_from_measurements(spark, data_dir, out_dir))
+
+
 def explain_failure_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stations, sensors and codes that drive the failure model's score, overall and for each product."""
     folder = output_folder(spark, out_dir, "measurement_risk")

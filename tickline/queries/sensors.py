@@ -41,6 +41,11 @@ def measurement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.weekly_drift(_measurements(spark, data_dir), load(spark, data_dir, DATE))
 
 
+def sensor_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each sensor, the day on which its level most clearly changed, and by how much."""
+    return sensors.level_shifts(_measurements(spark, data_dir), load(spark, data_dir, DATE))
+
+
 def control_chart_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings outside the three-sigma band of their sensor's last 50."""
     return sensors.control_chart_alarms(_measurements(spark, data_dir), load(spark, data_dir, DATE))

@@ -76,6 +76,20 @@ SELECT column_name, week_index, n_values, mean_value, std_value,
 FROM weeks LEFT JOIN overall USING (column_name)
 """
 
+LEVEL_SHIFTS = f"""
+WITH {_DATED},
+days AS (SELECT column_name, floor(tick / 240)::BIGINT AS day, centred FROM dated),
+splits AS (
+    SELECT column_name, day_index, count(*) FILTER (day < day_index) AS n_before,
+           count(*) FILTER (day >= day_index) AS n_after,
+           avg(centred) FILTER (day >= day_index) - avg(centred) FILTER (day < day_index) AS step,
+           step / stddev_samp(centred) / sqrt(1 / n_before + 1 / n_after) AS z
+    FROM (SELECT DISTINCT column_name, day AS day_index FROM days) JOIN days USING (column_name)
+    GROUP BY column_name, day_index HAVING least(n_before, n_after) >= 30 AND min(centred) < max(centred)
+)
+SELECT * FROM splits QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY abs(z) DESC, day_index) = 1
+"""
+
 CONTROL_CHART_ALARMS = f"""
 WITH {_DATED}
 SELECT column_name, id, tick, reading, avg(reading) OVER history AS history_mean,

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tickline.analytics import table_audit
 from tickline.config import Settings
-from tickline.operators import checks
-from tickline.operators.events import rank_date_rows
+from tickline.operators import checks, events
 from tickline.operators.features import enrich_date_rows, enrich_ranked
 from tickline.operators.keys import product_keys
 from tickline.operators.packing import FEED_LENGTH, SEQUENCE_COLUMNS, WIDE_LENGTH, pack_date_rows
@@ -21,6 +20,11 @@ from tickline.sources.workspace import materialize, output_folder
 REFRESH_FROM_TICK = 18_480
 
 
+def melt_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide date table as unranked events, in one scan and without a shuffle."""
+    return events.melt_events(events.fold_dates(load(spark, data_dir, DATE)))
+
+
 def enrich_events(
     spark: SparkSession,
     data_dir: str,
@@ -31,7 +35,7 @@ def enrich_events(
     """Store the date table's ranked events, then run the feature stage on them."""
     lake_dir = output_folder(spark, out_dir, "enriched")
     settings = Settings(lake_dir=lake_dir, minutes_per_tick=minutes_per_tick, skip_corrupt_files=skip_corrupt_files)
-    settings.storage.write(rank_date_rows(load(spark, data_dir, DATE)), settings.events_path)
+    settings.storage.write(events.rank_date_rows(load(spark, data_dir, DATE)), settings.events_path)
     sequences.enrich_events(spark, settings)
     return settings.storage.read(spark, settings.enriched_path)
 
@@ -75,9 +79,9 @@ def refresh_sequences(
 ) -> DataFrame:
     """Store the sequences as of a cut-off, merge in what arrived later, and tell what that did to each."""
     settings = Settings(lake_dir=output_folder(spark, out_dir, "refreshed"), max_length=FEED_LENGTH)
-    events, verdicts = load(spark, data_dir, FEED), load(spark, data_dir, VERDICTS)
-    feed.refresh_sequences(events, verdicts, settings, before=cut_off_tick)
-    table = feed.refresh_sequences(events, verdicts, settings)
+    messages, verdicts = load(spark, data_dir, FEED), load(spark, data_dir, VERDICTS)
+    feed.refresh_sequences(messages, verdicts, settings, before=cut_off_tick)
+    table = feed.refresh_sequences(messages, verdicts, settings)
     return table.select(*SEQUENCE_COLUMNS, "response", feed.outcome_since(cut_off_tick).alias("outcome"))
 
 
@@ -85,7 +89,7 @@ def event_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None
     """Store ranked and enriched events, and prove per station that none is lost or invented on the way."""
     settings = Settings(lake_dir=output_folder(spark, out_dir, "reconciliation"))
     date = load(spark, data_dir, DATE)
-    ranked = settings.storage.write(rank_date_rows(date), settings.events_path)
+    ranked = settings.storage.write(events.rank_date_rows(date), settings.events_path)
     enriched = settings.storage.write(enrich_ranked(ranked), settings.enriched_path)
     counts = materialize(checks.reconcile_events(date, {"long_events": ranked, "enriched_events": enriched}))
     totals = counts.agg(*(F.sum(name).alias(name) for name in ("wide_cells", "long_events", "enriched_events")))

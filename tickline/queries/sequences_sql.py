@@ -12,6 +12,8 @@ from tickline.queries.shared_sql import (
     packed,
 )
 
+MELTED_EVENTS = f"WITH {DATE_EVENTS_REPEATED} SELECT id, line, station, tick FROM ranked"
+
 ENRICHED_EVENTS = f"""
 WITH {DATE_EVENTS_REPEATED}, {ENRICHED}
 SELECT id, line, station, tick, rank, dt_min, hour, dow, shift, is_jump FROM enriched

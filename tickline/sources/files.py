@@ -48,22 +48,27 @@ class Files:
 
     def read_json(self, path: str) -> Any:
         """What `write_json` stored, or None if there is no such file."""
-        return json.loads(self.first_line(path)) if self.exists(path) else None
+        if self.exists(path):
+            return json.loads(self.first_line(path))
+        # Where a rename takes two steps, a stop between them leaves only the finished draft.
+        if not self.exists(_draft_of(path)):
+            return None
+        try:
+            value = json.loads(self.first_line(_draft_of(path)))
+        except json.JSONDecodeError:
+            return None
+        self._publish_draft(path)
+        return value
 
     def write_json(self, path: str, value: Any) -> None:
         """Store a value so that readers see the old or the new content, never a part."""
-        system, location = self._locate(path)
-        draft = self._path(location.getParent(), f".{location.getName()}.{uuid.uuid4().hex}")
+        system, draft = self._locate(_draft_of(path))
         stream = system.create(draft)
         try:
             stream.write(json.dumps(value).encode() + b"\n")
         finally:
             stream.close()
-        rename = self._hadoop.fs.Options.Rename
-        overwrite = self._gateway.new_array(rename, 1)
-        overwrite[0] = rename.OVERWRITE
-        context = self._hadoop.fs.FileContext.getFileContext(location.toUri(), self._conf)
-        context.rename(draft, location, overwrite)
+        self._publish_draft(path)
 
     def new_scratch_folder(self, parent: str) -> str:
         """Make a folder with a name of its own that goes away when the application ends."""
@@ -73,7 +78,19 @@ class Files:
         system.deleteOnExit(location)
         return path
 
+    def _publish_draft(self, path: str) -> None:
+        (_, draft), (_, location) = self._locate(_draft_of(path)), self._locate(path)
+        rename = self._hadoop.fs.Options.Rename
+        overwrite = self._gateway.new_array(rename, 1)
+        overwrite[0] = rename.OVERWRITE
+        self._hadoop.fs.FileContext.getFileContext(location.toUri(), self._conf).rename(draft, location, overwrite)
+
     def _locate(self, path: str) -> tuple[Any, Any]:
         location = self._path(path)
         system = location.getFileSystem(self._conf)
         return system, system.makeQualified(location)
+
+
+def _draft_of(path: str) -> str:
+    folder, slash, name = path.rpartition("/")
+    return f"{folder}{slash}.{name}.draft"

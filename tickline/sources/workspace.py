@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickline.session import side_by_side
 from tickline.sources.files import Files, join
 
 
@@ -33,5 +35,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = Files(spark).new_scratch_folder(shared_root(spark))
-    rows.write.mode("append").parquet(path)
+    rows.write.parquet(path, mode="append", compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` for independent tables, all at once."""
+    return side_by_side(tables[0].sparkSession, *(partial(materialize, table) for table in tables))

@@ -53,8 +53,8 @@ def track_shift_load(feed: DataFrame, settings: Settings, every: str | None = No
 def track_yield(feed: DataFrame, verdicts: DataFrame, settings: Settings, every: str | None = None) -> StreamingQuery:
     """Keep each station's failure rate current, whether a verdict comes before or after the product's events.
 
-    The two feeds meet in one state per product: its stations and its highest response. When that changes,
-    the product's old share of the counts is taken back and its new share added.
+    The two feeds meet in one state per product: its highest response and its set of stations, which is never larger
+    than the plant. When that changes, the product's old share of the counts is taken back and its new one added.
     """
     events = complete_messages(feed).select("id", "arrival_tick", F.struct("line", "station").alias("place"))
     judged = verdicts.select("id", "arrival_tick", "response").dropna(subset=["id", "response"])
