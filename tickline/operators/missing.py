@@ -1,12 +1,13 @@
 """Missing values in wide tables: filling them, and counting them by row and by column."""
 
+from collections import Counter
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.functions.expressions import cells_of, quoted
+from tickline.functions.expressions import array_of, cells_of, quoted
 from tickline.operators.wide import Folded, text_columns
 from tickline.sources.tables import small_table
 
@@ -75,12 +76,16 @@ def null_map(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _fold_all(table: DataFrame) -> Folded:
-    """All columns, whatever their types, as one array in which only being null or NaN is kept."""
-    cells = (
-        quoted(name) if data_type in _FLOATING else f"if({quoted(name)} IS NULL, NULL, 0Y)"
-        for name, data_type in table.dtypes
-    )
-    return Folded(table.selectExpr(f"array({', '.join(cells)}) AS cells"), table.columns)
+    """All columns as one array of their commonest type. Of the other columns only being missing is kept."""
+    types = Counter(data_type for _, data_type in table.dtypes)
+    common = max(("bigint", "double", "string"), key=lambda data_type: types[data_type])
+
+    def cell(name: str, data_type: str) -> str:
+        is_missing = f"{name} IS NULL OR isnan({name})" if data_type in _FLOATING else f"{name} IS NULL"
+        return name if data_type == common else f"if({is_missing}, NULL, cast(0 AS {common}))"
+
+    cells = array_of((cell(quoted(name), data_type) for name, data_type in table.dtypes), common)
+    return Folded(table.select(cells.alias("cells")), table.columns)
 
 
 def _holds_value(cell: Column, data_type: str) -> Column:
