@@ -43,7 +43,7 @@ def test_a_full_run_writes_tables_and_reports(spark, settings):
     assert checks["events"] == {"wide_cells": 11, "events": 11, "any_falling_tick": False}
     assert checks["features"] == {"source_rows": 11, "destination_rows": 11, "any_negative_dt": False}
     assert checks["pack"].items() >= {"sequences": 4, "truncated_pct": 25.0, "wrong_length": 0}.items()
-    ingested = {"rows_date": 9, "ids_total": 6, "ids_with_events": 4, "rows_quarantined": 6}
+    ingested = {"rows_date": 9, "ids_total": 6, "ids_with_events": 4, "rows_quarantined": 7}
     assert checks["ingest"].items() >= ingested.items()
 
     # Product 2's keys pool two rows and count the columns that are named only by the lax rule.
@@ -92,6 +92,17 @@ def test_decimal_ticks_keep_minutes_right(spark, settings):
     assert_same_rows(first_two, [(-713, 0.0), (29, 44.52)])
 
 
+def test_exports_without_labels_are_packed_and_token_collisions_are_a_warning(spark, settings, tmp_path, caplog):
+    raw = tmp_path / "uninspected"
+    plant.write_csv_files(raw, [2])
+    (raw / "train_numeric.csv").write_text("Id,L0_S0_F0\n1,0.5\n")
+    (raw / "train_date.csv").write_text("Id,L0_S1002_D1\n1,5\n")
+    run_stages(spark, replace(settings, raw_dir=str(raw)))
+    assert_same_rows(stored_sequences(spark, settings), [(1, 1, [1002, 0, 0, 0], [0.0] * 4, None)])
+    (warning,) = (record.getMessage() for record in caplog.records if record.levelname == "WARNING")
+    assert "colliding_stations=[[0, 1002]]" in warning
+
+
 def test_corrupt_input_files_are_skipped_only_on_request(spark, settings):
     run_stages(spark, settings, ["events"])
     Path(settings.events_path, "part-zz.parquet").write_bytes(b"made-up damage")

@@ -51,12 +51,16 @@ def test_a_stopped_upsert_can_be_repeated(spark, table, keyed, owner, method, ca
     assert_same_rows(spark.read.parquet(keyed.path), AFTER)
 
 
-def test_a_partition_lost_while_being_replaced_comes_back_from_the_journal(table, keyed):
+def test_a_partition_lost_while_being_replaced_comes_back_from_the_journal(spark, table, keyed):
     with pytest.raises(Stop), stopping_at(Storage, "replace_partitions", 1):
         change(keyed, table)
     for file in data_files(f"{keyed.path}/part=1"):
         file.write_bytes(b"made-up damage")
+    files = data_files(keyed.path)
     assert_same_rows(keyed.read(), AFTER)
+    assert data_files(keyed.path) == files
+    keyed.complete()
+    assert_same_rows(spark.read.parquet(keyed.path), AFTER)
 
 
 def test_a_marker_survives_a_stop_inside_its_rename_and_a_cut_off_draft_counts_for_nothing(spark, tmp_path):

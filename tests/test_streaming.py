@@ -1,8 +1,11 @@
 """Streams end at the same tables whatever the order of arrival, the batch borders and the stops."""
 
+import os
+import time
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -28,9 +31,13 @@ STREAMS = {
 }
 
 
-def deliver(folder: Path, name: str, number: int, rows) -> None:
-    (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{name}.parquet" / f"{number}.parquet")
+def deliver(folder: Path, name: str, number: int, rows: pa.Table) -> None:
+    """Add a file to a table. Each later one bears a time stamp that is a month older, as a delayed copy might."""
+    file = folder / f"{name}.parquet" / f"{number}.parquet"
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, file)
+    stamp = time.time() - number * 30 * 86_400
+    os.utime(file, (stamp, stamp))
 
 
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)

@@ -36,7 +36,7 @@ def store_feed_sequences(feed: DataFrame, verdicts: DataFrame, settings: Setting
     packed = with_sequence(heads, settings.max_length, settings.clock).select(*SEQUENCE_COLUMNS, "response")
     sequences = settings.storage.write(packed, settings.sequences_path)
     quality = sequence_quality(sequences, settings.max_length).first()
-    report(feed.sparkSession, settings.reports_path, "pack_feed", quality.asDict())
+    report(feed.sparkSession, settings.reports_path, "pack_feed", quality.asDict(), sound=not quality.wrong_length)
     return sequences
 
 
@@ -61,10 +61,11 @@ def refresh_sequences(feed: DataFrame, verdicts: DataFrame, settings: Settings,
     if before is None:
         (latest,) = feed.select(arrival).union(verdicts.select(arrival)).agg(F.max(arrival)).first()
         before = (latest or 0) + 1
-    if table.has(before):
+    table.complete()
+    since = table.version
+    if since is not None and since >= before:
         return table.read()
 
-    since = table.version
     is_new = arrival < before if since is None else arrival.between(since, before - 1)
     span = [F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival")]
     events = feed_events(feed.where(is_new), "id", "tick", "line", "station", "arrival_tick")

@@ -30,7 +30,7 @@ def build_events(spark: SparkSession, settings: Settings) -> Figures:
     )
     written, in_order = side_by_side(spark, events.count, falling_ticks(events).isEmpty)
     figures = {"wide_cells": wide_cells, "events": written, "any_falling_tick": not in_order}
-    return report(spark, settings.reports_path, "events", figures)
+    return report(spark, settings.reports_path, "events", figures, sound=in_order and written == wide_cells)
 
 
 def enrich_events(spark: SparkSession, settings: Settings) -> Figures:
@@ -42,7 +42,8 @@ def enrich_events(spark: SparkSession, settings: Settings) -> Figures:
         spark, events.count, enriched.agg(F.count("*"), F.count_if(F.col("dt_min") < 0)).first
     )
     figures = {"source_rows": source_rows, "destination_rows": destination_rows, "any_negative_dt": negative > 0}
-    return report(spark, settings.reports_path, "features", figures)
+    sound = source_rows == destination_rows and not negative
+    return report(spark, settings.reports_path, "features", figures, sound)
 
 
 def pack_sequences(spark: SparkSession, settings: Settings) -> Figures:
@@ -50,10 +51,14 @@ def pack_sequences(spark: SparkSession, settings: Settings) -> Figures:
     inputs = (settings.enriched_path, settings.lake_path(NUMERIC))
     require_tables(spark, *inputs)
     enriched, numeric = (settings.storage.read(spark, path) for path in inputs)
+    if "response" not in numeric.columns:
+        # Products that haven't been inspected yet are packed too, to be scored.
+        numeric = numeric.select("id", F.lit(None).cast("int").alias("response"))
     labelled = with_labels(pack_enriched(enriched, settings.max_length), numeric)
     sequences = settings.storage.write(labelled, settings.sequences_path)
     quality, collisions = side_by_side(
         spark, sequence_quality(sequences, settings.max_length).first, colliding_stations(enriched).collect
     )
     figures = quality.asDict() | {"colliding_stations": sorted(map(list, collisions))}
-    return report(spark, settings.reports_path, "pack", figures)
+    sound = not (collisions or quality.wrong_length or quality.wrong_mask)
+    return report(spark, settings.reports_path, "pack", figures, sound)

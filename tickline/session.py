@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     # Wide projections are slow to compile. Keep them, and share them between the session and its streams.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One sketch per sensor or per station and day fits in memory; by default 128 of them would force a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }

@@ -51,17 +51,15 @@ class Files:
         if self.exists(path):
             return json.loads(self.first_line(path))
         # Where a rename takes two steps, a stop between them leaves only the finished draft.
-        if not self.exists(_draft_of(path)):
-            return None
         try:
-            value = json.loads(self.first_line(_draft_of(path)))
+            return json.loads(self.first_line(_draft_of(path))) if self.exists(_draft_of(path)) else None
         except json.JSONDecodeError:
             return None
-        self._publish_draft(path)
-        return value
 
     def write_json(self, path: str, value: Any) -> None:
         """Store a value so that readers see the old or the new content, never a part."""
+        if not self.exists(path) and self.read_json(path) is not None:
+            self._publish_draft(path)
         system, draft = self._locate(_draft_of(path))
         stream = system.create(draft)
         try:

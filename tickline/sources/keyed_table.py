@@ -17,9 +17,9 @@ class KeyedTable:
     """A table whose rows are replaced by key, rewriting only the partitions that a change touches.
 
     Overwriting partitions isn't atomic, so their new content is first written to a journal folder
-    beside the table. A change that stops after that is completed from the journal by whoever opens
-    the table next; one that stops earlier has left no trace. Every change has a rising version, such as
-    a stream's batch number, and is ignored if the table already has it.
+    beside the table. From then on the change counts: `read` takes those partitions from the journal, and
+    after a stop the next writer completes the change. One that stops earlier has left no trace. Every change
+    has a rising version, such as a stream's batch number, and is ignored if the table already has it.
 
     Keys must not be null, partition columns must be integers, and there is one writer at a time.
     """
@@ -50,15 +50,14 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.version is not None
 
-    def has(self, version: int) -> bool:
-        current = self.version
-        return current is not None and current >= version
-
     def read(self) -> DataFrame:
         state = self._state()
         if state is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return self.storage.read(self.spark, self.path, StructType.fromJson(state["schema"]))
+        stored = self.storage.read(self.spark, self.path, StructType.fromJson(state["schema"]))
+        if not state["pending"]:
+            return stored
+        return stored.where(~self._folder().isin(state["pending"])).unionByName(self._staged(state))
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The stored rows with any of the keys, which may repeat."""
@@ -68,7 +67,7 @@ class KeyedTable:
         """Start the table afresh."""
         self._save_state(None)
         self.storage.write(rows, self.path, self.partition_by)
-        self._save_state({"version": version, "schema": rows.schema.jsonValue(), "published": True})
+        self._save_state({"version": version, "schema": rows.schema.jsonValue(), "pending": []})
 
     def upsert(self, rows: DataFrame, version: int | None = None, remove: DataFrame | None = None) -> None:
         """Put the rows in place of all stored rows with their keys, in whichever partition those lie.
@@ -76,13 +75,27 @@ class KeyedTable:
         Stored rows with a key in `remove` go too. The rows may bring new columns. Without a version the
         change counts as the next one.
         """
+        self.complete()
         current = self.version
         if current is None:
             self.overwrite(rows, version or 0)
         elif version is None or version > current:
-            self._publish(self._stage(rows, current + 1 if version is None else version, remove))
+            self._stage(rows, current + 1 if version is None else version, remove)
+            self.complete()
 
-    def _stage(self, rows: DataFrame, version: int, remove: DataFrame | None) -> dict:
+    def complete(self) -> None:
+        """Copy the partitions that are still pending from the journal into the table. Only for the writer."""
+        state = self._state()
+        if not state or not state["pending"]:
+            return
+        staged = self._staged(state)
+        self.storage.replace_partitions(staged, self.path, self.partition_by)
+        # A partition that has lost all its rows isn't among those replaced, and would keep the old ones.
+        for folder in sorted(set(state["pending"]) - self._folders(staged)):
+            self.storage.write(staged.drop(*self.partition_by).limit(0), join(self.path, folder))
+        self._save_state(state | {"pending": []})
+
+    def _stage(self, rows: DataFrame, version: int, remove: DataFrame | None) -> None:
         stored = self.read()
         changes = PARQUET.write(rows, join(self._journal, "changes"))
         keys = changes.select(self.key)
@@ -92,28 +105,13 @@ class KeyedTable:
         neighbours = look_up(stored.where(self._folder().isin(sorted(touched))), keys.distinct(), self.key, "anti")
         merged = neighbours.unionByName(changes, allowMissingColumns=True)
         staged = PARQUET.write(merged, join(self._journal, "partitions"))
-        state = {
-            "version": version,
-            "schema": staged.schema.jsonValue(),
-            "published": False,
-            "emptied": sorted(touched - self._folders(staged)),
-        }
-        self._save_state(state)
-        return state
-
-    def _publish(self, state: dict) -> None:
-        staged = PARQUET.read(self.spark, join(self._journal, "partitions"), StructType.fromJson(state["schema"]))
-        self.storage.replace_partitions(staged, self.path, self.partition_by)
-        # A partition that has lost all its rows isn't among those replaced, and would keep the old ones.
-        for folder in state["emptied"]:
-            self.storage.write(staged.drop(*self.partition_by).limit(0), join(self.path, folder))
-        self._save_state({**state, "published": True})
+        self._save_state({"version": version, "schema": staged.schema.jsonValue(), "pending": sorted(touched)})
+
+    def _staged(self, state: dict) -> DataFrame:
+        return PARQUET.read(self.spark, join(self._journal, "partitions"), StructType.fromJson(state["schema"]))
 
     def _state(self) -> dict | None:
-        state = self._files.read_json(join(self._journal, "state.json"))
-        if state and not state["published"]:
-            self._publish(state)
-        return state
+        return self._files.read_json(join(self._journal, "state.json"))
 
     def _save_state(self, state: dict | None) -> None:
         self._files.write_json(join(self._journal, "state.json"), state)

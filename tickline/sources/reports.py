@@ -22,9 +22,10 @@ RUN_RECORD_COLUMNS = (
 )
 
 
-def report(spark: SparkSession, folder: str, job: str, figures: Figures) -> Figures:
-    """Log a job's figures and keep them as `<job>.json` in the folder."""
-    log.info("%s: %s", job, ", ".join(f"{name}={value}" for name, value in figures.items()))
+def report(spark: SparkSession, folder: str, job: str, figures: Figures, sound: bool = True) -> Figures:
+    """Log a job's figures, as a warning if they aren't sound, and keep them as `<job>.json` in the folder."""
+    listed = ", ".join(f"{name}={value}" for name, value in figures.items())
+    log.log(logging.INFO if sound else logging.WARNING, "%s: %s", job, listed)
     Files(spark).write_json(join(folder, f"{job}.json"), figures)
     return figures
 

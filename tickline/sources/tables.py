@@ -20,6 +20,9 @@ CORRECTIONS = "date_corrections"
 EXPORT_FILES = "export_files"
 EXPORT_LINES = "export_lines"
 
+# By default a file stream silently skips files whose time stamp is a week older than the newest one's.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(join(data_dir, f"{table}.parquet"))
@@ -32,7 +35,7 @@ def load_wide(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def load_stream(spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = 16 << 30) -> DataFrame:
     """A table as a stream of its files. A backlog is worked off in batches of bounded size."""
-    reader = spark.readStream.schema(load(spark, data_dir, table).schema)
+    reader = spark.readStream.schema(load(spark, data_dir, table).schema).options(**FILES_OF_ANY_AGE)
     # A stream wants a folder or a pattern; this pattern matches the table as a file and as a folder.
     return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(join(data_dir, f"{{{table}.parquet}}"))
 

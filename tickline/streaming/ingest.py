@@ -15,11 +15,11 @@ from tickline.session import side_by_side
 from tickline.sources.exports import LISTING_OPTIONS, Export, listed_exports
 from tickline.sources.keyed_table import KeyedTable
 from tickline.sources.lake import LAKE_PARTITIONS
-from tickline.sources.tables import CATEGORICAL, DATASETS, DATE, small_table
+from tickline.sources.tables import CATEGORICAL, DATASETS, DATE, FILES_OF_ANY_AGE, small_table
 from tickline.streaming.runner import on_batches
 
 _LISTING_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-_KEY_COLUMNS = ", ".join(["id bigint", *(f"{name} int" for name in KEY_COLUMNS)])
+_KEY_TABLE = ", ".join(["id bigint", *(f"{name} int" for name in KEY_COLUMNS), "batch bigint"])
 
 
 def ingest_arrivals(
@@ -32,7 +32,7 @@ def ingest_arrivals(
     """
     settings.require("raw_dir", "lake_dir")
     listing = spark.readStream.format("binaryFile").schema(_LISTING_COLUMNS)
-    listing = listing.options(maxFilesPerTrigger=files_per_batch, **LISTING_OPTIONS)
+    listing = listing.options(maxFilesPerTrigger=files_per_batch, **LISTING_OPTIONS, **FILES_OF_ANY_AGE)
     new_files = listing.load(settings.raw_dir).drop("content")
     return on_batches(new_files, partial(_ingest, spark, settings), "ingest", settings, every)
 
@@ -61,7 +61,7 @@ def _updated_keys(spark: SparkSession, settings: Settings, date: Folded | None,
         if table.exists:
             keys = merge_keys(table.rows_of(keys), keys)
         table.upsert(keys.selectExpr("id", *KEY_COLUMNS, f"{number}L AS batch"), number)
-    return table.read() if table.exists else small_table(spark, [], f"{_KEY_COLUMNS}, batch bigint")
+    return table.read() if table.exists else small_table(spark, [], _KEY_TABLE)
 
 
 def _upsert(settings: Settings, dataset: str, arrived: Folded | None, keys: DataFrame, number: int) -> None:
