@@ -1,8 +1,10 @@
 """Every query that plain SQL can state gives that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql, data_folder, rows_of
+from tests.support import assert_same_rows, data_folder, rows_of, run_sql
 from tickline.__main__ import ready_made_queries
 from tickline.queries import (
     exports,
@@ -99,21 +101,38 @@ ROWS_WITHOUT_DATA = {
     "correlated_sensor_groups": 18,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def folders(odd_plant, empty_plant):
+    return {"odd": odd_plant, "empty": empty_plant, "full_width": data_folder("sf0.001")}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected tests' results as futures. Small queries are mostly planning, so several run at a time."""
+
+    def run(query, tables: str) -> tuple[list[str], list[tuple]]:
+        result = query(spark, folders[tables])
+        return result.columns, rows_of(result)
 
-@each_query
-def test_matches_sql_on_odd_rows(spark, odd_plant, query):
-    result = query(spark, odd_plant)
-    assert assert_matches_sql(result, STATEMENTS[query], odd_plant) > 0
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["query"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_matches_sql_on_full_width_tables(spark, query):
-    folder = data_folder("sf0.001")
-    assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["odd", "full_width"])
+def test_matches_sql(results, folders, query, tables):
+    expected_names, expected = run_sql(STATEMENTS[query], folders[tables])
+    names, rows = results[query, tables].result()
+    assert names == expected_names
+    assert_same_rows(rows, expected)
+    assert rows or tables != "odd", "the made-up plant must give every query something to find"
 
 
-@pytest.mark.parametrize("name", ready_made_queries())
-def test_runs_on_empty_tables(spark, empty_plant, name):
-    assert len(rows_of(ready_made_queries()[name](spark, empty_plant))) == ROWS_WITHOUT_DATA.get(name, 0)
+@pytest.mark.parametrize("query", ready_made_queries().values(), ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_runs_without_data(results, query, tables):
+    _, rows = results[query, tables].result()
+    assert len(rows) == ROWS_WITHOUT_DATA.get(query.__name__, 0)

@@ -5,6 +5,7 @@ has arrived and then end. Either way a restart goes on from the checkpoint in th
 was interrupted is then replayed with the same rows and the same number.
 """
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 def on_batches(stream: DataFrame, step: BatchStep, name: str, settings: Settings, every: str | None) -> StreamingQuery:
     """Hand each batch of a stream to a step, with its number."""
@@ -35,15 +38,16 @@ def on_batches(stream: DataFrame, step: BatchStep, name: str, settings: Settings
     writer = stream.writeStream.outputMode("update").foreachBatch(step)
     writer = writer.option("checkpointLocation", settings.lake_path(f"_streams/{name}/checkpoint"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = {key: value for key, value in STATE_DEFAULTS.items() if conf.get(key, None) is None}
-    # A stream copies the session's settings when it starts, so these needn't stay.
-    try:
-        for key, value in unset.items():
-            conf.set(key, value)
-        return writer.start()
-    finally:
-        for key in unset:
-            conf.unset(key)
+    # A stream copies the session's settings when it starts, so the defaults needn't stay.
+    with _STARTING:
+        unset = {key: value for key, value in STATE_DEFAULTS.items() if conf.get(key, None) is None}
+        try:
+            for key, value in unset.items():
+                conf.set(key, value)
+            return writer.start()
+        finally:
+            for key in unset:
+                conf.unset(key)
 
 
 def on_changes(
