@@ -133,7 +133,7 @@ def outbreaks(date: DataFrame, labels: DataFrame) -> DataFrame:
     """Groups of failed products that were at one station in the same tick, directly or through each other."""
     folded = fold_dates(date)
     failed_ids = labels.groupBy("id").agg(F.max("response").alias("response")).where(F.col("response") == FAILED)
-    failed = materialize(look_up(folded.rows, failed_ids, "id", "semi").dropDuplicates(["id"]))
+    failed = materialize(folded.once_per_id().rows.join(failed_ids, "id", "semi"))
     moments = melt_events(folded.with_rows(failed))
     # Tying each product to the lowest id of its moment connects the same products as all pairs would.
     lowest = moments.groupBy(*EVENT_ORDER).agg(F.min("id").alias("lowest"))

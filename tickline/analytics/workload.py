@@ -43,22 +43,29 @@ def work_in_progress(feed: DataFrame, clock: Clock = PLANT_CLOCK) -> DataFrame:
 
 def idle_gaps(feed: DataFrame, longer_than_min: int = 2 * HOUR, clock: Clock = PLANT_CLOCK) -> DataFrame:
     """A station's long silences. `line_events` in between tells a station's stop from a stop of the whole line."""
-    per_tick = feed_events(feed, *STATION, "tick").groupBy(*STATION, "tick").agg(F.count("*").alias("n_events"))
-    line = Window.partitionBy("line").orderBy("tick")
-    station = Window.partitionBy(*STATION).orderBy("tick")
-    counted = per_tick.withColumns(
-        {
-            "line_so_far": F.sum("n_events").over(line),
-            "line_now": F.sum("n_events").over(line.rangeBetween(0, 0)),
-        }
+    # A silence can't fit inside a period of its own least length, so a period's first and last tick are enough.
+    before = F.lag("last_tick").over(Window.partitionBy(*STATION).orderBy("to_tick"))
+    gaps = (
+        complete_messages(feed)
+        .groupBy(*STATION, clock.period_index(F.col("tick"), longer_than_min))
+        .agg(F.min("tick").alias("to_tick"), F.max("tick").alias("last_tick"))
+        .select(*STATION, before.alias("from_tick"), "to_tick")
+        .withColumn("idle_min", clock.minutes(F.col("to_tick") - F.col("from_tick")))
+        .where(F.col("idle_min") > longer_than_min)
+    )
+    line_ticks = (
+        feed_events(feed, "line", "tick")
+        .groupBy("line", "tick")
+        .agg(F.count("*").alias("n_events"))
+        .withColumn("so_far", F.sum("n_events").over(Window.partitionBy("line").orderBy("tick")))
+    )
+    at_start = line_ticks.selectExpr("line", "tick AS from_tick", "so_far AS through_start")
+    at_end = line_ticks.selectExpr("line", "tick AS to_tick", "so_far - n_events AS before_end")
+    return (
+        gaps.join(at_start, ["line", "from_tick"])
+        .join(at_end, ["line", "to_tick"])
+        .select(*gaps.columns, (F.col("before_end") - F.col("through_start")).alias("line_events"))
     )
-    return counted.select(
-        *STATION,
-        F.lag("tick").over(station).alias("from_tick"),
-        F.col("tick").alias("to_tick"),
-        clock.minutes(F.col("tick") - F.lag("tick").over(station)).alias("idle_min"),
-        (F.col("line_so_far") - F.col("line_now") - F.lag("line_so_far").over(station)).alias("line_events"),
-    ).where(F.col("idle_min") > longer_than_min)
 
 
 def autocorrelation(feed: DataFrame, max_lag_hours: int = 336, clock: Clock = PLANT_CLOCK) -> DataFrame:

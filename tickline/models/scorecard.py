@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickline.functions.expressions import array_sum, constant_array
 from tickline.models.evaluation import is_held_out, is_labelled, ranking_quality
+from tickline.session import tasks_for
 from tickline.sources.files import Files, join
 from tickline.sources.lake import PARQUET
 from tickline.sources.reports import report
@@ -28,7 +29,7 @@ MIN_TERM_PRODUCTS = 50
 EVIDENCE = 2.5
 
 # The solver passes over the examples some fifty times, so tasks shouldn't be tiny.
-TASK_EXAMPLES = 15_000
+MIN_TASK_ROWS = 2500
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,8 @@ class Scorecard:
         ).fit(learning)
         inputs = vocabulary.transform(learning).withColumn("numbers", array_to_vector("numbers"))
         features = VectorAssembler(inputCols=["numbers", "facts"], outputCol="features").transform(inputs)
-        features = features.select("id", "response", "features").repartition(math.ceil(count / TASK_EXAMPLES), "id")
+        tasks = tasks_for(examples.sparkSession, count, MIN_TASK_ROWS)
+        features = features.select("id", "response", "features").repartition(tasks, "id")
         penalty = EVIDENCE * math.sqrt(failed * (count - failed) / count) / count
         solver = LogisticRegression(labelCol="response", regParam=penalty, elasticNetParam=1.0, maxIter=30, tol=1e-5)
         try:

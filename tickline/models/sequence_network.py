@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tickline.functions.batches import to_matrix
 from tickline.models.evaluation import is_held_out, is_labelled, ranking_quality
 from tickline.operators.packing import SEQUENCE_ARRAYS
+from tickline.session import tasks_for
 from tickline.sources.files import Files, join
 from tickline.sources.lake import PARQUET
 from tickline.sources.reports import report
@@ -35,7 +36,6 @@ TARGET_STEPS = 200
 MIN_EPOCHS = 3
 MAX_EPOCHS = 8
 MIN_TASK_ROWS = 1500
-MAX_TASK_ROWS = 500_000
 WEIGHT_DECAY = 0.1
 
 
@@ -152,8 +152,7 @@ def train(sequences: DataFrame, learning_rate: float = 0.03) -> SequenceNetwork:
     commonest = used.groupBy("token").count().orderBy(F.desc("count"), "token").take(MAX_TOKENS)
 
     # Tasks need enough rows each to make headway between two averagings, and a fair mix of products.
-    cores = sequences.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, count // MIN_TASK_ROWS), math.ceil(count / MAX_TASK_ROWS))
+    tasks = tasks_for(sequences.sparkSession, count, MIN_TASK_ROWS)
     mixed = learning.repartition(tasks, "id").sortWithinPartitions(F.xxhash64("id"))
     examples = materialize(mixed.select("response", *SEQUENCE_ARRAYS))
 

@@ -8,6 +8,7 @@ def look_up(rows: DataFrame, summary: DataFrame, key: str | list[str], how: str
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle, which an aggregate on the join key doesn't. Rebalancing the aggregate, the small side, makes
-    the join eligible. If its measured size allows, Spark broadcasts it instead.
+    the join eligible. If its measured size allows, Spark broadcasts it instead. Spark declines to split if the
+    next step groups by the same key; in that case aggregate first.
     """
     return rows.join(summary.hint("rebalance"), key, how)

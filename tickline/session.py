@@ -1,5 +1,6 @@
 """A Spark session for the command line. The library itself takes whichever session it is given."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -33,6 +34,11 @@ def build_session(conf: Mapping[str, Any] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tickline").config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def tasks_for(spark: SparkSession, rows: int, at_least: int, at_most: int = 500_000) -> int:
+    """The number of tasks for rows that are read many times: one per core, within limits on a task's rows."""
+    return max(min(spark.sparkContext.defaultParallelism, rows // at_least), math.ceil(rows / at_most), 1)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

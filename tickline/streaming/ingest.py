@@ -79,11 +79,13 @@ def _upsert(settings: Settings, dataset: str, arrived: Folded | None, keys: Data
 
 
 def _affected_rows(table: KeyedTable, arrived: Folded | None, changed_keys: DataFrame) -> DataFrame:
-    if arrived is None:
-        return table.rows_of(changed_keys)
-    stored = table.read()
-    if arrived.cell_type == "string" and set(arrived.names) - set(cell_columns(stored)):
-        # Every stored row needs the fill word in the new columns.
-        return stored
-    # An upsert replaces all rows of an id, so the earlier rows of a returning id go along too.
-    return table.rows_of(changed_keys.select("id").union(arrived.rows.select("id")))
+    ids = changed_keys.select("id")
+    if arrived is not None:
+        stored = table.read()
+        if arrived.cell_type == "string" and set(arrived.names) - set(cell_columns(stored)):
+            # Every stored row needs the fill word in the new columns.
+            return stored
+        # An upsert replaces all rows of an id, so the earlier rows of a returning id go along too.
+        ids = ids.union(arrived.rows.select("id"))
+    # If the join with the keys could reuse this one's partitioning, Spark wouldn't split a large id in either.
+    return table.rows_of(ids).hint("rebalance")
