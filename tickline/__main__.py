@@ -58,7 +58,7 @@ def _query(arguments: argparse.Namespace, settings: Settings) -> None:
     folder = {"out_dir": arguments.out_dir} if "out_dir" in inspect.signature(query).parameters else {}
     result = query(build_session(settings.spark), arguments.data_dir, **folder)
     if arguments.save:
-        settings.storage.write(result, arguments.save)
+        result.write.save(arguments.save, settings.format, "errorifexists", compression=settings.codec)
     else:
         result.show()
 
@@ -91,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=queries, metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--out-dir", help="where the query keeps its own tables, models and reports")
-    query.add_argument("--save", metavar="PATH", help="overwrite this table with the result instead of showing it")
+    query.add_argument("--save", metavar="PATH", help="write the result as a new table instead of showing it")
     query.set_defaults(command=_query)
     return parser
 

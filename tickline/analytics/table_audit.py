@@ -12,7 +12,7 @@ from tickline.operators.keys import product_keys, with_keys
 from tickline.operators.missing import null_map
 from tickline.operators.packing import date_heads, reading_tokens
 from tickline.operators.wide import Folded, text_columns
-from tickline.session import side_by_side
+from tickline.parallel import side_by_side
 from tickline.sources.lake import LAKE_PARTITIONS
 from tickline.sources.tables import CATEGORICAL, DATE, small_table
 from tickline.sources.workspace import materialize_all

@@ -1,7 +1,7 @@
 """The chance of failure from a product's readings, codes and station times."""
 
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from tickline.models.scorecard import Scorecard
 from tickline.operators.events import first_ticks
 from tickline.operators.measurements import Measurements
 from tickline.operators.wide import Folded
-from tickline.sources.files import Files, join
 from tickline.sources.workspace import materialize
 
 # Readings further out than this many standard deviations count as lying just there.
@@ -78,18 +77,16 @@ def fit(products: Products, folder: str) -> tuple[Scorecard, DataFrame]:
     """
     rows, names = products.measurements.products, products.measurements.names
     spark = rows.sparkSession
-    scaling = Scaling.without_outliers(Measurements(rows.where(~is_held_out()), names))
-    examples = materialize(products.examples(scaling))
+    Scaling.without_outliers(Measurements(rows.where(~is_held_out()), names)).save(spark, folder)
+    examples = materialize(products.examples(Scaling.load(spark, folder)))
     Scorecard.fit(examples, [*(f"reading:{name}" for name in names), "cycle:log_minutes"]).save(spark, folder)
-    Files(spark).write_json(join(folder, "scaling.json"), asdict(scaling))
     return Scorecard.load(spark, folder), examples
 
 
 def score(products: Products, folder: str) -> DataFrame:
     """`id, score` for any products, labelled or not, by the model that `fit` saved."""
     spark = products.measurements.products.sparkSession
-    scaling = Scaling(**Files(spark).read_json(join(folder, "scaling.json")))
-    return products.examples(scaling).select("id", Scorecard.load(spark, folder).score())
+    return products.examples(Scaling.load(spark, folder)).select("id", Scorecard.load(spark, folder).score())
 
 
 def _named_where(arrays: list[Column], names: list[str], keep: Callable[[Column], Column]) -> Column:

@@ -1,12 +1,13 @@
 """Putting sensors with any unit and offset on one scale."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.functions.expressions import constant_array, is_finite
 from tickline.operators.measurements import Measurements
+from tickline.sources.files import Files, join
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,13 @@ class Scaling:
         near = F.abs(F.col("reading") - first["mean"]) <= sigmas * first["std"]
         return cls._of_readings(measurements.readings().where(near), measurements.names)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        Files(spark).write_json(join(folder, "scaling.json"), asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Scaling":
+        return cls(**Files(spark).read_json(join(folder, "scaling.json")))
+
     def standardized(self, limit: float | None = None) -> Column:
         """A product's `cells` in standard deviations from the mean, at most `limit`; 0 where that is unknown."""
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickline.functions.expressions import array_sum, constant_array
 from tickline.models.evaluation import is_held_out, is_labelled, ranking_quality
-from tickline.session import tasks_for
+from tickline.parallel import tasks_for
 from tickline.sources.files import Files, join
 from tickline.sources.lake import PARQUET
 from tickline.sources.reports import report

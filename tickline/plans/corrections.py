@@ -7,7 +7,7 @@ from tickline.config import Settings
 from tickline.operators.corrections import corrected_rows, correction_fault
 from tickline.operators.keys import with_own_keys
 from tickline.operators.wide import Folded
-from tickline.session import side_by_side
+from tickline.parallel import side_by_side
 from tickline.sources.keyed_table import KeyedTable
 from tickline.sources.lake import LAKE_PARTITIONS
 from tickline.sources.tables import DATE

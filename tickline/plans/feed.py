@@ -9,7 +9,7 @@ from tickline.operators.features import enrich_feed
 from tickline.operators.feed import complete_messages, feed_events
 from tickline.operators.labels import with_labels
 from tickline.operators.packing import SEQUENCE_COLUMNS, event_heads, merge_heads, with_sequence
-from tickline.session import side_by_side
+from tickline.parallel import side_by_side
 from tickline.sources.append_table import PERIOD
 from tickline.sources.keyed_table import KeyedTable
 from tickline.sources.reports import report

@@ -16,9 +16,9 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tickline.config import BadSettings, Settings
+from tickline.parallel import side_by_side
 from tickline.plans.ingest import ingest
 from tickline.plans.sequences import build_events, enrich_events, pack_sequences
-from tickline.session import side_by_side
 from tickline.sources.exports import ExportFile, find_exports
 from tickline.sources.files import Files
 from tickline.sources.lake import MissingInputs

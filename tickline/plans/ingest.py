@@ -11,7 +11,7 @@ from tickline.functions.stations import LAX_DATE_NAME
 from tickline.operators.keys import key_coverage, pooled_keys, with_keys
 from tickline.operators.missing import fill_cells, filled_cells, null_map
 from tickline.operators.wide import KEY_COLUMNS, Folded
-from tickline.session import side_by_side
+from tickline.parallel import side_by_side
 from tickline.sources.exports import Export, find_exports
 from tickline.sources.files import join
 from tickline.sources.lake import LAKE_PARTITIONS

@@ -10,7 +10,7 @@ from tickline.operators.events import melt_events, rank_events
 from tickline.operators.features import enrich_ranked
 from tickline.operators.labels import with_labels
 from tickline.operators.packing import pack_enriched
-from tickline.session import side_by_side
+from tickline.parallel import side_by_side
 from tickline.sources.exports import Export, find_exports
 from tickline.sources.lake import require_tables
 from tickline.sources.reports import Figures, report

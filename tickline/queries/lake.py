@@ -9,12 +9,12 @@ from tickline.functions.expressions import array_sum, cells_of, quoted
 from tickline.operators import keys, missing
 from tickline.operators.labels import summarize_verdicts
 from tickline.operators.wide import KEY_COLUMNS, Folded, cell_columns
+from tickline.parallel import side_by_side
 from tickline.plans import corrections, ingest
-from tickline.session import side_by_side
 from tickline.sources.files import join
 from tickline.sources.reports import write_null_map
 from tickline.sources.tables import CATEGORICAL, CORRECTIONS, DATE, VERDICTS, load, load_wide
-from tickline.sources.workspace import materialize, output_folder
+from tickline.sources.workspace import materialize, output_folder, shared_root
 
 
 def product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +59,20 @@ def lake_partition_summary(spark: SparkSession, data_dir: str, out_dir: str | No
     return table_audit.partition_summary(lake)
 
 
-def ingest_run_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_run_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    experiment: str = Settings.experiment,
+    run_name: str = Settings.run_name,
+) -> DataFrame:
     """Append the tables' row and column counts and key coverage to the run record, and return this run's."""
     tables = load_wide(spark, data_dir)
     coverage = keys.key_coverage(keys.product_keys(tables[DATE]))
     covered, *row_counts = side_by_side(spark, coverage.first, *(table.count for table in tables.values()))
     metrics = ingest.size_metrics(tables, dict(zip(tables, row_counts, strict=True))) | covered.asDict()
-    settings = Settings(lake_dir=output_folder(spark, out_dir, "runs"))
+    # Unlike other outputs the record is meant to grow, so its default folder is the same for every run.
+    settings = Settings(lake_dir=str(out_dir or shared_root(spark)), experiment=experiment, run_name=run_name)
     return ingest.record_ingest(spark, settings, metrics).select("metric", "metric_value")
 
 

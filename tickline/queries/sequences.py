@@ -10,8 +10,8 @@ from tickline.operators.features import enrich_date_rows, enrich_ranked
 from tickline.operators.keys import product_keys
 from tickline.operators.packing import FEED_LENGTH, SEQUENCE_COLUMNS, WIDE_LENGTH, pack_date_rows
 from tickline.operators.wide import Folded
+from tickline.parallel import side_by_side
 from tickline.plans import feed, ingest, sequences
-from tickline.session import side_by_side
 from tickline.sources.reports import report
 from tickline.sources.tables import DATE, FEED, NUMERIC, VERDICTS, load
 from tickline.sources.workspace import materialize, output_folder

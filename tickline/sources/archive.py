@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickline.functions.cells import header_names, parse_integer, split_cells
+from tickline.parallel import spread
 from tickline.sources.exports import ID
 
 
@@ -28,7 +29,8 @@ def archived_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     headers = archived_headers(files).select("file_id", "dataset", "names")
     id_cell = F.get("cells", (F.array_position("names", ID) - 1).cast("int"))
     return (
-        lines.join(headers, "file_id")
+        spread(lines, "line_id")
+        .join(headers, "file_id")
         .withColumn("cells", split_cells(F.col("line_text")))
         .withColumn("id", parse_integer(id_cell))
     )

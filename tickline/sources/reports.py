@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 Figures = dict[str, Any]
 
 RUN_RECORD_COLUMNS = (
-    "run_id string, recorded_at timestamp, experiment string, run_name string, "
+    "recorded_at timestamp, experiment string, run_name string, "
     "parameters map<string,string>, metric string, metric_value bigint"
 )
 
@@ -45,8 +45,10 @@ def record_run(
     metrics: Mapping[str, int],
 ) -> DataFrame:
     """Append one row per metric to the table of all runs, and return this run's stored rows."""
-    run_id = uuid.uuid4().hex
-    run = (run_id, datetime.now(timezone.utc), experiment, run_name, [(k, str(v)) for k, v in parameters.items()])
+    now = datetime.now(timezone.utc)
+    run = (now, experiment, run_name, [(name, str(value)) for name, value in parameters.items()])
     rows = small_table(spark, [(*run, *metric) for metric in metrics.items()], RUN_RECORD_COLUMNS)
-    rows.coalesce(1).write.parquet(path, mode="append")
-    return spark.read.schema(RUN_RECORD_COLUMNS).parquet(path).where(F.col("run_id") == run_id)
+    # Each run adds a partition of its own, so runs that end at the same time can't disturb each other.
+    partition = join(path, f"run_id={now:%Y%m%d}_{uuid.uuid4().hex}")
+    rows.coalesce(1).write.parquet(partition, mode="append")
+    return spark.read.schema(RUN_RECORD_COLUMNS).option("basePath", path).parquet(partition)

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickline.session import side_by_side
+from tickline.parallel import side_by_side
 from tickline.sources.files import Files, join
 
 

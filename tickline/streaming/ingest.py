@@ -10,8 +10,8 @@ from tickline.functions.stations import LAX_DATE_NAME
 from tickline.operators.keys import merge_keys, pooled_keys, with_keys
 from tickline.operators.missing import fill_categorical
 from tickline.operators.wide import KEY_COLUMNS, Folded, cell_columns
+from tickline.parallel import side_by_side
 from tickline.plans.ingest import KEYS, QUARANTINE, lake_rows, rows_without_id
-from tickline.session import side_by_side
 from tickline.sources.exports import LISTING_OPTIONS, Export, listed_exports
 from tickline.sources.keyed_table import KeyedTable
 from tickline.sources.lake import LAKE_PARTITIONS

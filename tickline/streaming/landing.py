@@ -8,7 +8,7 @@ from tickline.config import Settings
 from tickline.operators.events import fold_dates
 from tickline.operators.features import enrich_single_rows
 from tickline.operators.feed import ACCEPTED, message_status
-from tickline.session import side_by_side
+from tickline.parallel import side_by_side
 from tickline.sources.append_table import PERIOD, AppendTable
 from tickline.streaming.runner import on_batches
 
