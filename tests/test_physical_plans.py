@@ -11,9 +11,10 @@ from tickline.operators.features import enrich_feed, enrich_ranked
 from tickline.operators.feed import feed_events, moves
 from tickline.operators.joins import look_up
 from tickline.operators.labels import with_labels
+from tickline.operators.missing import fill_categorical, null_map
 from tickline.operators.packing import event_heads, pack_date_rows
 from tickline.sources.lake import PARQUET
-from tickline.sources.tables import DATE, FEED, NUMERIC, load
+from tickline.sources.tables import CATEGORICAL, DATE, FEED, NUMERIC, load
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +56,11 @@ def test_packing_wide_rows_shuffles_products_once_and_reads_only_the_label(spark
     assert "ReadSchema: struct<id:bigint,response:int>" in final_plan(labelled)
 
 
+def test_the_null_map_doesnt_read_columns_that_have_been_filled(spark, odd_plant):
+    filled = fill_categorical(load(spark, odd_plant, CATEGORICAL))
+    assert "ReadSchema: struct<id:bigint>" in final_plan(null_map({CATEGORICAL: filled}))
+
+
 def test_stored_events_keep_each_products_rows_together_and_in_order(date, tmp_path):
     ranked = PARQUET.write(rank_date_rows(date), str(tmp_path / "ranked"))
     for stored in (ranked, PARQUET.write(enrich_ranked(ranked), str(tmp_path / "enriched"))):

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tickline.functions.expressions import array_of, cells_of, quoted
 from tickline.operators.wide import Folded, text_columns
@@ -46,7 +47,7 @@ def filled_cells(table: Folded, fill_word: str = FILL_WORD) -> Column:
 def null_map(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`dataset, column_name, null_count, null_frac, row_count` for every column, in one scan per table.
 
-    NaN counts as null.
+    NaN counts as null. A column that by its schema can be neither isn't read.
     """
     cells, columns = [], []
     for dataset, table in tables.items():
@@ -80,11 +81,12 @@ def _fold_all(table: DataFrame) -> Folded:
     types = Counter(data_type for _, data_type in table.dtypes)
     common = max(("bigint", "double", "string"), key=lambda data_type: types[data_type])
 
-    def cell(name: str, data_type: str) -> str:
+    def cell(field: StructField) -> str:
+        name, data_type = quoted(field.name), field.dataType.simpleString()
         is_missing = f"{name} IS NULL OR isnan({name})" if data_type in _FLOATING else f"{name} IS NULL"
-        return name if data_type == common else f"if({is_missing}, NULL, cast(0 AS {common}))"
+        return name if data_type == common and field.nullable else f"if({is_missing}, NULL, cast(0 AS {common}))"
 
-    cells = array_of((cell(quoted(name), data_type) for name, data_type in table.dtypes), common)
+    cells = array_of(map(cell, table.schema), common)
     return Folded(table.select(cells.alias("cells")), table.columns)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickline.config import Settings
 from tickline.functions.stations import LAX_DATE_NAME
 from tickline.operators.keys import key_coverage, pooled_keys, with_keys
-from tickline.operators.missing import fill_cells, filled_cells, null_map
+from tickline.operators.missing import fill_categorical, fill_cells, filled_cells, null_map
 from tickline.operators.wide import KEY_COLUMNS, Folded
 from tickline.parallel import side_by_side
 from tickline.sources.exports import Export, find_exports
@@ -37,7 +37,8 @@ def ingest(spark: SparkSession, settings: Settings) -> Figures:
         lambda: settings.storage.write(rows_without_id(exports), settings.lake_path(QUARANTINE)),
     )
 
-    nulls = materialize(null_map(lake))
+    # Filling again changes no cell, but tells Spark that the codes can't be null, so they needn't be read.
+    nulls = materialize(null_map(lake | {CATEGORICAL: fill_categorical(lake[CATEGORICAL], settings.fill_word)}))
     null_map_path = join(settings.reports_path, "null_map.csv")
     _, row_counts, coverage, (quarantined,) = side_by_side(
         spark,
