@@ -113,6 +113,32 @@ def test_contributions_are_weights_times_distances_from_the_average(table):
     assert_same_rows(explain(card, examples).select("scope", "id", "place", "kind", "contribution"), expected)
 
 
+def test_a_large_card_gives_the_scores_and_contributions_of_the_dense_matrix(table):
+    chance = np.random.default_rng(7)
+    numbers, terms = [f"reading:f{n}" for n in range(3)], [f"code:f3={n}" for n in range(300)]
+    weights = chance.normal(0, 0.3, 303)
+    matrix = np.hstack([chance.normal(0, 1, (40, 3)), chance.random((40, 300)) < chance.random(300) ** 3])
+    matrix[0, 3:], matrix[1, 3:] = 0, 1
+    named = list(zip(numbers + terms, weights.tolist(), strict=True))
+    card = Scorecard(-1.0, dict(named[:3]), dict(named[3:]))
+    rows = [(n, row[:3], ["code:unknown", *np.compress(row[3:], terms).tolist()]) for n, row in enumerate(matrix)]
+    examples = table("id bigint, numbers array<double>, terms array<string>", *rows)
+
+    scores = 1 / (1 + np.exp(1 - matrix @ weights))
+    assert_same_rows(card.with_score(examples).select("id", "score"), enumerate(scores.tolist()))
+
+    contributions = (matrix - matrix.mean(axis=0)) * weights
+    largest = [
+        (product, place, named[column][0], float(row[column]))
+        for product, row in enumerate(contributions)
+        for place, column in enumerate(np.argsort(-np.abs(row))[:5], 1)
+    ]
+    explanation = explain(card, examples)
+    assert_same_rows(explanation.where("scope = 'product'").select("id", "place", "feature", "contribution"), largest)
+    mean_sizes = zip(numbers + terms, np.abs(contributions).mean(axis=0).tolist(), strict=True)
+    assert_same_rows(explanation.where("scope = 'overall'").select("feature", "contribution"), mean_sizes)
+
+
 def test_the_tradeoff_matches_counting_at_each_threshold(table):
     rows = [(0.95, 1), (0.6, 0), (0.55, 1), (0.5, None), (0.3, 0), (0.3, 1), (0.1, 0), (0.0, 0)]
     score, failed = np.array([row for row in rows if row[1] is not None]).T

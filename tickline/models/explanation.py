@@ -1,63 +1,127 @@
-"""What drives a scorecard's scores: which inputs and stations, overall and for each product."""
+"""What drives a scorecard's scores: which inputs and stations, overall and for each product.
 
-from pyspark.sql import DataFrame, Window
+A *contribution* is an input's weight times its distance from the average product's, so a product's
+contributions add up to its log-odds less the average log-odds.
+
+With many products most of the thousands of terms get a weight, yet a product has only a few dozen. The work per
+product therefore covers its own terms and the few whose absence says most, never the whole card.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.expressions import constant_array
 from tickline.models.scorecard import Scorecard
-from tickline.operators.wide import Folded, by_position
+from tickline.parallel import side_by_side
+from tickline.sources.tables import small_table
 from tickline.sources.workspace import materialize
 
 
+@dataclass(frozen=True)
+class _Term:
+    """A term of the card, and the share of products that have it."""
+
+    name: str
+    weight: float
+    share: float
+
+    @property
+    def if_present(self) -> float:
+        return self.weight * (1 - self.share)
+
+    @property
+    def if_absent(self) -> float:
+        return -self.weight * self.share
+
+    @property
+    def mean_size(self) -> float:
+        return self.share * abs(self.if_present) + (1 - self.share) * abs(self.if_absent)
+
+
 def explain(card: Scorecard, examples: DataFrame, per_product: int = 5) -> DataFrame:
     """`scope, id, place, kind, line, station, feature, contribution`.
 
-    A contribution is an input's weight times its distance from the average product's, so a product's
-    contributions add up to its log-odds less the average log-odds. Scope `product` lists each product's
-    largest ones, with their sign. Scope `overall` ranks all inputs that the model uses by their mean absolute
-    contribution, and scope `station` ranks the stations by the sum of that over their inputs.
+    Scope `product` lists each product's largest contributions, with their sign. Scope `overall` ranks all inputs
+    that the model uses by their mean absolute contribution, and scope `station` ranks the stations by the sum of
+    that over their inputs.
     """
-    effects = _effects(card, examples)
-    cells = effects.melt().where(F.col("position").isNotNull())
-    averages = [average for _, average in sorted(cells.groupBy("position").avg("cell").collect())]
+    numbers = [name for name, weight in card.numbers.items() if weight]
+    products, terms = _against_the_average(card, examples)
 
-    mean_size = F.avg(F.abs(F.col("cell") - by_position(averages, "double"))).alias("contribution")
-    overall = materialize(cells.groupBy("position").agg(mean_size))
-    overall = _described(overall.select(effects.column_name().alias("feature"), "contribution"))
+    overall = _described(materialize(_mean_sizes(products, numbers, terms)))
     station = F.format_string("station:l%d_s%d", "line", "station").alias("feature")
     stations = overall.dropna(subset=["line"]).groupBy(station).agg(F.sum("contribution").alias("contribution"))
-
-    entries = F.arrays_zip(
-        F.transform("contribution", lambda value: -F.abs(value)).alias("order"),
-        constant_array(effects.names, "string").alias("feature"),
-        "contribution",
-    )
-    centred = F.zip_with("cells", constant_array(averages, "double"), lambda effect, average: effect - average)
-    products = (
-        effects.rows.select("id", centred.alias("contribution"))
-        .select("id", F.posexplode(F.slice(F.sort_array(entries), 1, per_product)))
-        .selectExpr("'product' AS scope", "id", "pos + 1 AS place", "col.feature", "col.contribution")
-    )
     summaries = _placed(overall, "overall").unionByName(_placed(_described(stations), "station"))
     return (
-        _described(products)
+        _described(_largest(products, numbers, terms, per_product))
+        .withColumn("scope", F.lit("product"))
         .unionByName(summaries, allowMissingColumns=True)
         .select("scope", "id", "place", "kind", "line", "station", "feature", "contribution")
     )
 
 
-def _effects(card: Scorecard, examples: DataFrame) -> Folded:
-    """Per product, what each input with a weight adds to its log-odds."""
-    used = {name: position for position, (name, weight) in enumerate(card.numbers.items()) if weight}
+def _against_the_average(card: Scorecard, examples: DataFrame) -> tuple[DataFrame, list[_Term]]:
+    """`id, from_numbers, known_terms`, with the contributions of the numbers that have a weight, and the terms."""
+    used = constant_array((position for position, weight in enumerate(card.numbers.values()) if weight), "int")
     weights = constant_array(card.numbers.values(), "double")
-    numbers = F.transform(constant_array(used.values(), "int"), lambda at: F.col("numbers")[at] * weights[at])
-    terms = F.zip_with(
-        constant_array(card.terms, "string"),
-        constant_array(card.terms.values(), "double"),
-        lambda term, weight: F.when(F.array_contains("terms", term), weight).otherwise(0.0),
+    effects = F.transform(used, lambda position: F.col("numbers")[position] * weights[position])
+    products = materialize(card.with_known_terms(examples).select("id", effects.alias("effects"), "known_terms"))
+
+    # What is collected has one row per input of the card.
+    total, means, term_counts = side_by_side(
+        examples.sparkSession,
+        products.count,
+        products.select(F.posexplode("effects")).groupBy("pos").avg("col").collect,
+        products.select(F.explode("known_terms")).groupBy("col").count().collect,
+    )
+    shares = {position: count / total for position, count in term_counts}
+    terms = [_Term(*term, shares.get(position, 0.0)) for position, term in enumerate(card.terms.items())]
+    averages = constant_array((mean for _, mean in sorted(means)), "double")
+    from_numbers = F.zip_with("effects", averages, lambda effect, average: effect - average)
+    return products.select("id", from_numbers.alias("from_numbers"), "known_terms"), terms
+
+
+def _mean_sizes(products: DataFrame, numbers: list[str], terms: list[_Term]) -> DataFrame:
+    """`feature, contribution`: each input's mean absolute contribution."""
+    of_numbers = (
+        products.select(F.posexplode("from_numbers"))
+        .groupBy("pos")
+        .agg(F.avg(F.abs("col")).alias("contribution"))
+        .select(constant_array(numbers, "string")[F.col("pos")].alias("feature"), "contribution")
+    )
+    of_terms = [(term.name, term.mean_size) for term in terms]
+    return of_numbers.union(small_table(products.sparkSession, of_terms, "feature string, contribution double"))
+
+
+def _largest(products: DataFrame, numbers: list[str], terms: list[_Term], count: int) -> DataFrame:
+    """`id, place, feature, contribution` for each product's largest contributions. Ties go by the card's order."""
+    most_missed = sorted(range(len(terms)), key=lambda position: -abs(terms[position].if_absent))
+    enough_to_find_them = F.slice(constant_array(most_missed, "int"), 1, F.size("known_terms") + count)
+    absent = F.slice(F.array_except(enough_to_find_them, "known_terms"), 1, count)
+
+    def looked_up(positions: str, values: list[float]) -> Column:
+        return F.transform(positions, lambda position: constant_array(values, "double")[position])
+
+    contributions = F.concat(
+        "from_numbers",
+        looked_up("known_terms", [term.if_present for term in terms]),
+        looked_up("absent_terms", [term.if_absent for term in terms]),
+    )
+    inputs = F.concat(
+        constant_array(range(len(numbers)), "int"),
+        F.transform(F.concat("known_terms", "absent_terms"), lambda position: position + len(numbers)),
+    )
+    order = F.transform("contribution", lambda value: -F.abs(value))
+    entries = F.sort_array(F.arrays_zip(order.alias("order"), inputs.alias("input"), "contribution"))
+    feature = constant_array([*numbers, *(term.name for term in terms)], "string")[F.col("col.input")]
+    return (
+        products.withColumn("absent_terms", absent)
+        .withColumn("contribution", contributions)
+        .select("id", F.posexplode(F.slice(entries, 1, count)))
+        .select("id", (F.col("pos") + 1).alias("place"), feature.alias("feature"), "col.contribution")
     )
-    reduced = materialize(examples.select("id", numbers.alias("numbers"), card.known_terms().alias("terms")))
-    return Folded(reduced.select("id", F.concat("numbers", terms).alias("cells")), [*used, *card.terms])
 
 
 def _described(rows: DataFrame) -> DataFrame:

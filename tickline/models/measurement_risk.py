@@ -86,7 +86,8 @@ def fit(products: Products, folder: str) -> tuple[Scorecard, DataFrame]:
 def score(products: Products, folder: str) -> DataFrame:
     """`id, score` for any products, labelled or not, by the model that `fit` saved."""
     spark = products.measurements.products.sparkSession
-    return products.examples(Scaling.load(spark, folder)).select("id", Scorecard.load(spark, folder).score())
+    examples = products.examples(Scaling.load(spark, folder))
+    return Scorecard.load(spark, folder).with_score(examples).select("id", "score")
 
 
 def _named_where(arrays: list[Column], names: list[str], keep: Callable[[Column], Column]) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,22 +74,26 @@ class Scorecard:
     def load(cls, spark: SparkSession, folder: str) -> "Scorecard":
         return cls(**Files(spark).read_json(join(folder, "scorecard.json")))
 
-    def number_effects(self) -> Column:
-        return F.zip_with("numbers", constant_array(self.numbers.values(), "double"), lambda x, weight: x * weight)
-
-    def known_terms(self) -> Column:
-        """An example's terms that have a weight, in the card's order."""
-        return F.array_intersect(constant_array(self.terms, "string"), "terms")
-
-    def score(self) -> Column:
-        """An example's chance of failure."""
-        weights = F.map_from_arrays(constant_array(self.terms, "string"), constant_array(self.terms.values(), "double"))
-        effects = F.concat(self.number_effects(), F.transform(self.known_terms(), lambda term: weights[term]))
-        return (1 / (1 + F.exp(-self.intercept - array_sum(effects)))).alias("score")
+    def with_known_terms(self, examples: DataFrame) -> DataFrame:
+        """Add `known_terms`: the positions on the card of an example's terms. They are found by hash, not by search."""
+        if not self.terms:
+            return examples.withColumn("known_terms", constant_array([], "int"))
+        encoder = CountVectorizerModel.from_vocabulary(list(self.terms), "terms", "known_terms", binary=True)
+        return encoder.transform(examples).withColumn("known_terms", F.unwrap_udt("known_terms")["indices"])
+
+    def with_score(self, examples: DataFrame) -> DataFrame:
+        """Add `score`, an example's chance of failure."""
+        number_weights, term_weights = (constant_array(part.values(), "double") for part in (self.numbers, self.terms))
+        effects = F.concat(
+            F.zip_with("numbers", number_weights, lambda number, weight: number * weight),
+            F.transform("known_terms", lambda position: term_weights[position]),
+        )
+        chance = 1 / (1 + F.exp(-self.intercept - array_sum(effects)))
+        return self.with_known_terms(examples).withColumn("score", chance)
 
     def score_held_out(self, examples: DataFrame, folder: str) -> DataFrame:
         """Store `id, response, score` for the held-out products, and report how well the scores rank them."""
-        scored = examples.where(is_held_out()).select("id", "response", self.score())
+        scored = self.with_score(examples.where(is_held_out())).select("id", "response", "score")
         scores = PARQUET.write(scored, join(folder, "scores"))
         report(scores.sparkSession, folder, "held_out", ranking_quality(scores))
         return scores
