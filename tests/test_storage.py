@@ -36,6 +36,15 @@ def test_upsert_moves_rows_and_leaves_other_partitions_alone(spark, table, keyed
     assert data_files(f"{keyed.path}/part=0") == untouched
 
 
+def test_looking_up_keys_reads_whole_rows_only_from_their_partitions(table, keyed):
+    found = keyed.rows_of(table("id bigint", (2,), (2,), (3,), (99,)))
+    assert_same_rows(found, BEFORE[1:3])
+    assert_same_rows(keyed.rows_of(table("id bigint", (99,))), [])
+    for file in data_files(f"{keyed.path}/part=0"):
+        file.write_bytes(b"made-up damage")
+    assert_same_rows(found.select("value"), [("old",), ("moves",)])
+
+
 def test_a_version_is_applied_once(table, keyed):
     keyed.upsert(table(COLUMNS, *CHANGES), version=0)
     assert_same_rows(keyed.read(), BEFORE)

@@ -28,6 +28,23 @@ def test_any_cuts_give_the_plain_windows_result(table, cuts):
     )
 
 
+@pytest.mark.parametrize(("cuts", "crowds"), [([], []), (ROWS[::8], []), (ROWS[::8], ROWS[::5]), ([], ROWS[3:4])])
+def test_copies_count_once_whichever_rows_are_taken_for_crowds(table, cuts, crowds):
+    rows = table("key bigint, tick bigint, number int", *ROWS, *ROWS[::2], *ROWS[::8])
+    timeline = Timeline("key", ("tick", "number"), tuple(cuts), tuple(crowds))
+    whole = Window.partitionBy("key").orderBy("tick", "number")
+    expected = rows.distinct().select("*", F.lag("number").over(whole), F.row_number().over(whole))
+    for ranked in (timeline.ranked_once_each(rows, "rank"), timeline.with_total(timeline.once_each(rows), "rank")):
+        assert_same_rows(ranked.select(*rows.columns, "prev_number", "rank"), expected)
+
+
+def test_copies_that_are_a_third_of_the_rows_are_merged_before_the_shuffle(spark):
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 7, id div 30) AS key", "if(id % 3 = 0, -1, id) AS number")
+    timeline = Timeline.fit(rows, "key", ["number"], slices=60)
+    assert timeline.crowds == ((7, -1),)
+    assert timeline.once_each(rows).count() == 40_001
+
+
 def test_totals_stay_right_when_a_filter_empties_slices(table):
     rows = table("key bigint, tick bigint, number int", *ROWS).where("key = 4 AND number IN (1, 20, 22)")
     ranked = Timeline("key", ("tick", "number"), tuple(ROWS[::3])).with_total(rows, "rank")

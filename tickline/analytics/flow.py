@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickline.functions.clock import PLANT_CLOCK, Clock
 from tickline.functions.expressions import div
-from tickline.operators.feed import FEED_ORDER, changes_station, complete_messages, feed_events, moves, station_arrivals
+from tickline.operators.feed import FEED_ORDER, changes_station, complete_messages, moves, station_arrivals
 from tickline.operators.labels import FAILED, with_labels
 from tickline.operators.series import cumulate, value_at
 from tickline.operators.timeline import Timeline
@@ -18,7 +18,7 @@ from tickline.operators.timeline import Timeline
 def visits(feed: DataFrame, clock: Clock = PLANT_CLOCK) -> DataFrame:
     """Every visit, numbered per product, with the time spent there and the wait since the visit before."""
     timeline = Timeline.fit(feed, "id", FEED_ORDER)
-    events = timeline.with_previous(feed_events(feed)).withColumn("arrives", changes_station().cast("int"))
+    events = timeline.once_each(complete_messages(feed)).withColumn("arrives", changes_station().cast("int"))
     wait = F.when(F.col("arrives") == 1, F.col("tick") - F.col("prev_tick"))
     return (
         timeline.with_total(events, "visit_no", F.col("arrives"))

@@ -5,7 +5,9 @@ quicker than one JVM call per column.
 """
 
 import json
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +33,10 @@ def constant_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, conditions)
+
+
 def array_sum(values: Column | str, data_type: str = "double") -> Column:
     return F.aggregate(values, F.lit(0).cast(data_type), lambda total, value: total + value)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickline.functions.expressions import array_sum
 from tickline.functions.stations import DATE_NAME, TOKENS_PER_LINE, date_stations
 from tickline.operators.events import EVENT_ORDER, fold_dates
-from tickline.operators.feed import feed_events
+from tickline.operators.feed import complete_messages
 from tickline.operators.packing import SEQUENCE_ARRAYS
 from tickline.operators.timeline import RankBlocks, Timeline
 from tickline.operators.wide import Folded
@@ -51,9 +51,8 @@ def backward_arrivals(feed: DataFrame) -> DataFrame:
     """The feed's events that are older than the one that arrived just before them for the same product."""
     # The first two columns settle the order. The others ride along, to be required and looked back on.
     timeline = Timeline.fit(feed, "id", ["arrival_tick", "event_id", *EVENT_ORDER])
-    events = timeline.with_previous(feed_events(feed, "id", "arrival_tick", *EVENT_ORDER))
     return (
-        timeline.with_total(events, "arrival_rank")
+        timeline.ranked_once_each(complete_messages(feed), "arrival_rank")
         .select("event_id", "id", F.col("arrival_rank").cast("int"), "tick", "prev_tick")
         .withColumn("delta_ticks", F.col("tick") - F.col("prev_tick"))
         .where(F.col("delta_ticks") < 0)

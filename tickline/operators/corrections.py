@@ -16,7 +16,7 @@ def correction_fault(columns: Sequence[str]) -> Column:
 
 
 def corrected_rows(date: Folded, valid_corrections: DataFrame) -> Folded:
-    """The new rows of the corrected products, given a date table with one row per id.
+    """The new rows of the corrected products, given their present date rows, one per id.
 
     Of several corrections to a cell the one issued last wins, then the highest `correction_id`. A null
     tick clears the cell. An unknown id starts from a row of nulls.
@@ -31,7 +31,5 @@ def corrected_rows(date: Folded, valid_corrections: DataFrame) -> Folded:
     def patched(name: Column, tick: Column) -> Column:
         return F.when(F.map_contains_key("patch", name), F.col("patch")[name]).otherwise(tick)
 
-    # Narrowing the table first spares its untouched rows the shuffle of an outer join.
-    stored = date.rows.select("id", "cells").join(valid_corrections.select("id").distinct(), "id", "semi")
     cells = F.zip_with(constant_array(date.names, "string"), F.coalesce("cells", F.array()), patched)
-    return date.with_rows(patches.join(stored, "id", "left").select("id", cells.alias("cells")))
+    return date.with_rows(patches.join(date.rows, "id", "left").select("id", cells.alias("cells")))

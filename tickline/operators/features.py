@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickline.functions.clock import PLANT_CLOCK, Clock, shift_name
 from tickline.operators.events import RANKED_COLUMNS, rank_date_rows, sorted_readings
-from tickline.operators.feed import FEED_ORDER, feed_events
+from tickline.operators.feed import FEED_ORDER, complete_messages
 from tickline.operators.timeline import RankBlocks, Timeline
 from tickline.operators.wide import Folded
 
@@ -28,9 +28,9 @@ def enrich_date_rows(date: DataFrame, clock: Clock = PLANT_CLOCK) -> DataFrame:
 
 
 def enrich_feed(feed: DataFrame, clock: Clock = PLANT_CLOCK) -> DataFrame:
-    """Clean, rank and enrich the feed. Ranks and features share one sort."""
+    """Clean, rank and enrich the feed. All three share one shuffle and one sort."""
     timeline = Timeline.fit(feed, "id", FEED_ORDER)
-    ranked = timeline.with_total(timeline.with_previous(feed_events(feed)), "rank")
+    ranked = timeline.ranked_once_each(complete_messages(feed), "rank")
     enriched = _with_features(ranked.withColumn("rank", F.col("rank").cast("int")), clock)
     return enriched.select("event_id", *ENRICHED_COLUMNS)
 

@@ -5,6 +5,7 @@ pieces share. The two tools here give the same results with the large keys sprea
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickline.functions.expressions import constant_array, div
+from tickline.functions.expressions import all_of, constant_array, div
 
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 8192
@@ -30,12 +31,15 @@ class Timeline:
     of one id and tick can be parted. Results are exact whichever rows are the cuts; that only decides how
     evenly the work is shared. The key and order columns must be set and must tell the rows apart.
 
-    Both steps leave a helper column in their result, so that one after the other needs a single sort.
+    `crowds` are rows with so many copies that no cut can spread them. They are merged before the shuffle.
+
+    The steps leave a helper column in their result, so that one after the other needs a single sort.
     """
 
     key: str
     order: tuple[str, ...]
     cuts: tuple[tuple, ...] = ()
+    crowds: tuple[tuple, ...] = ()
 
     @classmethod
     def fit(cls, rows: DataFrame, key: str, order: Sequence[str], slices: int | None = None) -> "Timeline":
@@ -49,7 +53,21 @@ class Timeline:
         sample = sorted(map(tuple, rows.select(key, *order).sample(fraction, seed=0).dropna().collect()))
         step = max(SAMPLES_PER_SLICE, math.ceil(len(sample) / slices))
         cuts = {cut for _, of_key in groupby(sample, lambda row: row[0]) for cut in list(of_key)[step::step]}
-        return cls(key, tuple(order), tuple(sorted(cuts)))
+        crowds = (row for row, copies in Counter(sample).items() if copies > step // 2)
+        return cls(key, tuple(order), tuple(sorted(cuts)), tuple(crowds))
+
+    def once_each(self, rows: DataFrame) -> DataFrame:
+        """`with_previous` for the distinct values of the key and order columns.
+
+        Sorting brings copies together, so they are dropped on the way and need no shuffle of their own.
+        """
+        return self.with_previous(self._without_crowds(rows)).where(~self._is_copy())
+
+    def ranked_once_each(self, rows: DataFrame, name: str) -> DataFrame:
+        """`once_each`, with each row's rank from the same window."""
+        in_slice = self._sliced(self._without_crowds(rows)).withColumn(name, F.dense_rank().over(self._window()))
+        once = self.with_previous(in_slice).where(~self._is_copy())
+        return self._plus_earlier_slices(once, name, rows.select(self.key, *self.order).distinct(), F.count("*"))
 
     def with_previous(self, rows: DataFrame) -> DataFrame:
         """Add `prev_<column>` for each order column, null on a key's first row. The rows must include the cuts."""
@@ -66,10 +84,15 @@ class Timeline:
         rows = self._sliced(rows)
         total = F.sum(F.lit(value))
         summed = rows.withColumn(name, total.over(self._window().rowsBetween(Window.unboundedPreceding, 0)))
+        return self._plus_earlier_slices(summed, name, rows, total)
+
+    def _plus_earlier_slices(self, summed: DataFrame, name: str, rows: DataFrame, total: Column) -> DataFrame:
+        """Turn a running total within each slice into one within its key, given how a slice's rows add up."""
         if not self.cuts:
             return summed
         earlier = Window.partitionBy(self.key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        carried = rows.where(self._is_cut()).groupBy(self.key, _SLICE).agg(F.sum(total).over(earlier).alias("_carried"))
+        slices = self._sliced(rows).where(self._is_cut()).groupBy(self.key, _SLICE)
+        carried = slices.agg(F.sum(total).over(earlier).alias("_carried"))
         # There are at most two rows per cut to broadcast, however large the input is.
         return (
             summed.join(F.broadcast(carried), [self.key, _SLICE], "left")
@@ -77,6 +100,18 @@ class Timeline:
             .select(summed.columns)
         )
 
+    def _without_crowds(self, rows: DataFrame) -> DataFrame:
+        """The key and order columns, with each crowd merged where it lies. The test may catch other rows too."""
+        rows = rows.select(self.key, *self.order)
+        if not self.crowds:
+            return rows
+        by_column = zip(rows.columns, zip(*self.crowds, strict=True), strict=True)
+        crowded = all_of(F.col(name).isin(*values) for name, values in by_column)
+        return rows.where(~crowded).union(rows.where(crowded).distinct())
+
+    def _is_copy(self) -> Column:
+        return all_of(F.col(name).eqNullSafe(F.col(f"prev_{name}")) for name in self.order)
+
     def _window(self) -> WindowSpec:
         return Window.partitionBy(self.key, *([_SLICE] if self.cuts else [])).orderBy(*self.order)
 

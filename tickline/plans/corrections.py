@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickline.config import Settings
 from tickline.operators.corrections import corrected_rows, correction_fault
 from tickline.operators.keys import with_own_keys
-from tickline.operators.wide import Folded
+from tickline.operators.wide import Folded, cell_columns
 from tickline.parallel import side_by_side
 from tickline.sources.keyed_table import KeyedTable
 from tickline.sources.lake import LAKE_PARTITIONS
@@ -31,12 +31,12 @@ def apply_corrections(corrections: DataFrame, settings: Settings) -> DataFrame:
     replace the quarantine table. Applying the same log again changes nothing.
     """
     table = date_table(corrections.sparkSession, settings)
-    stored = Folded.of(table.read())
-    judged = corrections.withColumn("reason", correction_fault(stored.names))
+    judged = corrections.withColumn("reason", correction_fault(cell_columns(table.read())))
     valid = judged.where(F.col("reason").isNull()).drop("reason")
+    corrected = with_own_keys(corrected_rows(Folded.of(table.rows_of(valid)), valid))
     side_by_side(
         corrections.sparkSession,
-        lambda: table.upsert(with_own_keys(corrected_rows(stored, valid)).unfold()),
+        lambda: table.upsert(corrected.unfold()),
         lambda: settings.storage.write(judged.where(F.col("reason").isNotNull()), settings.lake_path(QUARANTINE)),
     )
     return valid

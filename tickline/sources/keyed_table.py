@@ -60,8 +60,9 @@ class KeyedTable:
         return stored.where(~self._folder().isin(state["pending"])).unionByName(self._staged(state))
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The stored rows with any of the keys, which may repeat."""
-        return look_up(self.read(), keys.select(self.key).distinct(), self.key, "semi")
+        """The stored rows with any of the keys, which may repeat. Of other partitions only the keys are read."""
+        keys = keys.select(self.key).distinct()
+        return look_up(self._partitions(self._folders_holding(keys)), keys, self.key, "semi")
 
     def overwrite(self, rows: DataFrame, version: int = 0) -> None:
         """Start the table afresh."""
@@ -96,17 +97,21 @@ class KeyedTable:
         self._save_state(state | {"pending": []})
 
     def _stage(self, rows: DataFrame, version: int, remove: DataFrame | None) -> None:
-        stored = self.read()
         changes = PARQUET.write(rows, join(self._journal, "changes"))
         keys = changes.select(self.key)
-        if remove is not None:
-            keys = keys.union(remove.select(self.key))
-        touched = self._folders(changes) | self._folders(self.rows_of(keys))
-        neighbours = look_up(stored.where(self._folder().isin(sorted(touched))), keys.distinct(), self.key, "anti")
+        keys = (keys if remove is None else keys.union(remove.select(self.key))).distinct()
+        touched = self._folders(changes) | self._folders_holding(keys)
+        neighbours = look_up(self._partitions(touched), keys, self.key, "anti")
         merged = neighbours.unionByName(changes, allowMissingColumns=True)
         staged = PARQUET.write(merged, join(self._journal, "partitions"))
         self._save_state({"version": version, "schema": staged.schema.jsonValue(), "pending": sorted(touched)})
 
+    def _partitions(self, folders: set[str]) -> DataFrame:
+        return self.read().where(self._folder().isin(sorted(folders)))
+
+    def _folders_holding(self, keys: DataFrame) -> set[str]:
+        return self._folders(look_up(self.read(), keys, self.key, "semi"))
+
     def _staged(self, state: dict) -> DataFrame:
         return PARQUET.read(self.spark, join(self._journal, "partitions"), StructType.fromJson(state["schema"]))
 

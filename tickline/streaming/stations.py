@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickline.config import Settings
 from tickline.functions.clock import shift_name
 from tickline.operators.feed import complete_messages
+from tickline.operators.joins import look_up
 from tickline.operators.labels import FAILED
 from tickline.sources.append_table import PERIOD, AppendTable
 from tickline.sources.keyed_table import KeyedTable
@@ -28,13 +29,15 @@ def yield_table(spark: SparkSession, settings: Settings) -> KeyedTable:
 def track_shift_load(feed: DataFrame, settings: Settings, every: str | None = None) -> StreamingQuery:
     """Upsert the exact number of events and of distinct products per station and eight-hour shift.
 
-    The periods that a batch touches, however old, are counted again from their stored events.
+    The shifts that a batch touches, however old, are counted again from their stored events.
     """
     spark, clock, start = feed.sparkSession, settings.clock, F.col("shift_start")
     seen = AppendTable(spark, settings.lake_path("_streams/shift_load/events"), "event_id")
 
     def upsert(batch: DataFrame, number: int) -> None:
-        events = seen.periods_with(seen.add_new(batch, number))
+        events = seen.add_new(batch, number)
+        if number > 0:
+            events = look_up(seen.periods_with(events), events.select(WINDOW).distinct(), WINDOW, "semi")
         windows = events.groupBy(*WINDOW, PERIOD).agg(
             shift_name(F.pmod(clock.hour_index(start), F.lit(24))).alias("shift"),
             F.count("*").alias("n_events"),
