@@ -26,11 +26,6 @@ def fill_categorical(table: DataFrame, fill_word: str = FILL_WORD) -> DataFrame:
     )
 
 
-def fill_cells(codes: Folded, fill_word: str = FILL_WORD) -> Folded:
-    """`fill_categorical` for a folded table."""
-    return codes.with_cells(F.transform("cells", lambda code: F.coalesce(code, F.lit(fill_word))))
-
-
 def null_strings(table: DataFrame) -> Column:
     """How many cells of a row `fill_categorical` would replace."""
     names = text_columns(table)

@@ -1,6 +1,5 @@
 """Wide tables: one row per product and one column per sensor, mostly null."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -67,9 +66,4 @@ class Folded:
 
     def column_name(self) -> Column:
         """For melted rows, the name of the cell's column."""
-        return by_position(self.names, "string").alias("column_name")
-
-
-def by_position(values: Iterable, element_type: str) -> Column:
-    """For melted rows, the entry of a per-column list that belongs to the cell's column."""
-    return constant_array(values, element_type)[F.col("position")]
+        return constant_array(self.names, "string")[F.col("position")].alias("column_name")

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tickline.config import Settings
 from tickline.functions.stations import LAX_DATE_NAME
 from tickline.operators.keys import key_coverage, pooled_keys, with_keys
-from tickline.operators.missing import fill_categorical, fill_cells, filled_cells, null_map
+from tickline.operators.missing import fill_categorical, filled_cells, null_map
 from tickline.operators.wide import KEY_COLUMNS, Folded
 from tickline.parallel import side_by_side
 from tickline.sources.exports import Export, find_exports
 from tickline.sources.files import join
-from tickline.sources.lake import LAKE_PARTITIONS
+from tickline.sources.lake import LAKE_PARTITIONS, clustered
 from tickline.sources.reports import Figures, record_run, report, write_null_map
 from tickline.sources.tables import CATEGORICAL, DATASETS, DATE
 from tickline.sources.workspace import materialize
@@ -28,12 +28,12 @@ def ingest(spark: SparkSession, settings: Settings) -> Figures:
     settings.require("raw_dir", "lake_dir")
     files = find_exports(spark, settings.raw_dir)
     exports = [Export.open(spark, files, dataset, settings.skip_corrupt_files) for dataset in DATASETS]
-    tables = {export.dataset: lake_rows(export, settings) for export in exports}
+    tables = {export.dataset: export.folded(settings.decimal_ticks) for export in exports}
     keys = pooled_keys(tables[DATE], LAX_DATE_NAME)
 
     (lake, keys), quarantine = side_by_side(
         spark,
-        lambda: write_lake(tables, keys, settings),
+        lambda: write_lake(tables, keys, settings, settings.fill_word),
         lambda: settings.storage.write(rows_without_id(exports), settings.lake_path(QUARANTINE)),
     )
 
@@ -52,25 +52,25 @@ def ingest(spark: SparkSession, settings: Settings) -> Figures:
     return report(spark, settings.reports_path, "ingest", metrics)
 
 
-def lake_rows(export: Export, settings: Settings) -> Folded:
-    """An export's rows as the lake holds them, still without keys."""
-    table = export.folded(settings.decimal_ticks)
-    return fill_cells(table, settings.fill_word) if export.dataset == CATEGORICAL else table
-
-
 def rows_without_id(exports: Iterable[Export]) -> DataFrame:
     return reduce(DataFrame.unionByName, (export.rows_without_id() for export in exports))
 
 
 def write_lake(
-    tables: Mapping[str, Folded], keys: DataFrame, settings: Settings
+    tables: Mapping[str, Folded], keys: DataFrame, settings: Settings, fill_word: str | None = None
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Store the keys, then each table with its keys. Returns the stored tables and the stored keys."""
+    """Store the keys, then each table with its keys. Returns the stored tables and the stored keys.
+
+    Null codes become the fill word, if there is one, only after the shuffles, which so carry sparse rows.
+    """
     keys = settings.storage.write(keys, settings.lake_path(KEYS))
 
     def write(dataset: str) -> DataFrame:
-        keyed = tables[dataset].with_rows(with_keys(tables[dataset].rows, keys))
-        return settings.storage.write(keyed.unfold(), settings.lake_path(dataset), LAKE_PARTITIONS)
+        table = tables[dataset]
+        wide = table.with_rows(clustered(with_keys(table.rows, keys), LAKE_PARTITIONS)).unfold()
+        if dataset == CATEGORICAL and fill_word is not None:
+            wide = fill_categorical(wide, fill_word)
+        return settings.storage.write(wide, settings.lake_path(dataset), LAKE_PARTITIONS, rebalance=False)
 
     stored = side_by_side(keys.sparkSession, *(partial(write, dataset) for dataset in tables))
     return dict(zip(tables, stored, strict=True)), keys

@@ -1,5 +1,6 @@
 """A Spark session for the command line. The library itself takes whichever session it is given."""
 
+import os
 from collections.abc import Mapping
 from typing import Any
 
@@ -26,4 +27,12 @@ SESSION_DEFAULTS = {
 
 
 def build_session(conf: Mapping[str, Any] | None = None) -> SparkSession:
-    return SparkSession.builder.appName("tickline").config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    """A session with the defaults above, unless `conf` says otherwise."""
+    options = {**SESSION_DEFAULTS, **_local_memory(), **(conf or {})}
+    return SparkSession.builder.appName("tickline").config(map=options).getOrCreate()
+
+
+def _local_memory() -> dict[str, str]:
+    """A gigabyte per core. Spark's one gigabyte in all isn't enough to write thousands of columns on one machine."""
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    return {} if submitted else {"spark.driver.memory": f"{max(os.cpu_count() or 1, 2)}g"}

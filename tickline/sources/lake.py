@@ -25,16 +25,16 @@ class Storage:
     codec: str = "zstd"
     skip_corrupt_files: bool = False
 
-    def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Overwrite a table and return what is now stored."""
-        self._save(_rebalanced(rows, partition_by), path, partition_by, "static")
+    def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
+        """Overwrite a table and return what is now stored. Rows that are `clustered` need no rebalancing."""
+        self._save(rows, path, partition_by, rebalance, "static")
         return self.read(rows.sparkSession, path, rows.schema)
 
     def replace_partitions(
         self, rows: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True
     ) -> None:
         """Overwrite the partitions that the rows fall into, and leave the others."""
-        self._save(_rebalanced(rows, partition_by) if rebalance else rows, path, partition_by, "dynamic")
+        self._save(rows, path, partition_by, rebalance, "dynamic")
 
     def read(self, spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
         reader = spark.read.format(self.format).option("ignoreCorruptFiles", self.skip_corrupt_files)
@@ -45,17 +45,19 @@ class Storage:
             schema = StructType.fromJson(stored)
         return reader.load(path, schema=schema)
 
-    def _save(self, rows: DataFrame, path: str, partition_by: Sequence[str], overwrite_mode: str) -> None:
-        options = {"compression": self.codec, "partitionOverwriteMode": overwrite_mode}
+    def _save(self, rows: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool, overwrite: str) -> None:
+        if partition_by and rebalance:
+            rows = clustered(rows, partition_by)
+        options = {"compression": self.codec, "partitionOverwriteMode": overwrite}
         rows.write.save(path, self.format, "overwrite", list(partition_by) or None, **options)
         if partition_by:
             # Folder names carry no types, and an empty partitioned table has no data file at all.
             Files(rows.sparkSession).write_json(join(path, _SCHEMA_FILE), rows.schema.jsonValue())
 
 
-def _rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Rebalancing gives a small partition one file, not one per task, and shares a huge one among tasks."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows ready for a partitioned write: a small partition gets one file, and a huge one is shared among tasks."""
+    return rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by)
 
 
 PARQUET = Storage()

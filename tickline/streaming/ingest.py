@@ -11,7 +11,7 @@ from tickline.operators.keys import merge_keys, pooled_keys, with_keys
 from tickline.operators.missing import fill_categorical
 from tickline.operators.wide import KEY_COLUMNS, Folded, cell_columns
 from tickline.parallel import side_by_side
-from tickline.plans.ingest import KEYS, QUARANTINE, lake_rows, rows_without_id
+from tickline.plans.ingest import KEYS, QUARANTINE, rows_without_id
 from tickline.sources.exports import LISTING_OPTIONS, Export, listed_exports
 from tickline.sources.keyed_table import KeyedTable
 from tickline.sources.lake import LAKE_PARTITIONS
@@ -43,7 +43,7 @@ def _ingest(spark: SparkSession, settings: Settings, listing: DataFrame, number:
         return
     datasets = sorted({file.dataset for file in files})
     exports = [Export.open(spark, files, dataset, settings.skip_corrupt_files) for dataset in datasets]
-    arrived = {export.dataset: lake_rows(export, settings) for export in exports}
+    arrived = {export.dataset: export.folded(settings.decimal_ticks) for export in exports}
 
     def update_lake() -> None:
         keys = _updated_keys(spark, settings, arrived.get(DATE), number)
@@ -73,9 +73,7 @@ def _upsert(settings: Settings, dataset: str, arrived: Folded | None, keys: Data
     if parts:
         keyed = (part.with_rows(with_keys(part.rows, keys)).unfold() for part in parts)
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), keyed)
-        if dataset == CATEGORICAL and set(parts[0].names) != set(parts[-1].names):
-            rows = fill_categorical(rows, settings.fill_word)
-        table.upsert(rows, number)
+        table.upsert(fill_categorical(rows, settings.fill_word) if dataset == CATEGORICAL else rows, number)
 
 
 def _affected_rows(table: KeyedTable, arrived: Folded | None, changed_keys: DataFrame) -> DataFrame:
