@@ -22,6 +22,8 @@ def odd_tables(seed: int = 0, products: int = 160) -> dict[str, pa.Table]:
     chance = random.Random(seed)
     ids = [-5, 0, 2**40, *range(1, products - 2)]
     wide = _wide_tables(chance, ids)
+    for name, rows in _bad_shift().items():
+        wide[name] = pa.concat_tables([wide[name], pa.Table.from_pylist(rows, wide[name].schema)])
     return wide | _feed_tables(chance, ids) | _corrections(chance, wide["train_date"]) | _exports()
 
 
@@ -82,6 +84,15 @@ def _wide_tables(chance: random.Random, ids: list[int]) -> dict[str, pa.Table]:
     }
 
 
+def _bad_shift() -> dict[str, list[dict]]:
+    """Products that pass one station from the first to the last tick of a shift. Nearly all of them fail."""
+    products = dict(enumerate([(6060, 0), *((tick, 1) for tick in range(6070, 6086)), (6139, None), (6140, 0)], 501))
+    return {
+        "train_date": [{"id": product, "l3_s30_d2": tick} for product, (tick, _) in products.items()],
+        "train_numeric": [{"id": product, "response": response} for product, (_, response) in products.items()],
+    }
+
+
 def _feed_tables(chance: random.Random, ids: list[int]) -> dict[str, pa.Table]:
     readings = [(product, *visit) for product in ids for visit in _visits(chance) for _ in range(chance.randint(1, 3))]
     gauge_ticks = (chance.choice([77, chance.randrange(-50, 19_000)]) for _ in range(len(readings) // 2))

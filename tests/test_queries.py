@@ -53,6 +53,8 @@ STATEMENTS = {
     flow.station_transitions: flow_sql.STATION_TRANSITIONS,
     flow.rework_by_station: flow_sql.REWORK_BY_STATION,
     flow.weekly_bottlenecks: flow_sql.WEEKLY_BOTTLENECKS,
+    flow.approx_wait_quantiles: flow_sql.WAIT_QUANTILES,
+    flow.losses_by_station: flow_sql.LOSSES_BY_STATION,
     flow.time_to_verdict: flow_sql.TIME_TO_VERDICT,
     flow.product_cycle_times: flow_sql.CYCLE_TIMES,
     flow.route_deviation: flow_sql.ROUTE_DEVIATION,
@@ -68,6 +70,7 @@ STATEMENTS = {
     failures.category_failure_rates: failures_sql.RATES_BY_CATEGORY,
     failures.daily_failure_trend: failures_sql.DAILY_TREND,
     failures.previous_failure_gaps: failures_sql.PREVIOUS_FAILURES,
+    failures.suspect_products: failures_sql.SUSPECT_PRODUCTS,
     failures.failure_station_sets: failures_sql.STATION_SETS,
     failures.failure_outbreaks: failures_sql.OUTBREAKS,
     sensors.measurement_series: sensors_sql.MEASUREMENT_SERIES,

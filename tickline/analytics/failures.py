@@ -105,6 +105,32 @@ def previous_failures(date: DataFrame, labels: DataFrame, clock: Clock = PLANT_C
     )
 
 
+def suspects(
+    date: DataFrame, labels: DataFrame, sigmas: float = 4.0, min_failed: int = 3, clock: Clock = PLANT_CLOCK
+) -> DataFrame:
+    """The products that haven't failed, but passed a station during a shift in which far too many others did.
+
+    These are the ones to hold and inspect again. A shift is bad if it has `min_failed` failures and they exceed
+    what the station's overall rate predicts by more than `sigmas` binomial standard deviations, as in a p-chart.
+    A product has one row per bad shift, with that shift's counts and its `excess` in standard deviations.
+    """
+    products, stations = first_ticks(date)
+    passes = station_passes(materialize(with_labels(products, labels)), stations)
+    passes = passes.withColumn("shift_start", clock.shift_start(F.col("tick")))
+    shift, failed, labelled = ["line", "station", "shift_start"], F.col("failed"), F.col("labelled")
+    # This window holds one row per shift.
+    station = Window.partitionBy("line", "station")
+    usual = F.try_divide(F.sum(failed).over(station), F.sum(labelled).over(station))
+    bad_shifts = (
+        passes.groupBy(*shift)
+        .agg(*_outcomes())
+        .withColumn("excess", F.try_divide(failed - labelled * usual, F.sqrt(labelled * usual * (1 - usual))))
+        .where((failed >= min_failed) & (F.col("excess") > sigmas))
+    )
+    not_failed = passes.where(~F.col("response").eqNullSafe(FAILED))
+    return look_up(not_failed, bad_shifts, shift, "inner").select("id", "response", *shift, labelled, failed, "excess")
+
+
 def station_sets(
     date: DataFrame, labels: DataFrame, min_share: Fraction = Fraction(1, 4), min_failed: int = 5
 ) -> DataFrame:

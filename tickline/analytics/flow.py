@@ -7,11 +7,11 @@ A *move* leads from one token to another and takes the time between the two even
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.functions.clock import PLANT_CLOCK, Clock
+from tickline.functions.clock import DAY, PLANT_CLOCK, Clock
 from tickline.functions.expressions import div
 from tickline.operators.feed import FEED_ORDER, changes_station, complete_messages, moves, station_arrivals
 from tickline.operators.labels import FAILED, with_labels
-from tickline.operators.series import cumulate, value_at
+from tickline.operators.series import cumulate, percentile, value_at
 from tickline.operators.timeline import Timeline
 
 
@@ -95,11 +95,42 @@ def bottlenecks(feed: DataFrame, places: int = 3, clock: Clock = PLANT_CLOCK) ->
     )
 
 
-def wait_quantiles(feed: DataFrame, rank_error: float = 0.001, clock: Clock = PLANT_CLOCK) -> DataFrame:
-    """Estimated median, 90th and 99th percentile of the time in front of each station, per week."""
-    quantiles = F.percentile_approx("minutes", [0.5, 0.9, 0.99], int(1 / rank_error))
-    estimates = [quantiles[position].alias(name) for position, name in enumerate(["p50_min", "p90_min", "p99_min"])]
-    return _waits(feed, clock).groupBy("token", "week_index").agg(F.count("*").alias("moves"), *estimates)
+def wait_quantiles(feed: DataFrame, clock: Clock = PLANT_CLOCK) -> DataFrame:
+    """Median, 90th and 99th percentile of the time in front of each station, per week.
+
+    Waits are whole ticks, so counting each length is cheaper than a sketch, and has no error.
+    """
+    group = ["token", "week_index"]
+    histogram = _waits(feed, clock).groupBy(*group, "minutes").agg(F.count("*").alias("frequency"))
+    quantiles = (percentile("minutes", percent).alias(f"p{percent}_min") for percent in (50, 90, 99))
+    return cumulate(histogram, group, "minutes").groupBy(*group).agg(F.sum("frequency").alias("moves"), *quantiles)
+
+
+def losses(feed: DataFrame, verdicts: DataFrame, silent_min: int = 3 * DAY, clock: Clock = PLANT_CLOCK) -> DataFrame:
+    """Per station, the products that were `lost` there: last seen at it, never judged, and long silent since.
+
+    Failure rates miss these products. Midway along a route they are scrap; at its end, their verdict went missing.
+    Silence is measured up to the feed's last arrival. `lost_min` is the time that they had spent in the plant.
+    """
+    tick = F.col("tick")
+    stays = complete_messages(feed).groupBy("id", "line", "station").agg(F.min(tick), F.max(tick))
+    # This window holds one row per station that the product has been to.
+    product = Window.partitionBy("id")
+    last_seen = F.struct("last_tick", "line", "station")
+    silence = clock.minutes(feed.agg(F.max("arrival_tick")).scalar() - F.col("last_tick"))
+    is_lost = (last_seen == F.max(last_seen).over(product)) & F.isnull("response") & (silence > silent_min)
+    in_plant = clock.minutes(F.col("last_tick") - F.min("first_tick").over(product))
+    return (
+        with_labels(stays.toDF("id", "line", "station", "first_tick", "last_tick"), verdicts)
+        .withColumn("lost_min", F.when(is_lost, in_plant))
+        .groupBy("line", "station")
+        .agg(
+            F.count("*").alias("products"),
+            F.count("lost_min").alias("lost"),
+            (F.count("lost_min") / F.count("*")).alias("loss_rate"),
+            F.zeroifnull(F.sum("lost_min")).alias("lost_min"),
+        )
+    )
 
 
 def time_to_verdict(feed: DataFrame, verdicts: DataFrame, clock: Clock = PLANT_CLOCK) -> DataFrame:

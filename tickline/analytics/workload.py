@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.clock import HOUR, PLANT_CLOCK, Clock
-from tickline.functions.expressions import div
 from tickline.operators.feed import complete_messages, feed_events
-from tickline.operators.series import cumulate, fill_gaps, value_at
+from tickline.operators.series import cumulate, fill_gaps, percentile
 
 STATION = ["line", "station"]
 
@@ -111,7 +110,7 @@ def arrival_lateness(feed: DataFrame, late_after_min: int = HOUR, clock: Clock =
             F.sum(F.when(clock.minutes(delay) > late_after_min, frequency).otherwise(0)).alias("late"),
             F.sum(F.when(delay < 0, frequency).otherwise(0)).alias("ahead"),
             (F.sum(delay.cast("double") * frequency) / F.sum(frequency)).alias("mean_delay"),
-            value_at("delay", div(F.col("total") * 99 + 99, 100)).alias("p99_delay"),
+            percentile("delay", 99).alias("p99_delay"),
             F.max(delay).alias("max_delay"),
         )
     )

@@ -36,3 +36,8 @@ def cumulate(histogram: DataFrame, group: Sequence[str], value: str) -> DataFram
 def value_at(value: str, position: Column) -> Column:
     """An aggregate over a cumulated histogram: the value at a position of the sorted data, counted from 1."""
     return F.min(F.when(F.col("so_far") >= position, F.col(value)))
+
+
+def percentile(value: str, percent: int) -> Column:
+    """An aggregate over a cumulated histogram: the smallest value that so many percent of the data don't exceed."""
+    return F.min(F.when(F.col("so_far") * 100 >= F.col("total") * percent, F.col(value)))

@@ -4,7 +4,6 @@ Spark ML's miners take one row per product. Here a route is mined once however m
 and further weights, such as the number of labelled products, are summed along the way.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -34,8 +33,8 @@ def frequent_subsequences(
     columns = ", ".join(["pattern array<int>", *(f"{name} bigint" for name in weights)])
 
     def finish(group: pd.DataFrame) -> pd.DataFrame:
-        rests = [rest.tolist() for rest in group["rest"]]
-        found = _extensions(group["pattern"].iloc[0].tolist(), rests, group[list(weights)].to_numpy(), minimum)
+        pattern, rests = group["pattern"].iloc[0].tolist(), group["rest"].tolist()
+        found = _extensions(pattern, rests, group[list(weights)].to_numpy(), minimum)
         return pd.DataFrame(found, columns=["pattern", *weights])
 
     results = []
@@ -62,19 +61,26 @@ def _grow(remainders: DataFrame, weights: Sequence[str]) -> DataFrame:
     )
 
 
-def _extensions(pattern: list[int], rests: list[list[int]], weights: np.ndarray, minimum: int) -> Iterator[tuple]:
-    pending = [(pattern, dict.fromkeys(range(len(rests)), 0))]
+def _extensions(pattern: list[int], rests: list[np.ndarray], weights: np.ndarray, minimum: int) -> Iterator[tuple]:
+    """All frequent extensions of a pattern, depth first, over its remainders laid end to end."""
+    tokens, lengths = np.concatenate(rests), [len(rest) for rest in rests]
+    ends = np.cumsum(lengths)
+    # A last place beyond all remainders stands for "not found".
+    places = {token: np.append(np.flatnonzero(tokens == token), len(tokens)) for token in np.unique(tokens).tolist()}
+
+    pending = [(pattern, np.arange(len(rests)), ends - lengths, list(places))]
     while pending:
-        prefix, starts = pending.pop()
-        behind: dict[int, dict[int, int]] = defaultdict(dict)
-        for row, start in starts.items():
-            for position, token in enumerate(rests[row][start:], start + 1):
-                behind[token].setdefault(row, position)
-        for token, rows in behind.items():
-            totals = weights[list(rows)].sum(axis=0)
+        prefix, rows, starts, candidates = pending.pop()
+        frequent = {}
+        for token in candidates:
+            place = places[token][np.searchsorted(places[token], starts)]
+            found = place < ends[rows]
+            totals = weights[rows[found]].sum(axis=0)
             if totals[0] >= minimum:
+                frequent[token] = rows[found], place[found] + 1
                 yield ([*prefix, token], *totals)
-                pending.append(([*prefix, token], rows))
+        # A token that is rare behind a prefix is rare behind all its extensions.
+        pending += [([*prefix, token], *remainders, list(frequent)) for token, remainders in frequent.items()]
 
 
 def condense_routes(pieces: DataFrame, max_pattern: int, pieces_per_merge: int = PIECES_PER_MERGE) -> DataFrame:

@@ -36,6 +36,11 @@ def previous_failure_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures.previous_failures(*_dates_and_labels(spark, data_dir))
 
 
+def suspect_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products to inspect again: they passed a station in a shift in which far too many others failed."""
+    return failures.suspects(*_dates_and_labels(spark, data_dir))
+
+
 def failure_station_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of stations that a quarter of the failed products share, with their failure rates."""
     return failures.station_sets(*_dates_and_labels(spark, data_dir))

@@ -64,6 +64,19 @@ FROM passes p LEFT JOIN failed f ON f.line = p.line AND f.station = p.station AN
 GROUP BY p.id, p.line, p.station, p.tick
 """
 
+SUSPECT_PRODUCTS = f"""
+WITH {PASSES}, {NUMERIC_LABELS},
+judged AS (
+    SELECT *, 60 + 80 * floor((tick - 60) / 80)::BIGINT AS shift_start FROM passes LEFT JOIN verdicts USING (id)
+),
+stations AS (SELECT line, station, avg((response = 1)::INT) AS usual FROM judged GROUP BY line, station),
+shifts AS (SELECT line, station, shift_start, {FAILURE_COUNTS} FROM judged GROUP BY line, station, shift_start)
+SELECT id, response, line, station, shift_start, labelled, failed,
+       (failure_rate - usual) / nullif(sqrt(usual * (1 - usual) / labelled), 0) AS excess
+FROM judged JOIN stations USING (line, station) JOIN shifts USING (line, station, shift_start)
+WHERE response IS DISTINCT FROM 1 AND failed >= 3 AND excess > 4
+"""
+
 STATION_SETS = f"""
 WITH RECURSIVE {PASSES}, {NUMERIC_LABELS},
 considered AS (SELECT * FROM verdicts SEMI JOIN passes USING (id) WHERE response IS NOT NULL),

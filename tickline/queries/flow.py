@@ -27,10 +27,15 @@ def weekly_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated typical and worst waits in front of each station, per week."""
+    """Typical and worst waits in front of each station, per week."""
     return flow.wait_quantiles(load(spark, data_dir, FEED))
 
 
+def losses_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where products vanish without a verdict, and how much time had gone into them."""
+    return flow.losses(load(spark, data_dir, FEED), load(spark, data_dir, VERDICTS))
+
+
 def time_to_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour after entry, the share of products without a verdict, counting unfinished ones fairly."""
     return flow.time_to_verdict(load(spark, data_dir, FEED), load(spark, data_dir, VERDICTS))

@@ -45,6 +45,29 @@ FROM (
 ) QUALIFY place <= 3
 """
 
+WAIT_QUANTILES = f"""
+WITH {MOVES}
+SELECT token, week_index, len(waits) AS moves, waits[(50 * len(waits) + 99) // 100] AS p50_min,
+       waits[(90 * len(waits) + 99) // 100] AS p90_min, waits[(99 * len(waits) + 99) // 100] AS p99_min
+FROM (
+    SELECT to_token AS token, floor(tick / 1680)::BIGINT AS week_index, list(minutes ORDER BY minutes) AS waits
+    FROM moves GROUP BY ALL
+)
+"""
+
+LOSSES_BY_STATION = f"""
+WITH {RANKED_FEED}, {FEED_LABELS},
+vanished AS (
+    SELECT id, arg_max(line, rank) AS line, arg_max(station, rank) AS station, (max(tick) - min(tick)) * 6 AS minutes
+    FROM ranked LEFT JOIN verdicts USING (id) WHERE response IS NULL
+    GROUP BY id HAVING (SELECT max(arrival_tick) FROM event_log) - max(tick) > 720
+)
+SELECT line, station, count(*) AS products, count(minutes) AS lost, lost / products AS loss_rate,
+       coalesce(sum(minutes), 0)::DOUBLE AS lost_min
+FROM (SELECT DISTINCT id, line, station FROM feed) LEFT JOIN vanished USING (id, line, station)
+GROUP BY line, station
+"""
+
 TIME_TO_VERDICT = f"""
 WITH {RANKED_FEED},
 watched AS (
