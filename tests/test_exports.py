@@ -52,6 +52,15 @@ def test_cells_follow_their_own_files_header(export, tmp_path):
     assert_same_rows(first_product, [(10, 10, 7), (10, 10, 7), (250, 4, None)])
 
 
+def test_a_damaged_tick_is_null_and_leaves_its_neighbours_alone(export, tmp_path):
+    # Made-up damage, each kind in a row of its own.
+    ticks = {"+8": 8, "-0": 0, '"007"': 7, str(-(2**63)): -(2**63), str(2**63): None, '""': None}
+    ticks |= dict.fromkeys([" 12", "12 ", "5.0", "5.", "1e3", "5L", "0x10", "1_000", '"1,5"', "-", "NaN"])
+    lines = (f"{number},1,{text},2" for number, text in enumerate(ticks))
+    (tmp_path / "train_date.csv").write_text("\n".join(["Id,L0_S0_D1,L0_S0_D2,L0_S0_D3", *lines]))
+    assert_same_rows(export(DATE).table(), [(number, 1, tick, 2) for number, tick in enumerate(ticks.values())])
+
+
 def test_decimal_ticks_are_null_unless_asked_for(export, tmp_path):
     plant.write_csv_files(tmp_path, [3])
     assert_same_rows(export(DATE).table().where("id = 2"), [(2, None, None, 3, None)])

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.functions.cells import WITH_DECIMALS, parse_double, parse_hundredths, parse_integer
+from tickline.functions.cells import DECIMAL_TICK, WITH_DECIMALS, in_hundredths, parse_double, parse_integer
 from tickline.functions.expressions import constant_array
 from tickline.functions.stations import LAX_DATE_NAME, STRICT_DATE_NAME
 from tickline.sources.archive import archived_cells, archived_columns, archived_headers, archived_rows
@@ -117,7 +117,6 @@ def parse_losses(files: DataFrame, lines: DataFrame) -> DataFrame:
 def events_in_hundredths(files: DataFrame, lines: DataFrame) -> DataFrame:
     """`id, line, station, tick` from the date files, in hundredths of a tick, so that decimals aren't lost."""
     stations = date_column_catalog(files).where("is_strict").select("column_name", "line", "station")
-    # Exploding drops the cells that don't parse; a filter would parse each cell a second time.
-    tick = F.explode(F.array_compact(F.array(parse_hundredths(F.col("cell"))))).alias("tick")
-    cells = archived_cells(files.where(F.col("dataset") == DATE), lines)
+    cells = archived_cells(files.where(F.col("dataset") == DATE), lines).where(F.col("cell").rlike(DECIMAL_TICK))
+    tick = in_hundredths(F.col("cell")).alias("tick")
     return cells.join(stations, "column_name").select("id", "line", "station", tick)
