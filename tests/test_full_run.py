@@ -156,3 +156,14 @@ def test_the_command_line_runs_stages_and_queries(settings, odd_plant, capsys):
     assert "Oven.Start" in capsys.readouterr().out
     assert main(["run"]) == 2
     assert "Missing settings: raw_dir, lake_dir" in capsys.readouterr().err
+
+
+def test_the_command_line_describes_queries_and_passes_their_parameters(spark, odd_plant, tmp_path, capsys):
+    assert main(["describe", "pack_event_log"]) == 0
+    assert "max_length=64" in capsys.readouterr().out
+    query = ["query", "pack_event_log", odd_plant, "--save", str(tmp_path / "short"), "--param"]
+    assert main([*query, "max_length=3"]) == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "short")).selectExpr("size(tokens)").distinct(), [(3,)])
+    for assignment, complaint in [("length=3", "no parameter length"), ("max_length=few", "must be of type int")]:
+        assert main([*query, assignment]) == 2
+        assert complaint in capsys.readouterr().err

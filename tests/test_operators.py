@@ -5,7 +5,8 @@ import math
 
 import pytest
 
-from tests.support import assert_same_rows
+from tests import plant
+from tests.support import assert_matches_sql, assert_same_rows
 from tickline.analytics.table_audit import identical_columns
 from tickline.functions.clock import Clock
 from tickline.operators import checks, keys, missing
@@ -14,6 +15,7 @@ from tickline.operators.features import enrich_date_rows, enrich_ranked
 from tickline.operators.feed import feed_events
 from tickline.operators.packing import event_heads, pack_date_rows, pack_enriched
 from tickline.operators.wide import KEY_COLUMNS, Folded
+from tickline.queries import failures, failures_sql, flow, flow_sql
 from tickline.queries.lake import merge_product_keys
 from tickline.sources.tables import DATE, FEED, load
 
@@ -113,3 +115,18 @@ def test_checks_notice_damaged_tables(table, date):
     sound = pack_date_rows(date, 2)
     damaged = sound.selectExpr("* EXCEPT (dt, mask)", "if(id = 1, NULL, dt) AS dt", "array(1, 0) AS mask")
     assert_same_rows(checks.sequence_quality(damaged, 2), [(2, 1, 50.0, 2.5, 1, 2)])
+
+
+def test_stations_that_share_a_token_are_one_stop_of_a_route_but_two_visits(spark, tmp_path, monkeypatch):
+    routes = [[(0, 1005), (1, 5), (3, 30)], [(1, 5), (0, 1005), (3, 24), (3, 30)]]
+    monkeypatch.setattr(plant, "ROUTES", routes)
+    monkeypatch.setattr(plant, "STATIONS", sorted(routes[1]))
+    folder = plant.write(plant.odd_tables(), tmp_path)
+    statements = {
+        flow.route_deviation: flow_sql.ROUTE_DEVIATION,
+        flow.frequent_route_patterns: flow_sql.ROUTE_PATTERNS,
+        flow.station_visits: flow_sql.STATION_VISITS,
+        failures.failure_station_sets: failures_sql.STATION_SETS,
+    }
+    for query, statement in statements.items():
+        assert assert_matches_sql(query(spark, folder), statement, folder) > 0

@@ -118,9 +118,10 @@ def results(request, spark, folders):
         result = query(spark, folders[tables])
         return result.columns, rows_of(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = dict.fromkeys((params["query"], params["tables"]) for params in selected)
     pool = ThreadPoolExecutor(4)
-    yield {(case["query"], case["tables"]): pool.submit(run, **case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -139,3 +140,10 @@ def test_matches_sql(results, folders, query, tables):
 def test_runs_without_data(results, query, tables):
     _, rows = results[query, tables].result()
     assert len(rows) == ROWS_WITHOUT_DATA.get(query.__name__, 0)
+
+
+@pytest.mark.parametrize("query", ready_made_queries().values(), ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_the_description_lists_the_columns(results, query, tables):
+    names, _ = results[query, tables].result()
+    assert f"`{', '.join(names)}`" in " ".join(query.__doc__.split())

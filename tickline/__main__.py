@@ -1,4 +1,4 @@
-"""The command line: `python -m tickline run|watch|query ...`."""
+"""The command line: `python -m tickline run|watch|query|describe ...`."""
 
 import argparse
 import importlib
@@ -7,10 +7,11 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tickline.config import BadSettings, Settings
+from tickline.config import BadSettings, Settings, toml_value
 from tickline.functions.stations import NoDateColumns
 from tickline.plans.full_run import STAGES, run_stages
 from tickline.session import build_session
@@ -55,14 +56,41 @@ def _watch(arguments: argparse.Namespace, settings: Settings) -> None:
 
 def _query(arguments: argparse.Namespace, settings: Settings) -> None:
     query = ready_made_queries()[arguments.name]
-    folder = {"out_dir": arguments.out_dir} if "out_dir" in inspect.signature(query).parameters else {}
-    result = query(build_session(settings.spark), arguments.data_dir, **folder)
+    parameters = _parameters(query, arguments.param)
+    if arguments.out_dir and "out_dir" in _defaults(query):
+        parameters["out_dir"] = arguments.out_dir
+    result = query(build_session(settings.spark), arguments.data_dir, **parameters)
     if arguments.save:
         result.write.save(arguments.save, settings.format, "errorifexists", compression=settings.codec)
     else:
         result.show()
 
 
+def _describe(arguments: argparse.Namespace, _: Settings) -> None:
+    query = ready_made_queries()[arguments.name]
+    print(inspect.getdoc(query))
+    if defaults := _defaults(query):
+        print("\nParameters:", ", ".join(f"{name}={value!r}" for name, value in defaults.items()))
+
+
+def _defaults(query: Callable[..., DataFrame]) -> dict[str, Any]:
+    parameters = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
+def _parameters(query: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, Any]:
+    """A query's arguments from `name=value` texts. Each must have the type of its default."""
+    defaults, parameters = _defaults(query), {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            raise BadSettings(f"{query.__name__} has no parameter {name}")
+        wanted = str if defaults[name] is None else type(defaults[name])
+        parameters[name] = text if wanted is str else toml_value(text)
+        if type(parameters[name]) is not wanted:
+            raise BadSettings(f"{name} must be of type {wanted.__name__}")
+    return parameters
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--config", help="a TOML file with settings")
@@ -80,19 +108,25 @@ def _parser() -> argparse.ArgumentParser:
     watch.set_defaults(command=_watch)
 
     queries = ready_made_queries()
-    listing = "\n".join(f"  {name}: {query.__doc__}" for name, query in queries.items())
+    listing = "\n".join(f"  {name}: {query.__doc__.splitlines()[0]}" for name, query in queries.items())
     query = commands.add_parser(
         "query",
         parents=[common],
         help="run a ready-made query over a folder of Parquet tables",
+        description="Of the settings only spark.* applies, and format and codec to --save. See also --param.",
         epilog=f"queries:\n{listing}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     query.add_argument("name", choices=queries, metavar="name")
     query.add_argument("data_dir")
+    query.add_argument("--param", action="append", default=[], metavar="NAME=VALUE", help="set a query's parameter")
     query.add_argument("--out-dir", help="where the query keeps its own tables, models and reports")
     query.add_argument("--save", metavar="PATH", help="write the result as a new table instead of showing it")
     query.set_defaults(command=_query)
+
+    describe = commands.add_parser("describe", help="tell what a query returns and which parameters it has")
+    describe.add_argument("name", choices=queries, metavar="name")
+    describe.set_defaults(command=_describe, config=None, set=[])
     return parser
 
 

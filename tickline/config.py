@@ -68,7 +68,7 @@ class Settings:
             if entry and types.get(section) is dict:
                 values.setdefault(section, {})[name if section == "spark" else entry] = text
             else:
-                values[name] = text if types.get(name) is str else _toml_value(text)
+                values[name] = text if types.get(name) is str else toml_value(text)
         if unknown := sorted(set(values) - set(types)):
             raise BadSettings(f"Unknown settings: {', '.join(unknown)}")
         return cls(**values)
@@ -113,7 +113,8 @@ class Settings:
         return join(self.sequence_dir, table) if self.sequence_dir else self.lake_path(table)
 
 
-def _toml_value(text: str) -> Any:
+def toml_value(text: str) -> Any:
+    """The number or boolean that a text spells, or else the text."""
     try:
         return tomllib.loads(f"value = {text}")["value"]
     except tomllib.TOMLDecodeError:

@@ -15,7 +15,11 @@ log = logging.getLogger(__name__)
 
 
 def check_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing files and changed headers per delivery. All missing files are also logged in one warning."""
+    """Missing files and changed headers per delivery. All missing files are also logged in one warning.
+
+    Per delivery and dataset: `delivery, dataset, n_files, n_lines, status, added, dropped`. Headers are held
+    against the dataset's first delivery; the two arrays name the columns that came and went.
+    """
     status = materialize(export_audit.delivery_status(*_archive(spark, data_dir)))
     if message := export_audit.missing_files_message(status):
         log.warning(message)
@@ -23,23 +27,38 @@ def check_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line and station of each date column, and where the strict and the lax naming rule disagree."""
+    """Line and station of each date column, and where the strict and the lax naming rule disagree.
+
+    Per name in any date header: `column_name, is_strict, is_lax, line, station, n_files`. A name that is only lax
+    counts in a product's keys but gives no event.
+    """
     return export_audit.date_column_catalog(load(spark, data_dir, EXPORT_FILES))
 
 
 def csv_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantine the lines that a tolerant read would pad, cut or leave without Id, and list them."""
+    """Quarantine the lines that a tolerant read would pad, cut or leave without Id, and list them.
+
+    Per faulty line: `line_id, file_id, reason, n_cells, expected_cells`. The table `quarantine/bad_lines` also has
+    the text.
+    """
     path = join(output_folder(spark, out_dir, "bad_lines"), "quarantine/bad_lines")
     return PARQUET.write(export_audit.bad_lines(*_archive(spark, data_dir)), path).drop("line_text")
 
 
 def csv_parse_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column, the cells that hold text but become null when typed."""
+    """Per column, the cells that hold text but become null when typed.
+
+    Per numeric or date column: `dataset, column_name, non_empty, lost, lost_decimals, lost_frac`. Many lost
+    decimals in date columns call for the setting `decimal_ticks`.
+    """
     return export_audit.parse_losses(*_archive(spark, data_dir))
 
 
 def decimal_tick_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranked events in hundredths of a tick, which keeps the dates that have decimals."""
+    """Ranked events in hundredths of a tick, which keeps the dates that have decimals.
+
+    Per event: `id, line, station, tick, rank`. Repeated lines repeat their events.
+    """
     return rank_events(export_audit.events_in_hundredths(*_archive(spark, data_dir)))
 
 

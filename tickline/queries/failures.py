@@ -1,4 +1,7 @@
-"""Where, when and with what products fail their inspection."""
+"""Where, when and with what products fail their inspection.
+
+Labels come from the numeric table. A failure rate is failed over labelled products, and null without any.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,47 +10,83 @@ from tickline.sources.tables import CATEGORICAL, DATE, NUMERIC, load
 
 
 def path_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products and failure rate per packed path."""
+    """Products and failure rate per packed path.
+
+    Per path: `path_id, length, products, labelled, failed, failure_rate, product_share`. The ids are those of the
+    sequence table, so the two can be joined.
+    """
     return failures.by_path(*_dates_and_labels(spark, data_dir))
 
 
 def station_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's failure rate and its lift over the plant's."""
+    """Each station's failure rate and its lift over the plant's.
+
+    Per station: `line, station, products, labelled, failed, failure_rate, lift`. A lift of 2 means that its
+    products fail twice as often as all do.
+    """
     return failures.by_station(*_dates_and_labels(spark, data_dir))
 
 
 def shift_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Output and failure rate by line, day of week and shift."""
+    """Output and failure rate by line, day of week and shift.
+
+    Per line, day and shift: `line, dow, shift, products, labelled, failed, failure_rate`. A product counts on each
+    of its lines, at the time when it came there.
+    """
     return failures.by_shift(*_dates_and_labels(spark, data_dir))
 
 
 def category_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failure rate that goes with every code of every categorical column."""
+    """The failure rate that goes with every code of every categorical column.
+
+    Per column and code: `column_name, code, products, labelled, failed, failure_rate`. Codes aren't trimmed or
+    folded, and null cells go under the fill word.
+    """
     return failures.by_category(load(spark, data_dir, CATEGORICAL), load(spark, data_dir, NUMERIC))
 
 
 def daily_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failure rate day by day and over a rolling week."""
+    """The failure rate day by day and over a rolling week.
+
+    Per day, empty ones too: `day_index, products, labelled, failed, failure_rate, failure_rate_7d`. A product
+    belongs to the day of its last tick.
+    """
     return failures.by_day(*_dates_and_labels(spark, data_dir))
 
 
 def previous_failure_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each product and station, how recently a failed product passed there."""
+    """For each product and station, how recently a failed product passed there.
+
+    Per product and station: `id, line, station, tick, prev_failed_id, gap_min, failures_24h`. Only earlier ticks
+    count. If failed products show shorter gaps than passed ones, failures come in bursts.
+    """
     return failures.previous_failures(*_dates_and_labels(spark, data_dir))
 
 
 def suspect_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products to inspect again: they passed a station in a shift in which far too many others failed."""
+    """Products to inspect again: they passed a station in a shift in which far too many others failed.
+
+    Per product and bad shift: `id, response, line, station, shift_start, labelled, failed, excess`. The excess is
+    over the station's usual rate, in standard deviations, and more than 4.
+    """
     return failures.suspects(*_dates_and_labels(spark, data_dir))
 
 
 def failure_station_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combinations of stations that a quarter of the failed products share, with their failure rates."""
+    """The combinations of stations that a quarter of the failed products share, with their failure rates.
+
+    Per set: `stations, n_stations, failed, labelled, failure_rate`. A set is spelled as its tokens joined by `-`,
+    and needs at least 5 failed products.
+    """
     return failures.station_sets(*_dates_and_labels(spark, data_dir))
 
 
 def failure_outbreaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed products that were at one station at one time, as candidates for a common cause."""
+    """Failed products that were at one station at one time, as candidates for a common cause.
+
+    Per failed product: `id, outbreak_id, outbreak_size, first_tick, last_tick`. An outbreak spreads along any chain
+    of such meetings and is named after its lowest id.
+    """
     return failures.outbreaks(*_dates_and_labels(spark, data_dir))
 
 

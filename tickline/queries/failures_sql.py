@@ -83,7 +83,7 @@ considered AS (SELECT * FROM verdicts SEMI JOIN passes USING (id) WHERE response
 covers AS (
     SELECT id, response, []::INT[] AS tokens FROM considered
     UNION ALL
-    SELECT id, response, list_append(tokens, token) FROM covers JOIN passes USING (id)
+    SELECT id, response, list_append(tokens, token) FROM covers JOIN (SELECT DISTINCT id, token FROM passes) USING (id)
     WHERE len(tokens) = 0 OR token > tokens[-1]
     QUALIFY 4 * count(*) FILTER (response = 1) OVER (PARTITION BY tokens, token)
         >= (SELECT greatest(20, count(*)) FROM considered WHERE response = 1)

@@ -7,95 +7,170 @@ from tickline.sources.tables import DATE, FEED, VERDICTS, load
 
 
 def station_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's station visits with dwell and waiting times."""
+    """Each product's station visits with dwell and waiting times.
+
+    Per visit: `id, visit_no, line, station, first_tick, last_tick, n_events, dwell_min, wait_min`. The wait runs
+    from the end of the visit before, so a first visit has none.
+    """
     return flow.visits(load(spark, data_dir, FEED))
 
 
 def station_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how fast products move from one station to the next."""
+    """How often and how fast products move from one station to the next.
+
+    Per pair of stations: `from_token, to_token, moves, products, move_share, mean_min, median_min, max_min`. The
+    share is of all moves that leave the same station.
+    """
     return flow.transitions(load(spark, data_dir, FEED))
 
 
 def rework_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which stations products come back to, and how many of those products fail."""
+    """Which stations products come back to, and how many of those products fail.
+
+    Per station: `line, station, products, reworked, extra_visits, max_visits, reworked_failed, first_pass_rate`. A
+    product is reworked where it has more than one visit.
+    """
     return flow.rework(load(spark, data_dir, FEED), load(spark, data_dir, VERDICTS))
 
 
 def weekly_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's three stations in front of which products lose the most time."""
+    """Each week's three stations in front of which products lose the most time.
+
+    Per week and place: `week_index, place, token, moves, wait_min, wait_share`. A wait belongs to the week in which
+    it ends, and the share is of that week's waiting in the whole plant.
+    """
     return flow.bottlenecks(load(spark, data_dir, FEED))
 
 
 def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and worst waits in front of each station, per week."""
+    """Typical and worst waits in front of each station, per week.
+
+    Per station and week: `token, week_index, moves, p50_min, p90_min, p99_min`. Each percentile is a wait that
+    really occurred.
+    """
     return flow.wait_quantiles(load(spark, data_dir, FEED))
 
 
 def losses_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where products vanish without a verdict, and how much time had gone into them."""
+    """Where products vanish without a verdict, and how much time had gone into them.
+
+    Per station: `line, station, products, lost, loss_rate, lost_min`. A product is lost at its last station once it
+    has been silent for three days.
+    """
     return flow.losses(load(spark, data_dir, FEED), load(spark, data_dir, VERDICTS))
 
 
 def time_to_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour by hour after entry, the share of products without a verdict, counting unfinished ones fairly."""
+    """Hour by hour after entry, the share of products without a verdict, counting unfinished ones fairly.
+
+    Per entry line and hour in which a wait ends: `line, hours, judged, still_open, waiting, share_waiting`.
+    """
     return flow.time_to_verdict(load(spark, data_dir, FEED), load(spark, data_dir, VERDICTS))
 
 
 def station_shortest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which stations can be reached from which, in how few moves and how little time."""
+    """Which stations can be reached from which, in how few moves and how little time.
+
+    Per connected pair: `from_token, to_token, hops, fastest_min`. A step takes the mean time of the moves seen on
+    it. The fastest way needn't be the one with the fewest hops.
+    """
     return network.shortest_routes(network.station_links(load(spark, data_dir, FEED)))
 
 
 def expected_remaining_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moves and minutes of travel to expect after each station."""
+    """The moves and minutes of travel to expect after each station.
+
+    Per station: `token, departures, exit_rate, expected_moves, expected_min`. The plant is taken as a Markov chain
+    whose chances are the observed shares of moves and exits.
+    """
     return network.remaining_travel(network.station_links(load(spark, data_dir, FEED)))
 
 
 def product_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's entry, exit, time through the plant, longest wait and lines taken."""
+    """Each product's entry, exit, time through the plant, longest wait and lines taken.
+
+    Per product with events: `id, first_tick, last_tick, entry_token, exit_token, cycle_min, longest_gap_min,
+    n_stations, line_route`.
+    """
     return routes.cycle_times(load(spark, data_dir, DATE))
 
 
 def route_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each product's route departs from the usual route of its line."""
+    """How far each product's route departs from the usual route of its line.
+
+    Per product with events: `id, line_key, route, edits, skipped, extra`. The edits are the edit distance between
+    the two routes, station by station.
+    """
     return routes.route_deviation(load(spark, data_dir, DATE))
 
 
 def approx_frequent_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The paths that at least 1% of the products take, with estimated counts."""
+    """The paths that at least 1% of the products take, with estimated counts.
+
+    Per path: `path_id, products, all_products`. Paths a little below 1% may be listed too, but none below half of
+    that.
+    """
     return routes.dominant_paths(load(spark, data_dir, DATE))
 
 
 def frequent_route_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders of stations that at least 30% of the products follow, whatever lies between them."""
+    """The orders of stations that at least 30% of the products follow, whatever lies between them.
+
+    Per pattern, of any length: `pattern, n_tokens, products, support`. A pattern is spelled as its tokens joined by
+    `-`.
+    """
     return routes.route_patterns(load(spark, data_dir, FEED))
 
 
 def station_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free hourly series of events and products per station, with a rolling day."""
+    """A gap-free hourly series of events and products per station, with a rolling day.
+
+    Per station and hour between its first and last event: `line, station, hour_index, n_events, products,
+    events_24h`.
+    """
     return workload.hourly_load(load(spark, data_dir, FEED))
 
 
 def work_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many products are inside each line, hour by hour."""
+    """How many products are inside each line, hour by hour.
+
+    Per line and hour: `line, hour_index, entered, finished, in_progress`. A product is inside from the hour of its
+    first event on the line through that of its last.
+    """
     return workload.work_in_progress(load(spark, data_dir, FEED))
 
 
 def station_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of more than two hours in which a station recorded nothing."""
+    """Stretches of more than two hours in which a station recorded nothing.
+
+    Per stretch: `line, station, from_tick, to_tick, idle_min, line_events`. If the rest of the line had no events
+    either, the whole line stood still.
+    """
     return workload.idle_gaps(load(spark, data_dir, FEED))
 
 
 def load_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily and weekly rhythm of each line, as autocorrelation over two weeks of lags."""
+    """The daily and weekly rhythm of each line, as autocorrelation over two weeks of lags.
+
+    Per line and lag: `line, lag_hours, pairs, autocorrelation`. Peaks elsewhere than at 24 and 168 hours would mean
+    that a tick isn't as long as assumed.
+    """
     return workload.autocorrelation(load(spark, data_dir, FEED))
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late events arrive per line and day, which tells when a day's sequences can be trusted."""
+    """How late events arrive per line and day, which tells when a day's sequences can be trusted.
+
+    Per line and day: `line, day_index, n_events, late, ahead, mean_delay, p99_delay, max_delay`. Delays are in
+    ticks. Late is over an hour; ahead means that the event arrived before its own time.
+    """
     return workload.arrival_lateness(load(spark, data_dir, FEED))
 
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct products per station: per day, per rolling week and so far."""
+    """Estimated distinct products per station: per day, per rolling week and so far.
+
+    Per station and day with events: `line, station, day_index, products, products_7d, products_to_date`. The
+    standard error is below 1%.
+    """
     return workload.distinct_products(load(spark, data_dir, FEED))

@@ -98,7 +98,8 @@ FROM (
 
 ROUTE_DEVIATION = f"""
 WITH {PASSES},
-routes AS (SELECT id, min(line) AS line_key, list(token ORDER BY tick, token) AS route FROM passes GROUP BY id),
+stops AS (SELECT id, token, min(line) AS line, min(tick) AS tick FROM passes GROUP BY id, token),
+routes AS (SELECT id, min(line) AS line_key, list(token ORDER BY tick, token) AS route FROM stops GROUP BY id),
 usual_routes AS (
     SELECT line_key, route AS usual FROM routes GROUP BY line_key, route
     QUALIFY row_number() OVER (PARTITION BY line_key ORDER BY count(*) DESC, route) = 1
@@ -113,7 +114,8 @@ FROM routes JOIN usual_routes USING (line_key), alphabet
 """
 
 ROUTE_PATTERNS = f"""
-WITH RECURSIVE {_VISITS},
+WITH RECURSIVE {MOVES},
+visits AS (SELECT id, token, rank AS first_rank FROM ranked WHERE rank = 1 UNION SELECT id, to_token, rank FROM moves),
 matches AS (
     SELECT DISTINCT id, []::INT[] AS tokens, 0 AS ends_at FROM visits
     UNION ALL

@@ -18,12 +18,20 @@ from tickline.sources.workspace import materialize, output_folder, shared_root
 
 
 def product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's lowest line, lowest and highest station, and number of events."""
+    """Each product's lowest line, lowest and highest station, and number of events.
+
+    Per product: `id, line_key, station_first, station_last, n_events`. Copies of a row count once. A product
+    without ticks has 0 events and null for the rest.
+    """
     return keys.product_keys(load(spark, data_dir, DATE))
 
 
 def merge_product_keys(spark: SparkSession, data_dir: str, first_columns: int = 200) -> DataFrame:
-    """The keys of the first date columns merged with those of the rest, as when columns come in two batches."""
+    """The keys of the first date columns merged with those of the rest, as when columns come in two batches.
+
+    Per product with a tick: `id, line_key, station_first, station_last, n_events, in_a, in_b`. The flags tell which
+    of the two batches had ticks for it.
+    """
     date = load(spark, data_dir, DATE)
     names = [quoted(name) for name in cell_columns(date)]
     batches = [date.select("id", *batch) for batch in (names[:first_columns], names[first_columns:]) if batch]
@@ -32,26 +40,41 @@ def merge_product_keys(spark: SparkSession, data_dir: str, first_columns: int =
 
 
 def fill_categorical(spark: SparkSession, data_dir: str, fill_word: str = missing.FILL_WORD) -> DataFrame:
-    """Each categorical row's codes after nulls have become the fill word, and how many did."""
+    """Each categorical row's codes after nulls have become the fill word, and how many did.
+
+    Per row, copies too: `id, codes, n_replaced`. `operators.missing.fill_categorical` gives the same table in wide
+    form.
+    """
     table = load(spark, data_dir, CATEGORICAL)
     filled = missing.fill_categorical(table.withColumn("n_replaced", missing.null_strings(table)), fill_word)
     return filled.select("id", cells_of(cell_columns(table), "string").alias("codes"), "n_replaced")
 
 
 def dedup_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One label per product from repeated and conflicting verdicts."""
+    """One label per product from repeated and conflicting verdicts.
+
+    Per product: `id, response, n_rows, conflicting`. One failed verdict outweighs any number of passed ones.
+    """
     return summarize_verdicts(load(spark, data_dir, VERDICTS))
 
 
 def null_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The missing values of every column of the three keyed tables, also written as a CSV report."""
+    """The missing values of every column of the three keyed tables, also written as a CSV report.
+
+    Per table and column: `dataset, column_name, null_count, null_frac, row_count, raw_null_count`. NaN is missing
+    too. Filled codes aren't, so only the raw count shows how sparse they are.
+    """
     nulls = materialize(table_audit.keyed_null_map(load_wide(spark, data_dir)))
     write_null_map(nulls, join(output_folder(spark, out_dir, "null_map"), "null_map.csv"))
     return nulls
 
 
 def lake_partition_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the three tables to the lake, and show how their rows spread over its partitions."""
+    """Write the three tables to the lake, and show how their rows spread over its partitions.
+
+    Per table and partition: `dataset, line_key, station_last, n_rows, products, row_share`. Products without ticks
+    share the partition with null keys.
+    """
     tables = load_wide(spark, data_dir)
     settings = Settings(lake_dir=output_folder(spark, out_dir, "lake"))
     folded = {dataset: Folded.of(table) for dataset, table in tables.items()}
@@ -66,7 +89,11 @@ def ingest_run_metrics(
     experiment: str = Settings.experiment,
     run_name: str = Settings.run_name,
 ) -> DataFrame:
-    """Append the tables' row and column counts and key coverage to the run record, and return this run's."""
+    """Append the tables' row and column counts and key coverage to the run record, and return this run's.
+
+    Per metric: `metric, metric_value`. The record in `reports/runs` also keeps the time, names and parameters of
+    every run.
+    """
     tables = load_wide(spark, data_dir)
     coverage = keys.key_coverage(keys.product_keys(tables[DATE]))
     covered, *row_counts = side_by_side(spark, coverage.first, *(table.count for table in tables.values()))
@@ -77,17 +104,28 @@ def ingest_run_metrics(
 
 
 def id_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products that are repeated in or missing from a wide table, or that have measurements without a date."""
+    """Products that are repeated in or missing from a wide table, or that have measurements without a date.
+
+    Per such product: `id, rows_numeric, rows_categorical, rows_date, undated_stations`. No rows is good news.
+    """
     return table_audit.inconsistent_ids(*load_wide(spark, data_dir).values())
 
 
 def duplicate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns that repeat another column of their table in every row."""
+    """Columns that repeat another column of their table in every row.
+
+    Per table and column: `dataset, column_name, representative, group_size`. Keeping only the representatives loses
+    no information.
+    """
     return table_audit.duplicate_columns(load_wide(spark, data_dir))
 
 
 def upsert_date_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the date table, merge the late corrections into it, and sum up each stored product."""
+    """Store the date table, merge the late corrections into it, and sum up each stored product.
+
+    Per product: `id, line_key, station_first, station_last, n_events, tick_sum, corrected`. Corrections without id
+    or with an unknown column go to `quarantine/date_corrections`.
+    """
     settings = Settings(lake_dir=output_folder(spark, out_dir, "corrected_dates"))
     corrections.store_date_table(load(spark, data_dir, DATE), settings)
     applied = corrections.apply_corrections(load(spark, data_dir, CORRECTIONS), settings)

@@ -23,56 +23,90 @@ from tickline.sources.workspace import output_folder
 
 
 def predict_failure_from_measurements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The held-out products' chance of failure, from their measurements, codes and station times."""
+    """The held-out products' chance of failure, from their measurements, codes and station times.
+
+    Per held-out product: `id, response, score`. The model is a sparse logistic regression.
+    """
     folder = output_folder(spark, out_dir, "measurement_risk")
     card, examples = measurement_risk.fit(_products(spark, data_dir), folder)
     return card.score_held_out(examples, folder)
 
 
 def inspection_tradeoff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """For each risk threshold, how many held-out products an extra inspection would take, and what it would catch."""
+    """For each risk threshold, how many held-out products an extra inspection would take, and what it would catch.
+
+    Per threshold, in steps of 0.01: `threshold, flagged, caught, precision, recall, mcc`.
+    """
     return evaluation.inspection_tradeoff(predict_failure_from_measurements(spark, data_dir, out_dir))
 
 
 def explain_failure_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The stations, sensors and codes that drive the failure model's score, overall and for each product."""
+    """The stations, sensors and codes that drive the failure model's score, overall and for each product.
+
+    Three rankings in one table: `scope, id, place, kind, line, station, feature, contribution`. The scope is
+    `overall`, `station` or `product`, and only the last has an id. Contributions are in log-odds.
+    """
     folder = output_folder(spark, out_dir, "measurement_risk")
     return explain(*measurement_risk.fit(_products(spark, data_dir), folder))
 
 
 def predict_failure_from_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The held-out products' chance of failure, from their packed sequences alone."""
+    """The held-out products' chance of failure, from their packed sequences alone.
+
+    Per held-out product with events: `id, response, score`.
+    """
     return sequence_risk.fit_and_score(_sequences(spark, data_dir), output_folder(spark, out_dir, "sequence_risk"))
 
 
 def train_deep_sequence_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train a convolutional network on the packed, masked sequences and score all products with it."""
+    """Train a convolutional network on the packed, masked sequences and score all products with it.
+
+    Per product with events: `id, response, score, held_out`. Only the held-out scores tell how good the network is.
+    """
     folder = output_folder(spark, out_dir, "sequence_network")
     return sequence_network.train_and_score(_sequences(spark, data_dir), folder)
 
 
 def predict_next_station(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """For each move of the held-out products, the station that their route so far suggested."""
+    """For each move of the held-out products, the station that their route so far suggested.
+
+    Per move: `id, move_no, from_token, to_token, predicted_token`. The prediction is the commonest way on from the
+    last two stations.
+    """
     return route_so_far.predict_next_station(load(spark, data_dir, FEED), output_folder(spark, out_dir, "next_station"))
 
 
 def predict_cycle_time(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The held-out products' time in the plant, predicted from their first ten events."""
+    """The held-out products' time in the plant, predicted from their first ten events.
+
+    Per held-out product with more than ten events: `id, cycle_min, predicted_min`.
+    """
     return route_so_far.predict_cycle_time(load(spark, data_dir, DATE), output_folder(spark, out_dir, "cycle_time"))
 
 
 def forecast_station_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each station's daily load in the last week, forecast from the days before."""
+    """Each station's daily load in the last week, forecast from the days before.
+
+    Per station and day of that week: `line, station, day_index, n_events, forecast`.
+    """
     return load_forecast.forecast_last_week(load(spark, data_dir, FEED), output_folder(spark, out_dir, "load_forecast"))
 
 
 def cluster_routes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Eight product families, found from the stations that products pass."""
+    """Eight product families, found from the stations that products pass.
+
+    Per product with events: `id, n_stations, family, distance`. A large distance marks a product that fits its
+    family badly.
+    """
     return unlabelled.route_families(load(spark, data_dir, DATE), output_folder(spark, out_dir, "route_families"))
 
 
 def measurement_anomaly_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """How far each product's measurements lie from the five main patterns."""
+    """How far each product's measurements lie from the five main patterns.
+
+    Per product: `id, n_values, score`. The patterns are the principal components of the standardised readings;
+    labels play no part.
+    """
     measurements = Measurements.of(load(spark, data_dir, NUMERIC))
     return unlabelled.anomaly_scores(measurements, output_folder(spark, out_dir, "anomalies"))
 

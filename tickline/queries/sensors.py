@@ -1,4 +1,7 @@
-"""The measurements: their series, health and relations."""
+"""The measurements: their series, health and relations.
+
+A sensor is a column of the numeric table. Copies of a row count once, and statistics cover finite readings only.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,53 +14,88 @@ from tickline.sources.workspace import output_folder
 
 
 def measurement_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the wide measurements as a long table of dated readings."""
+    """Store the wide measurements as a long table of dated readings.
+
+    Per finite reading: `id, column_name, line, station, tick, reading`. The tick is the product's first at that
+    station, or null if it has none.
+    """
     readings = sensors.series(_measurements(spark, data_dir), load(spark, data_dir, DATE))
     return PARQUET.write(readings, join(output_folder(spark, out_dir, "measurements"), "measurements_long"))
 
 
 def measurement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and faulty values, range, mean and spread of every sensor."""
+    """Missing and faulty values, range, mean and spread of every sensor.
+
+    Per sensor: `column_name, n_null, n_nan, n_infinite, n_finite, min_value, max_value, mean_value, std_value`.
+    """
     return sensors.profile(_measurements(spark, data_dir))
 
 
 def approx_measurement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of every sensor, as robust limits."""
+    """Estimated quantiles of every sensor, as robust limits.
+
+    Per sensor with readings: `column_name, n_values, p01, p25, p50, p75, p99`.
+    """
     return sensors.quantiles(_measurements(spark, data_dir))
 
 
 def measurement_failure_signal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each sensor alone separates failed from passed products."""
+    """How well each sensor alone separates failed from passed products.
+
+    Per sensor: `column_name, n_failed, n_passed, mean_failed, mean_passed, auc`. An area of 0.5 means no signal;
+    above it failed products read higher, below it lower.
+    """
     return sensors.failure_signal(_measurements(spark, data_dir))
 
 
 def daily_null_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sensor outages: per day, how often a reading is missing although the product passed the station."""
+    """Sensor outages: per day, how often a reading is missing although the product passed the station.
+
+    Per sensor and day: `column_name, day_index, products, missing, missing_frac`.
+    """
     return sensors.daily_outages(_measurements(spark, data_dir), load(spark, data_dir, DATE))
 
 
 def measurement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's weekly level against its overall level, which shows wear and recalibration."""
+    """Each sensor's weekly level against its overall level, which shows wear and recalibration.
+
+    Per sensor and week: `column_name, week_index, n_values, mean_value, std_value, drift`. The drift is in the
+    sensor's overall standard deviations.
+    """
     return sensors.weekly_drift(_measurements(spark, data_dir), load(spark, data_dir, DATE))
 
 
 def sensor_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each sensor, the day on which its level most clearly changed, and by how much."""
+    """For each sensor, the day on which its level most clearly changed, and by how much.
+
+    Per sensor: `column_name, day_index, n_before, n_after, step, z`. The day is the first at the new level.
+    """
     return sensors.level_shifts(_measurements(spark, data_dir), load(spark, data_dir, DATE))
 
 
 def control_chart_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings outside the three-sigma band of their sensor's last 50."""
+    """Readings outside the three-sigma band of their sensor's last 50.
+
+    Per alarm: `column_name, id, tick, reading, history_mean, history_std`. A sensor's first 50 readings, and those
+    after 50 equal ones, raise none.
+    """
     return sensors.control_chart_alarms(_measurements(spark, data_dir), load(spark, data_dir, DATE))
 
 
 def sensor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of each pair of sensors over the products that have both."""
+    """The correlation of each pair of sensors over the products that have both.
+
+    Per pair that shares at least 30 products: `column_a, column_b, n_both, correlation`.
+    """
     return correlations.sensor_correlations(_measurements(spark, data_dir))
 
 
 def correlated_sensor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of sensors that carry nearly the same information."""
+    """Groups of sensors that carry nearly the same information.
+
+    Per sensor: `column_name, group_name, group_size, n_links`. A link is a correlation of at least 0.9, of either
+    sign, and a group is named after its first sensor.
+    """
     return correlations.sensor_groups(_measurements(spark, data_dir))
 
 

@@ -1,4 +1,8 @@
-"""Events and packed sequences, from the wide date table and from the live feed, with their checks."""
+"""Events and packed sequences, from the wide date table and from the live feed, with their checks.
+
+In the date table every copy of a row repeats the row's events. In the feed a repeated message counts once.
+`operators.features` and `operators.packing` explain the columns.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +25,10 @@ REFRESH_FROM_TICK = 18_480
 
 
 def melt_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide date table as unranked events, in one scan and without a shuffle."""
+    """The wide date table as unranked events, in one scan and without a shuffle.
+
+    Per non-null date cell: `id, line, station, tick`.
+    """
     return events.melt_events(events.fold_dates(load(spark, data_dir, DATE)))
 
 
@@ -32,7 +39,11 @@ def enrich_events(
     minutes_per_tick: int = 6,
     skip_corrupt_files: bool = False,
 ) -> DataFrame:
-    """Store the date table's ranked events, then run the feature stage on them."""
+    """Store the date table's ranked events, then run the feature stage on them.
+
+    Per event: `id, line, station, tick, rank, dt_min, hour, dow, shift, is_jump`. Writes `events_long` and
+    `events_long_enriched`.
+    """
     lake_dir = output_folder(spark, out_dir, "enriched")
     settings = Settings(lake_dir=lake_dir, minutes_per_tick=minutes_per_tick, skip_corrupt_files=skip_corrupt_files)
     settings.storage.write(events.rank_date_rows(load(spark, data_dir, DATE)), settings.events_path)
@@ -47,7 +58,11 @@ def pack_sequences(
     max_length: int = WIDE_LENGTH,
     skip_corrupt_files: bool = False,
 ) -> DataFrame:
-    """Store the date table's enriched events and the numeric lake table, then run the packing stage on them."""
+    """Store the date table's enriched events and the numeric lake table, then run the packing stage on them.
+
+    Per product with events: `id, length_orig, length, truncated, tokens, dt, hour, mask, path_id, response`. Writes
+    `sequences_T<max_length>`.
+    """
     lake_dir = output_folder(spark, out_dir, "sequences")
     settings = Settings(lake_dir=lake_dir, max_length=max_length, skip_corrupt_files=skip_corrupt_files)
     date, numeric = load(spark, data_dir, DATE), load(spark, data_dir, NUMERIC)
@@ -61,7 +76,11 @@ def pack_sequences(
 
 
 def enrich_event_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean, rank and enrich the live feed, and store the result."""
+    """Clean, rank and enrich the live feed, and store the result.
+
+    Per complete message, repeats once: `event_id, id, line, station, tick, rank, dt_min, hour, dow, shift,
+    is_jump`.
+    """
     settings = Settings(lake_dir=output_folder(spark, out_dir, "enriched_feed"))
     return feed.store_enriched_feed(load(spark, data_dir, FEED), settings)
 
@@ -69,7 +88,10 @@ def enrich_event_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def pack_event_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_length: int = FEED_LENGTH
 ) -> DataFrame:
-    """Pack the live feed into labelled sequences, and store them."""
+    """Pack the live feed into labelled sequences, and store them.
+
+    Per product with events: `id, length_orig, length, truncated, tokens, dt, hour, mask, path_id, response`.
+    """
     settings = Settings(lake_dir=output_folder(spark, out_dir, "feed_sequences"), max_length=max_length)
     return feed.store_feed_sequences(load(spark, data_dir, FEED), load(spark, data_dir, VERDICTS), settings)
 
@@ -77,7 +99,11 @@ def pack_event_log(
 def refresh_sequences(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_off_tick: int = REFRESH_FROM_TICK
 ) -> DataFrame:
-    """Store the sequences as of a cut-off, merge in what arrived later, and tell what that did to each."""
+    """Store the sequences as of a cut-off, merge in what arrived later, and tell what that did to each.
+
+    Per product with events: `id, length_orig, length, truncated, tokens, dt, hour, mask, path_id, response,
+    outcome`. The outcome is `inserted`, `updated` or `kept`.
+    """
     settings = Settings(lake_dir=output_folder(spark, out_dir, "refreshed"), max_length=FEED_LENGTH)
     messages, verdicts = load(spark, data_dir, FEED), load(spark, data_dir, VERDICTS)
     feed.refresh_sequences(messages, verdicts, settings, before=cut_off_tick)
@@ -86,7 +112,11 @@ def refresh_sequences(
 
 
 def event_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store ranked and enriched events, and prove per station that none is lost or invented on the way."""
+    """Store ranked and enriched events, and prove per station that none is lost or invented on the way.
+
+    Per station: `line, station, wide_cells, long_events, enriched_events, balanced`. Each count comes from its own
+    table.
+    """
     settings = Settings(lake_dir=output_folder(spark, out_dir, "reconciliation"))
     date = load(spark, data_dir, DATE)
     ranked = settings.storage.write(events.rank_date_rows(date), settings.events_path)
@@ -98,7 +128,10 @@ def event_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def negative_deltas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Feed events whose time runs backwards when a product's events are ranked as they arrived."""
+    """Feed events whose time runs backwards when a product's events are ranked as they arrived.
+
+    Per such event: `event_id, id, arrival_rank, tick, prev_tick, delta_ticks`.
+    """
     settings = Settings(lake_dir=output_folder(spark, out_dir, "negative_deltas"))
     found = checks.backward_arrivals(load(spark, data_dir, FEED))
     violations = settings.storage.write(found, settings.lake_path("negative_deltas"))
@@ -107,12 +140,19 @@ def negative_deltas(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def sequence_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the date table's sequences, and check the stored table's size, truncation and arrays."""
+    """Store the date table's sequences, and check the stored table's size, truncation and arrays.
+
+    One row: `sequences, truncated, truncated_pct, avg_length_orig, wrong_length, wrong_mask`. The last two must be
+    0.
+    """
     settings = Settings(lake_dir=output_folder(spark, out_dir, "sequence_quality"))
     packed = pack_date_rows(load(spark, data_dir, DATE), settings.max_length)
     return checks.sequence_quality(settings.storage.write(packed, settings.sequences_path), settings.max_length)
 
 
 def truncation_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What sequence lengths of 32, 64, 128 and 256 would cut off, pad and make indistinguishable."""
+    """What sequence lengths of 32, 64, 128 and 256 would cut off, pad and make indistinguishable.
+
+    Per length: `max_length, sequences, truncated, events_dropped, padding_frac, distinct_paths`.
+    """
     return table_audit.truncation_sweep(load(spark, data_dir, DATE))

@@ -14,35 +14,51 @@ from tickline.streaming import landing, products, stations
 
 
 def stream_land_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land each message of the feed exactly once, with incomplete ones set aside."""
+    """Land each message of the feed exactly once, with incomplete ones set aside.
+
+    Per message of the event table and the quarantine: `event_id, id, line, station, tick, arrival_tick, status`.
+    The status is `accepted` or says what is lacking.
+    """
     settings = _settings(spark, out_dir, "landed")
     landing.land_events(load_stream(spark, data_dir, FEED), settings).awaitTermination()
     return landing.landed_messages(spark, settings)
 
 
 def stream_wide_to_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn wide date rows into ranked, enriched events as they arrive, ignoring rows that are sent again."""
+    """Turn wide date rows into ranked, enriched events as they arrive, ignoring rows that are sent again.
+
+    Per event: `id, line, station, tick, rank, dt_min, hour, dow, shift, is_jump`.
+    """
     settings = _settings(spark, out_dir, "streamed_events")
     landing.append_enriched_events(load_stream(spark, data_dir, DATE), settings).awaitTermination()
     return landing.enriched_table(spark, settings).read()
 
 
 def stream_product_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep every product's keys and present position up to date."""
+    """Keep every product's keys and present position up to date.
+
+    Per product: `id, line_key, station_first, station_last, n_events, last_tick, last_token`.
+    """
     settings = _settings(spark, out_dir, "live_keys")
     products.track_keys(load_stream(spark, data_dir, FEED), settings).awaitTermination()
     return products.key_table(spark, settings).read().drop("last_event", PERIOD)
 
 
 def stream_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each product's packed sequence current while its events come late, twice or out of order."""
+    """Keep each product's packed sequence current while its events come late, twice or out of order.
+
+    Per product: `id, length_orig, length, truncated, tokens, dt, hour, mask, path_id`.
+    """
     settings = _settings(spark, out_dir, "live_sequences")
     products.track_sequences(load_stream(spark, data_dir, FEED), settings).awaitTermination()
     return products.sequence_table(spark, settings).read().select(*SEQUENCE_COLUMNS)
 
 
 def stream_stalled_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep an alert for each product without a verdict that has been silent for a day."""
+    """Keep an alert for each product without a verdict that has been silent for a day.
+
+    Per open alert: `id, line, station, last_tick, silent_min`. A later event or a verdict withdraws it.
+    """
     settings = _settings(spark, out_dir, "stalls")
     feed, verdicts = load_stream(spark, data_dir, FEED), load_stream(spark, data_dir, VERDICTS)
     products.track_stalls(feed, verdicts, settings).awaitTermination()
@@ -50,14 +66,21 @@ def stream_stalled_products(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def stream_shift_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep counts of events and products per station and eight-hour shift."""
+    """Keep counts of events and products per station and eight-hour shift.
+
+    Per station and shift: `line, station, shift_start, shift, n_events, products`. A late event is added to the
+    shift in which it happened.
+    """
     settings = _settings(spark, out_dir, "shift_load")
     stations.track_shift_load(load_stream(spark, data_dir, FEED), settings).awaitTermination()
     return stations.shift_table(spark, settings).read().drop(PERIOD)
 
 
 def stream_station_yield(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Join the event and verdict feeds into a running failure rate per station."""
+    """Join the event and verdict feeds into a running failure rate per station.
+
+    Per station: `line, station, products, labelled, failed, failure_rate`.
+    """
     settings = _settings(spark, out_dir, "station_yield")
     feed, verdicts = load_stream(spark, data_dir, FEED), load_stream(spark, data_dir, VERDICTS)
     stations.track_yield(feed, verdicts, settings).awaitTermination()
