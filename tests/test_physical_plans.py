@@ -1,20 +1,24 @@
 """The plans that matter at scale: few scans and shuffles, pruned reads, and hot keys spread or cut early."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_folder, final_plan
+from tickline.analytics import failures
+from tickline.operators.corrections import corrected_rows
 from tickline.operators.events import fold_dates, melt_events, rank_date_rows
 from tickline.operators.features import enrich_feed, enrich_ranked
 from tickline.operators.feed import feed_events, moves
 from tickline.operators.joins import look_up
 from tickline.operators.labels import with_labels
+from tickline.operators.measurements import Measurements
 from tickline.operators.missing import fill_categorical, null_map
 from tickline.operators.packing import event_heads, pack_date_rows
 from tickline.sources.lake import PARQUET
-from tickline.sources.tables import CATEGORICAL, DATE, FEED, NUMERIC, load
+from tickline.sources.tables import CATEGORICAL, CORRECTIONS, DATE, FEED, NUMERIC, load
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +91,20 @@ def test_looking_up_an_aggregate_splits_a_hot_key(skewed, how):
     assert "skew=true" in final_plan(look_up(skewed, skewed.groupBy("key").agg(F.min("id")), "key", how))
 
 
+def test_folded_and_melted_tables_are_not_broadcast_however_small_they_look(spark, odd_plant):
+    date, numeric, corrections = (load(spark, odd_plant, name) for name in (DATE, NUMERIC, CORRECTIONS))
+    with mock.patch.object(failures, "connected_components", wraps=failures.connected_components) as components:
+        failures.outbreaks(date, numeric)
+    joined = [
+        corrected_rows(fold_dates(date), corrections.dropna()).rows,
+        Measurements.of(numeric).dated_cells(date),
+        failures.previous_failures(date, numeric),
+        failures.suspects(date, numeric),
+        *components.call_args.args,
+    ]
+    assert ["BroadcastExchange" in final_plan(rows) for rows in joined] == [False] * 5
+
+
 def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(skewed, tmp_path):
     PARQUET.write(skewed.where("key < 0 OR id < 100"), str(tmp_path / "t"), ["key"])
     assert len(list(tmp_path.glob("t/key=-1/part-*"))) > 1

@@ -15,7 +15,7 @@ from tickline.functions.clock import DAY, PLANT_CLOCK, Clock, shift_name
 from tickline.functions.stations import route_text
 from tickline.operators.components import connected_components
 from tickline.operators.events import EVENT_ORDER, first_ticks, fold_dates, melt_events, station_passes, visited_tokens
-from tickline.operators.joins import look_up
+from tickline.operators.joins import look_up, never_broadcast
 from tickline.operators.labels import FAILED, with_labels
 from tickline.operators.missing import FILL_WORD
 from tickline.operators.series import fill_gaps
@@ -100,7 +100,7 @@ def previous_failures(date: DataFrame, labels: DataFrame, clock: Clock = PLANT_C
         clock.minutes(F.col("tick") - last_failure).alias("gap_min"),
         (failures[0] - failures[1]).alias("failures_24h"),
     )
-    return look_up(passes, history, list(EVENT_ORDER)).select(
+    return look_up(never_broadcast(passes), history, list(EVENT_ORDER)).select(
         "id", "line", "station", "tick", "prev_failed_id", "gap_min", "failures_24h"
     )
 
@@ -127,7 +127,7 @@ def suspects(
         .withColumn("excess", F.try_divide(failed - labelled * usual, F.sqrt(labelled * usual * (1 - usual))))
         .where((failed >= min_failed) & (F.col("excess") > sigmas))
     )
-    not_failed = passes.where(~F.col("response").eqNullSafe(FAILED))
+    not_failed = never_broadcast(passes.where(~F.col("response").eqNullSafe(FAILED)))
     return look_up(not_failed, bad_shifts, shift, "inner").select("id", "response", *shift, labelled, failed, "excess")
 
 
@@ -163,7 +163,7 @@ def outbreaks(date: DataFrame, labels: DataFrame) -> DataFrame:
     moments = melt_events(folded.with_rows(failed))
     # Tying each product to the lowest id of its moment connects the same products as all pairs would.
     lowest = moments.groupBy(*EVENT_ORDER).agg(F.min("id").alias("lowest"))
-    roots = connected_components(look_up(moments, lowest, list(EVENT_ORDER), "inner").select("id", "lowest"))
+    roots = connected_components(look_up(never_broadcast(moments), lowest, list(EVENT_ORDER)).select("id", "lowest"))
     members = (
         failed.select("id", F.array_min("cells").alias("first_tick"), F.array_max("cells").alias("last_tick"))
         .dropna()

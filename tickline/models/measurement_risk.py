@@ -13,6 +13,7 @@ from tickline.models.evaluation import is_held_out
 from tickline.models.scaling import Scaling
 from tickline.models.scorecard import Scorecard
 from tickline.operators.events import first_ticks
+from tickline.operators.joins import never_broadcast
 from tickline.operators.measurements import Measurements
 from tickline.operators.wide import Folded
 from tickline.sources.workspace import materialize
@@ -33,8 +34,10 @@ class Products:
     def of(cls, numeric: DataFrame, categorical: DataFrame, date: DataFrame) -> "Products":
         measurements, codes = Measurements.of(numeric), Folded.of(categorical).once_per_id()
         ticks, stations = first_ticks(date)
-        rows = measurements.products.join(codes.rows.selectExpr("id", "cells AS codes"), "id", "left")
-        return cls(Measurements(materialize(rows.join(ticks, "id", "left")), measurements.names), codes.names, stations)
+        rows = measurements.products
+        for arrays in (codes.rows.selectExpr("id", "cells AS codes"), ticks):
+            rows = rows.join(never_broadcast(arrays), "id", "left")
+        return cls(Measurements(materialize(rows), measurements.names), codes.names, stations)
 
     def examples(self, scaling: Scaling, clock: Clock = PLANT_CLOCK) -> DataFrame:
         """Standardised readings and the cycle time as numbers; stations, shifts, days, gaps and codes as terms."""

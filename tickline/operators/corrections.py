@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickline.functions.expressions import constant_array
+from tickline.operators.joins import never_broadcast
 from tickline.operators.wide import Folded
 
 
@@ -32,4 +33,4 @@ def corrected_rows(date: Folded, valid_corrections: DataFrame) -> Folded:
         return F.when(F.map_contains_key("patch", name), F.col("patch")[name]).otherwise(tick)
 
     cells = F.zip_with(constant_array(date.names, "string"), F.coalesce("cells", F.array()), patched)
-    return date.with_rows(patches.join(date.rows, "id", "left").select("id", cells.alias("cells")))
+    return date.with_rows(patches.join(never_broadcast(date.rows), "id", "left").select("id", cells.alias("cells")))

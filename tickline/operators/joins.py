@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds much of a table."""
+"""Joins that stay balanced when one key holds much of a table, and that broadcast only what is really small."""
 
 from pyspark.sql import DataFrame
 
@@ -12,3 +12,12 @@ def look_up(rows: DataFrame, summary: DataFrame, key: str | list[str], how: str
     next step groups by the same key; in that case aggregate first.
     """
     return rows.join(summary.hint("rebalance"), key, how)
+
+
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """Make the join that this side goes into a sort-merge join, so that neither side is broadcast.
+
+    Spark sizes an array as one element and an exploded table as its input. Folded and melted tables therefore
+    look hundreds of times smaller than they are, and adaptive execution doesn't always take a broadcast back.
+    """
+    return side.hint("merge")

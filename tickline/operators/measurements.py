@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickline.functions.expressions import constant_array, is_finite
 from tickline.functions.stations import Station, station_of
 from tickline.operators.events import first_ticks
+from tickline.operators.joins import never_broadcast
 from tickline.operators.wide import Folded
 from tickline.sources.tables import small_table
 
@@ -39,7 +40,7 @@ class Measurements:
     def dated_cells(self, date: DataFrame) -> DataFrame:
         """`id, sensor, reading, tick`: the product's earliest tick at the sensor's station, null if it has none."""
         ticks, stations = first_ticks(date)
-        dated = Measurements(self.products.join(ticks, "id", "left"), self.names)
+        dated = Measurements(self.products.join(never_broadcast(ticks), "id", "left"), self.names)
         tick = F.get("first_ticks", self.station_positions(stations)[F.col("sensor")])
         return dated.cells().select("id", "sensor", "reading", tick.alias("tick"))
 
