@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import plant
-from tests.support import assert_matches_sql, assert_same_rows, stopping_at
+from tests.support import assert_matches_sql, assert_same_rows, data_files, stopping_at
 from tickline.plans.ingest import QUARANTINE, ingest, read_lake
 from tickline.queries import streams, streams_sql
 from tickline.sources.files import Files
@@ -85,3 +85,16 @@ def test_files_in_any_order_give_the_batch_ingests_lake(spark, settings, tmp_pat
         assert_same_rows(streamed.select([f"`{name}`" for name in expected.columns]), expected)
     quarantines = [spark.read.parquet(lake.lake_path(QUARANTINE)).drop("batch") for lake in (settings, at_once)]
     assert_same_rows(*quarantines)
+
+
+def test_a_delivery_rewrites_only_the_batches_that_hold_its_products(spark, settings):
+    def stored_after(number: int, line: str) -> set[Path]:
+        Path(settings.raw_dir).mkdir(exist_ok=True)
+        Path(settings.raw_dir, f"train_date_{number}.csv").write_text(f"Id,L0_S1_D1\n{line}\n")
+        ingest_arrivals(spark, settings).awaitTermination()
+        return data_files(settings.lake_path(DATE))
+
+    first = stored_after(0, "1,10")
+    assert first < stored_after(1, "2,20")
+    assert first < stored_after(2, "2,30")
+    assert_same_rows(read_lake(spark, settings)[DATE].select("id", "n_events"), [(1, 1), (2, 2), (2, 2)])

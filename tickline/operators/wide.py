@@ -33,10 +33,10 @@ class Folded:
     names: list[str]
 
     @classmethod
-    def of(cls, table: DataFrame) -> "Folded":
-        """Fold a table's cell columns, which Spark casts to their common type."""
-        names = cell_columns(table)
-        others = [name for name in table.columns if name in _OTHER_COLUMNS]
+    def of(cls, table: DataFrame, *aside: str) -> "Folded":
+        """Fold a table's cell columns, but for any that are set aside. Spark casts them to their common type."""
+        names = [name for name in cell_columns(table) if name not in aside]
+        others = [name for name in table.columns if name in (*_OTHER_COLUMNS, *aside)]
         return cls(table.selectExpr(*others, f"array({', '.join(map(quoted, names))}) AS cells"), names)
 
     @property

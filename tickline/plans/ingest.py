@@ -13,8 +13,8 @@ from tickline.operators.missing import fill_categorical, filled_cells, null_map
 from tickline.operators.wide import KEY_COLUMNS, Folded
 from tickline.parallel import side_by_side
 from tickline.sources.exports import Export, find_exports
-from tickline.sources.files import join
-from tickline.sources.lake import LAKE_PARTITIONS, clustered
+from tickline.sources.files import Files, join
+from tickline.sources.lake import LAKE_PARTITIONS, MissingInputs, clustered
 from tickline.sources.reports import Figures, record_run, report, write_null_map
 from tickline.sources.tables import CATEGORICAL, DATASETS, DATE
 from tickline.sources.workspace import materialize
@@ -22,6 +22,9 @@ from tickline.sources.workspace import materialize
 KEYS = "product_keys"
 QUARANTINE = "quarantine/rows_without_id"
 
+# In a lake that a stream keeps, each partition has a subfolder for every batch that brought rows for it.
+INGEST_BATCH = "ingest_batch"
+
 
 def ingest(spark: SparkSession, settings: Settings) -> Figures:
     """Overwrite the lake from all files under `raw_dir`. Rows without Id are quarantined; repeats stay."""
@@ -77,7 +80,12 @@ def write_lake(
 
 
 def read_lake(spark: SparkSession, settings: Settings) -> dict[str, DataFrame]:
-    return {dataset: settings.storage.read(spark, settings.lake_path(dataset)) for dataset in DATASETS}
+    """The keyed tables by name. A lake that a stream keeps lacks those of which no file has come yet."""
+    paths = {dataset: settings.lake_path(dataset) for dataset in DATASETS}
+    present = {dataset: path for dataset, path in paths.items() if Files(spark).exists(path)}
+    if not present:
+        raise MissingInputs(f"No lake table under {settings.lake_dir}")
+    return {dataset: settings.storage.read(spark, path).drop(INGEST_BATCH) for dataset, path in present.items()}
 
 
 def lake_inventory(spark: SparkSession, settings: Settings) -> DataFrame:

@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Sparse rows compress so well that a small shuffle block is still a lot of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # The same goes for files. By default a lake's few large ones would be read by one task, its small ones by many.
+    "spark.sql.files.openCostInBytes": "256k",
     # Wide projections are slow to compile. Keep them, and share them between the session and its streams.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -1,8 +1,13 @@
-"""Ingest as a stream: CSV files go into the keyed lake tables as they turn up, in any order."""
+"""Ingest as a stream: CSV files go into the keyed lake tables as they turn up, in any order.
+
+Every delivery has rows for nearly all of the lake's partitions. So that it needn't rewrite them, each batch has
+a subfolder of its own in them. Earlier subfolders are touched only where they hold a product that comes again.
+"""
 
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickline.config import Settings
@@ -11,7 +16,7 @@ from tickline.operators.keys import merge_keys, pooled_keys, with_keys
 from tickline.operators.missing import fill_categorical
 from tickline.operators.wide import KEY_COLUMNS, Folded, cell_columns
 from tickline.parallel import side_by_side
-from tickline.plans.ingest import KEYS, QUARANTINE, rows_without_id
+from tickline.plans.ingest import INGEST_BATCH, KEYS, QUARANTINE, rows_without_id
 from tickline.sources.exports import LISTING_OPTIONS, Export, listed_exports
 from tickline.sources.keyed_table import KeyedTable
 from tickline.sources.lake import LAKE_PARTITIONS
@@ -66,10 +71,13 @@ def _updated_keys(spark: SparkSession, settings: Settings, date: Folded | None,
 
 def _upsert(settings: Settings, dataset: str, arrived: Folded | None, keys: DataFrame, number: int) -> None:
     """Add a dataset's new rows, and store again the rows whose keys this batch has changed."""
-    table = KeyedTable(keys.sparkSession, settings.lake_path(dataset), ["id"], LAKE_PARTITIONS, settings.storage)
-    parts = [] if arrived is None else [arrived]
+    partitions = [*LAKE_PARTITIONS, INGEST_BATCH]
+    table = KeyedTable(keys.sparkSession, settings.lake_path(dataset), ["id"], partitions, settings.storage)
+    batch = F.lit(number).cast("long")
+    parts = [] if arrived is None else [arrived.with_rows(arrived.rows.withColumn(INGEST_BATCH, batch))]
     if table.exists:
-        parts.insert(0, Folded.of(_affected_rows(table, arrived, keys.where(f"batch = {number}")).drop(*KEY_COLUMNS)))
+        affected = _affected_rows(table, arrived, keys.where(f"batch = {number}"))
+        parts.insert(0, Folded.of(affected.drop(*KEY_COLUMNS), INGEST_BATCH))
     if parts:
         keyed = (part.with_rows(with_keys(part.rows, keys)).unfold() for part in parts)
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), keyed)
