@@ -86,6 +86,23 @@ def test_a_restart_redoes_only_what_is_unfinished_or_out_of_date(spark, settings
     assert run_stages(spark, settings)["pack"].items() >= {"sequences": 5, "colliding_stations": [[0, 1000]]}.items()
 
 
+def test_a_table_whose_write_never_finished_is_neither_read_nor_kept(spark, settings):
+    run_stages(spark, settings, ["events"])
+    # This is how another writer leaves the folder if it is stopped while it commits its files.
+    Path(settings.events_path, "_SUCCESS").unlink()
+    unfinished = data_files(settings.events_path)
+    with pytest.raises(MissingInputs, match="missing or unfinished.*events_long"):
+        sequences.enrich_events(spark, settings)
+    run_stages(spark, settings, ["events"])
+    assert not data_files(settings.events_path) & unfinished
+
+
+def test_features_refuse_events_that_were_built_in_another_unit(spark, settings):
+    run_stages(spark, replace(settings, decimal_ticks=True), ["events"])
+    with pytest.raises(MissingInputs, match="features has decimal_ticks=False, but events ran with True"):
+        run_stages(spark, settings, ["features"])
+
+
 def test_decimal_ticks_keep_minutes_right(spark, settings):
     run_stages(spark, replace(settings, decimal_ticks=True), ["events", "features"])
     first_two = spark.read.parquet(settings.enriched_path).where("id = 2 AND rank <= 2").select("tick", "dt_min")
@@ -103,9 +120,10 @@ def test_exports_without_labels_are_packed_and_token_collisions_are_a_warning(sp
     assert "colliding_stations=[[0, 1002]]" in warning
 
 
-def test_corrupt_input_files_are_skipped_only_on_request(spark, settings):
+@pytest.mark.parametrize("name", ["a-part.parquet", "part-zz.parquet"], ids=["first file", "last file"])
+def test_corrupt_input_files_are_skipped_only_on_request(spark, settings, name):
     run_stages(spark, settings, ["events"])
-    Path(settings.events_path, "part-zz.parquet").write_bytes(b"made-up damage")
+    Path(settings.events_path, name).write_bytes(b"made-up damage")
     with pytest.raises(Py4JJavaError):
         sequences.enrich_events(spark, settings)
     assert sequences.enrich_events(spark, replace(settings, skip_corrupt_files=True))["destination_rows"] == 11

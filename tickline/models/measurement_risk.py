@@ -1,6 +1,5 @@
 """The chance of failure from a product's readings, codes and station times."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -54,19 +53,18 @@ class Products:
                 F.concat(F.lit("day:"), at["place"], F.lit("="), clock.day_index(at["tick"]).cast("string")),
             )
 
-        def is_gap(cell: Column) -> Column:
-            return F.get(ticks, cell["at"]).isNotNull() & (cell["cells"].isNull() | ~is_finite(cell["cells"]))
-
-        sensors = [F.col("cells"), self.measurements.station_positions(self.stations).alias("at")]
-        gaps = _named_where(sensors, [f"missing:{name}" for name in scaling.names], is_gap)
-        codes = [F.coalesce("codes", F.array()).alias("code")]
-        code_names = [f"code:{name}=" for name in self.code_names]
-        coded = _named_where(codes, code_names, lambda cell: cell["code"].isNotNull())
-        terms = F.concat(
-            F.flatten(F.transform(passes, about_pass)),
-            gaps["name"],
-            F.transform(coded, lambda cell: F.concat(cell["name"], cell["code"])),
+        def about_gap(cell: Column, sensor: Column) -> Column:
+            passed = F.get(ticks, sensor["at"]).isNotNull()
+            return F.when(passed & (cell.isNull() | ~is_finite(cell)), sensor["term"])
+
+        sensors = F.arrays_zip(
+            self.measurements.station_positions(self.stations).alias("at"),
+            constant_array((f"missing:{name}" for name in scaling.names), "string").alias("term"),
         )
+        prefixes = constant_array((f"code:{name}=" for name in self.code_names), "string")
+        codes = F.zip_with(prefixes, F.coalesce("codes", F.array()), lambda prefix, code: F.concat(prefix, code))
+        gaps = F.zip_with("cells", sensors, about_gap)
+        terms = F.array_compact(F.concat(F.flatten(F.transform(passes, about_pass)), gaps, codes))
         cycle = F.log1p(F.zeroifnull(clock.minutes(F.array_max(ticks) - F.array_min(ticks))))
         numbers = F.array_append(scaling.standardized(limit=MAX_DEVIATION), cycle)
         described = self.measurements.products.withColumns({"numbers": numbers, "terms": terms})
@@ -91,8 +89,3 @@ def score(products: Products, folder: str) -> DataFrame:
     spark = products.measurements.products.sparkSession
     examples = products.examples(Scaling.load(spark, folder))
     return Scorecard.load(spark, folder).with_score(examples).select("id", "score")
-
-
-def _named_where(arrays: list[Column], names: list[str], keep: Callable[[Column], Column]) -> Column:
-    """The positions of parallel arrays that pass a test, as structs that also have the position's `name`."""
-    return F.filter(F.arrays_zip(*arrays, constant_array(names, "string").alias("name")), keep)

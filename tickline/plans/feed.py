@@ -72,14 +72,18 @@ def refresh_sequences(feed: DataFrame, verdicts: DataFrame, settings: Settings,
     heads = event_heads(
         events.withColumns({"first_arrival": arrival, "last_arrival": arrival}), settings.max_length, *span
     )
-    judged = verdicts.where(is_new).groupBy("id").agg(F.max(arrival).alias("last_arrival"))
-    news = heads.unionByName(judged, allowMissingColumns=True)
     if since is not None:
-        touched = complete_messages(feed.where(is_new)).select("id").union(judged.select("id"))
-        news = news.union(table.rows_of(touched).select(news.columns))
-
-    merged = merge_heads(news, settings.max_length, *span).where(F.col("length_orig").isNotNull())
-    labelled = with_labels(merged, verdicts.where(arrival < before))
+        touched = complete_messages(feed.where(is_new)).select("id").union(verdicts.where(is_new).select("id"))
+        heads = merge_heads(heads.union(table.rows_of(touched).select(heads.columns)), settings.max_length, *span)
+
+    # A verdict may have come long before the product's first event, so the older ones count too.
+    labels = verdicts.where(arrival < before).groupBy("id")
+    labels = labels.agg(F.max("response").alias("response"), F.max(arrival).alias("last_verdict"))
+    labelled = (
+        heads.join(labels, "id", "left")
+        .withColumn("last_arrival", F.greatest("last_arrival", "last_verdict"))
+        .drop("last_verdict")
+    )
     sequences = with_sequence(labelled, settings.max_length, settings.clock)
     table.upsert(sequences.withColumn(PERIOD, settings.period(F.col("first_arrival"))), before)
     return table.read()

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -30,17 +31,24 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Stage:
+    """A job, the tables it writes, and what they depend on: settings, CSV datasets and earlier stages."""
+
     job: Callable[[SparkSession, Settings], Figures]
     outputs: Callable[[Settings], list[str]]
     settings: tuple[str, ...]
     datasets: tuple[str, ...] = ()
     after: tuple[str, ...] = ()
 
+    def own_settings(self, settings: Settings) -> dict[str, Any]:
+        return {name: getattr(settings, name) for name in self.settings}
+
 
 STAGES = {
     "ingest": Stage(ingest, lambda s: list(map(s.lake_path, DATASETS)), ("fill_word", "decimal_ticks"), DATASETS),
     "events": Stage(build_events, lambda s: [s.events_path], ("decimal_ticks",), (DATE,)),
-    "features": Stage(enrich_events, lambda s: [s.enriched_path], ("clock",), after=("events",)),
+    "features": Stage(
+        enrich_events, lambda s: [s.enriched_path], ("minutes_per_tick", "decimal_ticks"), after=("events",)
+    ),
     "pack": Stage(pack_sequences, lambda s: [s.sequences_path], ("max_length",), after=("ingest", "features")),
 }
 
@@ -56,7 +64,7 @@ def run_stages(
     if unknown := sorted(set(stages) - set(STAGES)):
         raise BadSettings(f"Unknown stages: {', '.join(unknown)}")
     chosen = [name for name in STAGES if name in stages]
-    markers = _Markers(Files(spark), settings)
+    markers = _Markers(spark, settings)
     exports = _check_inputs(spark, settings, chosen, markers)
 
     def run(*names: str) -> dict[str, Figures]:
@@ -68,17 +76,19 @@ def run_stages(
 
 @dataclass(frozen=True)
 class _Markers:
-    files: Files
+    spark: SparkSession
     settings: Settings
 
     def read(self, name: str) -> dict | None:
-        """A stage's marker, if the stage has finished and its tables are still there."""
-        marker = self.files.read_json(self._path(name))
+        """A stage's marker, if the stage has finished and its tables are still whole."""
+        marker = Files(self.spark).read_json(self._path(name))
         outputs = STAGES[name].outputs(self.settings)
-        return marker if marker and marker["outputs"] == outputs and all(map(self.files.exists, outputs)) else None
+        if not marker or marker["outputs"] != outputs:
+            return None
+        return marker if all(self.settings.storage.is_complete(self.spark, path) for path in outputs) else None
 
     def write(self, name: str, marker: dict | None) -> None:
-        self.files.write_json(self._path(name), marker)
+        Files(self.spark).write_json(self._path(name), marker)
 
     def _path(self, name: str) -> str:
         return self.settings.lake_path(f"_stages/{name}.json")
@@ -93,7 +103,13 @@ def _run_stage(spark: SparkSession, name: str, exports: list[ExportFile], marker
         return marker["checks"]
     markers.write(name, None)
     checks = stage.job(spark, settings)
-    marker = {"run": uuid.uuid4().hex, "made_from": made_from, "outputs": stage.outputs(settings), "checks": checks}
+    marker = {
+        "run": uuid.uuid4().hex,
+        "made_from": made_from,
+        "settings": stage.own_settings(settings),
+        "outputs": stage.outputs(settings),
+        "checks": checks,
+    }
     markers.write(name, marker)
     return checks
 
@@ -111,18 +127,32 @@ def _check_inputs(spark: SparkSession, settings: Settings, chosen: list[str], ma
             exports = find_exports(spark, settings.raw_dir, datasets)
         except MissingInputs as missing:
             problems.append(str(missing))
-    earlier = {before for name in chosen for before in STAGES[name].after} - set(chosen)
-    if settings.lake_dir and (unfinished := sorted(name for name in earlier if not markers.read(name))):
-        problems.append(f"Stages that must finish first: {', '.join(unfinished)}")
+    if settings.lake_dir:
+        problems += _problems_of_earlier_stages(chosen, markers)
     if problems:
         raise MissingInputs("; ".join(problems))
     return exports
 
 
+def _problems_of_earlier_stages(chosen: list[str], markers: _Markers) -> list[str]:
+    """Stages that the chosen ones build on must have finished, and agree with them on the settings that both use."""
+    unfinished, problems = set(), []
+    for name, before in ((name, before) for name in chosen for before in STAGES[name].after if before not in chosen):
+        if not (marker := markers.read(before)):
+            unfinished.add(before)
+            continue
+        problems += [
+            f"{name} has {setting}={value}, but {before} ran with {marker['settings'][setting]}"
+            for setting, value in STAGES[name].own_settings(markers.settings).items()
+            if marker["settings"].get(setting, value) != value
+        ]
+    return ([f"Stages that must finish first: {', '.join(sorted(unfinished))}"] if unfinished else []) + problems
+
+
 def _made_from(stage: Stage, settings: Settings, exports: list[ExportFile], markers: _Markers) -> str:
     sources = [
         [file for file in exports if file.dataset in stage.datasets],
-        [repr(getattr(settings, name)) for name in ("storage", *stage.settings)],
+        [repr(settings.storage), stage.own_settings(settings)],
         [markers.read(name)["run"] for name in stage.after],
     ]
     return hashlib.sha256(json.dumps(sources).encode()).hexdigest()

@@ -12,7 +12,6 @@ from tickline.operators.labels import with_labels
 from tickline.operators.packing import pack_enriched
 from tickline.parallel import side_by_side
 from tickline.sources.exports import Export, find_exports
-from tickline.sources.lake import require_tables
 from tickline.sources.reports import Figures, report
 from tickline.sources.tables import DATE, NUMERIC
 
@@ -35,7 +34,7 @@ def build_events(spark: SparkSession, settings: Settings) -> Figures:
 
 def enrich_events(spark: SparkSession, settings: Settings) -> Figures:
     """Overwrite `events_long_enriched` from `events_long`."""
-    require_tables(spark, settings.events_path)
+    settings.storage.require(spark, settings.events_path)
     events = settings.storage.read(spark, settings.events_path)
     enriched = settings.storage.write(enrich_ranked(events, settings.clock), settings.enriched_path)
     source_rows, (destination_rows, negative) = side_by_side(
@@ -49,7 +48,7 @@ def enrich_events(spark: SparkSession, settings: Settings) -> Figures:
 def pack_sequences(spark: SparkSession, settings: Settings) -> Figures:
     """Overwrite `sequences_T<max_length>` from the enriched events, with labels from the numeric lake table."""
     inputs = (settings.enriched_path, settings.lake_path(NUMERIC))
-    require_tables(spark, *inputs)
+    settings.storage.require(spark, *inputs)
     enriched, numeric = (settings.storage.read(spark, path) for path in inputs)
     if "response" not in numeric.columns:
         # Products that haven't been inspected yet are packed too, to be scored.

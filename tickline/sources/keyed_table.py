@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickline.operators.joins import look_up
 from tickline.sources.files import Files, join
@@ -54,7 +53,7 @@ class KeyedTable:
         state = self._state()
         if state is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        stored = self.storage.read(self.spark, self.path, StructType.fromJson(state["schema"]))
+        stored = self.storage.read(self.spark, self.path, state["schema"])
         if not state["pending"]:
             return stored
         return stored.where(~self._folder().isin(state["pending"])).unionByName(self._staged(state))
@@ -68,7 +67,7 @@ class KeyedTable:
         """Start the table afresh."""
         self._save_state(None)
         self.storage.write(rows, self.path, self.partition_by)
-        self._save_state({"version": version, "schema": rows.schema.jsonValue(), "pending": []})
+        self._save_state({"version": version, "schema": rows.schema.toDDL(), "pending": []})
 
     def upsert(self, rows: DataFrame, version: int | None = None, remove: DataFrame | None = None) -> None:
         """Put the rows in place of all stored rows with their keys, in whichever partition those lie.
@@ -104,7 +103,7 @@ class KeyedTable:
         neighbours = look_up(self._partitions(touched), keys, self.key, "anti")
         merged = neighbours.unionByName(changes, allowMissingColumns=True)
         staged = PARQUET.write(merged, join(self._journal, "partitions"))
-        self._save_state({"version": version, "schema": staged.schema.jsonValue(), "pending": sorted(touched)})
+        self._save_state({"version": version, "schema": staged.schema.toDDL(), "pending": sorted(touched)})
 
     def _partitions(self, folders: set[str]) -> DataFrame:
         return self.read().where(self._folder().isin(sorted(folders)))
@@ -113,7 +112,7 @@ class KeyedTable:
         return self._folders(look_up(self.read(), keys, self.key, "semi"))
 
     def _staged(self, state: dict) -> DataFrame:
-        return PARQUET.read(self.spark, join(self._journal, "partitions"), StructType.fromJson(state["schema"]))
+        return PARQUET.read(self.spark, join(self._journal, "partitions"), state["schema"])
 
     def _state(self) -> dict | None:
         return self._files.read_json(join(self._journal, "state.json"))

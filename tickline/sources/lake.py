@@ -11,6 +11,7 @@ from tickline.sources.files import Files, join
 LAKE_PARTITIONS = ("line_key", "station_last")
 
 _SCHEMA_FILE = "_schema.json"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class MissingInputs(FileNotFoundError):
@@ -36,23 +37,31 @@ class Storage:
         """Overwrite the partitions that the rows fall into, and leave the others."""
         self._save(rows, path, partition_by, rebalance, "dynamic")
 
-    def read(self, spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
         reader = spark.read.format(self.format).option("ignoreCorruptFiles", self.skip_corrupt_files)
         if self.format == "delta":
             # A Delta table keeps its schema in its log and refuses any other.
             return reader.load(path)
-        if schema is None and (stored := Files(spark).read_json(join(path, _SCHEMA_FILE))):
-            schema = StructType.fromJson(stored)
-        return reader.load(path, schema=schema)
+        # Without merging, Spark would look for the schema in one file only, which may be the corrupt one.
+        reader = reader.option("mergeSchema", self.skip_corrupt_files)
+        return reader.load(path, schema=schema or Files(spark).read_json(join(path, _SCHEMA_FILE)))
+
+    def is_complete(self, spark: SparkSession, path: str) -> bool:
+        """Whether a table is there and its last overwrite went through."""
+        return Files(spark).exists(join(path, "_delta_log" if self.format == "delta" else "_SUCCESS"))
+
+    def require(self, spark: SparkSession, *paths: str) -> None:
+        if missing := [path for path in paths if not self.is_complete(spark, path)]:
+            raise MissingInputs(f"Input tables are missing or unfinished: {', '.join(missing)}")
 
     def _save(self, rows: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool, overwrite: str) -> None:
         if partition_by and rebalance:
             rows = clustered(rows, partition_by)
-        options = {"compression": self.codec, "partitionOverwriteMode": overwrite}
+        options = {"compression": self.codec, "partitionOverwriteMode": overwrite, _MARK_SUCCESS: True}
         rows.write.save(path, self.format, "overwrite", list(partition_by) or None, **options)
         if partition_by:
             # Folder names carry no types, and an empty partitioned table has no data file at all.
-            Files(rows.sparkSession).write_json(join(path, _SCHEMA_FILE), rows.schema.jsonValue())
+            Files(rows.sparkSession).write_json(join(path, _SCHEMA_FILE), rows.schema.toDDL())
 
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -61,9 +70,3 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 PARQUET = Storage()
-
-
-def require_tables(spark: SparkSession, *paths: str) -> None:
-    files = Files(spark)
-    if missing := [path for path in paths if not files.exists(path)]:
-        raise MissingInputs(f"Input tables not found: {', '.join(missing)}")
