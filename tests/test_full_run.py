@@ -40,7 +40,7 @@ def stored_sequences(spark, settings):
 def test_a_full_run_writes_tables_and_reports(spark, settings):
     checks = run_stages(spark, replace(settings, fill_word="?", tags={"site": "north"}))
     assert_same_rows(stored_sequences(spark, settings), SEQUENCES)
-    assert checks["events"] == {"wide_cells": 11, "events": 11, "any_falling_tick": False}
+    assert checks["events"] == {"wide_cells": 11, "unreadable_cells": 6, "events": 11, "any_falling_tick": False}
     assert checks["features"] == {"source_rows": 11, "destination_rows": 11, "any_negative_dt": False}
     assert checks["pack"].items() >= {"sequences": 4, "truncated_pct": 25.0, "wrong_length": 0}.items()
     ingested = {"rows_date": 9, "ids_total": 6, "ids_with_events": 4, "rows_quarantined": 7}
@@ -104,7 +104,8 @@ def test_features_refuse_events_that_were_built_in_another_unit(spark, settings)
 
 
 def test_decimal_ticks_keep_minutes_right(spark, settings):
-    run_stages(spark, replace(settings, decimal_ticks=True), ["events", "features"])
+    checks = run_stages(spark, replace(settings, decimal_ticks=True), ["events", "features"])
+    assert checks["events"].items() >= {"wide_cells": 14, "unreadable_cells": 3, "events": 14}.items()
     first_two = spark.read.parquet(settings.enriched_path).where("id = 2 AND rank <= 2").select("tick", "dt_min")
     assert_same_rows(first_two, [(-713, 0.0), (29, 44.52)])
 

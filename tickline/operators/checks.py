@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickline.functions.expressions import array_sum
-from tickline.functions.stations import DATE_NAME, TOKENS_PER_LINE, date_stations
+from tickline.functions.cells import parse_hundredths, parse_integer
+from tickline.functions.expressions import array_sum, constant_array
+from tickline.functions.stations import TOKENS_PER_LINE, date_stations
 from tickline.operators.events import EVENT_ORDER, fold_dates
 from tickline.operators.feed import complete_messages
 from tickline.operators.packing import SEQUENCE_ARRAYS
@@ -15,9 +16,9 @@ from tickline.operators.wide import Folded
 from tickline.sources.tables import small_table
 
 
-def cells_per_station(date: Folded, rule: str = DATE_NAME) -> DataFrame:
+def cells_per_station(date: Folded) -> DataFrame:
     """`line, station, wide_cells` for every station in a date table's names, from a count per column."""
-    stations = enumerate(date_stations(date.names, rule))
+    stations = enumerate(date_stations(date.names))
     columns = [(position, *station) for position, station in stations if station]
     counts = date.melt().groupBy("position").agg(F.count("cell").alias("wide_cells"))
     return (
@@ -28,6 +29,18 @@ def cells_per_station(date: Folded, rule: str = DATE_NAME) -> DataFrame:
     )
 
 
+def count_date_cells(text: Folded, rule: str, decimal_ticks: bool = False) -> DataFrame:
+    """One row about a date table's raw text: the `wide_cells` that hold a tick, and the `unreadable_cells`.
+
+    Counting only after typing would hide the latter, which are all cells if an export's dates have decimals.
+    """
+    cell = F.col("cell")
+    follows_rule = constant_array(map(bool, date_stations(text.names, rule)), "boolean")[F.col("position")]
+    ticks = F.count(parse_hundredths(cell) if decimal_ticks else parse_integer(cell))
+    cells = text.melt().where(cell.isNotNull() & follows_rule)
+    return cells.agg(ticks.alias("wide_cells"), (F.count("*") - ticks).alias("unreadable_cells"))
+
+
 def reconcile_events(date: DataFrame, event_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per station, the date table's `wide_cells` beside each named table's rows, and whether all are `balanced`."""
     counts = cells_per_station(fold_dates(date))

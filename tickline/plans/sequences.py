@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickline.config import Settings
 from tickline.functions.stations import STRICT_DATE_NAME
-from tickline.operators.checks import cells_per_station, colliding_stations, falling_ticks, sequence_quality
+from tickline.operators.checks import colliding_stations, count_date_cells, falling_ticks, sequence_quality
 from tickline.operators.events import melt_events, rank_events
 from tickline.operators.features import enrich_ranked
 from tickline.operators.labels import with_labels
@@ -20,16 +20,17 @@ def build_events(spark: SparkSession, settings: Settings) -> Figures:
     """Overwrite `events_long` from the date files under `raw_dir`. Only strictly named columns give events."""
     settings.require("raw_dir", "lake_dir")
     files = find_exports(spark, settings.raw_dir, [DATE])
-    date = Export.open(spark, files, DATE, settings.skip_corrupt_files).folded(settings.decimal_ticks)
-    unranked = melt_events(date, STRICT_DATE_NAME)
-    events, (wide_cells,) = side_by_side(
+    export = Export.open(spark, files, DATE, settings.skip_corrupt_files)
+    unranked = melt_events(export.folded(settings.decimal_ticks), STRICT_DATE_NAME)
+    events, cells = side_by_side(
         spark,
         lambda: settings.storage.write(rank_events(unranked), settings.events_path),
-        cells_per_station(date, STRICT_DATE_NAME).agg(F.sum("wide_cells")).first,
+        lambda: count_date_cells(export.folded_text(), STRICT_DATE_NAME, settings.decimal_ticks).first(),
     )
     written, in_order = side_by_side(spark, events.count, falling_ticks(events).isEmpty)
-    figures = {"wide_cells": wide_cells, "events": written, "any_falling_tick": not in_order}
-    return report(spark, settings.reports_path, "events", figures, sound=in_order and written == wide_cells)
+    figures = cells.asDict() | {"events": written, "any_falling_tick": not in_order}
+    sound = in_order and written == cells.wide_cells and not cells.unreadable_cells
+    return report(spark, settings.reports_path, "events", figures, sound)
 
 
 def enrich_events(spark: SparkSession, settings: Settings) -> Figures:
