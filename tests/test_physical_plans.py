@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_folder, final_plan
+from tickline import parallel
 from tickline.analytics import failures
 from tickline.operators.corrections import corrected_rows
 from tickline.operators.events import fold_dates, melt_events, rank_date_rows
@@ -109,3 +110,10 @@ def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(skew
     PARQUET.write(skewed.where("key < 0 OR id < 100"), str(tmp_path / "t"), ["key"])
     assert len(list(tmp_path.glob("t/key=-1/part-*"))) > 1
     assert len(list(tmp_path.glob("t/key=3/part-*"))) == 1
+
+
+def test_only_a_small_single_file_is_spread_over_the_cores(spark, tmp_path, monkeypatch):
+    stored = PARQUET.write(spark.range(100).coalesce(1), str(tmp_path / "100% of a table"))
+    assert count("Exchange", final_plan(parallel.spread(stored, "id"))) == 1
+    monkeypatch.setattr(parallel, "_ROW_GROUP_BYTES", 10)
+    assert count("Exchange", final_plan(parallel.spread(stored, "id"))) == 0

@@ -80,6 +80,14 @@ def test_a_marker_survives_a_stop_inside_its_rename_and_a_cut_off_draft_counts_f
     assert Files(spark).read_json(str(tmp_path / "cut.json")) is None
 
 
+def test_markers_are_replaced_on_a_file_system_without_a_replacing_rename(spark, tmp_path):
+    files, path = Files(spark), str(tmp_path / "marker.json")
+    files._conf.unset("fs.AbstractFileSystem.file.impl")
+    for version in (1, 2):
+        files.write_json(path, {"version": version})
+        assert files.read_json(path) == {"version": version}
+
+
 @pytest.mark.parametrize("storage", [PARQUET, Storage("orc", "snappy")], ids=["parquet", "orc"])
 def test_overwrite_drops_old_partitions_and_keeps_key_types(spark, spark_conf, table, tmp_path, storage):
     spark_conf({"spark.sql.sources.partitionOverwriteMode": "dynamic"})

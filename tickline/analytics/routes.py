@@ -13,6 +13,7 @@ from tickline.operators.events import first_ticks, product_readings
 from tickline.operators.feed import route_steps
 from tickline.operators.packing import WIDE_LENGTH, date_heads, reading_tokens, tick_gaps
 from tickline.operators.subsequences import condense_routes, frequent_subsequences
+from tickline.parallel import in_few_tasks
 from tickline.sources.workspace import materialize
 
 PIECE_TOKENS = 4096
@@ -96,7 +97,7 @@ def dominant_paths(date: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     sketch = F.expr(f"approx_top_k(path_id, {math.ceil(2 / min_share)}, {math.ceil(20 / min_share)})")
     return (
-        product_paths(date)
+        in_few_tasks(product_paths(date))
         .agg(sketch.alias("commonest"), F.count("*").alias("all_products"))
         .select(F.inline("commonest").alias("path_id", "products"), "all_products")
         .where(F.col("products") >= 0.75 * min_share * F.col("all_products"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickline.functions.expressions import all_of, constant_array, div
+from tickline.parallel import shuffle_partitions
 
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 8192
@@ -47,8 +48,7 @@ class Timeline:
 
         The rows are counted and then sampled, so pass a stored table. It may still hold repeats and nulls.
         """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(slices or SLICES_PER_PARTITION * partitions, MAX_SLICES)
+        slices = min(slices or SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
         fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(rows.count(), 1))
         sample = sorted(map(tuple, rows.select(key, *order).sample(fraction, seed=0).dropna().collect()))
         step = max(SAMPLES_PER_SLICE, math.ceil(len(sample) / slices))
@@ -101,7 +101,7 @@ class Timeline:
         )
 
     def _without_crowds(self, rows: DataFrame) -> DataFrame:
-        """The key and order columns, with each crowd merged where it lies. The test may catch other rows too."""
+        """The key and order columns, with each crowd merged where it lies. The filter may catch other rows too."""
         rows = rows.select(self.key, *self.order)
         if not self.crowds:
             return rows

@@ -4,12 +4,18 @@ import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tickline.sources.files import Files
+
 T = TypeVar("T")
 
+# Parquet can be split only between row groups, which by default have this size.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one's last tasks don't leave the cluster idle."""
@@ -18,12 +24,28 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [future.result() for future in futures]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, before adaptive execution pools any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def tasks_for(spark: SparkSession, rows: int, at_least: int, at_most: int = 500_000) -> int:
     """The number of tasks for rows that are read many times: one per core, within limits on a task's rows."""
     return max(min(spark.sparkContext.defaultParallelism, rows // at_least), math.ceil(rows / at_most), 1)
 
 
+def in_few_tasks(rows: DataFrame, per_core: int = 4) -> DataFrame:
+    """Pool partitions, without a shuffle, for a step in which every task emits a large summary of fixed size.
+
+    The summaries to merge then grow with the cluster, not with the data.
+    """
+    return rows.coalesce(per_core * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Share out rows that are costly to process if they come from a single file, which may not be splittable."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_key) if len(rows.inputFiles()) == 1 else rows
+    """Share out rows that are costly to process if they come from one file that is too small to occupy all cores."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    too_small = len(files) == 1 and Files(spark).size(unquote(files[0])) < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores, unique_key) if too_small else rows

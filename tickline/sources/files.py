@@ -25,6 +25,10 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def size(self, path: str) -> int:
+        system, location = self._locate(path)
+        return system.getFileStatus(location).getLen()
+
     def qualified(self, path: str) -> str:
         """A path as listings spell it: absolute, with its scheme."""
         return self._locate(path)[1].toString()
@@ -77,7 +81,11 @@ class Files:
         return path
 
     def _publish_draft(self, path: str) -> None:
-        (_, draft), (_, location) = self._locate(_draft_of(path)), self._locate(path)
+        (system, draft), (_, location) = self._locate(_draft_of(path)), self._locate(path)
+        if self._conf.get(f"fs.AbstractFileSystem.{location.toUri().getScheme()}.impl") is None:
+            # Some object store connectors have no rename that replaces a file. There, an upload is atomic anyway.
+            self._hadoop.fs.FileUtil.copy(system, draft, system, location, False, True, self._conf)
+            return
         rename = self._hadoop.fs.Options.Rename
         overwrite = self._gateway.new_array(rename, 1)
         overwrite[0] = rename.OVERWRITE
