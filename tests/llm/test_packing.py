@@ -7,15 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, library_ids
 from tests.support import assert_same_rows, final_plan
-from tickline.llm.packing import (
-    Limits,
-    Piece,
-    chat_examples,
-    document_examples,
-    fill_sequences,
-    pack_examples,
-    unpack_segments,
-)
+from tickline.llm.packing import Limits, Packer, Piece, chat_examples, fill_sequences, unpack_segments
 
 EXAMPLES = "example_id long, ids array<int>, loss_mask array<boolean>"
 
@@ -44,7 +36,7 @@ def test_ids_and_masks_survive_cutting_and_packing(table):
     sizes = [*rng.integers(1, 12, 150), 32, 33, 500]
     rows = [(n, rng.integers(1, 99, size).tolist(), (rng.random(size) < 0.4).tolist()) for n, size in enumerate(sizes)]
     parts = defaultdict(list)
-    sequences = pack_examples(table(EXAMPLES, *rows), limits, pad_id=-1, pool_size=16).collect()
+    sequences = Packer(limits, pad_id=-1, pool_size=16).pack(table(EXAMPLES, *rows)).collect()
     for row in sequences:
         mask = [any(0 <= at - offset < length for offset, length in row.loss_spans) for at in range(32)]
         assert sum(mask) == row.n_loss_tokens <= 12 and len(row.segments) <= 4
@@ -61,7 +53,7 @@ def test_ids_and_masks_survive_cutting_and_packing(table):
 
 
 def test_odd_documents_are_packed_whole_without_a_shuffle(docs):
-    packed = pack_examples(document_examples(docs(*ODD_ROWS), end_id=1))
+    packed = Packer().pack_documents(docs(*ODD_ROWS), end_id=1)
     encoded = [(doc_id, [*ids, 1]) for (doc_id, _), ids in zip(ODD_ROWS, library_ids([text for _, text in ODD_ROWS]))]
     expected = [(id_, at, len(ids), ids[at : at + 2048]) for id_, ids in encoded for at in range(0, len(ids), 2048)]
     assert_same_rows(unpack_segments(packed).select("example_id", "start", "example_tokens", "ids"), expected)
@@ -70,14 +62,14 @@ def test_odd_documents_are_packed_whole_without_a_shuffle(docs):
 
 def test_odd_examples_and_powers_of_two(table):
     rows = [(1, None, None), (2, [], []), (3, [5, None, 6], [False]), (None, [7, 8], [None, False, True])]
-    (row,) = pack_examples(table(EXAMPLES, *rows).coalesce(1), Limits(10, 5, 10), pad_powers_of_two=False).collect()
+    (row,) = Packer(Limits(10, 5, 10), pad_powers_of_two=False).pack(table(EXAMPLES, *rows).coalesce(1)).collect()
     assert (sorted(row.input_ids), row.n_loss_tokens) == ([5, 6, 7, 8], 2)
-    assert pack_examples(table(EXAMPLES)).isEmpty()
+    assert Packer().pack(table(EXAMPLES)).isEmpty()
 
 
 def test_the_order_within_a_partition_does_not_matter(table):
     rows = [(n, [n] * (n % 7 + 1), None) for n in range(60)]
-    one, other = (pack_examples(table(EXAMPLES, *each).coalesce(1), Limits(16, 4, 16)) for each in (rows, rows[::-1]))
+    one, other = (Packer(Limits(16, 4, 16)).pack(table(EXAMPLES, *each).coalesce(1)) for each in (rows, rows[::-1]))
     assert one.collect() == other.collect()
 
 

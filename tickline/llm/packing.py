@@ -5,7 +5,8 @@ This is vector bin packing with the dot-product heuristic of Panigrahy et al., "
 room. Every task draws from a pool of bounded size that it keeps topping up, so packing needs no shuffle.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import islice
 from typing import NamedTuple
 
@@ -14,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickline.llm.text import lists_of, offsets_of, struct_of
-from tickline.llm.tokens import token_ids
+from tickline.llm.text import lists_of, offsets_of, struct_of, valid_text
+from tickline.llm.tokens import encode_batches, read_tokenizer, token_ids
 
 _SEQUENCES = (
     "input_ids array<int>, n_tokens int, n_loss_tokens int, loss_spans array<struct<offset: int, length: int>>, "
@@ -44,11 +45,6 @@ class Piece(NamedTuple):
         return len(self.ids), 1, np.count_nonzero(self.bears_loss)
 
 
-def document_examples(docs: DataFrame, end_id: int, tokenizer_file: str | None = None) -> DataFrame:
-    """Examples from `doc_id, text`, in which every token bears loss. A null text is empty."""
-    return docs.select(F.col("doc_id").alias("example_id"), token_ids("text", end_id, tokenizer_file).alias("ids"))
-
-
 def chat_examples(
     turns: DataFrame, end_id: int, tokenizer_file: str | None = None, learned_role: str = "assistant"
 ) -> DataFrame:
@@ -65,39 +61,48 @@ def chat_examples(
     return chats.select("example_id", F.flatten("turns.ids").alias("ids"), F.flatten(masks).alias("loss_mask"))
 
 
-def pack_examples(
-    examples: DataFrame,
-    limits: Limits = Limits(),
-    pad_id: int = 0,
-    pad_powers_of_two: bool = True,
-    pool_size: int = 2048,
-) -> DataFrame:
-    """Sequences from `example_id, ids` and, unless all tokens bear loss, a boolean array `loss_mask`.
-
-    Returns `sequence_id, input_ids, n_tokens, n_loss_tokens, loss_spans, segments`. Each segment tells which part of
-    which example lies at which offset. An example is cut only if it exceeds a limit by itself, and each of its ids
-    lands in exactly one segment. Every row is packed, so a repeated example is trained on again; one without ids
-    leaves no trace. Where a mask is null or too short, tokens bear loss.
+@dataclass(frozen=True)
+class Packer:
+    """Turns examples into rows of `sequence_id, input_ids, n_tokens, n_loss_tokens, loss_spans, segments`.
 
-    `input_ids` is padded to the token limit, unless its length is a power of two and `pad_powers_of_two` is off.
-    Sequence ids are unique but not consecutive. The result depends on how the rows are partitioned, not on their
+    Each segment tells which part of which example lies at which offset. An example is cut only if it exceeds a limit
+    by itself, and each of its ids lands in exactly one segment. Every row is packed, so a repeated example is trained
+    on again. `input_ids` is padded to the token limit, unless its length is a power of two and `pad_powers_of_two` is
+    off. Sequence ids are unique but not consecutive. The result depends on how the rows are partitioned, not on their
     order, so a task that is run again yields the same sequences.
     """
-    if min(*limits, pool_size) < 1:
-        raise ValueError("Limits and pool size must be at least 1")
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for batch in batches for piece in _pieces(batch, limits))
-        filled = fill_sequences(pieces, limits, pool_size)
+    limits: Limits = Limits()
+    pad_id: int = 0
+    pad_powers_of_two: bool = True
+    pool_size: int = 2048
+
+    def __post_init__(self) -> None:
+        if min(*self.limits, self.pool_size) < 1:
+            raise ValueError("Limits and pool size must be at least 1")
+
+    def pack(self, examples: DataFrame) -> DataFrame:
+        """Pack `example_id, ids`, with a boolean array `loss_mask` unless all tokens bear loss.
+
+        Null ids are skipped, and an example without any leaves no trace. Tokens that a mask doesn't cover bear loss.
+        """
+        mask = F.col("loss_mask") if "loss_mask" in examples.columns else F.lit(None)
+        rows = examples.select(
+            F.col("example_id").cast("long"), F.col("ids").cast("array<int>"), mask.cast("array<boolean>").alias("mask")
+        )
+        return _per_partition(rows, self._pack)
+
+    def pack_documents(self, docs: DataFrame, end_id: int, tokenizer_file: str | None = None) -> DataFrame:
+        """Encode and pack `doc_id, text` in one step. Every token bears loss, and a null text is just the end id."""
+        definition = read_tokenizer(tokenizer_file)
+        rows = docs.select(F.col("doc_id").cast("long").alias("example_id"), valid_text("text").alias("text"))
+        return _per_partition(rows, lambda batches: self._pack(encode_batches(batches, definition, end_id)))
+
+    def _pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for batch in batches for piece in _pieces(batch, self.limits))
+        filled = fill_sequences(pieces, self.limits, self.pool_size)
         while sequences := list(islice(filled, _SEQUENCES_PER_BATCH)):
-            yield _assemble(sequences, limits.tokens, pad_id, pad_powers_of_two)
-
-    mask = F.col("loss_mask") if "loss_mask" in examples.columns else F.lit(None)
-    rows = examples.select(
-        F.col("example_id").cast("long"), F.col("ids").cast("array<int>"), mask.cast("array<boolean>").alias("mask")
-    )
-    mixed = rows.withColumn("place", F.xxhash64(*rows.columns)).sortWithinPartitions("place", "example_id")
-    return mixed.mapInArrow(pack, _SEQUENCES).select(F.monotonically_increasing_id().alias("sequence_id"), "*")
+            yield _assemble(sequences, self.limits.tokens, self.pad_id, self.pad_powers_of_two)
 
 
 def unpack_segments(sequences: DataFrame) -> DataFrame:
@@ -119,19 +124,28 @@ def fill_sequences(pieces: Iterable[Piece], limits: Limits, pool_size: int) -> I
             return
         # Sizes count as shares of their limit, and a limit weighs as much as the waiting pieces demand of it.
         weights = demands.sum(axis=1) / capacity**3
-        room, fitting, chosen = capacity, np.flatnonzero(demands[1]), []
-        while len(fitting):
-            slot = int(fitting[((weights * room) @ demands[:, fitting]).argmax()])
+        room, fits, chosen = capacity, demands[1] > 0, []
+        while len(chosen) < limits.segments:
+            slot = int(((weights * room) @ demands * fits).argmax())
+            if not fits[slot]:
+                break
             chosen.append(slot)
             room = room - demands[:, slot]
-            fitting = fitting[(demands[:, fitting] <= room[:, None]).all(axis=0) & (fitting != slot)]
+            fits &= (demands[0] <= room[0]) & (demands[2] <= room[2])
+            fits[slot] = False
         demands[:, chosen] = 0
         free += chosen
         yield [pool.pop(slot) for slot in chosen]
 
 
+def _per_partition(rows: DataFrame, pack: Callable) -> DataFrame:
+    mixed = rows.withColumn("place", F.xxhash64(*rows.columns)).sortWithinPartitions("place", "example_id")
+    return mixed.mapInArrow(pack, _SEQUENCES).select(F.monotonically_increasing_id().alias("sequence_id"), "*")
+
+
 def _pieces(batch: pa.RecordBatch, limits: Limits) -> Iterator[Piece]:
-    for example_id, tokens, mask in zip(batch["example_id"].to_pylist(), batch["ids"], batch["mask"], strict=True):
+    masks = batch["mask"] if "mask" in batch.column_names else pa.nulls(len(batch))
+    for example_id, tokens, mask in zip(batch["example_id"].to_pylist(), batch["ids"], masks, strict=True):
         if not tokens.is_valid:
             continue
         bears_loss = np.ones(len(tokens), bool)

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tickline.llm.language import LanguageFilters
 from tickline.llm.licenses import label_list, scan_licenses
 from tickline.llm.mixing import Mixer, cycling_weights
-from tickline.llm.packing import Limits, document_examples, pack_examples, unpack_segments
+from tickline.llm.packing import Limits, Packer, unpack_segments
 from tickline.llm.quality_model import QualityModel, labelled_sample
 from tickline.llm.rule_ledger import MINIMAL, PROSE_V2, RuleLedger
 from tickline.llm.simhash import near_duplicate_groups
-from tickline.llm.token_store import TokenStore
+from tickline.llm.token_store import Layout, TokenStore
 from tickline.llm.tokens import ids_crc32
 from tickline.llm.top_k import quantize, top_k_inner_products
 from tickline.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
@@ -48,8 +48,8 @@ def train_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 def training_sequences(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Documents, each ended by id 1, in sequences of 2,048 tokens."""
-    examples = document_examples(docs, end_id=1, tokenizer_file=tokenizer_file)
-    return pack_examples(examples, Limits(tokens=2048, segments=128, loss_tokens=2048), pad_powers_of_two=False)
+    packer = Packer(Limits(tokens=2048, segments=128, loss_tokens=2048), pad_powers_of_two=False)
+    return packer.pack_documents(docs, end_id=1, tokenizer_file=tokenizer_file)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +88,14 @@ def stored_tokens(
     return store.documents().select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Pack the documents into sequences, and list where each piece lies, with a checksum of the ids found there."""
-    return unpack_segments(training_sequences(load(spark, data_dir, "documents"), tokenizer_file)).select(
+def packed_pieces(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Write the documents as packed sequences, and list where each piece lies, with a checksum of its stored ids."""
+    path = output_folder(spark, out_dir, "sequences")
+    sequences = training_sequences(load(spark, data_dir, "documents"), tokenizer_file)
+    sequences.write.options(**Layout().options).parquet(path)
+    return unpack_segments(spark.read.parquet(path)).select(
         F.col("example_id").alias("doc_id"),
         "start",
         F.col("length").cast("long"),

@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from itertools import chain, pairwise
@@ -9,28 +10,41 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tickline.llm.text import column, cut, lists_of, offsets_of, slices, text_bytes, valid_text
+from tickline.llm.text import byte_class, column, cut, lists_of, offsets_of, slices, text_bytes, valid_text
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SLICE_BYTES = 12 << 20
-_CALL_BYTES = 1 << 18
+_SLICE_BYTES = 4 << 20
+_CALL_BYTES = 1 << 17
 _WORDS_PER_RUN = 128
+_REMEMBERED_BYTES = 32 << 20
 
+# Words are never cut at the characters that special tokens such as <|endoftext|> are written with.
+_SPACES, _MARKS = " \n", "!\"#$%&'()*,-./:;?"
+_SPACE, _PUNCTUATION, _ALPHANUMERIC = 1, 2, 3
+_KINDS = np.select(
+    [byte_class(chars.encode()) for chars in (_SPACES, _MARKS, string.ascii_letters + string.digits)],
+    [_SPACE, _PUNCTUATION, _ALPHANUMERIC],
+).astype(np.uint8)
 
-def token_ids(text: Column | str, end_id: int | None = None, tokenizer_file: str | None = None) -> Column:
-    """The ids of a whole text, without added special tokens, followed by `end_id`. A null text is empty.
 
-    The file defaults to the byte-level one in the folder `TOKENIZER_DIR`. It is read where the job is submitted and
-    travels with the tasks.
+def read_tokenizer(tokenizer_file: str | None = None) -> str:
+    """A tokenizer's definition, by default the byte-level one in the folder `TOKENIZER_DIR`.
+
+    It is read where the job is submitted and travels with the tasks.
     """
-    path = Path(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = path.read_text(encoding="utf-8")
+    return Path(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
+
+
+def token_ids(text: Column | str, end_id: int | None = None, tokenizer_file: str | None = None) -> Column:
+    """The ids of a whole text, without added special tokens, followed by `end_id`. A null text is empty."""
+    definition = read_tokenizer(tokenizer_file)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -41,6 +55,16 @@ def token_ids(text: Column | str, end_id: int | None = None, tokenizer_file: str
     return encode(valid_text(text))
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], definition: str, end_id: int | None) -> Iterator[pa.RecordBatch]:
+    """Put `ids` in place of a `valid_text` column named `text`, for tasks that go on with the ids in Python."""
+    encoder = Encoder(definition)
+    for batch in batches:
+        others = batch.drop_columns("text")
+        for texts in slices(batch["text"], _SLICE_BYTES):
+            yield others[: len(texts)].append_column("ids", encoder.encode(texts, end_id))
+            others = others[len(texts) :]
+
+
 def ids_crc32(ids: Column | str) -> Column:
     """The unsigned CRC-32 of an array of ids, written as little-endian 32-bit integers."""
 
@@ -53,7 +77,7 @@ def ids_crc32(ids: Column | str) -> Column:
 
 
 class Encoder:
-    """Gives the library's ids, but encodes each distinct word of a slice only once where that is the same."""
+    """Gives the library's ids. Where that comes to the same, it encodes words singly and remembers up to 32 MB."""
 
     def __init__(self, definition: str) -> None:
         # Spark already runs one task per core.
@@ -62,6 +86,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _bytes_per_token(json.loads(definition))
+        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.LargeStringArray, end_id: int | None = None) -> pa.ListArray:
         ids, offsets = self._whole(texts) if self._token_bytes is None else self._word_by_word(texts)
@@ -83,10 +108,19 @@ class Encoder:
         borders[text_offsets] = True
         word_offsets = np.flatnonzero(borders)
         words = cut(data, word_offsets).dictionary_encode()
-        encoded = self._distinct_words(words.dictionary).take(words.indices)
+        encoded = self._recall(words.dictionary).take(words.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
 
-    def _distinct_words(self, words: pa.LargeStringArray) -> pa.ListArray:
+    def _recall(self, words: pa.LargeStringArray) -> pa.ListArray:
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._word_ids, self._new_words(words.take(new))])
+        if self._words.nbytes + self._word_ids.nbytes < _REMEMBERED_BYTES:
+            self._words, self._word_ids = pa.concat_arrays([self._words, words.take(new)]), ids
+        return ids.take(places)
+
+    def _new_words(self, words: pa.LargeStringArray) -> pa.ListArray:
         """A call per word would cost more than it saves, so words are strung together wherever they can't merge."""
         data, offsets = text_bytes(words)
         breaks = ~_token_borders(data)[offsets]
@@ -96,15 +130,18 @@ class Encoder:
 
 
 def _token_borders(data: np.ndarray) -> np.ndarray:
-    """For each offset, whether a space starts there after a character that is certainly no white space.
+    """For each offset, whether the byte-level split pattern certainly ends a token there and sees nothing across it.
 
-    The byte-level split pattern ends a token at such a place, and looks neither back nor ahead across it.
+    That holds from a visible character to white space, from a letter or digit to punctuation, and after a single line
+    break between visible characters.
     """
-    visible = (data > 0x20) & (data < 0x7F)
-    # These lead bytes start the characters from U+00C0 to U+07FF.
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    kinds = _KINDS[data]
+    visible = kinds >= _PUNCTUATION
     borders = np.zeros(len(data) + 1, bool)
-    borders[1:-1] = visible[:-1] & (data[1:] == 0x20)
+    borders[2:-1] = visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
+    # These lead bytes start the characters from U+00C0 to U+07FF, none of which is white space.
+    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    borders[1:-1] |= visible[:-1] & (kinds[1:] == _SPACE) | (kinds[:-1] == _ALPHANUMERIC) & (kinds[1:] == _PUNCTUATION)
     return borders
 
 
@@ -117,7 +154,8 @@ def _bytes_per_token(definition: dict) -> np.ndarray | None:
         and model.get("type") == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and not any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
+        and not any(char in token["content"] for token in added for char in _SPACES + _MARKS)
     )
     if not plain:
         return None
