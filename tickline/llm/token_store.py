@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickline.llm.text import offsets_of
-from tickline.llm.tokens import token_ids
+from tickline.llm.text import offsets_of, valid_text
+from tickline.llm.tokens import encode_batches, read_tokenizer
 from tickline.sources.files import join
 
 _TOKENS = "doc_id long, shard int, ids array<int>, n_tokens long, shard_start long, shard_end long"
@@ -77,9 +77,10 @@ class TokenStore:
         keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text"), F.spark_partition_id())
         order = ("doc_id", "text_hash", "origin")
         in_order = keyed.toDF("doc_id", "text", *order[1:]).repartitionByRange(*order).sortWithinPartitions(*order)
-        ids = token_ids("text", end_id, tokenizer_file)
-        encoded = in_order.select("doc_id", F.spark_partition_id().alias("shard"), ids.alias("ids"))
-        encoded.mapInArrow(_with_positions, _TOKENS).write.options(**layout.options).parquet(join(path, "tokens"))
+        texts = in_order.select("doc_id", F.spark_partition_id().alias("shard"), valid_text("text").alias("text"))
+        definition = read_tokenizer(tokenizer_file)
+        rows = texts.mapInArrow(lambda batches: _with_positions(encode_batches(batches, definition, end_id)), _TOKENS)
+        rows.write.options(**layout.options).parquet(join(path, "tokens"))
 
         store = cls(docs.sparkSession, path)
         totals = F.count("*").alias("n_documents"), F.sum("n_tokens").alias("shard_tokens")
