@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickline.llm.text import lists_of, offsets_of, struct_of, valid_text
+from tickline.llm.text import limit_batches, lists_of, offsets_of, struct_of, valid_text
 from tickline.llm.tokens import encode_batches, read_tokenizer, token_ids
 
 _SEQUENCES = (
@@ -117,9 +117,12 @@ def fill_sequences(pieces: Iterable[Piece], limits: Limits, pool_size: int) -> I
     pool: dict[int, Piece] = {}
     demands, free = np.zeros((len(limits), pool_size)), list(range(pool_size - 1, -1, -1))
     while True:
-        for piece in islice(pieces, len(free)):
-            slot = free.pop()
-            pool[slot], demands[:, slot] = piece, piece.demand
+        while free and (piece := next(pieces, None)):
+            if len(piece.ids) == limits.tokens:
+                yield [piece]
+            else:
+                slot = free.pop()
+                pool[slot], demands[:, slot] = piece, piece.demand
         if not pool:
             return
         # Sizes count as shares of their limit, and a limit weighs as much as the waiting pieces demand of it.
@@ -139,6 +142,7 @@ def fill_sequences(pieces: Iterable[Piece], limits: Limits, pool_size: int) -> I
 
 
 def _per_partition(rows: DataFrame, pack: Callable) -> DataFrame:
+    limit_batches(rows.sparkSession)
     mixed = rows.withColumn("place", F.xxhash64(*rows.columns)).sortWithinPartitions("place", "example_id")
     return mixed.mapInArrow(pack, _SEQUENCES).select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 

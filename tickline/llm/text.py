@@ -5,12 +5,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _SLICE_BYTES = 1 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def byte_class(members: bytes) -> np.ndarray:
@@ -21,6 +22,15 @@ def byte_class(members: bytes) -> np.ndarray:
 WHITESPACE = byte_class(b" \t\n\v\f\r")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python workers 4 MB at a time instead of 64, unless the session has made its own choice.
+
+    Texts grow several times over as they are encoded, and both sides hold a batch while the next is under way.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 << 20)
+
+
 def column(name: Column | str) -> Column:
     return F.col(name) if isinstance(name, str) else name
 

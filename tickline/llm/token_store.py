@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickline.llm.text import offsets_of, valid_text
+from tickline.llm.text import limit_batches, offsets_of, valid_text
 from tickline.llm.tokens import encode_batches, read_tokenizer
 from tickline.sources.files import join
 
@@ -29,10 +29,13 @@ _ENCODINGS = {
 
 @dataclass(frozen=True)
 class Layout:
-    """`dictionary` suits text that uses a small part of the vocabulary, and `delta` ids that lie close together."""
+    """`dictionary` suits text that uses a small part of the vocabulary, and `delta` ids that lie close together.
+
+    Spark decodes thousands of rows at once, but never more than a row group, so its size bounds a reader's memory.
+    """
 
     encoding: str = "dictionary"
-    row_group_bytes: int = 16 << 20
+    row_group_bytes: int = 4 << 20
     page_bytes: int = 256 << 10
     page_rows: int = 128
     codec: str = "zstd"
@@ -73,6 +76,7 @@ class TokenStore:
         Every row is stored, repeated ones too. A null text is empty, null ids come first, and rows with one id are
         ordered by a hash of their text. Texts are shuffled before they are encoded, as they are smaller than their ids.
         """
+        limit_batches(docs.sparkSession)
         # The input partition comes last in the order only so that many copies of one row can be divided among files.
         keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text"), F.spark_partition_id())
         order = ("doc_id", "text_hash", "origin")

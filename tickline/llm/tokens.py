@@ -20,7 +20,7 @@ from tickline.llm.text import byte_class, column, cut, lists_of, offsets_of, sli
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 5 << 20
 _CALL_BYTES = 1 << 17
 _WORDS_PER_RUN = 128
 _REMEMBERED_BYTES = 32 << 20
@@ -63,6 +63,9 @@ def encode_batches(batches: Iterator[pa.RecordBatch], definition: str, end_id: i
         for texts in slices(batch["text"], _SLICE_BYTES):
             yield others[: len(texts)].append_column("ids", encoder.encode(texts, end_id))
             others = others[len(texts) :]
+    # The worker lives on, and would keep the memory while other workers run.
+    del encoder
+    pa.default_memory_pool().release_unused()
 
 
 def ids_crc32(ids: Column | str) -> Column:
@@ -112,7 +115,9 @@ class Encoder:
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
 
     def _recall(self, words: pa.LargeStringArray) -> pa.ListArray:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # The hash table is built from the slice's words, which are the fewer.
+        found, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid().to_numpy(False))
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         ids = pa.concat_arrays([self._word_ids, self._new_words(words.take(new))])
@@ -135,7 +140,7 @@ def _token_borders(data: np.ndarray) -> np.ndarray:
     That holds from a visible character to white space, from a letter or digit to punctuation, and after a single line
     break between visible characters.
     """
-    kinds = _KINDS[data]
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
     visible = kinds >= _PUNCTUATION
     borders = np.zeros(len(data) + 1, bool)
     borders[2:-1] = visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
