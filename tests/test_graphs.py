@@ -5,16 +5,12 @@ from collections import defaultdict
 from itertools import pairwise
 from statistics import mean
 
-import pytest
-
 from tests.support import assert_same_rows, run_sql
 from tickline.analytics import network
 from tickline.operators.components import connected_components
 from tickline.queries.shared_sql import MOVES
 from tickline.sources.tables import FEED, load
 
-each_method = pytest.mark.parametrize("matrix_tokens", [network.MATRIX_TOKENS, 0], ids=["matrix", "joins"])
-
 
 def test_components_of_a_long_chain_a_hub_and_random_links(table):
     chance = random.Random(1)
@@ -29,8 +25,7 @@ def test_components_of_a_long_chain_a_hub_and_random_links(table):
     assert_same_rows(connected_components(table("a bigint, b bigint", *links)), expected)
 
 
-@each_method
-def test_shortest_routes(spark, odd_plant, matrix_tokens):
+def test_shortest_routes(spark, odd_plant):
     _, links = run_sql(f"WITH {MOVES} SELECT from_token, to_token, avg(minutes) FROM moves GROUP BY ALL", odd_plant)
     chains = defaultdict(list)
 
@@ -43,20 +38,18 @@ def test_shortest_routes(spark, odd_plant, matrix_tokens):
     for start in {source for source, _, _ in links}:
         follow([start], 0.0)
     expected = [(*ends, *map(min, zip(*costs, strict=True))) for ends, costs in chains.items()]
-    found = network.shortest_routes(network.station_links(load(spark, odd_plant, FEED)), matrix_tokens)
+    found = network.shortest_routes(network.station_links(load(spark, odd_plant, FEED)))
     assert_same_rows(found, expected)
 
 
-@each_method
-def test_one_way_links_and_free_moves(table, matrix_tokens):
+def test_one_way_links_and_free_moves(table):
     links = [(None, 0, 1, None), (None, 50, 1, None), (0, 9, 1, 5.0), *((n, n + 1, 2, 0.0) for n in range(9))]
     columns = "from_token int, to_token int, moves bigint, minutes double"
-    routes = network.shortest_routes(table(columns, *links), matrix_tokens)
+    routes = network.shortest_routes(table(columns, *links))
     assert_same_rows(routes, [(a, b, 1 if b - a == 9 else b - a, 0.0) for b in range(10) for a in range(b)])
 
 
-@each_method
-def test_expected_walks(spark, odd_plant, matrix_tokens):
+def test_expected_walks(spark, odd_plant):
     statement = f"""WITH {MOVES} SELECT from_token, to_token, minutes FROM moves
                     UNION ALL SELECT arg_max(token, rank), NULL, 0 FROM ranked GROUP BY id"""
     departures = defaultdict(list)
@@ -71,5 +64,5 @@ def test_expected_walks(spark, odd_plant, matrix_tokens):
         (token, len(ways), mean(float(target is None) for target, _ in ways), moves[token], minutes[token])
         for token, ways in departures.items()
     ]
-    found = network.remaining_travel(network.station_links(load(spark, odd_plant, FEED)), matrix_tokens)
+    found = network.remaining_travel(network.station_links(load(spark, odd_plant, FEED)))
     assert_same_rows(found, expected)

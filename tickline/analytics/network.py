@@ -1,20 +1,15 @@
 """The plant as a network: stations are nodes, and a link stands for all moves from one to another.
 
-Reducing the feed to links is the heavy part. A network of up to `MATRIX_TOKENS` stations is then solved
-as a small matrix. A larger one stays in Spark and is solved by joins that double the length of the
+Reducing the feed to links is the heavy part. The network is then solved by joins that double the length of the
 chains considered with every pass.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickline.functions.clock import PLANT_CLOCK, Clock
 from tickline.operators.feed import station_arrivals
-from tickline.sources.tables import small_table
-from tickline.sources.workspace import materialize
-
-MATRIX_TOKENS = 500
+from tickline.sources.workspace import LatestCopy, materialize
 
 # Walks are followed until the chance that one is still going is below floating-point resolution.
 _NEGLIGIBLE = 1e-16
@@ -30,16 +25,15 @@ def station_links(feed: DataFrame, clock: Clock = PLANT_CLOCK) -> DataFrame:
     )
 
 
-def shortest_routes(links: DataFrame, matrix_tokens: int = MATRIX_TOKENS) -> DataFrame:
+def shortest_routes(links: DataFrame) -> DataFrame:
     """For every station that can be reached from another: the fewest `hops` and the `fastest_min` at mean times."""
     direct = links.where(F.col("from_token").isNotNull()).select(
         "from_token", "to_token", F.lit(1).alias("hops"), (F.col("minutes") / F.col("moves")).alias("fastest_min")
     )
-    index = _token_index(links, matrix_tokens)
-    return _shortest_by_joins(direct) if index is None else _shortest_by_matrix(direct, index)
+    return _best_chains(direct)
 
 
-def remaining_travel(links: DataFrame, matrix_tokens: int = MATRIX_TOKENS) -> DataFrame:
+def remaining_travel(links: DataFrame) -> DataFrame:
     """The moves and minutes to expect after each station if products go on as observed, rework loops included.
 
     Every arrival at a station ends in one departure: a move, or an exit where a product's events end.
@@ -53,34 +47,12 @@ def remaining_travel(links: DataFrame, matrix_tokens: int = MATRIX_TOKENS) -> Da
         (F.sum("minutes") / F.col("departures")).alias("expected_min"),
     )
     chances = onward.where("moves > 0").selectExpr("token", "to_token", "moves / departures AS chance")
-    index = _token_index(links, matrix_tokens)
-    return _walks_by_joins(stations, chances) if index is None else _walks_by_matrix(stations, chances, index)
-
-
-def _token_index(links: DataFrame, limit: int) -> dict[int, int] | None:
-    """A matrix position for each token, or None if there are more than the limit."""
-    tokens = links.select("to_token").distinct().take(limit + 1)
-    return {token: position for position, (token,) in enumerate(sorted(tokens))} if len(tokens) <= limit else None
-
+    return _whole_walks(stations, chances)
 
-def _shortest_by_matrix(direct: DataFrame, index: dict[int, int]) -> DataFrame:
-    costs = np.full((len(index), len(index), 2), np.inf)
-    for source, target, *cost in direct.collect():
-        costs[index[source], index[target]] = cost
-    for via in index.values():
-        costs = np.minimum(costs, costs[:, [via]] + costs[[via], :])
-    tokens = list(index)
-    routes = [
-        (tokens[source], tokens[target], int(costs[source, target, 0]), costs[source, target, 1])
-        for source, target in np.argwhere(np.isfinite(costs[:, :, 0]))
-        if source != target
-    ]
-    return small_table(direct.sparkSession, routes, direct.schema.toDDL())
 
-
-def _shortest_by_joins(direct: DataFrame) -> DataFrame:
+def _best_chains(direct: DataFrame) -> DataFrame:
     costs = ["hops", "fastest_min"]
-    routes = direct
+    routes, latest = direct, LatestCopy()
     while True:
         first, second = routes.alias("first"), routes.alias("second")
         chained = first.join(second, F.col("first.to_token") == F.col("second.from_token")).select(
@@ -90,7 +62,7 @@ def _shortest_by_joins(direct: DataFrame) -> DataFrame:
         hops_known, minutes_known = (F.min(F.when(F.col("known"), F.col(cost))) for cost in costs)
         # Adding the same times in another order mustn't pass for a better route.
         settled = hops_known.eqNullSafe(F.min("hops")) & (F.min("fastest_min") >= minutes_known * (1 - 1e-12))
-        best = materialize(
+        best = latest.store(
             candidates.where("from_token <> to_token")
             .groupBy("from_token", "to_token")
             .agg(*(F.min(cost).alias(cost) for cost in costs), settled.alias("settled"))
@@ -100,20 +72,10 @@ def _shortest_by_joins(direct: DataFrame) -> DataFrame:
             return routes
 
 
-def _walks_by_matrix(stations: DataFrame, chances: DataFrame, index: dict[int, int]) -> DataFrame:
-    system = np.eye(len(index))
-    for source, target, chance in chances.collect():
-        system[index[source], index[target]] -= chance
-    rows = sorted(stations.collect())
-    first_step = np.reshape([(row.expected_moves, row.expected_min) for row in rows], (-1, 2))
-    whole_walks = np.linalg.solve(system, first_step)
-    solved = [(*row[:3], *walk) for row, walk in zip(rows, whole_walks, strict=True)]
-    return small_table(stations.sparkSession, solved, stations.schema.toDDL())
-
-
-def _walks_by_joins(stations: DataFrame, chances: DataFrame) -> DataFrame:
+def _whole_walks(stations: DataFrame, chances: DataFrame) -> DataFrame:
     """`stations` holds what the first k moves add, `chances` where a walk is after them. Each pass doubles k."""
     expected = ["expected_moves", "expected_min"]
+    latest_stations, latest_chances = LatestCopy(), LatestCopy()
     while not chances.where(F.col("chance") > _NEGLIGIBLE).isEmpty():
         later = (
             chances.join(stations.withColumnRenamed("token", "to_token"), "to_token")
@@ -121,8 +83,8 @@ def _walks_by_joins(stations: DataFrame, chances: DataFrame) -> DataFrame:
             .agg(F.struct(*(F.sum(F.col("chance") * F.col(name)).alias(name) for name in expected)).alias("later"))
         )
         added = {name: F.col(name) + F.coalesce(f"later.{name}", F.lit(0.0)) for name in expected}
-        stations = materialize(stations.join(later, "token", "left").withColumns(added).drop("later"))
-        chances = materialize(
+        stations = latest_stations.store(stations.join(later, "token", "left").withColumns(added).drop("later"))
+        chances = latest_chances.store(
             chances.toDF("token", "via", "first")
             .join(chances.toDF("via", "to_token", "second"), "via")
             .groupBy("token", "to_token")

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickline.operators.joins import look_up
-from tickline.sources.workspace import materialize
+from tickline.sources.workspace import LatestCopy
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """`node, root` from a table of two node columns. The root is the component's lowest node and has no row."""
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low")
-    edges = materialize(edges.distinct())
+    latest = LatestCopy()
+    edges = latest.store(edges.distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        edges = latest.store(_small_star(_large_star(edges)).distinct())
     return edges.toDF("node", "root")
 
 

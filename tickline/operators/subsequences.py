@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickline.functions.expressions import div
-from tickline.sources.workspace import materialize
+from tickline.sources.workspace import LatestCopy, materialize
 
 TASK_TOKENS = 2_000_000
 PIECES_PER_MERGE = 256
@@ -37,18 +37,19 @@ def frequent_subsequences(
         found = _extensions(pattern, rests, group[list(weights)].to_numpy(), minimum)
         return pd.DataFrame(found, columns=["pattern", *weights])
 
-    results = []
+    results, latest = [], LatestCopy()
     growing = routes.select(F.array().cast("array<int>").alias("pattern"), F.col("route").alias("rest"), *weights)
     while True:
-        remainders = materialize(_grow(growing, weights).groupBy("pattern", "rest").agg(*sums))
+        remainders = latest.store(_grow(growing, weights).groupBy("pattern", "rest").agg(*sums))
         totals = remainders.groupBy("pattern").agg(*sums, (F.sum(F.size("rest") + 1) <= task_tokens).alias("fits"))
         frequent = materialize(totals.where(F.col(weights[0]) >= minimum))
         small, large = frequent.where("fits"), frequent.where("NOT fits")
         # Mining is heavy per byte, so the groups are spread out where Spark would pool them by size.
         tasks = routes.sparkSession.sparkContext.defaultParallelism
         in_tasks = remainders.join(small, "pattern", "semi").repartition(tasks, "pattern").groupBy("pattern")
-        results += [frequent.drop("fits"), in_tasks.applyInPandas(finish, columns)]
+        results += [frequent.drop("fits"), materialize(in_tasks.applyInPandas(finish, columns))]
         if large.isEmpty():
+            latest.free()
             return reduce(DataFrame.unionByName, results)
         growing = remainders.join(large, "pattern", "semi")
 

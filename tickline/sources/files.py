@@ -1,7 +1,9 @@
 """Small files next to the tables, on whatever file system the session can reach."""
 
 import json
+import re
 import uuid
+from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -12,8 +14,13 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literally(paths: Iterable[str]) -> list[str]:
+    """Paths that Spark won't take for patterns."""
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
+
+
 class Files:
-    """Headers, markers and reports through Hadoop's file API, so `hdfs://` or `s3a://` work like a local disk."""
+    """Markers and reports through Hadoop's file API, so `hdfs://` or `s3a://` work like a local disk."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._gateway = spark.sparkContext._gateway
@@ -37,26 +44,13 @@ class Files:
         system, location = self._locate(pattern)
         return [status.getPath().toString() for status in system.globStatus(location) or []]
 
-    def first_line(self, path: str) -> str:
-        """The first line of a text file, which may be compressed; empty for an empty file."""
-        system, location = self._locate(path)
-        codec = self._hadoop.io.compress.CompressionCodecFactory(self._conf).getCodec(location)
-        stream = system.open(location)
-        try:
-            if codec is not None:
-                stream = codec.createInputStream(stream)
-            java_io = self._gateway.jvm.java.io
-            return java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8")).readLine() or ""
-        finally:
-            stream.close()
-
     def read_json(self, path: str) -> Any:
         """What `write_json` stored, or None if there is no such file."""
         if self.exists(path):
-            return json.loads(self.first_line(path))
+            return json.loads(self._text(path))
         # Where a rename takes two steps, a stop between them leaves only the finished draft.
         try:
-            return json.loads(self.first_line(_draft_of(path))) if self.exists(_draft_of(path)) else None
+            return json.loads(self._text(_draft_of(path))) if self.exists(_draft_of(path)) else None
         except json.JSONDecodeError:
             return None
 
@@ -72,24 +66,41 @@ class Files:
             stream.close()
         self._publish_draft(path)
 
-    def new_scratch_folder(self, parent: str) -> str:
-        """Make a folder with a name of its own that goes away when the application ends."""
+    def new_scratch_folder(self, parent: str) -> tuple[str, Callable[[], object]]:
+        """Make a folder with a name of its own. It lasts until the application ends or the function is called."""
         path = join(parent, f"scratch-{uuid.uuid4().hex}")
         system, location = self._locate(path)
         system.mkdirs(location)
         system.deleteOnExit(location)
-        return path
+        return path, lambda: system.delete(location, True)
 
-    def _publish_draft(self, path: str) -> None:
-        (system, draft), (_, location) = self._locate(_draft_of(path)), self._locate(path)
+    def copy(self, source: str, target: str) -> None:
+        (system, origin), (_, location) = self._locate(source), self._locate(target)
+        self._hadoop.fs.FileUtil.copy(system, origin, system, location, False, True, self._conf)
+
+    def replace(self, source: str, target: str) -> None:
+        """Give the target the source's content in one step. Doing it again does no harm while the source exists."""
+        (system, origin), (_, location) = self._locate(source), self._locate(target)
         if self._conf.get(f"fs.AbstractFileSystem.{location.toUri().getScheme()}.impl") is None:
             # Some object store connectors have no rename that replaces a file. There, an upload is atomic anyway.
-            self._hadoop.fs.FileUtil.copy(system, draft, system, location, False, True, self._conf)
+            self.copy(source, target)
             return
         rename = self._hadoop.fs.Options.Rename
         overwrite = self._gateway.new_array(rename, 1)
         overwrite[0] = rename.OVERWRITE
-        self._hadoop.fs.FileContext.getFileContext(location.toUri(), self._conf).rename(draft, location, overwrite)
+        system.mkdirs(location.getParent())
+        self._hadoop.fs.FileContext.getFileContext(location.toUri(), self._conf).rename(origin, location, overwrite)
+
+    def _publish_draft(self, path: str) -> None:
+        self.replace(_draft_of(path), path)
+
+    def _text(self, path: str) -> bytes:
+        system, location = self._locate(path)
+        stream = system.open(location)
+        try:
+            return stream.readAllBytes()
+        finally:
+            stream.close()
 
     def _locate(self, path: str) -> tuple[Any, Any]:
         location = self._path(path)

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,16 +28,31 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return str(chosen) if chosen else join(shared_root(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+class LatestCopy:
+    """`materialize` for a loop: once a pass has stored its result, the copy that the pass before made is freed."""
+
+    def __init__(self) -> None:
+        self._free: Callable[[], object] = lambda: None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        path, free = Files(spark).new_scratch_folder(shared_root(spark))
+        rows.write.parquet(path, mode="append", compression="zstd")
+        self.free()
+        self._free = free
+        return spark.read.schema(rows.schema).parquet(path)
+
+    def free(self) -> None:
+        self._free()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and go on from a stored copy, which lasts as long as the application.
 
     This cuts the lineage of loops and saves later steps from repeating costly work. Unlike a
     checkpoint, the copy is columnar, has a known size and can be counted from its footers.
     """
-    spark = rows.sparkSession
-    path = Files(spark).new_scratch_folder(shared_root(spark))
-    rows.write.parquet(path, mode="append", compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return LatestCopy().store(rows)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
