@@ -5,6 +5,7 @@ import math
 import random
 from collections import defaultdict
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,12 @@ from tickline.models.evaluation import inspection_tradeoff
 from tickline.models.explanation import explain
 from tickline.models.load_forecast import forecast_last_week
 from tickline.models.scorecard import Scorecard
-from tickline.models.sequence_network import SequenceNetwork
+from tickline.models.sequence_network import SequenceNetwork, train
 from tickline.models.sequence_risk import sequence_examples
 from tickline.queries import models
 from tickline.queries.shared_sql import MOVES, PASSES
 from tickline.sources.tables import load_wide
+from tickline.sources.workspace import materialize
 
 FAILURE_MODELS = [
     models.predict_failure_from_measurements,
@@ -139,16 +141,39 @@ def test_a_large_card_gives_the_scores_and_contributions_of_the_dense_matrix(tab
     assert_same_rows(explanation.where("scope = 'overall'").select("feature", "contribution"), mean_sizes)
 
 
-def test_the_tradeoff_matches_counting_at_each_threshold(table):
+def test_the_tradeoff_has_every_threshold_and_counts_unlabelled_products(table):
     rows = [(0.95, 1), (0.6, 0), (0.55, 1), (0.5, None), (0.3, 0), (0.3, 1), (0.1, 0), (0.0, 0)]
     score, failed = np.array([row for row in rows if row[1] is not None]).T
-    expected = []
-    for threshold in (0.0, 0.25, 0.5, 0.75):
+    expected = [(1.0, 0, 0, 0, None, 0.0, None)]
+    for threshold in (step / 8 for step in range(8)):
         flagged = score >= threshold
         count, caught = int(flagged.sum()), int(failed[flagged].sum())
         mcc = float(np.corrcoef(flagged, failed)[0, 1]) if threshold else None
-        expected.append((threshold, count, caught, caught / count, caught / 3, mcc))
-    assert_same_rows(inspection_tradeoff(table("score double, response int", *rows), steps=4), expected)
+        expected.append((threshold, count + (threshold <= 0.5), count, caught, caught / count, caught / 3, mcc))
+    assert_same_rows(inspection_tradeoff(table("score double, response int", *rows), steps=8), expected)
+
+
+def test_a_rare_cause_is_found_among_very_many_commoner_terms(spark):
+    # 40,000 made-up codes that mean nothing have ten products each. The cause has eight.
+    noise = "transform(sequence(1, 20), n -> concat('code:', n, '=', pmod(xxhash64(id, n), 2000)))"
+    examples = spark.range(20_000).selectExpr(
+        "id",
+        "int(id % 2500 = 1 OR pmod(xxhash64(id), 30) = 0) AS response",
+        "array(id % 7 / 7) AS numbers",
+        f"concat({noise}, if(id % 2500 = 1, array('code:cause'), array())) AS terms",
+    )
+    assert examples.selectExpr("explode(terms)").distinct().count() > 32_768
+    card = Scorecard.fit(examples, ["noise"])
+    assert max(card.terms, key=card.terms.get) == "code:cause" and len(card.terms) < 40
+
+
+def test_the_network_is_the_same_for_any_number_of_cores_and_partitions(spark, spark_conf, planted):
+    sequences, networks = models._sequences(spark, planted), []
+    for cores in (2, 7):
+        spark_conf({"spark.sql.shuffle.partitions": cores})
+        with mock.patch.object(type(spark.sparkContext), "defaultParallelism", cores):
+            networks.append(train(materialize(sequences.repartition(cores)), rounds=2, shard_rows=600))
+    assert np.array_equal(networks[0].weights, networks[1].weights)
 
 
 def test_padding_is_not_station_zero(table):
@@ -197,6 +222,9 @@ def test_cycle_time_beats_the_median(spark, planted, tmp_path):
     error = np.abs(actual - predicted).mean()
     assert len(actual) == 498 and error < 0.3 * np.abs(actual - np.median(actual)).mean()
     assert held_out_report(tmp_path)["mae_min"] == pytest.approx(error)
+    dates = planted_tables()["train_date"].to_pandas().set_index("id")
+    median = np.quantile(6 * (dates.max(axis=1) - dates.min(axis=1))[dates.index % 5 != 0], 0.5, method="lower")
+    assert held_out_report(tmp_path)["baseline_mae_min"] == pytest.approx(np.abs(actual - median).mean())
 
 
 def test_the_forecast_is_the_same_weekdays_mean_in_the_history(table, tmp_path):

@@ -95,6 +95,7 @@ STATEMENTS = {
 ROWS_WITHOUT_DATA = {
     "duplicate_columns": 47,
     "null_map": 63,
+    "inspection_tradeoff": 101,
     "ingest_run_metrics": 8,
     "event_reconciliation": 9,
     "sequence_quality": 1,

@@ -26,26 +26,28 @@ def ranking_quality(scores: DataFrame) -> Figures:
 
 
 def inspection_tradeoff(scores: DataFrame, steps: int = 100) -> DataFrame:
-    """What flagging the labelled products from each `threshold` of the score upward would achieve.
+    """What flagging the products from each `threshold` upward would achieve, for every step from 0 to 1.
 
+    `flagged` counts all such products, and `labelled` those of them on which the rates rest.
     `mcc` is Matthews' correlation, which unlike accuracy stays meaningful when failures are rare.
     """
-    bins = (
-        scores.where(is_labelled())
-        .groupBy(F.floor(F.col("score") * steps).alias("step"))
-        .agg(F.count("*").alias("products"), F.count_if(F.col("response") == FAILED).alias("failed"))
+    bins = scores.groupBy(F.floor(F.col("score") * steps).alias("step")).agg(
+        F.count("*").alias("all"),
+        F.count_if(is_labelled()).alias("known"),
+        F.count_if(F.col("response") == FAILED).alias("failed"),
     )
-    # There is at most one row per step.
     from_top = Window.orderBy(F.desc("step"))
     whole = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    flagged, caught = (F.sum(name).over(from_top) for name in ("products", "failed"))
-    products, failed = (F.sum(name).over(whole).cast("double") for name in ("products", "failed"))
-    spread = F.sqrt(failed * flagged * (products - failed) * (products - flagged))
-    return bins.select(
+    flagged, labelled, caught = (F.sum(name).over(from_top) for name in ("all", "known", "failed"))
+    known, failed = (F.sum(name).over(whole).cast("double") for name in ("known", "failed"))
+    spread = F.sqrt(failed * labelled * (known - failed) * (known - labelled))
+    every_step = scores.sparkSession.range(steps + 1).toDF("step").join(bins, "step", "left").fillna(0)
+    return every_step.select(
         (F.col("step") / steps).alias("threshold"),
         flagged.alias("flagged"),
+        labelled.alias("labelled"),
         caught.alias("caught"),
-        (caught / flagged).alias("precision"),
+        F.try_divide(caught, labelled).alias("precision"),
         F.try_divide(caught, failed).alias("recall"),
-        F.try_divide(products * caught - failed * flagged, spread).alias("mcc"),
+        F.try_divide(known * caught - failed * labelled, spread).alias("mcc"),
     )

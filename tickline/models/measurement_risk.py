@@ -1,6 +1,6 @@
 """The chance of failure from a product's readings, codes and station times."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +17,6 @@ from tickline.operators.measurements import Measurements
 from tickline.operators.wide import Folded
 from tickline.sources.workspace import materialize
 
-# Readings further out than this many standard deviations count as lying just there.
-MAX_DEVIATION = 4.0
-
 
 @dataclass(frozen=True)
 class Products:
@@ -66,19 +63,21 @@ class Products:
         gaps = F.zip_with("cells", sensors, about_gap)
         terms = F.array_compact(F.concat(F.flatten(F.transform(passes, about_pass)), gaps, codes))
         cycle = F.log1p(F.zeroifnull(clock.minutes(F.array_max(ticks) - F.array_min(ticks))))
-        numbers = F.array_append(scaling.standardized(limit=MAX_DEVIATION), cycle)
+        numbers = F.array_append(scaling.standardized(), cycle)
         described = self.measurements.products.withColumns({"numbers": numbers, "terms": terms})
         return described.drop("cells", "codes", "first_ticks")
 
 
-def fit(products: Products, folder: str) -> tuple[Scorecard, DataFrame]:
+def fit(products: Products, folder: str, max_deviation: float = 4.0) -> tuple[Scorecard, DataFrame]:
     """Learn from the products that aren't held out, and save the model in the folder.
 
+    Readings count as at most `max_deviation` standard deviations from the mean, so that a wild one can't decide alone.
     Returns the saved scorecard and all products as examples for it.
     """
     rows, names = products.measurements.products, products.measurements.names
     spark = rows.sparkSession
-    Scaling.without_outliers(Measurements(rows.where(~is_held_out()), names)).save(spark, folder)
+    scaling = Scaling.without_outliers(Measurements(rows.where(~is_held_out()), names))
+    replace(scaling, limit=max_deviation).save(spark, folder)
     examples = materialize(products.examples(Scaling.load(spark, folder)))
     Scorecard.fit(examples, [*(f"reading:{name}" for name in names), "cycle:log_minutes"]).save(spark, folder)
     return Scorecard.load(spark, folder), examples

@@ -1,7 +1,8 @@
 """Predictions from a product's route so far: its next station and its time in the plant.
 
 Both models are tables from a *context*, the latest tokens with the most recent first, to a prediction. A
-product gets the prediction of the longest start of its context that was seen often enough.
+product gets the prediction of the longest start of its context that was seen `min_examples` times.
+A single token is always trusted.
 """
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ CONTEXT_TOKENS = 2
 MIN_EXAMPLES = 30
 
 
-def predict_next_station(feed: DataFrame, folder: str) -> DataFrame:
+def predict_next_station(feed: DataFrame, folder: str, min_examples: int = MIN_EXAMPLES) -> DataFrame:
     """Learn each context's commonest successor, save that, and predict every move of the held-out products."""
     steps = route_steps(feed).where("move_no > 0").withColumnRenamed("move_no", "rank")
     moves = materialize(RankBlocks("id").with_previous(steps, "from_token")).withColumnRenamed("rank", "move_no")
@@ -32,7 +33,7 @@ def predict_next_station(feed: DataFrame, folder: str) -> DataFrame:
     successors = _frequencies(moves.where(~is_held_out()), "to_token")
     commonest = F.min(F.struct((-F.col("frequency")).alias("rarity"), "to_token"))["to_token"]
     contexts = successors.groupBy("context").agg(commonest.alias("prediction"), F.sum("frequency").alias("total"))
-    model = _save(contexts, folder)
+    model = _save(contexts, folder, min_examples)
 
     predicted = _with_predictions(moves.where(is_held_out()), model).select(
         "id",
@@ -49,11 +50,14 @@ def predict_next_station(feed: DataFrame, folder: str) -> DataFrame:
     return predictions.drop("baseline")
 
 
-def predict_cycle_time(date: DataFrame, folder: str, first_events: int = 10, clock: Clock = PLANT_CLOCK) -> DataFrame:
+def predict_cycle_time(
+    date: DataFrame, folder: str, first_events: int = 10, min_examples: int = MIN_EXAMPLES, clock: Clock = PLANT_CLOCK
+) -> DataFrame:
     """Predict the held-out products' time in the plant from their first events.
 
     The prediction is the time so far plus the context's median remaining time. The median has the least
-    absolute error, and products that were shelved for days don't pull it up.
+    absolute error, and products that were shelved for days don't pull it up. The reported baseline always
+    predicts the median time of the products learned from.
     """
     start = F.slice("readings", 1, first_events)
     entry = F.array_min("readings.tick")
@@ -71,11 +75,12 @@ def predict_cycle_time(date: DataFrame, folder: str, first_events: int = 10, clo
     learning = products.where(~is_held_out()).withColumn("remaining", F.col("cycle_min") - F.col("so_far_min"))
     durations = cumulate(_frequencies(learning, "remaining"), ["context"], "remaining")
     median = value_at("remaining", div(F.col("total") + 1, 2))
-    model = _save(durations.groupBy("context", "total").agg(median.alias("prediction")), folder)
+    model = _save(durations.groupBy("context", "total").agg(median.alias("prediction")), folder, min_examples)
 
+    cycles = cumulate(learning.groupBy("cycle_min").agg(F.count("*").alias("frequency")), [], "cycle_min")
     estimates = {
-        name: F.col("so_far_min") + F.coalesce(source, F.lit(0.0))
-        for name, source in (("predicted_min", "prediction"), ("baseline", "prediction_0"))
+        "predicted_min": F.col("so_far_min") + F.coalesce("prediction", F.lit(0.0)),
+        "baseline": cycles.agg(value_at("cycle_min", div(F.col("total") + 1, 2))).scalar(),
     }
     predicted = _with_predictions(products.where(is_held_out()), model).withColumns(estimates)
     predictions = PARQUET.write(predicted.select("id", "cycle_min", *estimates), join(folder, "predictions"))
@@ -96,8 +101,8 @@ def _frequencies(examples: DataFrame, target: str) -> DataFrame:
     )
 
 
-def _save(contexts: DataFrame, folder: str) -> DataFrame:
-    trusted = (F.size("context") <= 1) | (F.col("total") >= MIN_EXAMPLES)
+def _save(contexts: DataFrame, folder: str, min_examples: int) -> DataFrame:
+    trusted = (F.size("context") <= 1) | (F.col("total") >= min_examples)
     return PARQUET.write(contexts.where(trusted).select("context", "prediction", "total"), join(folder, "model"))
 
 

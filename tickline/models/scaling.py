@@ -12,10 +12,14 @@ from tickline.sources.files import Files, join
 
 @dataclass(frozen=True)
 class Scaling:
-    """Each sensor's mean and sample standard deviation; None for a sensor without two different readings."""
+    """Each sensor's mean and sample standard deviation; None for a sensor without two different readings.
+
+    Readings further out than `limit` standard deviations count as lying just there.
+    """
 
     names: list[str]
     levels: list[dict[str, float] | None]
+    limit: float | None = None
 
     @classmethod
     def of(cls, measurements: Measurements) -> "Scaling":
@@ -35,12 +39,12 @@ class Scaling:
     def load(cls, spark: SparkSession, folder: str) -> "Scaling":
         return cls(**Files(spark).read_json(join(folder, "scaling.json")))
 
-    def standardized(self, limit: float | None = None) -> Column:
-        """A product's `cells` in standard deviations from the mean, at most `limit`; 0 where that is unknown."""
+    def standardized(self) -> Column:
+        """A product's `cells` in standard deviations from the mean; 0 where that is unknown."""
 
         def deviation(value: Column, level: Column) -> Column:
             distance = (value - level["mean"]) / level["std"]
-            clipped = F.greatest(F.least(distance, F.lit(limit)), F.lit(-limit)) if limit else distance
+            clipped = F.greatest(F.least(distance, F.lit(self.limit)), F.lit(-self.limit)) if self.limit else distance
             return F.when(is_finite(value) & level.isNotNull(), clipped).otherwise(0.0)
 
         return F.zip_with("cells", self._levels(), deviation)

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.functions.expressions import array_sum, constant_array
@@ -22,9 +22,6 @@ from tickline.sources.files import Files, join
 from tickline.sources.lake import PARQUET
 from tickline.sources.reports import report
 
-MAX_TERMS = 1 << 15
-MIN_TERM_PRODUCTS = 50
-
 # An input gets a weight once its tie to failure is about this many standard errors from none.
 EVIDENCE = 2.5
 
@@ -43,19 +40,25 @@ class Scorecard:
     @classmethod
     def fit(cls, examples: DataFrame, number_names: Sequence[str]) -> "Scorecard":
         """Learn from the labelled examples that aren't held out. Pass a stored table: it is read several times."""
-        learning = examples.where(is_labelled() & ~is_held_out())
+        return cls.fit_all(examples.where(~is_held_out()), number_names)
+
+    @classmethod
+    def fit_all(cls, examples: DataFrame, number_names: Sequence[str], evidence: float = EVIDENCE) -> "Scorecard":
+        """Learn from all labelled examples."""
+        learning = examples.where(is_labelled())
         count, failed = learning.agg(F.count("*"), F.zeroifnull(F.sum("response"))).first()
         if not 0 < failed < count:
             return cls(math.log((failed + 0.5) / (count - failed + 0.5)), dict.fromkeys(number_names, 0.0), {})
 
-        vocabulary = CountVectorizer(
-            inputCol="terms", outputCol="facts", binary=True, minDF=MIN_TERM_PRODUCTS, vocabSize=MAX_TERMS
-        ).fit(learning)
-        inputs = vocabulary.transform(learning).withColumn("numbers", array_to_vector("numbers"))
-        features = VectorAssembler(inputCols=["numbers", "facts"], outputCol="features").transform(inputs)
+        vocabulary = telling_terms(learning, count, failed)
+        inputs = learning.withColumn("numbers", array_to_vector("numbers"))
+        if vocabulary:
+            inputs = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "facts", binary=True).transform(inputs)
+        parts = ["numbers", "facts"] if vocabulary else ["numbers"]
+        features = VectorAssembler(inputCols=parts, outputCol="features").transform(inputs)
         tasks = tasks_for(examples.sparkSession, count, MIN_TASK_ROWS)
         features = features.select("id", "response", "features").repartition(tasks, "id")
-        penalty = EVIDENCE * math.sqrt(failed * (count - failed) / count) / count
+        penalty = evidence * math.sqrt(failed * (count - failed) / count) / count
         solver = LogisticRegression(labelCol="response", regParam=penalty, elasticNetParam=1.0, maxIter=30, tol=1e-5)
         try:
             model = solver.fit(features.persist())
@@ -64,7 +67,7 @@ class Scorecard:
 
         weights = model.coefficients.toArray().tolist()
         numbers = zip(number_names, weights[: len(number_names)], strict=True)
-        terms = zip(vocabulary.vocabulary, weights[len(number_names) :], strict=True)
+        terms = zip(vocabulary, weights[len(number_names) :], strict=True)
         return cls(model.intercept, dict(numbers), {term: weight for term, weight in sorted(terms) if weight})
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -97,3 +100,21 @@ class Scorecard:
         scores = PARQUET.write(scored, join(folder, "scores"))
         report(scores.sparkSession, folder, "held_out", ranking_quality(scores))
         return scores
+
+
+def telling_terms(learning: DataFrame, count: int, failed: int) -> list[str]:
+    """The terms whose tie to failure is stronger than chance explains, however many or rare they are.
+
+    A term's log-likelihood ratio must exceed the log of its rarity. Noise then passes about as often as the term
+    occurs, so however many codes and free texts there are, only about one product's worth gets through by luck.
+    """
+    terms = learning.select("response", F.explode(F.array_distinct("terms")).alias("term"))
+    counts = terms.groupBy("term").agg(F.count("*").alias("n"), F.sum("response").alias("bad"))
+
+    def log_likelihood(bad: Column, n: Column) -> Column:
+        return sum(F.zeroifnull(part * F.log(F.try_divide(part, n))) for part in (bad, n - bad))
+
+    bad, n = F.col("bad"), F.col("n")
+    apart = log_likelihood(bad, n) + log_likelihood(failed - bad, count - n)
+    gain = apart - log_likelihood(F.lit(failed), F.lit(count))
+    return sorted(term for (term,) in counts.where(gain > F.log(count / n)).select("term").collect())

@@ -4,23 +4,23 @@ An event is its token's embedding plus a projection of its wait and hour. Paddin
 events that only repeat the one before. A convolution looks at each event with the two before it; maximum and
 mean over the sequence feed a logistic output.
 
-Training is local SGD with model averaging: in each epoch every task starts from the shared weights and
-runs Adam over its own rows, and Spark averages the results. Only weights leave the tasks.
+Training is local SGD with model averaging: in each round every shard starts from the shared weights and
+runs Adam over its own rows, and Spark averages the results. Only weights leave the tasks. Shards and the order
+within them follow from the ids, so the network doesn't depend on the cluster that trains it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.functions.batches import to_matrix
 from tickline.models.evaluation import is_held_out, is_labelled, ranking_quality
 from tickline.operators.packing import SEQUENCE_ARRAYS
-from tickline.parallel import tasks_for
 from tickline.sources.files import Files, join
 from tickline.sources.lake import PARQUET
 from tickline.sources.reports import report
@@ -29,13 +29,9 @@ from tickline.sources.workspace import materialize
 EMBEDDING = 8
 KERNEL = 3
 CHANNELS = 16
-MAX_TOKENS = 4096
 
+ROUNDS = 8
 STEP_ROWS = 64
-TARGET_STEPS = 200
-MIN_EPOCHS = 3
-MAX_EPOCHS = 8
-MIN_TASK_ROWS = 1500
 WEIGHT_DECAY = 0.1
 
 
@@ -73,26 +69,27 @@ class SequenceNetwork:
         inputs = sequences.select("id", "response", *SEQUENCE_ARRAYS)
         return inputs.mapInArrow(run, "id bigint, response int, score double")
 
-    def after_epoch(self, examples: DataFrame, learning_rate: float) -> "SequenceNetwork":
-        """The average, weighted by rows, of what each task makes of this network."""
+    def after_round(self, shards: GroupedData, learning_rate: float) -> "SequenceNetwork":
+        """The average, weighted by rows, of what each shard makes of this network."""
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            local, rows = replace(self, weights=self.weights.copy()), 0
+        def run(shard: pa.Table) -> pa.Table:
+            local = replace(self, weights=self.weights.copy())
             momentum, energy = np.zeros((2, len(self.weights)))
-            for number, step in enumerate(_steps(batches), 1):
+            for number, step in enumerate(_steps(shard.sort_by("place").combine_chunks().to_batches()), 1):
                 _, gradient = local.evaluate(step, learn=True)
                 momentum += 0.1 * (gradient - momentum)
                 energy += 0.01 * (gradient**2 - energy)
                 direction = momentum / (1 - 0.9**number) / (np.sqrt(energy / (1 - 0.99**number)) + 1e-3)
                 local.weights[:] -= learning_rate * (direction + WEIGHT_DECAY * np.append(local.weights[:-1], 0.0))
-                rows += step.num_rows
-            yield pa.record_batch({"rows": [rows], "weights": [local.weights]})
+            return pa.table({"rows": [len(shard)], "weights": [local.weights]})
 
+        # Decimals add up to the same in any order.
+        weighted = (F.col("rows") * F.col("col")).cast("decimal(28, 15)")
         averages = (
-            examples.mapInArrow(run, "rows bigint, weights array<double>")
+            shards.applyInArrow(run, "rows bigint, weights array<double>")
             .select("rows", F.posexplode("weights"))
             .groupBy("pos")
-            .agg(F.sum(F.col("rows") * F.col("col")) / F.sum("rows"))
+            .agg(F.sum(weighted).cast("double") / F.sum("rows"))
         )
         return replace(self, weights=np.array([weight for _, weight in sorted(averages.collect())]))
 
@@ -106,8 +103,8 @@ class SequenceNetwork:
         lengths = mask.sum(axis=1)[:, None]
         starts = np.cumsum(lengths) - lengths[:, 0]
 
-        inputs = self._inputs(tokens[mask], minutes[mask], hours[mask])
-        events = inputs @ embedding
+        codes, times = self._codes(tokens[mask]), _time_inputs(minutes[mask], hours[mask])
+        events = embedding[codes] + times @ embedding[-3:]
         reaches = [(place >= back)[:, None] for back in range(KERNEL)]
         windows = np.hstack([np.roll(events, back, axis=0) * reaches[back] for back in range(KERNEL)])
         hidden = np.maximum(windows @ kernel + bias, 0.0)
@@ -124,17 +121,14 @@ class SequenceNetwork:
         to_hidden = (through_peaks + (to_means / lengths)[row]) * (hidden > 0)
         to_windows = np.hsplit(to_hidden @ kernel.T, KERNEL)
         to_events = sum(np.roll(to_windows[back] * reaches[back], -back, axis=0) for back in range(KERNEL))
-        parts = [inputs.T @ to_events, windows.T @ to_hidden, to_hidden.sum(axis=0), error @ pooled, error.sum()]
+        to_embedding = np.zeros_like(embedding)
+        np.add.at(to_embedding, codes, to_events)
+        to_embedding[-3:] = times.T @ to_events
+        parts = [to_embedding, windows.T @ to_hidden, to_hidden.sum(axis=0), error @ pooled, error.sum()]
         return chances, np.concatenate([np.ravel(part) for part in parts])
 
-    def _inputs(self, tokens: np.ndarray, minutes: np.ndarray, hours: np.ndarray) -> np.ndarray:
-        known = len(self.tokens)
-        inputs = np.zeros((len(tokens), known + 4))
-        column = np.where(np.isin(tokens, self.tokens), np.searchsorted(self.tokens, tokens), known)
-        inputs[np.arange(len(tokens)), column] = 1.0
-        angle = hours * (2 * np.pi / 24)
-        inputs[:, -3:] = np.column_stack([np.log1p(minutes) / 8, np.sin(angle) / 2, np.cos(angle) / 2])
-        return inputs
+    def _codes(self, tokens: np.ndarray) -> np.ndarray:
+        return np.where(np.isin(tokens, self.tokens), np.searchsorted(self.tokens, tokens), len(self.tokens))
 
     def _layers(self) -> list[np.ndarray]:
         shapes = _shapes(len(self.tokens))
@@ -142,44 +136,51 @@ class SequenceNetwork:
         return [piece.reshape(shape) for piece, shape in zip(pieces, shapes, strict=True)]
 
 
-def train(sequences: DataFrame, learning_rate: float = 0.03) -> SequenceNetwork:
-    """Learn from the labelled sequences that aren't held out."""
+def train(
+    sequences: DataFrame, rounds: int = ROUNDS, shard_rows: int = 2000, learning_rate: float = 0.03
+) -> SequenceNetwork:
+    """Learn from the labelled sequences that aren't held out, with an embedding for every station in them.
+
+    Each of the `rounds` is one pass over all rows and one averaging. A shard has about `shard_rows`: larger ones
+    make more headway between two averagings, and smaller ones keep more cores busy.
+    """
     learning = sequences.where(is_labelled() & ~is_held_out())
     count, failed = learning.agg(F.count("*"), F.sum("response")).first()
     if not count:
         return SequenceNetwork.untrained([], failure_rate=0.5)
-    used = learning.select(F.explode(F.array_distinct(F.slice("tokens", 1, F.col("length")))).alias("token"))
-    commonest = used.groupBy("token").count().orderBy(F.desc("count"), "token").take(MAX_TOKENS)
-
-    # Tasks need enough rows each to make headway between two averagings, and a fair mix of products.
-    tasks = tasks_for(sequences.sparkSession, count, MIN_TASK_ROWS)
-    mixed = learning.repartition(tasks, "id").sortWithinPartitions(F.xxhash64("id"))
-    examples = materialize(mixed.select("response", *SEQUENCE_ARRAYS))
-
-    network = SequenceNetwork.untrained([token for token, _ in commonest], (failed + 0.5) / (count + 1))
-    epochs = math.ceil(TARGET_STEPS * STEP_ROWS * tasks / count)
-    for _ in range(min(max(epochs, MIN_EPOCHS), MAX_EPOCHS)):
-        network = network.after_epoch(examples, learning_rate)
+    stations = learning.select(F.explode(F.array_distinct(F.slice("tokens", 1, F.col("length"))))).distinct()
+    network = SequenceNetwork.untrained([token for (token,) in stations.collect()], (failed + 0.5) / (count + 1))
+
+    n_shards = math.ceil(count / shard_rows)
+    examples = learning.select("response", *SEQUENCE_ARRAYS, F.xxhash64("id").alias("place"))
+    examples = examples.withColumn("shard", F.pmod("place", F.lit(n_shards)).cast("int"))
+    for _ in range(rounds):
+        network = network.after_round(examples.repartitionById(n_shards, "shard").groupBy("shard"), learning_rate)
     return network
 
 
-def train_and_score(sequences: DataFrame, folder: str) -> DataFrame:
+def train_and_score(sequences: DataFrame, folder: str, rounds: int = ROUNDS) -> DataFrame:
     """Train, save, and score all sequences with the saved network: `id, response, score, held_out`."""
     spark, path = sequences.sparkSession, join(folder, "network.json")
     sequences = materialize(sequences.select("id", "response", "length", *SEQUENCE_ARRAYS))
-    train(sequences).save(spark, path)
+    train(sequences, rounds).save(spark, path)
     scored = SequenceNetwork.load(spark, path).score(sequences).withColumn("held_out", is_held_out())
     scores = PARQUET.write(scored, join(folder, "scores"))
     report(spark, folder, "held_out", ranking_quality(scores.where("held_out")))
     return scores
 
 
+def _time_inputs(minutes: np.ndarray, hours: np.ndarray) -> np.ndarray:
+    angle = hours * (2 * np.pi / 24)
+    return np.column_stack([np.log1p(minutes) / 8, np.sin(angle) / 2, np.cos(angle) / 2])
+
+
 def _shapes(n_tokens: int) -> list[tuple[int, ...]]:
     """Embedding (tokens, the unknown token, three time inputs), kernel, its bias, output weights, intercept."""
     return [(n_tokens + 4, EMBEDDING), (KERNEL * EMBEDDING, CHANNELS), (CHANNELS,), (2 * CHANNELS,), (1,)]
 
 
-def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, STEP_ROWS):
             yield batch.slice(start, STEP_ROWS)

@@ -35,19 +35,23 @@ def predict_failure_from_measurements(spark: SparkSession, data_dir: str, out_di
 def inspection_tradeoff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For each risk threshold, how many held-out products an extra inspection would take, and what it would catch.
 
-    Per threshold, in steps of 0.01: `threshold, flagged, caught, precision, recall, mcc`.
+    Per threshold from 0 to 1, in steps of 0.01: `threshold, flagged, labelled, caught, precision, recall, mcc`.
+    The rates leave out the flagged products that have no label.
     """
     return evaluation.inspection_tradeoff(predict_failure_from_measurements(spark, data_dir, out_dir))
 
 
-def explain_failure_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def explain_failure_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, per_product: int = 5
+) -> DataFrame:
     """The stations, sensors and codes that drive the failure model's score, overall and for each product.
 
     Three rankings in one table: `scope, id, place, kind, line, station, feature, contribution`. The scope is
-    `overall`, `station` or `product`, and only the last has an id. Contributions are in log-odds.
+    `overall`, `station` or `product`, and only the last has an id. Contributions are in log-odds, and a product
+    lists its `per_product` largest.
     """
     folder = output_folder(spark, out_dir, "measurement_risk")
-    return explain(*measurement_risk.fit(_products(spark, data_dir), folder))
+    return explain(*measurement_risk.fit(_products(spark, data_dir), folder), per_product)
 
 
 def predict_failure_from_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,13 +62,16 @@ def predict_failure_from_sequences(spark: SparkSession, data_dir: str, out_dir:
     return sequence_risk.fit_and_score(_sequences(spark, data_dir), output_folder(spark, out_dir, "sequence_risk"))
 
 
-def train_deep_sequence_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_deep_sequence_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = sequence_network.ROUNDS
+) -> DataFrame:
     """Train a convolutional network on the packed, masked sequences and score all products with it.
 
     Per product with events: `id, response, score, held_out`. Only the held-out scores tell how good the network is.
+    Each of the `rounds` passes over all products once.
     """
     folder = output_folder(spark, out_dir, "sequence_network")
-    return sequence_network.train_and_score(_sequences(spark, data_dir), folder)
+    return sequence_network.train_and_score(_sequences(spark, data_dir), folder, rounds)
 
 
 def predict_next_station(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
