@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.support import data_folder, final_plan
 from tickline import parallel
-from tickline.analytics import failures
+from tickline.analytics import failures, sensors
 from tickline.operators.corrections import corrected_rows
 from tickline.operators.events import fold_dates, melt_events, rank_date_rows
 from tickline.operators.features import enrich_feed, enrich_ranked
 from tickline.operators.feed import feed_events, moves
 from tickline.operators.joins import look_up
+from tickline.operators.keys import product_keys
 from tickline.operators.labels import with_labels
 from tickline.operators.measurements import Measurements
 from tickline.operators.missing import fill_categorical, null_map
@@ -55,6 +56,15 @@ def test_melting_is_one_scan_without_a_shuffle(date):
     assert (count("FileScan", plan), count("Exchange", plan)) == (1, 0)
 
 
+def test_keys_are_derived_within_the_row(date):
+    assert count("Generate", final_plan(product_keys(date))) == 0
+
+
+def test_drift_joins_the_wide_tables_only_to_store_the_dated_readings(spark, date):
+    plan = final_plan(sensors.weekly_drift(Measurements.of(load(spark, data_folder("sf0.001"), NUMERIC)), date))
+    assert count("SortMergeJoin", plan) == count("Generate", plan) == 0
+
+
 def test_packing_wide_rows_shuffles_products_once_and_reads_only_the_label(spark, date):
     assert count("Exchange", final_plan(pack_date_rows(date))) == 1
     labelled = with_labels(pack_date_rows(date), load(spark, data_folder("sf0.001"), NUMERIC))

@@ -1,7 +1,7 @@
 """Correlations between sparse sensors, each pair over the products that have both readings.
 
 Pairs of readings are never spelled out as rows. Each task multiplies its products' matrix with itself and
-emits one summary per pair of sensors, so the shuffle depends on the table's width, not its length.
+emits one summary per pair of sensors, and the summaries are merged pair by pair in parallel.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,6 @@ from tickline.functions.batches import to_matrix
 from tickline.functions.expressions import constant_array, without_noise
 from tickline.operators.components import connected_components
 from tickline.operators.measurements import Measurements
-from tickline.parallel import in_few_tasks
 from tickline.sources.tables import small_table
 from tickline.sources.workspace import materialize
 
@@ -26,7 +25,7 @@ _SUMMARY_COLUMNS = "a bigint, b bigint, n bigint, squares_ab double, " + ", ".jo
 
 def sensor_correlations(measurements: Measurements, min_products: int = 30) -> DataFrame:
     """`column_a, column_b, n_both, correlation` (Pearson's); null if a sensor is constant on the shared products."""
-    summaries = in_few_tasks(measurements.products.select("cells")).mapInArrow(_summarize_pairs, _SUMMARY_COLUMNS)
+    summaries = measurements.products.select("cells").mapInArrow(_summarize_pairs, _SUMMARY_COLUMNS)
     pair = Window.partitionBy("a", "b")
     n = F.col("n")
     for side in "ab":

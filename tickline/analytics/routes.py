@@ -13,11 +13,12 @@ from tickline.operators.events import first_ticks, product_readings
 from tickline.operators.feed import route_steps
 from tickline.operators.packing import WIDE_LENGTH, date_heads, reading_tokens, tick_gaps
 from tickline.operators.subsequences import condense_routes, frequent_subsequences
-from tickline.parallel import in_few_tasks
 from tickline.sources.workspace import materialize
 
 PIECE_TOKENS = 4096
 
+_MERGE_GROUPS = 512
+
 # The first of some twenty thousand consecutive letters, enough to give each station its own.
 _FIRST_LETTER = 0x4E00
 
@@ -93,13 +94,18 @@ def dominant_paths(date: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Every path that at least `min_share` of the products have, and none with less than half of that.
 
     A frequent-items sketch of fixed size stands in for counting all the rare paths. Its counts are off
-    by less than a fifth of `min_share`.
+    by less than a fifth of `min_share`. The tasks' sketches are merged in two levels.
     """
-    sketch = F.expr(f"approx_top_k(path_id, {math.ceil(2 / min_share)}, {math.ceil(20 / min_share)})")
+    tracked = math.ceil(20 / min_share)
+    merged = F.expr(f"approx_top_k_combine(sketch, {tracked})")
+    commonest = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})")
     return (
-        in_few_tasks(product_paths(date))
-        .agg(sketch.alias("commonest"), F.count("*").alias("all_products"))
-        .select(F.inline("commonest").alias("path_id", "products"), "all_products")
+        product_paths(date)
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.expr(f"approx_top_k_accumulate(path_id, {tracked})").alias("sketch"), F.count("*").alias("products"))
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("products").alias("all_products"))
+        .select(F.inline(commonest).alias("path_id", "products"), "all_products")
         .where(F.col("products") >= 0.75 * min_share * F.col("all_products"))
     )
 

@@ -15,7 +15,6 @@ from tickline.functions.stations import station_array, station_of
 from tickline.operators.labels import area_under_roc, outcomes_by_value
 from tickline.operators.measurements import Measurements, with_offset_removed
 from tickline.operators.timeline import RankBlocks, Timeline
-from tickline.parallel import in_few_tasks
 from tickline.sources.workspace import materialize
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -70,7 +69,7 @@ def quantiles(measurements: Measurements, rank_error: float = 0.0005) -> DataFra
     """Estimated quantiles per sensor, each a real reading whose rank is off by at most `rank_error`."""
     estimates = F.percentile_approx("reading", list(QUANTILES.values()), int(1 / rank_error))
     columns = [estimates[position].alias(name) for position, name in enumerate(QUANTILES)]
-    readings = Measurements(in_few_tasks(measurements.products), measurements.names).readings()
+    readings = measurements.readings()
     return measurements.named(readings.groupBy("sensor").agg(F.count("*").alias("n_values"), *columns))
 
 
@@ -136,7 +135,7 @@ def _levels(readings: DataFrame, period: Column) -> DataFrame:
     """
     is_constant = (F.min("residue") == F.max("residue")) & (F.count("*") > 1)
     periods = (
-        with_offset_removed(readings)
+        with_offset_removed(materialize(readings.select("sensor", "tick", "reading")))
         .groupBy("sensor", period)
         .agg(
             F.count("*").alias("n_values"),

@@ -28,11 +28,13 @@ def enrich_date_rows(date: DataFrame, clock: Clock = PLANT_CLOCK) -> DataFrame:
 
 
 def enrich_feed(feed: DataFrame, clock: Clock = PLANT_CLOCK) -> DataFrame:
-    """Clean, rank and enrich the feed. All three share one shuffle and one sort."""
+    """Clean, rank and enrich the feed. All three share one sort.
+
+    The ids that are cut into slices are read and counted a second time, to carry their ranks from slice to slice.
+    """
     timeline = Timeline.fit(feed, "id", FEED_ORDER)
     ranked = timeline.ranked_once_each(complete_messages(feed), "rank")
-    enriched = _with_features(ranked.withColumn("rank", F.col("rank").cast("int")), clock)
-    return enriched.select("event_id", *ENRICHED_COLUMNS)
+    return _with_features(ranked, clock).select("event_id", *ENRICHED_COLUMNS)
 
 
 def enrich_single_rows(date: Folded, clock: Clock = PLANT_CLOCK) -> DataFrame:

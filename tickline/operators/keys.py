@@ -7,7 +7,6 @@ and `n_events` its number of ticks. They compare numbers in names, not times.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickline.functions.expressions import div
 from tickline.functions.stations import DATE_NAME, date_stations, station_array
 from tickline.operators.events import fold_dates
 from tickline.operators.wide import KEY_COLUMNS, Folded
@@ -15,18 +14,17 @@ from tickline.operators.wide import KEY_COLUMNS, Folded
 
 def product_keys(date: DataFrame) -> DataFrame:
     """One row of keys per id, for a wide table in which the rows of an id are copies."""
-    copies = F.count_if(F.col("position") == 0)
-    return _keys(fold_dates(date), DATE_NAME, div(F.count("place"), copies))
+    return _keys(fold_dates(date), DATE_NAME, F.max("n_events"))
 
 
 def pooled_keys(date: Folded, rule: str = DATE_NAME) -> DataFrame:
     """One row of keys per id from the cells of all its rows, repeats included."""
-    return _keys(date, rule, F.count("place"))
+    return _keys(date, rule, F.sum("n_events"))
 
 
-def with_own_keys(date: Folded) -> Folded:
+def with_own_keys(date: Folded, rule: str = DATE_NAME) -> Folded:
     """Date rows with the keys of their own cells, in place of any old ones. Needs no shuffle."""
-    stations = station_array(date_stations(date.names))
+    stations = station_array(date_stations(date.names, rule))
     places = F.array_compact(F.zip_with("cells", stations, lambda tick, place: F.when(tick.isNotNull(), place)))
     keys = [F.array_min("places.line"), F.array_min("places.station"), F.array_max("places.station"), F.size("places")]
     keyed = date.rows.withColumn("places", places).withColumns(dict(zip(KEY_COLUMNS, keys, strict=True)))
@@ -61,18 +59,6 @@ def key_coverage(keys: DataFrame) -> DataFrame:
 
 
 def _keys(date: Folded, rule: str, n_events: Column) -> DataFrame:
-    has_tick = F.col("cell").isNotNull()
-    place = F.when(has_tick, station_array(date_stations(date.names, rule))[F.col("position")])
-    # Each row's first cell stays even if it is null, so that a product without ticks isn't lost.
-    return (
-        date.melt()
-        .where(has_tick | (F.col("position") == 0))
-        .withColumn("place", place)
-        .groupBy("id")
-        .agg(
-            F.min("place.line").alias("line_key"),
-            F.min("place.station").alias("station_first"),
-            F.max("place.station").alias("station_last"),
-            n_events.cast("int").alias("n_events"),
-        )
-    )
+    lowest = (F.min(name).alias(name) for name in ("line_key", "station_first"))
+    totals = F.max("station_last").alias("station_last"), n_events.cast("int").alias("n_events")
+    return with_own_keys(date, rule).rows.groupBy("id").agg(*lowest, *totals)

@@ -35,14 +35,6 @@ def tasks_for(spark: SparkSession, rows: int, at_least: int, at_most: int = 500_
     return max(min(spark.sparkContext.defaultParallelism, rows // at_least), math.ceil(rows / at_most), 1)
 
 
-def in_few_tasks(rows: DataFrame, per_core: int = 4) -> DataFrame:
-    """Pool partitions, without a shuffle, for a step in which every task emits a large summary of fixed size.
-
-    The summaries to merge then grow with the cluster, not with the data.
-    """
-    return rows.coalesce(per_core * rows.sparkSession.sparkContext.defaultParallelism)
-
-
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """Share out rows that are costly to process if they come from one file that is too small to occupy all cores."""
     spark, files = rows.sparkSession, rows.inputFiles()
