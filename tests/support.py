@@ -6,11 +6,12 @@ import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 from typing import Any
 from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def data_folder(name: str) -> str:
@@ -54,6 +55,24 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the block, the rows that its tasks have `read` from files and `written` to them."""
+    context, moved = spark.sparkContext, SimpleNamespace()
+
+    def stages() -> Any:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        no_quantiles = context._gateway.new_array(context._jvm.double, 0)
+        return context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+
+    last = stages().next().stageId()
+    yield moved
+    newest_first, moved.read, moved.written = stages(), 0, 0
+    while (stage := newest_first.next()).stageId() > last:
+        moved.read += stage.inputRecords()
+        moved.written += stage.outputRecords()
+
+
 class Stop(Exception):
     """Stands in for a job being killed."""
 

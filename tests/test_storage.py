@@ -2,15 +2,16 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import Stop, assert_same_rows, data_files, stopping_at
+from tests.support import Stop, assert_same_rows, data_files, rows_moved, stopping_at
 from tickline.sources.files import Files
 from tickline.sources.keyed_table import KeyedTable
 from tickline.sources.lake import PARQUET, Storage
 from tickline.sources.reports import record_run
-from tickline.sources.workspace import materialize, shared_root
+from tickline.sources.workspace import LatestCopy, materialize, shared_root
 
 COLUMNS = "id bigint, value string, part int"
 BEFORE = [(1, "stays", 0), (2, "old", 1), (3, "moves", None), (4, "beside", 1), (6, "goes", 3)]
@@ -36,7 +37,7 @@ def test_upsert_moves_rows_and_leaves_other_partitions_alone(spark, table, keyed
     assert data_files(f"{keyed.path}/part=0") == untouched
 
 
-def test_looking_up_keys_reads_whole_rows_only_from_their_partitions(table, keyed):
+def test_looking_up_keys_reads_whole_rows_only_from_their_files(table, keyed):
     found = keyed.rows_of(table("id bigint", (2,), (2,), (3,), (99,)))
     assert_same_rows(found, BEFORE[1:3])
     assert_same_rows(keyed.rows_of(table("id bigint", (99,))), [])
@@ -50,18 +51,39 @@ def test_a_version_is_applied_once(table, keyed):
     assert_same_rows(keyed.read(), BEFORE)
 
 
+def test_only_files_with_a_changed_key_are_rewritten_and_their_rows_are_written_once(spark, table, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path / "a new table"), ["id"], ["part"], rows_per_file=10)
+    keyed.overwrite(table(COLUMNS, *((n, "old", 0) for n in range(50))))
+    before = {file: file.read_bytes() for file in data_files(keyed.path)}
+    with rows_moved(spark) as moved:
+        keyed.upsert(table(COLUMNS, (23, "new", 0)))
+    assert moved.written == 10 and data_files(keyed.path) == set(before)
+    assert sum(file.read_bytes() != content for file, content in before.items()) == 1
+    assert_same_rows(keyed.read(), [(n, "new" if n == 23 else "old", 0) for n in range(50)])
+
+
+def test_a_file_that_lost_its_rows_takes_later_ones(table, keyed):
+    change(keyed, table)
+    files = data_files(keyed.path)
+    keyed.upsert(table(COLUMNS, (7, "late", 3)))
+    assert data_files(keyed.path) == files
+    assert_same_rows(keyed.read(), [*AFTER, (7, "late", 3)])
+
+
 @pytest.mark.parametrize(
-    ("owner", "method", "call"), [(Storage, "_save", n) for n in range(1, 6)] + [(Files, "write_json", 3)]
+    ("owner", "method", "call"),
+    [(Storage, "_save", 1), (Storage, "_save", 2), (Files, "copy", 2), *((Files, "replace", n) for n in range(1, 8))],
 )
 def test_a_stopped_upsert_can_be_repeated(spark, table, keyed, owner, method, call):
     with pytest.raises(Stop), stopping_at(owner, method, call):
         change(keyed, table)
+    assert_same_rows(keyed.read(), AFTER if keyed.version else BEFORE)
     change(keyed, table)
     assert_same_rows(spark.read.parquet(keyed.path), AFTER)
 
 
-def test_a_partition_lost_while_being_replaced_comes_back_from_the_journal(spark, table, keyed):
-    with pytest.raises(Stop), stopping_at(Storage, "replace_partitions", 1):
+def test_a_file_lost_while_being_replaced_comes_back_from_the_journal(spark, table, keyed):
+    with pytest.raises(Stop), stopping_at(KeyedTable, "complete", 2):
         change(keyed, table)
     for file in data_files(f"{keyed.path}/part=1"):
         file.write_bytes(b"made-up damage")
@@ -72,6 +94,13 @@ def test_a_partition_lost_while_being_replaced_comes_back_from_the_journal(spark
     assert_same_rows(spark.read.parquet(keyed.path), AFTER)
 
 
+def test_a_loop_keeps_only_its_latest_copy(spark):
+    latest = LatestCopy()
+    first = latest.store(spark.range(3))
+    second = latest.store(first.where("id > 0"))
+    assert not Path(urlparse(first.inputFiles()[0]).path).parent.exists() and second.count() == 2
+
+
 def test_a_marker_survives_a_stop_inside_its_rename_and_a_cut_off_draft_counts_for_nothing(spark, tmp_path):
     with pytest.raises(Stop), stopping_at(Files, "_publish_draft", 1):
         Files(spark).write_json(str(tmp_path / "whole.json"), {"version": 3})

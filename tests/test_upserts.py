@@ -7,12 +7,14 @@ import pytest
 from tests.support import Stop, assert_matches_sql, assert_same_rows, data_files, stopping_at
 from tickline.operators.packing import SEQUENCE_COLUMNS
 from tickline.plans import corrections
-from tickline.plans.feed import refresh_sequences
+from tickline.plans.feed import refresh_sequences, store_feed_sequences
 from tickline.queries.sequences_sql import PACKED_FEED
-from tickline.sources.lake import Storage
+from tickline.sources.files import Files
+from tickline.sources.keyed_table import KeyedTable
 from tickline.sources.tables import DATE, FEED, VERDICTS, load
 
 FEED_COLUMNS = "event_id bigint, id bigint, line int, station int, tick bigint, arrival_tick bigint"
+CORRECTION_COLUMNS = "correction_id bigint, id bigint, column_name string, tick bigint, issued_tick bigint"
 VERDICT_COLUMNS = "id bigint, response int, arrival_tick bigint"
 
 
@@ -20,7 +22,7 @@ def test_corrections_move_insert_and_clear_and_can_be_applied_again(spark, table
     date = table("id bigint, l0_s1_d1 bigint, l2_s7_d2 bigint", (1, 5, None), (2, None, 6))
     corrections.store_date_table(date, settings)
     log = table(
-        "correction_id bigint, id bigint, column_name string, tick bigint, issued_tick bigint",
+        CORRECTION_COLUMNS,
         (9, 1, "l2_s7_d2", 10, 1),
         (1, 1, "l2_s7_d2", 11, 2),
         (2, 1, "l2_s7_d2", 12, 2),
@@ -30,7 +32,7 @@ def test_corrections_move_insert_and_clear_and_can_be_applied_again(spark, table
         (6, 4, "L0_S1_D1", 1, 1),
         (7, 4, "n_events", 1, 1),
     )
-    with pytest.raises(Stop), stopping_at(Storage, "replace_partitions", 1):
+    with pytest.raises(Stop), stopping_at(Files, "copy", 1):
         corrections.apply_corrections(log, settings)
     for _ in range(2):
         corrections.apply_corrections(log, settings)
@@ -40,12 +42,40 @@ def test_corrections_move_insert_and_clear_and_can_be_applied_again(spark, table
     assert_same_rows(quarantine, [(5, "no_id"), (6, "unknown_column"), (7, "unknown_column")])
 
 
+def test_an_older_correction_in_a_later_call_loses_and_the_quarantine_grows(spark, table, settings):
+    corrections.store_date_table(table("id bigint, l0_s1_d1 bigint, l0_s1_d2 bigint", (1, 5, 5)), settings)
+    newer = [(1, 1, "l0_s1_d1", None, 20), (2, None, "l0_s1_d1", 1, 1)]
+    older = [(3, 1, "l0_s1_d1", 7, 10), (4, 1, "l0_s1_d2", 8, 10), (5, 1, "other", 1, 1), newer[1]]
+    for log in (newer, older):
+        corrections.apply_corrections(table(CORRECTION_COLUMNS, *log), settings)
+    assert_same_rows(corrections.date_table(spark, settings).read().select("l0_s1_d1", "l0_s1_d2"), [(None, 8)])
+    assert_same_rows(corrections.quarantine_table(spark, settings).read().select("correction_id"), [(2,), (5,)])
+
+
+def test_rows_within_the_last_tick_and_behind_the_verdicts_are_merged_once(table, settings, caplog):
+    first = [(1, 1, 0, 1, 5, 90), (2, 1, 0, 2, 6, 100)]
+    deliveries = [
+        (first, [(1, 0, 500)]),
+        ([first[1], (3, 1, 0, 3, 4, 100), (4, 2, 0, 1, 9, 100)], [(1, 1, 500)]),
+        ([(5, 3, 0, 1, 9, 200)], []),
+        ([(6, 1, 0, 4, 7, 300), first[0]], [(2, 0, 501)]),
+    ]
+    messages, judged = [], []
+    for new_messages, new_verdicts in deliveries:
+        messages, judged = messages + new_messages, judged + new_verdicts
+        feed, verdicts = table(FEED_COLUMNS, *messages), table(VERDICT_COLUMNS, *judged)
+        at_once = store_feed_sequences(feed, verdicts, replace(settings, sequence_dir=settings.raw_dir))
+        assert_same_rows(refresh_sequences(feed, verdicts, settings).select(at_once.columns), at_once)
+    warnings = [record.getMessage() for record in caplog.records if record.levelname == "WARNING"]
+    assert warnings == ["refresh: rows_below_marks=1"]
+
+
 def test_many_refreshes_with_a_stop_equal_one_packing(spark, odd_plant, settings):
     feed, verdicts = load(spark, odd_plant, FEED), load(spark, odd_plant, VERDICTS)
     settings = replace(settings, max_length=64)
     for before in (-10_000, 60, 1700):
         refresh_sequences(feed, verdicts, settings, before)
-    with pytest.raises(Stop), stopping_at(Storage, "replace_partitions", 1):
+    with pytest.raises(Stop), stopping_at(KeyedTable, "complete", 2):
         refresh_sequences(feed, verdicts, settings)
     for _ in range(2):
         stored = refresh_sequences(feed, verdicts, settings)

@@ -9,7 +9,7 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def keep_apart(spark: SparkSession, names: Iterable[str]) -> None:
+    """Make the session case-sensitive if some column names differ only in case.
+
+    It stays so, since a table with such columns can't be used in any other.
+    """
+    distinct = set(names)
+    if len({name.lower() for name in distinct}) < len(distinct):
+        spark.conf.set("spark.sql.caseSensitive", True)
+
+
 def array_of(expressions: Iterable[str], element_type: str) -> Column:
     """An array of SQL expressions that has the given element type even when it is empty."""
     return F.expr(f"array({', '.join(expressions)})").cast(f"array<{element_type}>")

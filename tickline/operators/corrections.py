@@ -16,15 +16,19 @@ def correction_fault(columns: Sequence[str]) -> Column:
     return F.when(F.col("id").isNull(), "no_id").when(~known, "unknown_column")
 
 
+def winning_corrections(valid_corrections: DataFrame) -> DataFrame:
+    """One correction per cell: that issued last, then that with the highest `correction_id`."""
+    winner = F.max(F.struct("issued_tick", "correction_id", "tick")).alias("winner")
+    return valid_corrections.groupBy("id", "column_name").agg(winner).select("id", "column_name", "winner.*")
+
+
 def corrected_rows(date: Folded, valid_corrections: DataFrame) -> Folded:
     """The new rows of the corrected products, given their present date rows, one per id.
 
-    Of several corrections to a cell the one issued last wins, then the highest `correction_id`. A null
-    tick clears the cell. An unknown id starts from a row of nulls.
+    A cell gets the tick of its winning correction, and null clears it. An unknown id starts from a row of nulls.
     """
     patches = (
-        valid_corrections.groupBy("id", "column_name")
-        .agg(F.max_by("tick", F.struct("issued_tick", "correction_id")).alias("tick"))
+        winning_corrections(valid_corrections)
         .groupBy("id")
         .agg(F.map_from_entries(F.collect_list(F.struct("column_name", "tick"))).alias("patch"))
     )

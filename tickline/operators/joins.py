@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds much of a table, and that broadcast only what is really small."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def look_up(rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
@@ -14,6 +15,18 @@ def look_up(rows: DataFrame, summary: DataFrame, key: str | list[str], how: str
     return rows.join(summary.hint("rebalance"), key, how)
 
 
+def in_ranges_of(rows: DataFrame, column: str) -> Column:
+    """A filter that keeps all values that an integer column has in `rows`, and that a scan can skip row groups by.
+
+    Keys mostly rise with time, so the at most 65 ranges are narrow near the highest value and double in reach below
+    it. A few old keys then don't draw in all that lies between them and the recent ones.
+    """
+    age = rows.agg(F.max(column).cast("double")).scalar() - F.col(column)
+    aged = rows.select(column, F.floor(F.log2(age + 1)).alias("reach")).dropna()
+    ranges = aged.groupBy("reach").agg(F.min(column), F.max(column)).collect()
+    return F.expr(" OR ".join(f"{column} >= {low}L AND {column} <= {high}L" for _, low, high in ranges) or "false")
+
+
 def never_broadcast(side: DataFrame) -> DataFrame:
     """Make the join that this side goes into a sort-merge join, so that neither side is broadcast.
 

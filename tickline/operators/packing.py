@@ -78,8 +78,12 @@ def event_heads(events: DataFrame, max_length: int, *aggregates: Column) -> Data
 
 def merge_heads(heads: DataFrame, max_length: int, *aggregates: Column) -> DataFrame:
     """Unite the few heads that an id has from different events. A late event may push the last one out."""
-    head = F.slice(F.sort_array(F.flatten(F.collect_list("head"))), 1, max_length)
-    return heads.groupBy("id").agg(F.sum("length_orig").alias("length_orig"), *aggregates, head.alias("head"))
+    head = merged_head("head", max_length).alias("head")
+    return heads.groupBy("id").agg(F.sum("length_orig").alias("length_orig"), *aggregates, head)
+
+
+def merged_head(heads: str, max_length: int) -> Column:
+    return F.slice(F.sort_array(F.flatten(F.collect_list(heads))), 1, max_length)
 
 
 def reading_tokens(readings: Column | str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.config import Settings
-from tickline.operators.corrections import corrected_rows, correction_fault
+from tickline.operators.corrections import corrected_rows, correction_fault, winning_corrections
 from tickline.operators.keys import with_own_keys
 from tickline.operators.wide import Folded, cell_columns
 from tickline.parallel import side_by_side
@@ -19,24 +19,40 @@ def date_table(spark: SparkSession, settings: Settings) -> KeyedTable:
     return KeyedTable(spark, settings.lake_path(DATE), ["id"], LAKE_PARTITIONS, settings.storage)
 
 
+def winner_table(spark: SparkSession, settings: Settings) -> KeyedTable:
+    """For each cell that was ever corrected, the correction in force."""
+    return KeyedTable(spark, settings.lake_path("corrected_cells"), ["id", "column_name"], storage=settings.storage)
+
+
+def quarantine_table(spark: SparkSession, settings: Settings) -> KeyedTable:
+    return KeyedTable(spark, settings.lake_path(QUARANTINE), ["correction_id"], storage=settings.storage)
+
+
 def store_date_table(date: DataFrame, settings: Settings) -> None:
-    """Overwrite the date table with one keyed row per product."""
-    date_table(date.sparkSession, settings).overwrite(with_own_keys(Folded.of(date).once_per_id()).unfold())
+    """Overwrite the date table with one keyed row per product. Earlier corrections no longer count."""
+    spark = date.sparkSession
+    for table in (date_table, winner_table, quarantine_table):
+        table(spark, settings).forget()
+    date_table(spark, settings).overwrite(with_own_keys(Folded.of(date).once_per_id()).unfold())
 
 
 def apply_corrections(corrections: DataFrame, settings: Settings) -> DataFrame:
-    """Upsert the log of corrections into the stored date table, and return the valid ones.
+    """Upsert corrections into the stored date table, and return the valid ones.
 
-    Keys follow the corrected cells, so a product may move to another partition. The invalid corrections
-    replace the quarantine table. Applying the same log again changes nothing.
+    Keys follow the corrected cells, so a product may move to another partition. A correction loses to a newer one
+    from an earlier call, and invalid ones are added to the quarantine, each once. The log can therefore be applied in
+    any parts, in any order, and again.
     """
-    table = date_table(corrections.sparkSession, settings)
+    spark = corrections.sparkSession
+    table, winners = date_table(spark, settings), winner_table(spark, settings)
     judged = corrections.withColumn("reason", correction_fault(cell_columns(table.read())))
-    valid = judged.where(F.col("reason").isNull()).drop("reason")
-    corrected = with_own_keys(corrected_rows(Folded.of(table.rows_of(valid)), valid))
-    side_by_side(
-        corrections.sparkSession,
-        lambda: table.upsert(corrected.unfold()),
-        lambda: settings.storage.write(judged.where(F.col("reason").isNotNull()), settings.lake_path(QUARANTINE)),
-    )
+    valid, invalid = judged.where(F.col("reason").isNull()).drop("reason"), judged.where(F.col("reason").isNotNull())
+
+    def correct() -> None:
+        new = winning_corrections(valid)
+        winners.update(valid, lambda stored: new if stored is None else winning_corrections(stored.unionByName(new)))
+        in_force = winners.rows_of(valid)
+        table.update(valid, lambda stored: with_own_keys(corrected_rows(Folded.of(stored), in_force)).unfold())
+
+    side_by_side(spark, correct, lambda: quarantine_table(spark, settings).upsert(invalid.distinct()))
     return valid

@@ -1,5 +1,8 @@
 """Batch jobs over the live feed: enriched events, sequences, and refreshing stored sequences."""
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +10,16 @@ from tickline.config import Settings
 from tickline.operators.checks import sequence_quality
 from tickline.operators.features import enrich_feed
 from tickline.operators.feed import complete_messages, feed_events
+from tickline.operators.joins import in_ranges_of
 from tickline.operators.labels import with_labels
-from tickline.operators.packing import SEQUENCE_COLUMNS, event_heads, merge_heads, with_sequence
+from tickline.operators.packing import SEQUENCE_COLUMNS, event_heads, merge_heads, merged_head, with_sequence
 from tickline.parallel import side_by_side
 from tickline.sources.append_table import PERIOD
 from tickline.sources.keyed_table import KeyedTable
 from tickline.sources.reports import report
 
+ARRIVAL = "arrival_tick"
+
 
 def store_enriched_feed(feed: DataFrame, settings: Settings) -> DataFrame:
     """Overwrite the enriched event table from the feed, and report what became of its rows."""
@@ -41,52 +47,77 @@ def store_feed_sequences(feed: DataFrame, verdicts: DataFrame, settings: Setting
 
 
 def refreshed_sequences(spark: SparkSession, settings: Settings) -> KeyedTable:
-    """The table that `refresh_sequences` keeps.
-
-    It is partitioned by the time of a product's first arrival, so a refresh leaves old periods alone
-    unless they have news. Its version is the arrival tick up to which it is complete.
-    """
+    """The table that `refresh_sequences` keeps, partitioned by the time of a product's first arrival."""
     return KeyedTable(spark, settings.sequences_path, ["id"], [PERIOD], settings.storage)
 
 
+class Mark(NamedTuple):
+    """How far one feed has been merged: its latest arrival tick, and its rows at and below that tick."""
+
+    tick: int = -(2**63)
+    rows_at: int = 0
+    rows_below: int = 0
+
+    def moved_on(self, rows: DataFrame) -> tuple["Mark", int]:
+        """The mark after these rows, and how many have turned up below the old one since it was set."""
+        tick = F.when(F.col(ARRIVAL) >= self.tick, F.col(ARRIVAL)).alias("tick")
+        behind = F.sum(F.when(F.isnull("tick"), F.col("count")))
+        figures = rows.groupBy(tick).count().agg(F.max("tick"), F.max_by("count", "tick"), F.sum("count"), behind)
+        latest, rows_at, total, rows_behind = figures.first()
+        mark = self if latest is None else Mark(latest, rows_at, total - rows_at)
+        return mark, max((rows_behind or 0) - self.rows_below, 0)
+
+
 def refresh_sequences(feed: DataFrame, verdicts: DataFrame, settings: Settings, before: int | None = None) -> DataFrame:
     """Merge what arrived since the last refresh and before the given tick (by default, all) into the table.
 
-    The first call creates the table. Only products with new events or verdicts are packed again, from
-    their stored head and the new events; their earlier events aren't read. Rows count by `arrival_tick`,
-    so `before` must not lie ahead of what has been delivered. Returns the stored table.
+    The first call creates the table. Only products with new events or verdicts are packed again, from their stored
+    head and the new events. Each feed has its own mark. More rows may come within a feed's latest tick, so that tick
+    is read again next time, and a product's stored head is that of its *settled* events, which arrived before it.
+
+    A new message must not bear an arrival tick below its feed's mark. A repeated one may, so such rows are no error,
+    but they are counted and warned of. Returns the stored table.
     """
-    table = refreshed_sequences(feed.sparkSession, settings)
-    arrival = F.col("arrival_tick")
-    if before is None:
-        (latest,) = feed.select(arrival).union(verdicts.select(arrival)).agg(F.max(arrival)).first()
-        before = (latest or 0) + 1
+    spark, table = feed.sparkSession, refreshed_sequences(feed.sparkSession, settings)
+    due = F.lit(True) if before is None else F.col(ARRIVAL) < before
+    feeds = {"events": complete_messages(feed).where(due), "verdicts": verdicts.where(due & F.col("id").isNotNull())}
+    old = {name: Mark(*table.notes.get(name, ())) for name in feeds}
+    marks, behind = zip(*side_by_side(spark, *(partial(old[name].moved_on, feeds[name]) for name in feeds)))
+    new = dict(zip(feeds, marks, strict=True))
+    messages, judged = (rows.where(F.col(ARRIVAL) >= old[name].tick) for name, rows in feeds.items())
+    touched = messages.select("id").union(judged.select("id"))
+
+    def repacked(stored: DataFrame | None) -> DataFrame:
+        heads = _merged_heads(messages, stored, new["events"].tick, settings.max_length)
+        # A verdict may have come long before the product's first event, so the older ones count too.
+        known = feeds["verdicts"] if stored is None else feeds["verdicts"].where(in_ranges_of(touched, "id"))
+        labels = known.groupBy("id").agg(F.max("response").alias("response"), F.max(ARRIVAL).alias("last_verdict"))
+        times = {"last_arrival": F.greatest("last_arrival", "last_verdict")}
+        times[PERIOD] = settings.period(F.col("first_arrival"))
+        labelled = heads.join(labels, "id", "left").withColumns(times).drop("last_verdict")
+        return with_sequence(labelled, settings.max_length, settings.clock).drop("head")
+
+    if new != old or not table.exists:
+        table.update(touched, repacked, notes=new)
     table.complete()
-    since = table.version
-    if since is not None and since >= before:
-        return table.read()
+    report(spark, settings.reports_path, "refresh", {"rows_below_marks": sum(behind)}, sound=not any(behind))
+    return table.read()
 
-    is_new = arrival < before if since is None else arrival.between(since, before - 1)
+
+def _merged_heads(messages: DataFrame, stored: DataFrame | None, open_tick: int, max_length: int) -> DataFrame:
     span = [F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival")]
-    events = feed_events(feed.where(is_new), "id", "tick", "line", "station", "arrival_tick")
-    heads = event_heads(
-        events.withColumns({"first_arrival": arrival, "last_arrival": arrival}), settings.max_length, *span
-    )
-    if since is not None:
-        touched = complete_messages(feed.where(is_new)).select("id").union(verdicts.where(is_new).select("id"))
-        heads = merge_heads(heads.union(table.rows_of(touched).select(heads.columns)), settings.max_length, *span)
-
-    # A verdict may have come long before the product's first event, so the older ones count too.
-    labels = verdicts.where(arrival < before).groupBy("id")
-    labels = labels.agg(F.max("response").alias("response"), F.max(arrival).alias("last_verdict"))
-    labelled = (
-        heads.join(labels, "id", "left")
-        .withColumn("last_arrival", F.greatest("last_arrival", "last_verdict"))
-        .drop("last_verdict")
+    events = feed_events(messages, "id", "tick", "line", "station", ARRIVAL)
+    events = events.withColumns({"first_arrival": F.col(ARRIVAL), "last_arrival": F.col(ARRIVAL)})
+    settled = event_heads(events.where(F.col(ARRIVAL) < open_tick), max_length, *span)
+    if stored is not None:
+        earlier = stored.withColumns({"head": F.col("settled_head"), "length_orig": F.col("settled_length")})
+        settled = settled.union(earlier.select(settled.columns))
+    parts = settled.withColumns({"settled_head": F.col("head"), "settled_length": F.col("length_orig")}).unionByName(
+        event_heads(events.where(F.col(ARRIVAL) >= open_tick), max_length, *span), allowMissingColumns=True
     )
-    sequences = with_sequence(labelled, settings.max_length, settings.clock)
-    table.upsert(sequences.withColumn(PERIOD, settings.period(F.col("first_arrival"))), before)
-    return table.read()
+    settled_head = merged_head("settled_head", max_length).alias("settled_head")
+    settled_length = F.zeroifnull(F.sum("settled_length")).alias("settled_length")
+    return merge_heads(parts, max_length, *span, settled_head, settled_length)
 
 
 def outcome_since(tick: int) -> Column:

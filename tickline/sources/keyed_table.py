@@ -1,26 +1,28 @@
 """Upserts into a plain partitioned table that are safe to interrupt and to repeat."""
 
-from collections.abc import Sequence
+import posixpath
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.operators.joins import look_up
-from tickline.sources.files import Files, join
+from tickline.operators.joins import in_ranges_of, look_up
+from tickline.sources.files import Files, join, literally
 from tickline.sources.lake import PARQUET, Storage
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
 
 class KeyedTable:
-    """A table whose rows are replaced by key, rewriting only the partitions that a change touches.
+    """A table whose rows are replaced by key, rewriting only the files that hold a changed key.
 
-    Overwriting partitions isn't atomic, so their new content is first written to a journal folder
-    beside the table. From then on the change counts: `read` takes those partitions from the journal, and
-    after a stop the next writer completes the change. One that stops earlier has left no trace. Every change
-    has a rising version, such as a stream's batch number, and is ignored if the table already has it.
+    Files are sorted by key, so their statistics spare a search most of them. A change writes the new content of the
+    files it touches once, to a journal folder beside the table, and records which file each will replace. From then
+    on the change counts: `read` looks in the journal for what hasn't been moved yet, and after a stop the next writer
+    completes the moves. A change that stops earlier has left no trace. No file is ever removed; one that loses all
+    its rows stays empty until new rows need it. Every change has a rising version, such as a stream's batch number,
+    and is ignored if the table already has it.
 
-    Keys must not be null, partition columns must be integers, and there is one writer at a time.
+    Keys must not be null, the first key and the partition columns must be integers, and there is one writer at a time.
     """
 
     def __init__(
@@ -28,16 +30,20 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         key: Sequence[str],
-        partition_by: Sequence[str],
+        partition_by: Sequence[str] = (),
         storage: Storage = PARQUET,
+        rows_per_file: int = 250_000,
     ) -> None:
+        if storage.format == "delta":
+            raise ValueError("Upserts need a format of plain files, such as parquet or orc")
         self.spark = spark
         self.path = join(path)
         self.key = list(key)
         self.partition_by = list(partition_by)
-        self.storage = storage
+        self.storage = storage.with_rows_per_file(rows_per_file)
         self._files = Files(spark)
         self._journal = f"{self.path}_journal"
+        self._staging = join(self._journal, "files")
 
     @property
     def version(self) -> int | None:
@@ -49,83 +55,117 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.version is not None
 
+    @property
+    def notes(self) -> dict:
+        """What the last change stored along with its rows, such as how far a feed has been read."""
+        return (self._state() or {}).get("notes") or {}
+
     def read(self) -> DataFrame:
         state = self._state()
         if state is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         stored = self.storage.read(self.spark, self.path, state["schema"])
-        if not state["pending"]:
+        if not (moves := self._open_moves(state)):
             return stored
-        return stored.where(~self._folder().isin(state["pending"])).unionByName(self._staged(state))
+        staged = self._read_files(self._staging, moves, stored)
+        return stored.where(~self._file().isin(list(moves.values()))).unionByName(staged)
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The stored rows with any of the keys, which may repeat. Of other partitions only the keys are read."""
-        keys = keys.select(self.key).distinct()
-        return look_up(self._partitions(self._folders_holding(keys)), keys, self.key, "semi")
-
-    def overwrite(self, rows: DataFrame, version: int = 0) -> None:
-        """Start the table afresh."""
+        """The stored rows with any of the keys, which may repeat. Of other files at most the keys are read."""
+        keys, stored = keys.select(self.key).distinct(), self.read()
+        if not self._state()["moves"]:
+            stored = self._read_files(self.path, self._files_holding(keys, stored), stored)
+        return look_up(stored, keys, self.key, "semi")
+
+    def forget(self) -> None:
+        """Count the table as unwritten, so that the next change starts it afresh."""
         self._save_state(None)
-        self.storage.write(rows, self.path, self.partition_by)
-        self._save_state({"version": version, "schema": rows.schema.toDDL(), "pending": []})
 
-    def upsert(self, rows: DataFrame, version: int | None = None, remove: DataFrame | None = None) -> None:
-        """Put the rows in place of all stored rows with their keys, in whichever partition those lie.
+    def overwrite(self, rows: DataFrame, version: int = 0, notes: dict | None = None) -> None:
+        self.forget()
+        self._write(rows, self.path)
+        self._save_state({"version": version, "schema": rows.schema.toDDL(), "notes": notes, "moves": {}, "empty": []})
 
-        Stored rows with a key in `remove` go too. The rows may bring new columns. Without a version the
-        change counts as the next one.
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, remove: DataFrame | None = None, notes: dict | None = None
+    ) -> None:
+        """Put the rows in place of all stored rows with their keys. Stored rows with a key in `remove` go too."""
+        keys = rows.select(self.key)
+        self.update(keys if remove is None else keys.union(remove.select(self.key)), lambda _: rows, version, notes)
+
+    def update(
+        self,
+        keys: DataFrame,
+        change: Callable[[DataFrame | None], DataFrame],
+        version: int | None = None,
+        notes: dict | None = None,
+    ) -> None:
+        """Replace the stored rows with these keys by what `change` makes of them, or of None if there is no table yet.
+
+        The new rows must have keys among the given ones. They may lie in other partitions and bring new columns.
+        Without a version the change counts as the next one.
         """
         self.complete()
-        current = self.version
-        if current is None:
-            self.overwrite(rows, version or 0)
-        elif version is None or version > current:
-            self._stage(rows, current + 1 if version is None else version, remove)
+        state = self._state()
+        if state is None:
+            self.overwrite(change(None), version or 0, notes)
+        elif version is None or version > state["version"]:
+            keys, stored = keys.select(self.key).distinct(), self.read()
+            touched = self._files_holding(keys, stored)
+            old = self._read_files(self.path, touched, stored)
+            changed = change(look_up(old, keys, self.key, "semi"))
+            rows = look_up(old, keys, self.key, "anti").unionByName(changed, allowMissingColumns=True)
+            moves, empty = self._stage(rows, touched, state["empty"])
+            state |= {"schema": rows.schema.toDDL(), "notes": notes, "moves": moves, "empty": empty}
+            self._save_state(state | {"version": state["version"] + 1 if version is None else version})
             self.complete()
 
     def complete(self) -> None:
-        """Copy the partitions that are still pending from the journal into the table. Only for the writer."""
+        """Move the files that are still in the journal into the table. Only for the writer."""
         state = self._state()
-        if not state or not state["pending"]:
-            return
-        staged = self._staged(state)
-        self.storage.replace_partitions(staged, self.path, self.partition_by)
-        # A partition that has lost all its rows isn't among those replaced, and would keep the old ones.
-        for folder in sorted(set(state["pending"]) - self._folders(staged)):
-            self.storage.write(staged.drop(*self.partition_by).limit(0), join(self.path, folder))
-        self._save_state(state | {"pending": []})
-
-    def _stage(self, rows: DataFrame, version: int, remove: DataFrame | None) -> None:
-        changes = PARQUET.write(rows, join(self._journal, "changes"))
-        keys = changes.select(self.key)
-        keys = (keys if remove is None else keys.union(remove.select(self.key))).distinct()
-        touched = self._folders(changes) | self._folders_holding(keys)
-        neighbours = look_up(self._partitions(touched), keys, self.key, "anti")
-        merged = neighbours.unionByName(changes, allowMissingColumns=True)
-        staged = PARQUET.write(merged, join(self._journal, "partitions"))
-        self._save_state({"version": version, "schema": staged.schema.toDDL(), "pending": sorted(touched)})
-
-    def _partitions(self, folders: set[str]) -> DataFrame:
-        return self.read().where(self._folder().isin(sorted(folders)))
-
-    def _folders_holding(self, keys: DataFrame) -> set[str]:
-        return self._folders(look_up(self.read(), keys, self.key, "semi"))
-
-    def _staged(self, state: dict) -> DataFrame:
-        return PARQUET.read(self.spark, join(self._journal, "partitions"), state["schema"])
+        if state and state["moves"]:
+            for staged, target in self._open_moves(state).items():
+                self._files.replace(join(self._staging, staged), join(self.path, target))
+            self._save_state(state | {"moves": {}})
+
+    def _stage(self, rows: DataFrame, touched: list[str], empty: list[str]) -> tuple[dict[str, str], list[str]]:
+        """Write the rows to the journal. Returns where each file will go, and the files that are then empty."""
+        vacant = defaultdict(list)
+        for name in (*empty, *touched):
+            vacant[posixpath.dirname(name)].append(name)
+        moves = {}
+        for path in sorted(self._write(rows, self._staging).inputFiles()):
+            name = "/".join(path.split("/")[-1 - len(self.partition_by) :])
+            moves[name] = (vacant[posixpath.dirname(name)] or [name]).pop()
+        if emptied := sorted(set(touched) - set(moves.values())):
+            no_rows = self.storage.write(rows.drop(*self.partition_by).limit(0), join(self._journal, "no_rows"))
+            blank = join(self._journal, "no_rows", posixpath.basename(no_rows.inputFiles()[0]))
+            for name in emptied:
+                self._files.copy(blank, join(self._staging, name))
+                moves[name] = name
+        return moves, [name for names in vacant.values() for name in names]
+
+    def _write(self, rows: DataFrame, path: str) -> DataFrame:
+        in_order = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.key)
+        return self.storage.write(in_order, path, self.partition_by, rebalance=False)
+
+    def _files_holding(self, keys: DataFrame, stored: DataFrame) -> list[str]:
+        nearby = stored.where(in_ranges_of(keys, self.key[0])).select(*self.key, self._file().alias("_file"))
+        return sorted(name for (name,) in look_up(nearby, keys, self.key, "semi").select("_file").distinct().collect())
+
+    def _read_files(self, folder: str, names: Iterable[str], like: DataFrame) -> DataFrame:
+        reader = self.spark.read.format(self.storage.format).option("basePath", folder)
+        return reader.load(literally(join(folder, name) for name in names), schema=like.schema)
+
+    def _file(self) -> Column:
+        """A stored row's file, from the table's folder down."""
+        return F.substring_index("_metadata.file_path", "/", -1 - len(self.partition_by))
+
+    def _open_moves(self, state: dict) -> dict[str, str]:
+        return {name: to for name, to in state["moves"].items() if self._files.exists(join(self._staging, name))}
 
     def _state(self) -> dict | None:
         return self._files.read_json(join(self._journal, "state.json"))
 
     def _save_state(self, state: dict | None) -> None:
         self._files.write_json(join(self._journal, "state.json"), state)
-
-    def _folder(self) -> Column:
-        parts = [
-            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)))
-            for name in self.partition_by
-        ]
-        return F.concat_ws("/", *parts)
-
-    def _folders(self, rows: DataFrame) -> set[str]:
-        return {folder for (folder,) in rows.select(self.partition_by).distinct().select(self._folder()).collect()}

@@ -1,14 +1,17 @@
 """Writing whole tables and reading them back."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickline.functions.expressions import keep_apart
 from tickline.sources.files import Files, join
 
 LAKE_PARTITIONS = ("line_key", "station_last")
+SHARD = "shard"
 
 _SCHEMA_FILE = "_schema.json"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -25,12 +28,27 @@ class Storage:
     format: str = "parquet"
     codec: str = "zstd"
     skip_corrupt_files: bool = False
+    rows_per_file: int = 0
+
+    def with_rows_per_file(self, most: int) -> "Storage":
+        return replace(self, rows_per_file=most)
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
         """Overwrite a table and return what is now stored. Rows that are `clustered` need no rebalancing."""
         self._save(rows, path, partition_by, rebalance, "static")
         return self.read(rows.sparkSession, path, rows.schema)
 
+    def write_shards(self, rows: DataFrame, path: str, shards: int, *order: str) -> DataFrame:
+        """`write` with one file for each `shard` folder that has rows, sorted by id. With 0 shards Spark decides.
+
+        An id's shard depends only on their number, so it is the same in every table and on every cluster.
+        """
+        if not shards:
+            return self.write(rows, path)
+        sharded = rows.withColumn(SHARD, F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
+        in_order = sharded.repartitionById(shards, SHARD).sortWithinPartitions(SHARD, "id", *order)
+        return self.write(in_order, path, [SHARD], rebalance=False).drop(SHARD)
+
     def replace_partitions(
         self, rows: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True
     ) -> None:
@@ -44,7 +62,10 @@ class Storage:
             return reader.load(path)
         # Without merging, Spark would look for the schema in one file only, which may be the corrupt one.
         reader = reader.option("mergeSchema", self.skip_corrupt_files)
-        return reader.load(path, schema=schema or Files(spark).read_json(join(path, _SCHEMA_FILE)))
+        schema = schema or Files(spark).read_json(join(path, _SCHEMA_FILE))
+        if schema:
+            keep_apart(spark, (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names)
+        return reader.load(path, schema=schema)
 
     def is_complete(self, spark: SparkSession, path: str) -> bool:
         """Whether a table is there and its last overwrite went through."""
@@ -58,7 +79,8 @@ class Storage:
         if partition_by and rebalance:
             rows = clustered(rows, partition_by)
         options = {"compression": self.codec, "partitionOverwriteMode": overwrite, _MARK_SUCCESS: True}
-        rows.write.save(path, self.format, "overwrite", list(partition_by) or None, **options)
+        writer = rows.write.option("maxRecordsPerFile", self.rows_per_file)
+        writer.save(path, self.format, "overwrite", list(partition_by) or None, **options)
         if partition_by:
             # Folder names carry no types, and an empty partitioned table has no data file at all.
             Files(rows.sparkSession).write_json(join(path, _SCHEMA_FILE), rows.schema.toDDL())
