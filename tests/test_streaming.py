@@ -11,11 +11,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import plant
-from tests.support import assert_matches_sql, assert_same_rows, data_files, stopping_at
+from tests.support import assert_matches_sql, assert_same_rows, data_files, rows_moved, stopping_at
 from tickline.plans.ingest import QUARANTINE, ingest, read_lake
 from tickline.queries import streams, streams_sql
 from tickline.sources.files import Files
-from tickline.sources.lake import Storage
 from tickline.sources.tables import DATE, FEED, VERDICTS
 from tickline.streaming.ingest import ingest_arrivals
 
@@ -55,6 +54,24 @@ def test_three_deliveries_and_a_stop_give_the_batch_result(spark, tmp_path, stre
     assert_matches_sql(result, statement, str(inbox))
 
 
+@pytest.mark.parametrize("stream", [streams.stream_sequences, streams.stream_shift_load], ids=lambda s: s.__name__)
+def test_a_small_batch_costs_the_same_after_a_long_history(spark, tmp_path, stream):
+    def messages(first: int, end: int) -> pa.Table:
+        columns = ("id AS event_id", "id div 4 AS id", "0 AS line", "int(id % 4) AS station", "id AS tick")
+        return spark.range(first, end).selectExpr(*columns, "id AS arrival_tick").toArrow()
+
+    costs = []
+    for history in (4_000, 40_000):
+        folder = tmp_path / str(history)
+        deliver(folder, FEED, 0, messages(50_002 - history, 50_002))
+        stream(spark, str(folder), str(folder / "lake"))
+        deliver(folder, FEED, 1, messages(50_000, 50_050))
+        with rows_moved(spark) as moved:
+            stream(spark, str(folder), str(folder / "lake"))
+        costs.append((moved.read, moved.written))
+    assert costs[1] == pytest.approx(costs[0], rel=0.1) and costs[1][1] < 500
+
+
 def test_alerts_come_with_the_clock_and_go_with_an_event_or_a_verdict(spark, table, tmp_path):
     def stalled_after(number: int, events: list[tuple[int, int]], verdicts: list[tuple[int, int | None]]) -> set[int]:
         feed = table("id bigint, tick bigint", *events).selectExpr("*", "0 AS line", "1 AS station")
@@ -73,7 +90,7 @@ def test_files_in_any_order_give_the_batch_ingests_lake(spark, settings, tmp_pat
     plant.write_csv_files(raw, [4, 2])
     ingest_arrivals(spark, settings).awaitTermination()
     plant.write_csv_files(raw, [6, 8, 7, 1])
-    with pytest.raises(StreamingQueryException, match="Stop"), stopping_at(Storage, "replace_partitions", 2):
+    with pytest.raises(StreamingQueryException, match="Stop"), stopping_at(Files, "replace", 7):
         ingest_arrivals(spark, settings).awaitTermination()
     plant.write_csv_files(raw, [3, 5])
     ingest_arrivals(spark, settings).awaitTermination()

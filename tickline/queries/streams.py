@@ -62,7 +62,7 @@ def stream_stalled_products(spark: SparkSession, data_dir: str, out_dir: str | N
     settings = _settings(spark, out_dir, "stalls")
     feed, verdicts = load_stream(spark, data_dir, FEED), load_stream(spark, data_dir, VERDICTS)
     products.track_stalls(feed, verdicts, settings).awaitTermination()
-    return products.alert_table(spark, settings).read().select("id", "line", "station", "last_tick", "silent_min")
+    return products.open_alerts(spark, settings)
 
 
 def stream_shift_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,7 +73,8 @@ def stream_shift_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     settings = _settings(spark, out_dir, "shift_load")
     stations.track_shift_load(load_stream(spark, data_dir, FEED), settings).awaitTermination()
-    return stations.shift_table(spark, settings).read().drop(PERIOD)
+    stored = stations.shift_table(spark, settings).read()
+    return stored.select("line", "station", "shift_start", "shift", "n_events", "products")
 
 
 def stream_station_yield(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

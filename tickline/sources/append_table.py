@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickline.operators.joins import in_ranges_of
 from tickline.sources.files import Files, join
 from tickline.sources.lake import PARQUET, Storage
 
@@ -20,7 +21,8 @@ class AppendTable:
     Repeats may come arbitrarily late, so Spark's streaming deduplication would have to keep every key in
     state for ever, and it sends all copies of a row to one task. Here copies are merged before the shuffle
     and looked up in columnar files. `period` must follow from a row's content, so that a repeat has the same
-    one and only the periods in the batch need to be searched.
+    one and only the periods in the batch need to be searched. Within them, files are sorted by key, and only the
+    parts near the batch's keys are read.
 
     A batch has folders of its own and looks only at earlier batches, so a replay doubles nothing.
     """
@@ -39,11 +41,12 @@ class AppendTable:
         if batch == 0 or not (folders := self._folders(periods_of(rows))):
             return once
         earlier = self._read(folders, rows.select(self.key, PERIOD)).where(F.col(BATCH) < batch)
-        return once.join(earlier.select(self.key).distinct(), self.key, "anti")
+        nearby = earlier.where(in_ranges_of(rows, self.key))
+        return once.join(nearby.select(self.key).distinct(), self.key, "anti")
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch's rows, and return them as stored."""
-        numbered = rows.withColumn(BATCH, F.lit(batch).cast("long"))
+        numbered = rows.withColumn(BATCH, F.lit(batch).cast("long")).sortWithinPartitions(PERIOD, BATCH, self.key)
         self.storage.replace_partitions(numbered, self.path, [PERIOD, BATCH], rebalance=False)
         return self._read(self._folders(["*"], batch), rows).select(rows.columns)
 

@@ -1,8 +1,12 @@
 """Streams that keep one row per product current: its keys, its sequence, and whether it has stalled.
 
-The tables are partitioned by time, so a batch rewrites recent periods and leaves finished products alone.
+A batch rewrites only the files that hold its products, which are mostly those of the latest period.
 """
 
+import math
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,9 +18,8 @@ from tickline.operators.events import EVENT_ORDER
 from tickline.operators.feed import complete_messages
 from tickline.operators.packing import event_heads, merge_heads, with_sequence
 from tickline.sources.append_table import PERIOD
-from tickline.sources.files import Files
 from tickline.sources.keyed_table import KeyedTable
-from tickline.streaming.runner import on_changes, on_new_events
+from tickline.streaming.runner import BatchStep, on_changes, on_new_events
 
 
 def key_table(spark: SparkSession, settings: Settings) -> KeyedTable:
@@ -31,6 +34,13 @@ def alert_table(spark: SparkSession, settings: Settings) -> KeyedTable:
     return KeyedTable(spark, settings.lake_path("stalled_products"), ["id"], ["line"], settings.storage)
 
 
+def open_alerts(spark: SparkSession, settings: Settings) -> DataFrame:
+    """`id, line, station, last_tick, silent_min`. The silence grows with the clock, so it isn't stored."""
+    alerts = alert_table(spark, settings)
+    silence = settings.clock.minutes(F.lit(alerts.notes.get("now")) - F.col("last_tick"))
+    return alerts.read().select("id", "line", "station", "last_tick", silence.alias("silent_min"))
+
+
 def by_product(spark: SparkSession, path: str, settings: Settings) -> KeyedTable:
     return KeyedTable(spark, path, ["id"], [PERIOD], settings.storage)
 
@@ -39,7 +49,7 @@ def track_keys(feed: DataFrame, settings: Settings, every: str | None = None) ->
     """Upsert each product's keys and latest position. A late event never moves a product back."""
     table = key_table(feed.sparkSession, settings)
 
-    def upsert(events: DataFrame, number: int) -> None:
+    def merged(events: DataFrame, stored: DataFrame | None) -> DataFrame:
         parts = events.selectExpr(
             "id",
             "line AS line_key",
@@ -48,8 +58,8 @@ def track_keys(feed: DataFrame, settings: Settings, every: str | None = None) ->
             "1L AS n_events",
             "struct(tick, line, station) AS last_event",
         )
-        if table.exists:
-            parts = parts.union(table.rows_of(events).select(parts.columns))
+        if stored is not None:
+            parts = parts.union(stored.select(parts.columns))
         keys = parts.groupBy("id").agg(
             *(F.min(name).alias(name) for name in ("line_key", "station_first")),
             F.max("station_last").alias("station_last"),
@@ -58,23 +68,23 @@ def track_keys(feed: DataFrame, settings: Settings, every: str | None = None) ->
         )
         tick = F.col("last_event.tick")
         position = {"last_tick": tick, "last_token": token("last_event.line", "last_event.station")}
-        table.upsert(keys.withColumns(position | {PERIOD: settings.period(tick)}), number)
+        return keys.withColumns(position | {PERIOD: settings.period(tick)})
 
-    return on_new_events(feed, upsert, "product_keys", settings, every)
+    return on_new_events(feed, _merging(table, merged), "product_keys", settings, every)
 
 
 def track_sequences(feed: DataFrame, settings: Settings, every: str | None = None) -> StreamingQuery:
     """Upsert each product's packed sequence. New events are merged into the head that is stored with it."""
     table = sequence_table(feed.sparkSession, settings)
 
-    def upsert(events: DataFrame, number: int) -> None:
+    def merged(events: DataFrame, stored: DataFrame | None) -> DataFrame:
         heads = event_heads(events, settings.max_length)
-        if table.exists:
-            heads = merge_heads(heads.union(table.rows_of(events).select(heads.columns)), settings.max_length)
+        if stored is not None:
+            heads = merge_heads(heads.union(stored.select(heads.columns)), settings.max_length)
         sequences = with_sequence(heads, settings.max_length, settings.clock)
-        table.upsert(sequences.withColumn(PERIOD, settings.period(F.col("head")[0]["tick"])), number)
+        return sequences.withColumn(PERIOD, settings.period(F.col("head")[0]["tick"]))
 
-    return on_new_events(feed, upsert, f"sequences_{settings.max_length}", settings, every)
+    return on_new_events(feed, _merging(table, merged), f"sequences_{settings.max_length}", settings, every)
 
 
 def track_stalls(
@@ -99,16 +109,20 @@ def track_stalls(
         still_open = changed.where("is_open").drop("is_open").withColumn(PERIOD, settings.period(F.col("last_tick")))
         open_products.upsert(still_open, number, remove=changed)
 
-        now = _advance_clock(Files(spark), settings.lake_path("plant_clock.json"), changed)
-        silence = settings.clock.minutes(F.lit(now) - F.col("last_tick"))
-        alerts = open_products.read().drop(PERIOD).withColumn("silent_min", silence).where(silence > silent_min)
-        alert_table(spark, settings).upsert(alerts, number, remove=changed)
+        alerts, last_tick = alert_table(spark, settings), F.col("last_tick")
+        before, (latest,) = alerts.notes.get("now"), changed.agg(F.max(last_tick)).first()
+        now = max((tick for tick in (before, latest) if tick is not None), default=None)
+        patience = math.floor(silent_min / settings.clock.minutes_per_tick)
+        candidates = still_open
+        if before is not None:
+            # Of the other products, only those that the clock has overtaken in this batch need a new alert.
+            overtaken = open_products.read().where(last_tick >= before - patience)
+            candidates = candidates.unionByName(overtaken).distinct()
+        stalled = candidates.where(last_tick < F.lit(now) - patience).drop(PERIOD)
+        alerts.upsert(stalled, number, remove=changed, notes={"now": now})
 
     return on_changes(products, update, "stalled_products", settings, every)
 
 
-def _advance_clock(files: Files, path: str, changed: DataFrame) -> int | None:
-    ticks = [files.read_json(path), changed.agg(F.max("last_tick")).first()[0]]
-    now = max((tick for tick in ticks if tick is not None), default=None)
-    files.write_json(path, now)
-    return now
+def _merging(table: KeyedTable, merged: Callable[[DataFrame, DataFrame | None], DataFrame]) -> BatchStep:
+    return lambda events, number: table.update(events, partial(merged, events), number)

@@ -7,14 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tickline.config import Settings
 from tickline.functions.clock import shift_name
 from tickline.operators.feed import complete_messages
-from tickline.operators.joins import look_up
+from tickline.operators.joins import in_ranges_of, look_up
 from tickline.operators.labels import FAILED
 from tickline.sources.append_table import PERIOD, AppendTable
 from tickline.sources.keyed_table import KeyedTable
 from tickline.streaming.products import by_product
 from tickline.streaming.runner import on_batches, on_changes
 
-WINDOW = ["line", "station", "shift_start"]
+WINDOW = ["shift_start", "line", "station"]
 YIELD_COUNTS = ["products", "labelled", "failed"]
 
 
@@ -35,15 +35,16 @@ def track_shift_load(feed: DataFrame, settings: Settings, every: str | None = No
     seen = AppendTable(spark, settings.lake_path("_streams/shift_load/events"), "event_id")
 
     def upsert(batch: DataFrame, number: int) -> None:
-        events = seen.add_new(batch, number)
+        events = new = seen.add_new(batch, number)
         if number > 0:
-            events = look_up(seen.periods_with(events), events.select(WINDOW).distinct(), WINDOW, "semi")
+            nearby = seen.periods_with(events).where(in_ranges_of(events, "shift_start"))
+            events = look_up(nearby, events.select(WINDOW).distinct(), WINDOW, "semi")
         windows = events.groupBy(*WINDOW, PERIOD).agg(
             shift_name(F.pmod(clock.hour_index(start), F.lit(24))).alias("shift"),
             F.count("*").alias("n_events"),
             F.count_distinct("id").alias("products"),
         )
-        shift_table(spark, settings).upsert(windows, number)
+        shift_table(spark, settings).update(new, lambda _: windows, number)
 
     events = complete_messages(feed).withColumn("shift_start", clock.shift_start(F.col("tick")))
     events = events.select("event_id", "id", *WINDOW, settings.period(start).alias(PERIOD))
@@ -73,7 +74,7 @@ def track_yield(feed: DataFrame, verdicts: DataFrame, settings: Settings, every:
         counted = by_product(changed.sparkSession, settings.lake_path("yield_products"), settings)
         terms = _shares(changed, 1)
         if totals.exists and counted.exists:
-            taken_back = _shares(counted.read().join(changed, "id", "semi"), -1)
+            taken_back = _shares(counted.rows_of(changed), -1)
             terms = terms.union(taken_back).union(totals.read().select(terms.columns))
         counts = terms.groupBy("line", "station").agg(*(F.sum(name).alias(name) for name in YIELD_COUNTS))
         # Totals go first: after a stop in between, a replay skips them and only the products are left to store.
