@@ -8,7 +8,7 @@ import pytest
 
 from tests import plant
 from tests.support import assert_same_rows
-from tickline.analytics.export_audit import delivery_status, missing_files_message
+from tickline.analytics.export_audit import delivery_status, missing_files_message, parse_losses
 from tickline.sources.exports import Export, find_exports
 from tickline.sources.lake import MissingInputs
 from tickline.sources.tables import CATEGORICAL, DATE, EXPORT_FILES, EXPORT_LINES, NUMERIC, load
@@ -52,14 +52,20 @@ def test_cells_follow_their_own_files_header(export, tmp_path):
     assert_same_rows(first_product, [(10, 10, 7), (10, 10, 7), (250, 4, None)])
 
 
-def test_a_damaged_tick_is_null_and_leaves_its_neighbours_alone(export, tmp_path):
+def test_a_damaged_tick_is_null_for_reader_and_audit_and_leaves_its_neighbours_alone(export, table, tmp_path):
     # Made-up damage, each kind in a row of its own.
     ticks = {"+8": 8, "-0": 0, '"007"': 7, str(-(2**63)): -(2**63), str(2**63): None, '""': None}
     ticks |= dict.fromkeys([" 12", "12 ", "5.0", "5.", "1e3", "5L", "0x10", "1_000", '"1,5"', "-", "NaN"])
-    lines = (f"{number},1,{text},2" for number, text in enumerate(ticks))
-    (tmp_path / "train_date.csv").write_text("\n".join(["Id,L0_S0_D1,L0_S0_D2,L0_S0_D3", *lines]))
+    ticks |= dict.fromkeys(["١٢", "１３", '"9" '])
+    header, lines = "Id,L0_S0_D1,L0_S0_D2,L0_S0_D3", [f"{number},1,{text},2" for number, text in enumerate(ticks)]
+    (tmp_path / "train_date.csv").write_text("\n".join([header, *lines]))
     assert_same_rows(export(DATE).table(), [(number, 1, tick, 2) for number, tick in enumerate(ticks.values())])
 
+    files = table("file_id long, delivery int, dataset string, header_text string", (1, 1, DATE, header))
+    archived = table("line_id long, line_text string", *enumerate(lines)).selectExpr("*", "1L AS file_id")
+    audit = parse_losses(files, archived).where("column_name = 'L0_S0_D2'").first()
+    assert audit.non_empty - audit.lost == sum(tick is not None for tick in ticks.values())
+
 
 def test_decimal_ticks_are_null_unless_asked_for(export, tmp_path):
     plant.write_csv_files(tmp_path, [3])
@@ -70,22 +76,39 @@ def test_decimal_ticks_are_null_unless_asked_for(export, tmp_path):
 def test_rows_without_id_are_set_aside_but_the_header_is_not(export, tmp_path):
     plant.write_csv_files(tmp_path)
     lines = ["Id,L0_S0_D1,L1_S2_D2,X4_Y41_D3,Oven.Start", "5.0,1,1,1,1", "-- a note --", "5,,5,,", "5"]
-    assert_same_rows(export(DATE).rows_without_id().select("line_text", "occurrences"), [(line, 1) for line in lines])
+    strays = export(DATE).parsed().rows_without_id()
+    assert_same_rows(strays.select("line_text", "occurrences"), [(line, 1) for line in lines])
 
 
 def test_compressed_files_odd_folders_and_windows_line_ends(export, tmp_path):
-    folder = tmp_path / "train_date" / "may [1] {a}"
+    folder = tmp_path / "train_date" / "may [1] {a} 5%+"
     folder.mkdir(parents=True)
     (folder / "part.csv.gz").write_bytes(gzip.compress(b"Id,L0_S0_D1\r\n1,5\r\n"))
     (folder / "checksums.md5").write_text("not an export")
     assert_same_rows(export(DATE).table(), [(1, 5)])
 
 
-def test_names_that_differ_in_case_are_different_columns(export, tmp_path):
+def test_names_that_differ_in_case_are_different_columns(export, spark_conf, tmp_path):
+    spark_conf({"spark.sql.caseSensitive": False})
     (tmp_path / "train_date.csv").write_text("Id,L0_S0_D1,l0_s0_d1\n1,5,6\n")
     assert export(DATE).table().first().asDict() == {"id": 1, "L0_S0_D1": 5, "l0_s0_d1": 6}
 
 
+def test_files_with_any_suffix_are_read_or_refused_by_name(export, tmp_path):
+    for number, suffix in enumerate([".csv", ".CSV", ""]):
+        (tmp_path / f"train_date_{number}{suffix}").write_text(f"Id,L0_S0_D1\n{number},5\n")
+    assert_same_rows(export(DATE).table(), [(0, 5), (1, 5), (2, 5)])
+    (tmp_path / "train_date.xlsx").write_bytes(b"made-up spreadsheet")
+    with pytest.raises(ValueError, match="train_date.xlsx"):
+        export(DATE)
+
+
+def test_a_file_that_is_read_in_parts_has_only_its_first_line_as_header(export, spark_conf, tmp_path):
+    spark_conf({"spark.sql.files.maxPartitionBytes": 40})
+    (tmp_path / "train_date.csv").write_text("Id,L0_S0_D1\n" + "L0_S0_D1,Id\n" * 20 + "1,5\n")
+    assert_same_rows(export(DATE).table(), [(1, 5)])
+
+
 def test_every_missing_dataset_is_named(spark, tmp_path):
     folder = tmp_path / "train_date_archive"
     plant.write_csv_files(folder, [2])

@@ -2,11 +2,14 @@
 
 import csv
 import json
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameReader
 
 from tests import plant
 from tests.support import Stop, assert_same_rows, data_files, stopping_at
@@ -15,9 +18,10 @@ from tickline.config import BadSettings, Settings
 from tickline.functions.stations import NoDateColumns
 from tickline.plans import sequences
 from tickline.plans.full_run import run_stages
-from tickline.plans.ingest import lake_inventory, read_lake
+from tickline.plans.ingest import ingest_deliveries, lake_inventory, null_map_history, read_lake
 from tickline.sources.lake import MissingInputs
-from tickline.sources.tables import CATEGORICAL
+from tickline.sources.tables import CATEGORICAL, DATE
+from tickline.streaming.ingest import ingest_arrivals
 
 # id, length_orig, tokens, dt and response of the made-up plant's exports.
 SEQUENCES = [
@@ -53,14 +57,54 @@ def test_a_full_run_writes_tables_and_reports(spark, settings):
     assert Path(settings.lake_path(CATEGORICAL), "line_key=0", "station_last=41").is_dir()
     assert_same_rows(lake_inventory(spark, settings).where("id = 7"), [("train_numeric", 7, *[None] * 5, 1)])
 
-    (null_map_file,) = data_files(f"{settings.reports_path}/null_map.csv")
+    parameters = spark.read.parquet(f"{settings.reports_path}/runs").first().parameters
+    (null_map_file,) = data_files(parameters["report.null_map"])
     null_map = csv.DictReader(null_map_file.read_text().splitlines())
     order = [(row["dataset"], -float(row["null_frac"]), row["column_name"]) for row in null_map]
     assert order == sorted(order) and len(order) == 8 + 8 + 11
-    parameters = spark.read.parquet(f"{settings.reports_path}/runs").first().parameters
     assert parameters.items() >= {"codec": "zstd", "fill_word": "?", "tag.site": "north"}.items()
 
 
+def test_a_full_run_parses_each_file_once_and_writes_the_files_asked_for(spark, settings):
+    sharded = replace(settings, event_files=1, enriched_files=2, sequence_files=2)
+    with mock.patch.object(DataFrameReader, "text", autospec=True, side_effect=DataFrameReader.text) as scans:
+        run_stages(spark, sharded)
+    # One scan finds the header, and the other parses.
+    assert set(Counter(path for call in scans.call_args_list for path in call.args[1]).values()) == {2}
+    paths = (sharded.events_path, sharded.enriched_path, sharded.sequences_path)
+    assert [len(data_files(path)) for path in paths] == [1, 2, 2]
+    assert_same_rows(*(spark.read.parquet(path).select("id", "shard").distinct() for path in paths[1:]))
+
+    run_stages(spark, replace(sharded, sequence_files=1))
+    assert len(data_files(sharded.sequences_path)) == 1
+    assert_same_rows(stored_sequences(spark, sharded), SEQUENCES)
+
+
+def test_every_run_keeps_its_own_null_map(spark, settings, tmp_path):
+    def deliver(number: int, *lines: str) -> dict[int, str]:
+        (tmp_path / str(number)).mkdir(exist_ok=True)
+        (tmp_path / str(number) / "train_numeric.csv").write_text("\n".join(["Id,F0", *lines]))
+        return {number: str(tmp_path / str(number))}
+
+    ingest_deliveries(spark, settings, deliver(1, "1,") | deliver(2, "1,NaN", "2,1", "3,1", "4,1"))
+    ingest_deliveries(spark, settings, deliver(1, "1,", "2,5"))
+    assert len(data_files(f"{settings.reports_path}/null_maps")) == 3
+    history = null_map_history(spark, settings).drop("dataset")
+    assert_same_rows(history.where("column_name = 'F0'"), [(1, "F0", 1, 0.5, 2, None), (2, "F0", 1, 0.25, 4, 0.5)])
+    assert history.where("column_name = 'Id'").count() == 2
+
+
+def test_names_that_differ_in_case_stay_apart_in_any_session(spark, spark_conf, settings, tmp_path):
+    Path(settings.raw_dir, "train_date_lower.csv").write_text("Id,l0_s0_d1\n50,7\n")
+    streamed = replace(settings, lake_dir=str(tmp_path / "streamed"))
+    jobs = {settings.lake_dir: run_stages, streamed.lake_dir: lambda *both: ingest_arrivals(*both).awaitTermination()}
+    for lake in (settings, streamed):
+        spark_conf({"spark.sql.caseSensitive": False})
+        jobs[lake.lake_dir](spark, lake)
+        spark_conf({"spark.sql.caseSensitive": False})
+        assert_same_rows(read_lake(spark, lake)[DATE].where("id = 50").select("L0_S0_D1", "l0_s0_d1"), [(None, 7)])
+
+
 def test_a_restart_redoes_only_what_is_unfinished_or_out_of_date(spark, settings):
     # The feature stage writes its table and is stopped before it has checked it.
     with pytest.raises(Stop), stopping_at(sequences, "report", 2):

@@ -42,8 +42,8 @@ def test_cells_parse_only_in_their_exact_spelling(table, parse):
 def test_lines_split_as_a_csv_reader_splits_them(table):
     lines = ["a", "a,", ",,", '"a,b",c', '"",x,""', 'a,"say ""hi"", twice",', ' a , b"c', f'x,"{"y," * 20_000}"']
     line = F.col("line")
-    split = table("line string", *zip(lines)).select(line, cells.split_cells(line), cells.cell_at(line, 1))
-    assert_same_rows(split, [(text, row, [*row, ""][1]) for text, row in zip(lines, csv.reader(lines), strict=True)])
+    split = table("line string", *zip(lines)).select(line, cells.split_cells(line))
+    assert_same_rows(split, zip(lines, csv.reader(lines), strict=True))
 
 
 def test_shifts_change_at_six_fourteen_and_twenty_two(table):

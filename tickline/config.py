@@ -15,6 +15,11 @@ from tickline.operators.packing import WIDE_LENGTH, sequence_table_name
 from tickline.sources.files import join
 from tickline.sources.lake import Storage
 
+_LEAST_VALUES = {
+    1: ("minutes_per_tick", "max_length", "partition_days"),
+    0: ("event_files", "enriched_files", "sequence_files"),
+}
+
 
 class BadSettings(ValueError):
     """Settings are missing, unknown or out of range. The message names all of them."""
@@ -35,6 +40,9 @@ class Settings:
     decimal_ticks: bool = False
     minutes_per_tick: int = 6
     max_length: int = WIDE_LENGTH
+    event_files: int = 0
+    enriched_files: int = 0
+    sequence_files: int = 0
     partition_days: int = 7
     experiment: str = "default"
     run_name: str = "ingest"
@@ -48,9 +56,10 @@ class Settings:
             if type(getattr(self, setting.name)) is not setting.type
         ]
         problems += [
-            f"{name} must be at least 1"
-            for name in ("minutes_per_tick", "max_length", "partition_days")
-            if isinstance(getattr(self, name), int) and getattr(self, name) < 1
+            f"{name} must be at least {least}"
+            for least, names in _LEAST_VALUES.items()
+            for name in names
+            if isinstance(getattr(self, name), int) and getattr(self, name) < least
         ]
         if problems:
             raise BadSettings("; ".join(problems))

@@ -1,18 +1,19 @@
 """Checks that the stages run on their own output."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickline.functions.cells import parse_hundredths, parse_integer
-from tickline.functions.expressions import array_sum, constant_array
+from tickline.functions.expressions import array_sum
 from tickline.functions.stations import TOKENS_PER_LINE, date_stations
 from tickline.operators.events import EVENT_ORDER, fold_dates
 from tickline.operators.feed import complete_messages
 from tickline.operators.packing import SEQUENCE_ARRAYS
 from tickline.operators.timeline import RankBlocks, Timeline
 from tickline.operators.wide import Folded
+from tickline.sources.lake import SHARD
 from tickline.sources.tables import small_table
 
 
@@ -29,18 +30,6 @@ def cells_per_station(date: Folded) -> DataFrame:
     )
 
 
-def count_date_cells(text: Folded, rule: str, decimal_ticks: bool = False) -> DataFrame:
-    """One row about a date table's raw text: the `wide_cells` that hold a tick, and the `unreadable_cells`.
-
-    Counting only after typing would hide the latter, which are all cells if an export's dates have decimals.
-    """
-    cell = F.col("cell")
-    follows_rule = constant_array(map(bool, date_stations(text.names, rule)), "boolean")[F.col("position")]
-    ticks = F.count(parse_hundredths(cell) if decimal_ticks else parse_integer(cell))
-    cells = text.melt().where(cell.isNotNull() & follows_rule)
-    return cells.agg(ticks.alias("wide_cells"), (F.count("*") - ticks).alias("unreadable_cells"))
-
-
 def reconcile_events(date: DataFrame, event_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per station, the date table's `wide_cells` beside each named table's rows, and whether all are `balanced`."""
     counts = cells_per_station(fold_dates(date))
@@ -55,6 +44,22 @@ def reconcile_events(date: DataFrame, event_tables: Mapping[str, DataFrame]) ->
     )
 
 
+def shard_inventory(ranked: DataFrame, enriched: DataFrame, sequences: DataFrame) -> DataFrame:
+    """Per product of three sharded tables, as read from their files: its `shard`, its `n_files` and its rows."""
+    tables = enumerate((ranked, enriched, sequences))
+    places = (rows.select("id", "_metadata.file_path", F.lit(number).alias("table")) for number, rows in tables)
+    counts = (
+        reduce(DataFrame.union, places)
+        .groupBy("id")
+        .agg(
+            F.count_distinct("file_path").cast("int").alias("n_files"),
+            F.count_if(F.col("table") == 0).alias("long_events"),
+            F.count_if(F.col("table") == 1).alias("enriched_events"),
+        )
+    )
+    return counts.join(sequences, "id", "left").select("id", SHARD, *counts.columns[1:], "path_id", "response")
+
+
 def falling_ticks(ranked: DataFrame) -> DataFrame:
     """The ranked events whose tick is below that of the event one rank earlier."""
     return RankBlocks("id").with_previous(ranked, "tick").where(F.col("tick") < F.col("prev_tick"))

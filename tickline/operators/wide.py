@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickline.functions.expressions import constant_array, quoted
+from tickline.functions.expressions import constant_array, keep_apart, quoted
 
 KEY_COLUMNS = ("line_key", "station_first", "station_last", "n_events")
 
@@ -45,6 +45,7 @@ class Folded:
 
     def unfold(self) -> DataFrame:
         """The wide table: `id`, the cells, then any other columns."""
+        keep_apart(self.rows.sparkSession, [*self.names, *self.rows.columns])
         cells = (f"cells[{position}] AS {quoted(name)}" for position, name in enumerate(self.names))
         others = (quoted(name) for name in self.rows.columns if name not in ("id", "cells"))
         return self.rows.selectExpr("id", *cells, *others)

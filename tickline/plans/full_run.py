@@ -18,9 +18,9 @@ from pyspark.sql import SparkSession
 
 from tickline.config import BadSettings, Settings
 from tickline.parallel import side_by_side
-from tickline.plans.ingest import ingest
+from tickline.plans.ingest import ingest, open_delivery
 from tickline.plans.sequences import build_events, enrich_events, pack_sequences
-from tickline.sources.exports import ExportFile, find_exports
+from tickline.sources.exports import Delivery, ExportFile, find_exports
 from tickline.sources.files import Files
 from tickline.sources.lake import MissingInputs
 from tickline.sources.reports import Figures
@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 class Stage:
     """A job, the tables it writes, and what they depend on: settings, CSV datasets and earlier stages."""
 
-    job: Callable[[SparkSession, Settings], Figures]
+    job: Callable[..., Figures]
     outputs: Callable[[Settings], list[str]]
     settings: tuple[str, ...]
     datasets: tuple[str, ...] = ()
@@ -45,11 +45,16 @@ class Stage:
 
 STAGES = {
     "ingest": Stage(ingest, lambda s: list(map(s.lake_path, DATASETS)), ("fill_word", "decimal_ticks"), DATASETS),
-    "events": Stage(build_events, lambda s: [s.events_path], ("decimal_ticks",), (DATE,)),
+    "events": Stage(build_events, lambda s: [s.events_path], ("decimal_ticks", "event_files"), (DATE,)),
     "features": Stage(
-        enrich_events, lambda s: [s.enriched_path], ("minutes_per_tick", "decimal_ticks"), after=("events",)
+        enrich_events,
+        lambda s: [s.enriched_path],
+        ("minutes_per_tick", "decimal_ticks", "enriched_files"),
+        after=("events",),
+    ),
+    "pack": Stage(
+        pack_sequences, lambda s: [s.sequences_path], ("max_length", "sequence_files"), after=("ingest", "features")
     ),
-    "pack": Stage(pack_sequences, lambda s: [s.sequences_path], ("max_length",), after=("ingest", "features")),
 }
 
 
@@ -58,17 +63,17 @@ def run_stages(
 ) -> dict[str, Figures]:
     """Run the named stages and return each one's check figures.
 
-    The lake and the events don't depend on each other and are built at the same time.
+    The lake and the events don't depend on each other and are built at the same time, from one parse.
     Stages whose stored output is up to date are skipped unless `force` is set.
     """
     if unknown := sorted(set(stages) - set(STAGES)):
         raise BadSettings(f"Unknown stages: {', '.join(unknown)}")
     chosen = [name for name in STAGES if name in stages]
     markers = _Markers(spark, settings)
-    exports = _check_inputs(spark, settings, chosen, markers)
+    delivery = open_delivery(spark, settings, _check_inputs(spark, settings, chosen, markers))
 
     def run(*names: str) -> dict[str, Figures]:
-        return {name: _run_stage(spark, name, exports, markers, force) for name in names if name in chosen}
+        return {name: _run_stage(spark, name, delivery, markers, force) for name in names if name in chosen}
 
     lake, events = side_by_side(spark, partial(run, "ingest"), partial(run, "events", "features"))
     return lake | events | run("pack")
@@ -94,15 +99,15 @@ class _Markers:
         return self.settings.lake_path(f"_stages/{name}.json")
 
 
-def _run_stage(spark: SparkSession, name: str, exports: list[ExportFile], markers: _Markers, force: bool) -> Figures:
+def _run_stage(spark: SparkSession, name: str, delivery: Delivery, markers: _Markers, force: bool) -> Figures:
     stage, settings = STAGES[name], markers.settings
-    made_from = _made_from(stage, settings, exports, markers)
+    made_from = _made_from(stage, settings, delivery.files, markers)
     marker = markers.read(name)
     if marker and marker["made_from"] == made_from and not force:
         log.info("%s is up to date: %s", name, marker["checks"])
         return marker["checks"]
     markers.write(name, None)
-    checks = stage.job(spark, settings)
+    checks = stage.job(spark, settings, delivery) if stage.datasets else stage.job(spark, settings)
     marker = {
         "run": uuid.uuid4().hex,
         "made_from": made_from,

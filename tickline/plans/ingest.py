@@ -1,9 +1,10 @@
 """Stage 1: from CSV exports to three keyed, partitioned lake tables, with a null map and a run record."""
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickline.config import Settings
@@ -12,27 +13,36 @@ from tickline.operators.keys import key_coverage, pooled_keys, with_keys
 from tickline.operators.missing import fill_categorical, filled_cells, null_map
 from tickline.operators.wide import KEY_COLUMNS, Folded
 from tickline.parallel import side_by_side
-from tickline.sources.exports import Export, find_exports
+from tickline.sources.exports import ID, RESPONSE, Delivery, ExportFile, ParsedExport, find_exports, list_exports
 from tickline.sources.files import Files, join
 from tickline.sources.lake import LAKE_PARTITIONS, MissingInputs, clustered
-from tickline.sources.reports import Figures, record_run, report, write_null_map
-from tickline.sources.tables import CATEGORICAL, DATASETS, DATE
+from tickline.sources.reports import Figures, new_run_id, read_null_maps, record_run, report, write_null_map
+from tickline.sources.tables import CATEGORICAL, DATASETS, DATE, small_table
 from tickline.sources.workspace import materialize
 
 KEYS = "product_keys"
 QUARANTINE = "quarantine/rows_without_id"
+NULL_MAP_REPORT = "report.null_map"
+KEY_TABLE = ", ".join(["id bigint", *(f"{name} int" for name in KEY_COLUMNS)])
 
 # In a lake that a stream keeps, each partition has a subfolder for every batch that brought rows for it.
 INGEST_BATCH = "ingest_batch"
 
 
-def ingest(spark: SparkSession, settings: Settings) -> Figures:
-    """Overwrite the lake from all files under `raw_dir`. Rows without Id are quarantined; repeats stay."""
+def open_delivery(spark: SparkSession, settings: Settings, files: list[ExportFile]) -> Delivery:
+    return Delivery(spark, files, settings.decimal_ticks, settings.skip_corrupt_files)
+
+
+def ingest(spark: SparkSession, settings: Settings, delivery: Delivery | None = None) -> Figures:
+    """Overwrite the lake from all files under `raw_dir`. Rows without Id are quarantined; repeats stay.
+
+    Given a delivery, only its files count, and a dataset of which it has none is skipped.
+    """
     settings.require("raw_dir", "lake_dir")
-    files = find_exports(spark, settings.raw_dir)
-    exports = [Export.open(spark, files, dataset, settings.skip_corrupt_files) for dataset in DATASETS]
-    tables = {export.dataset: export.folded(settings.decimal_ticks) for export in exports}
-    keys = pooled_keys(tables[DATE], LAX_DATE_NAME)
+    delivery = delivery or open_delivery(spark, settings, find_exports(spark, settings.raw_dir))
+    exports = side_by_side(spark, *(partial(delivery.parsed, dataset) for dataset in delivery.datasets))
+    tables = {export.dataset: export.folded() for export in exports}
+    keys = pooled_keys(tables[DATE], LAX_DATE_NAME) if DATE in tables else small_table(spark, [], KEY_TABLE)
 
     (lake, keys), quarantine = side_by_side(
         spark,
@@ -40,9 +50,11 @@ def ingest(spark: SparkSession, settings: Settings) -> Figures:
         lambda: settings.storage.write(rows_without_id(exports), settings.lake_path(QUARANTINE)),
     )
 
-    # Filling again changes no cell, but tells Spark that the codes can't be null, so they needn't be read.
-    nulls = materialize(null_map(lake | {CATEGORICAL: fill_categorical(lake[CATEGORICAL], settings.fill_word)}))
-    null_map_path = join(settings.reports_path, "null_map.csv")
+    if CATEGORICAL in lake:
+        # Filling again changes no cell, but tells Spark that the codes can't be null, so they needn't be read.
+        lake[CATEGORICAL] = fill_categorical(lake[CATEGORICAL], settings.fill_word)
+    nulls, run_id = materialize(null_map(lake)), new_run_id()
+    null_map_path = join(settings.reports_path, "null_maps", f"{run_id}.csv")
     _, row_counts, coverage, (quarantined,) = side_by_side(
         spark,
         lambda: write_null_map(nulls, null_map_path),
@@ -51,11 +63,43 @@ def ingest(spark: SparkSession, settings: Settings) -> Figures:
         quarantine.agg(F.sum("occurrences")).first,
     )
     metrics = size_metrics(lake, dict(row_counts)) | coverage.asDict() | {"rows_quarantined": quarantined or 0}
-    record_ingest(spark, settings, metrics, null_map=null_map_path)
+    details = {NULL_MAP_REPORT: null_map_path, "skipped": ",".join(name for name in DATASETS if name not in lake)}
+    record_ingest(spark, settings, metrics, details, run_id)
     return report(spark, settings.reports_path, "ingest", metrics)
 
 
-def rows_without_id(exports: Iterable[Export]) -> DataFrame:
+def ingest_deliveries(spark: SparkSession, settings: Settings, folders: Mapping[int, str]) -> None:
+    """One run per numbered delivery, in rising order, each into a lake of its own and all into one run record."""
+    for number, folder in sorted(folders.items()):
+        if not (files := list_exports(spark, folder)):
+            raise MissingInputs(f"No CSV file under {folder}")
+        own = replace(
+            settings,
+            raw_dir=folder,
+            lake_dir=settings.lake_path(f"delivery_{number}"),
+            reports_dir=settings.reports_path,
+            tags=settings.tags | {"delivery": number},
+        )
+        ingest(spark, own, open_delivery(spark, own, files))
+
+
+def null_map_history(spark: SparkSession, settings: Settings, tag: str = "delivery") -> DataFrame:
+    """The stored null maps of the runs that have a whole number as this tag, each value's latest run.
+
+    Returns the tag, the null map's columns, with Id and Response spelled as in the files, and `prev_null_frac`:
+    the column's share of nulls under the next lower number that reports it.
+    """
+    number, path = F.col("parameters")[f"tag.{tag}"].try_cast("int"), F.col("parameters")[NULL_MAP_REPORT]
+    runs = spark.read.parquet(join(settings.reports_path, "runs")).where(number.isNotNull() & path.isNotNull())
+    latest = runs.groupBy(number.alias(tag)).agg(F.max_by(path, "recorded_at").alias("report"))
+    maps = read_null_maps(spark, [report for _, report in latest.collect()])
+    spelled = maps.replace({"id": ID, "response": RESPONSE}, subset="column_name")
+    earlier = F.lag("null_frac").over(Window.partitionBy("dataset", "column_name").orderBy(tag))
+    named = latest.withColumn("report", F.substring_index("report", "/", -1))
+    return named.join(spelled, "report").drop("report").withColumn("prev_null_frac", earlier)
+
+
+def rows_without_id(exports: Iterable[ParsedExport]) -> DataFrame:
     return reduce(DataFrame.unionByName, (export.rows_without_id() for export in exports))
 
 
@@ -108,8 +152,14 @@ def size_metrics(tables: Mapping[str, DataFrame], row_counts: Mapping[str, int])
     return metrics
 
 
-def record_ingest(spark: SparkSession, settings: Settings, metrics: Mapping[str, int], **reports: str) -> DataFrame:
-    """Append a run's metrics to the run record, with its parameters, tags and the paths of its reports."""
+def record_ingest(
+    spark: SparkSession,
+    settings: Settings,
+    metrics: Mapping[str, int],
+    details: Mapping[str, str] | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Append a run's metrics to the run record, with its parameters, tags and details such as its reports' paths."""
     parameters = {
         "format": settings.format,
         "codec": settings.codec,
@@ -117,7 +167,7 @@ def record_ingest(spark: SparkSession, settings: Settings, metrics: Mapping[str,
         "decimal_ticks": settings.decimal_ticks,
         "shuffle_partitions": spark.conf.get("spark.sql.shuffle.partitions"),
         **{f"tag.{name}": value for name, value in settings.tags.items()},
-        **{f"report.{name}": path for name, path in reports.items()},
+        **(details or {}),
     }
     path = join(settings.reports_path, "runs")
-    return record_run(spark, path, settings.experiment, settings.run_name, parameters, metrics)
+    return record_run(spark, path, settings.experiment, settings.run_name, parameters, metrics, run_id)

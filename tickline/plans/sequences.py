@@ -1,31 +1,29 @@
 """Stages 2 to 4: ranked events, enriched events and packed sequences. Each checks the table that it wrote."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.config import Settings
 from tickline.functions.stations import STRICT_DATE_NAME
-from tickline.operators.checks import colliding_stations, count_date_cells, falling_ticks, sequence_quality
+from tickline.operators.checks import colliding_stations, falling_ticks, sequence_quality
 from tickline.operators.events import melt_events, rank_events
 from tickline.operators.features import enrich_ranked
 from tickline.operators.labels import with_labels
 from tickline.operators.packing import pack_enriched
 from tickline.parallel import side_by_side
-from tickline.sources.exports import Export, find_exports
+from tickline.plans.ingest import open_delivery
+from tickline.sources.exports import Delivery, find_exports
 from tickline.sources.reports import Figures, report
 from tickline.sources.tables import DATE, NUMERIC
 
 
-def build_events(spark: SparkSession, settings: Settings) -> Figures:
+def build_events(spark: SparkSession, settings: Settings, delivery: Delivery | None = None) -> Figures:
     """Overwrite `events_long` from the date files under `raw_dir`. Only strictly named columns give events."""
     settings.require("raw_dir", "lake_dir")
-    files = find_exports(spark, settings.raw_dir, [DATE])
-    export = Export.open(spark, files, DATE, settings.skip_corrupt_files)
-    unranked = melt_events(export.folded(settings.decimal_ticks), STRICT_DATE_NAME)
+    export = (delivery or open_delivery(spark, settings, find_exports(spark, settings.raw_dir, [DATE]))).parsed(DATE)
+    unranked = melt_events(export.folded(), STRICT_DATE_NAME)
     events, cells = side_by_side(
-        spark,
-        lambda: settings.storage.write(rank_events(unranked), settings.events_path),
-        lambda: count_date_cells(export.folded_text(), STRICT_DATE_NAME, settings.decimal_ticks).first(),
+        spark, lambda: store_events(rank_events(unranked), settings), export.date_cell_counts().first
     )
     written, in_order = side_by_side(spark, events.count, falling_ticks(events).isEmpty)
     figures = cells.asDict() | {"events": written, "any_falling_tick": not in_order}
@@ -33,11 +31,16 @@ def build_events(spark: SparkSession, settings: Settings) -> Figures:
     return report(spark, settings.reports_path, "events", figures, sound)
 
 
+def store_events(ranked: DataFrame, settings: Settings) -> DataFrame:
+    return settings.storage.write_shards(ranked, settings.events_path, settings.event_files, "rank")
+
+
 def enrich_events(spark: SparkSession, settings: Settings) -> Figures:
     """Overwrite `events_long_enriched` from `events_long`."""
     settings.storage.require(spark, settings.events_path)
     events = settings.storage.read(spark, settings.events_path)
-    enriched = settings.storage.write(enrich_ranked(events, settings.clock), settings.enriched_path)
+    enriched = enrich_ranked(events, settings.clock)
+    enriched = settings.storage.write_shards(enriched, settings.enriched_path, settings.enriched_files, "rank")
     source_rows, (destination_rows, negative) = side_by_side(
         spark, events.count, enriched.agg(F.count("*"), F.count_if(F.col("dt_min") < 0)).first
     )
@@ -55,7 +58,7 @@ def pack_sequences(spark: SparkSession, settings: Settings) -> Figures:
         # Products that haven't been inspected yet are packed too, to be scored.
         numeric = numeric.select("id", F.lit(None).cast("int").alias("response"))
     labelled = with_labels(pack_enriched(enriched, settings.max_length), numeric)
-    sequences = settings.storage.write(labelled, settings.sequences_path)
+    sequences = settings.storage.write_shards(labelled, settings.sequences_path, settings.sequence_files)
     quality, collisions = side_by_side(
         spark, sequence_quality(sequences, settings.max_length).first, colliding_stations(enriched).collect
     )

@@ -75,6 +75,28 @@ def pack_sequences(
     return settings.storage.read(spark, settings.sequences_path)
 
 
+def export_sequence_shards(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = 256
+) -> DataFrame:
+    """Store ranked events, enriched events and sequences in a chosen number of files, aligned by product.
+
+    Per product with events, from the written files: `id, shard, n_files, long_events, enriched_events, path_id,
+    response`. A product lies in three files, in the folder `shard=<n>` of each table.
+    """
+    files = dict.fromkeys(("event_files", "enriched_files", "sequence_files"), shards)
+    settings = Settings(lake_dir=output_folder(spark, out_dir, "shards"), **files)
+    labels = load(spark, data_dir, NUMERIC).select("id", "response")
+    side_by_side(
+        spark,
+        lambda: sequences.store_events(events.rank_date_rows(load(spark, data_dir, DATE)), settings),
+        lambda: settings.storage.write(labels, settings.lake_path(NUMERIC)),
+    )
+    sequences.enrich_events(spark, settings)
+    sequences.pack_sequences(spark, settings)
+    paths = (settings.events_path, settings.enriched_path, settings.sequences_path)
+    return checks.shard_inventory(*(settings.storage.read(spark, path) for path in paths))
+
+
 def enrich_event_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean, rank and enrich the live feed, and store the result.
 

@@ -33,7 +33,18 @@ def report(spark: SparkSession, folder: str, job: str, figures: Figures, sound:
 def write_null_map(null_map: DataFrame, path: str) -> None:
     """One CSV file with the emptiest columns of each dataset first. It has only one row per column."""
     in_order = null_map.repartition(1).sortWithinPartitions("dataset", F.desc("null_frac"), "column_name")
-    in_order.write.csv(path, mode="overwrite", header=True)
+    in_order.write.csv(path, "overwrite", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def read_null_maps(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """What `write_null_map` wrote, with the last part of each one's path as `report`."""
+    columns = "dataset string, column_name string, null_count bigint, null_frac double, row_count bigint"
+    name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+    return spark.read.csv(paths, columns, header=True).withColumn("report", name)
+
+
+def new_run_id() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%d}_{uuid.uuid4().hex}"
 
 
 def record_run(
@@ -43,12 +54,13 @@ def record_run(
     run_name: str,
     parameters: Mapping[str, Any],
     metrics: Mapping[str, int],
+    run_id: str | None = None,
 ) -> DataFrame:
     """Append one row per metric to the table of all runs, and return this run's stored rows."""
     now = datetime.now(timezone.utc)
     run = (now, experiment, run_name, [(name, str(value)) for name, value in parameters.items()])
     rows = small_table(spark, [(*run, *metric) for metric in metrics.items()], RUN_RECORD_COLUMNS)
     # Each run adds a partition of its own, so runs that end at the same time can't disturb each other.
-    partition = join(path, f"run_id={now:%Y%m%d}_{uuid.uuid4().hex}")
+    partition = join(path, f"run_id={run_id or new_run_id()}")
     rows.coalesce(1).write.parquet(partition, mode="append")
     return spark.read.schema(RUN_RECORD_COLUMNS).option("basePath", path).parquet(partition)

@@ -1,7 +1,7 @@
 """Ingest as a stream: CSV files go into the keyed lake tables as they turn up, in any order.
 
 Every delivery has rows for nearly all of the lake's partitions. So that it needn't rewrite them, each batch has
-a subfolder of its own in them. Earlier subfolders are touched only where they hold a product that comes again.
+a subfolder of its own in them. Earlier files are touched only where they hold a product that comes again.
 """
 
 from functools import partial, reduce
@@ -11,20 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickline.config import Settings
+from tickline.functions.expressions import keep_apart
 from tickline.functions.stations import LAX_DATE_NAME
 from tickline.operators.keys import merge_keys, pooled_keys, with_keys
 from tickline.operators.missing import fill_categorical
 from tickline.operators.wide import KEY_COLUMNS, Folded, cell_columns
 from tickline.parallel import side_by_side
-from tickline.plans.ingest import INGEST_BATCH, KEYS, QUARANTINE, rows_without_id
-from tickline.sources.exports import LISTING_OPTIONS, Export, listed_exports
+from tickline.plans.ingest import INGEST_BATCH, KEY_TABLE, KEYS, QUARANTINE, open_delivery, rows_without_id
+from tickline.sources.exports import LISTING_OPTIONS, listed_exports
 from tickline.sources.keyed_table import KeyedTable
 from tickline.sources.lake import LAKE_PARTITIONS
 from tickline.sources.tables import CATEGORICAL, DATASETS, DATE, FILES_OF_ANY_AGE, small_table
 from tickline.streaming.runner import on_batches
 
 _LISTING_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-_KEY_TABLE = ", ".join(["id bigint", *(f"{name} int" for name in KEY_COLUMNS), "batch bigint"])
 
 
 def ingest_arrivals(
@@ -46,9 +46,9 @@ def _ingest(spark: SparkSession, settings: Settings, listing: DataFrame, number:
     files = listed_exports(listing, settings.raw_dir)
     if not files:
         return
-    datasets = sorted({file.dataset for file in files})
-    exports = [Export.open(spark, files, dataset, settings.skip_corrupt_files) for dataset in datasets]
-    arrived = {export.dataset: export.folded(settings.decimal_ticks) for export in exports}
+    delivery = open_delivery(spark, settings, files)
+    exports = side_by_side(spark, *(partial(delivery.parsed, dataset) for dataset in delivery.datasets))
+    arrived = {export.dataset: export.folded() for export in exports}
 
     def update_lake() -> None:
         keys = _updated_keys(spark, settings, arrived.get(DATE), number)
@@ -56,6 +56,7 @@ def _ingest(spark: SparkSession, settings: Settings, listing: DataFrame, number:
 
     quarantine = settings.lake_path(f"{QUARANTINE}/batch={number}")
     side_by_side(spark, update_lake, lambda: settings.storage.write(rows_without_id(exports), quarantine))
+    delivery.free()
 
 
 def _updated_keys(spark: SparkSession, settings: Settings, date: Folded | None, number: int) -> DataFrame:
@@ -63,10 +64,13 @@ def _updated_keys(spark: SparkSession, settings: Settings, date: Folded | None,
     table = KeyedTable(spark, settings.lake_path(KEYS), ["id"], ["batch"], settings.storage)
     if date is not None:
         keys = pooled_keys(date, LAX_DATE_NAME)
-        if table.exists:
-            keys = merge_keys(table.rows_of(keys), keys)
-        table.upsert(keys.selectExpr("id", *KEY_COLUMNS, f"{number}L AS batch"), number)
-    return table.read() if table.exists else small_table(spark, [], _KEY_TABLE)
+
+        def merged(stored: DataFrame | None) -> DataFrame:
+            all_keys = keys if stored is None else merge_keys(stored, keys)
+            return all_keys.selectExpr("id", *KEY_COLUMNS, f"{number}L AS batch")
+
+        table.update(date.rows, merged, number)
+    return table.read() if table.exists else small_table(spark, [], f"{KEY_TABLE}, batch bigint")
 
 
 def _upsert(settings: Settings, dataset: str, arrived: Folded | None, keys: DataFrame, number: int) -> None:
@@ -74,24 +78,26 @@ def _upsert(settings: Settings, dataset: str, arrived: Folded | None, keys: Data
     partitions = [*LAKE_PARTITIONS, INGEST_BATCH]
     table = KeyedTable(keys.sparkSession, settings.lake_path(dataset), ["id"], partitions, settings.storage)
     batch = F.lit(number).cast("long")
-    parts = [] if arrived is None else [arrived.with_rows(arrived.rows.withColumn(INGEST_BATCH, batch))]
-    if table.exists:
-        affected = _affected_rows(table, arrived, keys.where(f"batch = {number}"))
-        parts.insert(0, Folded.of(affected.drop(*KEY_COLUMNS), INGEST_BATCH))
-    if parts:
-        keyed = (part.with_rows(with_keys(part.rows, keys)).unfold() for part in parts)
-        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), keyed)
-        table.upsert(fill_categorical(rows, settings.fill_word) if dataset == CATEGORICAL else rows, number)
+    new = [] if arrived is None else [arrived.with_rows(arrived.rows.withColumn(INGEST_BATCH, batch))]
+
+    def keyed(stored: DataFrame | None) -> DataFrame:
+        # If the join with the keys could reuse the lookup's partitioning, Spark wouldn't split a large id in either.
+        old = [] if stored is None else [Folded.of(stored.hint("rebalance").drop(*KEY_COLUMNS), INGEST_BATCH)]
+        keep_apart(keys.sparkSession, (name for part in old + new for name in part.names))
+        parts = (part.with_rows(with_keys(part.rows, keys)).unfold() for part in old + new)
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        return fill_categorical(rows, settings.fill_word) if dataset == CATEGORICAL else rows
 
+    if new or table.exists:
+        table.update(_affected_ids(table, arrived, keys.where(f"batch = {number}")), keyed, number)
 
-def _affected_rows(table: KeyedTable, arrived: Folded | None, changed_keys: DataFrame) -> DataFrame:
+
+def _affected_ids(table: KeyedTable, arrived: Folded | None, changed_keys: DataFrame) -> DataFrame:
     ids = changed_keys.select("id")
     if arrived is not None:
-        stored = table.read()
-        if arrived.cell_type == "string" and set(arrived.names) - set(cell_columns(stored)):
-            # Every stored row needs the fill word in the new columns.
-            return stored
-        # An upsert replaces all rows of an id, so the earlier rows of a returning id go along too.
         ids = ids.union(arrived.rows.select("id"))
-    # If the join with the keys could reuse this one's partitioning, Spark wouldn't split a large id in either.
-    return table.rows_of(ids).hint("rebalance")
+        table.complete()
+        if table.exists and arrived.cell_type == "string" and set(arrived.names) - set(cell_columns(table.read())):
+            # Every stored row needs the fill word in the new columns.
+            ids = ids.union(table.read().select("id"))
+    return ids
