@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickline.operators.joins import in_ranges_of, look_up
 from tickline.sources.files import Files, join, literally
-from tickline.sources.lake import PARQUET, Storage
+from tickline.sources.lake import PARQUET, Storage, record_schema
 
 
 class KeyedTable:
@@ -126,6 +126,7 @@ class KeyedTable:
         if state and state["moves"]:
             for staged, target in self._open_moves(state).items():
                 self._files.replace(join(self._staging, staged), join(self.path, target))
+            record_schema(self.spark, self.path, state["schema"])
             self._save_state(state | {"moves": {}})
 
     def _stage(self, rows: DataFrame, touched: list[str], empty: list[str]) -> tuple[dict[str, str], list[str]]:

@@ -82,8 +82,12 @@ class Storage:
         writer = rows.write.option("maxRecordsPerFile", self.rows_per_file)
         writer.save(path, self.format, "overwrite", list(partition_by) or None, **options)
         if partition_by:
-            # Folder names carry no types, and an empty partitioned table has no data file at all.
-            Files(rows.sparkSession).write_json(join(path, _SCHEMA_FILE), rows.schema.toDDL())
+            record_schema(rows.sparkSession, path, rows.schema.toDDL())
+
+
+def record_schema(spark: SparkSession, path: str, columns: str) -> None:
+    """Folder names carry no types, older files lack newer columns, and an empty table may have no data file at all."""
+    Files(spark).write_json(join(path, _SCHEMA_FILE), columns)
 
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
