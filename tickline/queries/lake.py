@@ -11,9 +11,10 @@ from tickline.operators.labels import summarize_verdicts
 from tickline.operators.wide import KEY_COLUMNS, Folded, cell_columns
 from tickline.parallel import side_by_side
 from tickline.plans import corrections, ingest
+from tickline.plans.compaction import DailyEvents
 from tickline.sources.files import join
-from tickline.sources.reports import write_null_map
-from tickline.sources.tables import CATEGORICAL, CORRECTIONS, DATE, VERDICTS, load, load_wide
+from tickline.sources.reports import report, write_null_map
+from tickline.sources.tables import CATEGORICAL, CORRECTIONS, DATE, FEED, VERDICTS, load, load_wide
 from tickline.sources.workspace import materialize, output_folder, shared_root
 
 
@@ -120,6 +121,20 @@ def duplicate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_audit.duplicate_columns(load_wide(spark, data_dir))
 
 
+def compact_event_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rows_per_file: int = 1_000_000
+) -> DataFrame:
+    """Store the feed's events by day as daily loads leave them, then compact each day into a few sorted files.
+
+    Per day, from the compacted table: `day_index, loads, n_files, n_events, products, tick_sum`.
+    """
+    settings = Settings(lake_dir=output_folder(spark, out_dir, "compacted"))
+    events = DailyEvents(spark, settings.lake_path("events_by_day"))
+    events.overwrite_by_load(load(spark, data_dir, FEED))
+    report(spark, settings.reports_path, "compaction", events.compact(rows_per_file))
+    return events.summary()
+
+
 def upsert_date_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the date table, merge the late corrections into it, and sum up each stored product.
 

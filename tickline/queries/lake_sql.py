@@ -112,3 +112,11 @@ cells AS (
 SELECT id, {KEY_AGGREGATES}, sum(tick)::BIGINT AS tick_sum, id IN (SELECT id FROM winners) AS corrected
 FROM (SELECT id FROM train_date UNION SELECT id FROM winners) LEFT JOIN cells USING (id) GROUP BY id
 """
+
+COMPACTED_DAYS = """
+SELECT CAST(floor(tick / 240) AS BIGINT) AS day_index, count(DISTINCT floor(arrival_tick / 240)) AS loads,
+       CAST(ceil(count(*) / 1000000) AS BIGINT) AS n_files, count(*) AS n_events, count(DISTINCT id) AS products,
+       CAST(sum(tick) AS BIGINT) AS tick_sum
+FROM (SELECT DISTINCT * FROM event_log WHERE COLUMNS(['id', 'line', 'station', 'tick']) IS NOT NULL)
+GROUP BY day_index
+"""
