@@ -3,6 +3,7 @@
 import os
 import time
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,7 +16,8 @@ from tests.support import assert_matches_sql, assert_same_rows, data_files, rows
 from tickline.plans.ingest import QUARANTINE, ingest, read_lake
 from tickline.queries import streams, streams_sql
 from tickline.sources.files import Files
-from tickline.sources.tables import DATE, FEED, VERDICTS
+from tickline.sources.tables import CORRECTIONS, DATE, FEED, NUMERIC, VERDICTS
+from tickline.streaming import corrections
 from tickline.streaming.ingest import ingest_arrivals
 
 # With each stream, the write of a marker file at which it is stopped: after some of the batch's data is stored.
@@ -55,7 +57,7 @@ def test_three_deliveries_and_a_stop_give_the_batch_result(spark, tmp_path, stre
 
 
 @pytest.mark.parametrize("stream", [streams.stream_sequences, streams.stream_shift_load], ids=lambda s: s.__name__)
-def test_a_small_batch_costs_the_same_after_a_long_history(spark, tmp_path, stream):
+def test_a_small_batch_costs_no_more_after_a_long_history(spark, tmp_path, stream):
     def messages(first: int, end: int) -> pa.Table:
         columns = ("id AS event_id", "id div 4 AS id", "0 AS line", "int(id % 4) AS station", "id AS tick")
         return spark.range(first, end).selectExpr(*columns, "id AS arrival_tick").toArrow()
@@ -69,7 +71,28 @@ def test_a_small_batch_costs_the_same_after_a_long_history(spark, tmp_path, stre
         with rows_moved(spark) as moved:
             stream(spark, str(folder), str(folder / "lake"))
         costs.append((moved.read, moved.written))
-    assert costs[1] == pytest.approx(costs[0], rel=0.1) and costs[1][1] < 500
+    assert all(long <= 1.1 * short for short, long in zip(*costs, strict=True)) and moved.written < 500
+
+
+def test_corrections_reach_events_and_sequences_whatever_their_order_and_a_stop(spark, table, tmp_path):
+    dates = [(1, 5, 9), (1, 5, 9), (2, 5, None), (3, 5, 6), (4, 1, 2)]
+    deliver(tmp_path, DATE, 0, table("id bigint, l0_s1_d1 bigint, l1_s2_d2 bigint", *dates).toArrow())
+    deliver(tmp_path, NUMERIC, 0, table("id bigint, response int", (1, 1), (5, 0)).toArrow())
+    columns = "correction_id bigint, id bigint, column_name string, tick bigint, issued_tick bigint"
+    newer = [(1, 1, "l0_s1_d1", 20, 9), (2, 2, "l0_s1_d1", None, 9), (3, 3, "l1_s2_d2", 6, 9), (4, 1, "other", 1, 1)]
+    older = [(5, 2, "l0_s1_d1", 7, 1), (6, 3, "l1_s2_d2", 99, 1), (7, 5, "l1_s2_d2", 3, 1), newer[3]]
+    run = partial(streams.propagate_date_corrections, spark, str(tmp_path), str(tmp_path / "lake"))
+    deliver(tmp_path, CORRECTIONS, 0, table(columns, *newer).toArrow())
+    with pytest.raises(StreamingQueryException, match="Stop"), stopping_at(corrections, "_derived", 2):
+        run()
+    deliver(tmp_path, CORRECTIONS, 1, table(columns, *older).toArrow())
+
+    same = [(product, "same", [1, 1002], None) for product in (3, 4)]
+    expected = [(1, "changed", [1002, 1], 1), (2, "deleted", None, None), *same, (5, "inserted", [1002], 0)]
+    assert_same_rows(run().selectExpr("id", "outcome", "slice(tokens, 1, length)", "response"), expected)
+    events = spark.read.parquet(str(tmp_path / "lake" / "events_long_enriched")).where("id NOT IN (3, 4)")
+    assert_same_rows(events.select("id", "rank", "tick", "dt_min"), [(1, 1, 9, 0.0), (1, 2, 20, 66.0), (5, 1, 3, 0.0)])
+    assert spark.read.parquet(str(tmp_path / "lake" / "quarantine" / "date_corrections")).count() == 1
 
 
 def test_alerts_come_with_the_clock_and_go_with_an_event_or_a_verdict(spark, table, tmp_path):

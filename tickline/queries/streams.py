@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickline.config import Settings
 from tickline.operators.packing import FEED_LENGTH, SEQUENCE_COLUMNS
 from tickline.sources.append_table import PERIOD
-from tickline.sources.tables import DATE, FEED, VERDICTS, load_stream
+from tickline.sources.tables import CORRECTIONS, DATE, FEED, NUMERIC, VERDICTS, load, load_stream
 from tickline.sources.workspace import output_folder
-from tickline.streaming import landing, products, stations
+from tickline.streaming import corrections, landing, products, stations
 
 
 def stream_land_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,5 +89,18 @@ def stream_station_yield(spark: SparkSession, data_dir: str, out_dir: str | None
     return stored.select("line", "station", *stations.YIELD_COUNTS, "failure_rate")
 
 
+def propagate_date_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Carry cell corrections through to the stored events and sequences, and tell which sequences changed.
+
+    Per product with a sequence before or after: `id, outcome, old_path_id, length_orig, length, truncated, tokens,
+    dt, hour, mask, path_id, response`. The outcome is `inserted`, `deleted`, `changed` or `same`.
+    """
+    settings = Settings(lake_dir=output_folder(spark, out_dir, "corrected_sequences"))
+    labels = load(spark, data_dir, NUMERIC).select("id", "response")
+    corrections.store_uncorrected(load(spark, data_dir, DATE), labels, settings)
+    corrections.propagate_corrections(load_stream(spark, data_dir, CORRECTIONS), labels, settings).awaitTermination()
+    return corrections.sequence_changes(spark, settings)
+
+
 def _settings(spark: SparkSession, out_dir: str | None, label: str) -> Settings:
     return Settings(lake_dir=output_folder(spark, out_dir, label), max_length=FEED_LENGTH)
