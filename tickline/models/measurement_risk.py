@@ -68,19 +68,28 @@ class Products:
         return described.drop("cells", "codes", "first_ticks")
 
 
-def fit(products: Products, folder: str, max_deviation: float = 4.0) -> tuple[Scorecard, DataFrame]:
-    """Learn from the products that aren't held out, and save the model in the folder.
+def prepare(
+    products: Products, folder: str, learning: Column, max_deviation: float = 4.0
+) -> tuple[DataFrame, list[str]]:
+    """Save the scaling of the products to learn from. Returns all products as examples, and their numbers' names.
 
     Readings count as at most `max_deviation` standard deviations from the mean, so that a wild one can't decide alone.
-    Returns the saved scorecard and all products as examples for it.
     """
     rows, names = products.measurements.products, products.measurements.names
-    spark = rows.sparkSession
-    scaling = Scaling.without_outliers(Measurements(rows.where(~is_held_out()), names))
-    replace(scaling, limit=max_deviation).save(spark, folder)
-    examples = materialize(products.examples(Scaling.load(spark, folder)))
-    Scorecard.fit(examples, [*(f"reading:{name}" for name in names), "cycle:log_minutes"]).save(spark, folder)
-    return Scorecard.load(spark, folder), examples
+    scaling = Scaling.without_outliers(Measurements(rows.where(learning), names))
+    replace(scaling, limit=max_deviation).save(rows.sparkSession, folder)
+    examples = materialize(products.examples(Scaling.load(rows.sparkSession, folder)))
+    return examples, [*(f"reading:{name}" for name in names), "cycle:log_minutes"]
+
+
+def fit(products: Products, folder: str, max_deviation: float = 4.0) -> tuple[Scorecard, DataFrame]:
+    """`prepare` and learn from the products that aren't held out, and save the model in the folder.
+
+    Returns the saved scorecard and all products as examples for it.
+    """
+    examples, names = prepare(products, folder, ~is_held_out(), max_deviation)
+    Scorecard.fit(examples, names).save(examples.sparkSession, folder)
+    return Scorecard.load(examples.sparkSession, folder), examples
 
 
 def score(products: Products, folder: str) -> DataFrame:

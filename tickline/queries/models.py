@@ -6,8 +6,11 @@ Where there are labels, the products whose id is divisible by 5 are held out to
 from pyspark.sql import DataFrame, SparkSession
 
 from tickline.models import (
+    backtest,
     evaluation,
+    feature_table,
     load_forecast,
+    matching,
     measurement_risk,
     route_so_far,
     sequence_network,
@@ -18,7 +21,7 @@ from tickline.models.explanation import explain
 from tickline.operators.labels import with_labels
 from tickline.operators.measurements import Measurements
 from tickline.operators.packing import pack_date_rows
-from tickline.sources.tables import DATE, FEED, NUMERIC, load, load_wide
+from tickline.sources.tables import DATE, FEED, NUMERIC, VERDICTS, load, load_wide
 from tickline.sources.workspace import output_folder
 
 
@@ -74,6 +77,32 @@ def train_deep_sequence_model(
     return sequence_network.train_and_score(_sequences(spark, data_dir), folder, rounds)
 
 
+def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The three wide tables as one model-ready row per product, without gaps and without leaking labels.
+
+    Per product: `id, held_out, response, measurements, code_risk, station_min`. `positions.json` names the arrays'
+    entries.
+    """
+    return feature_table.build_feature_table(_products(spark, data_dir), output_folder(spark, out_dir, "features"))
+
+
+def backtest_failure_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How failure prediction on the live feed would have done, retrained each week on what had arrived by then.
+
+    Per product with events: `id, week_index, n_train, response, score`.
+    """
+    feed, verdicts = load(spark, data_dir, FEED), load(spark, data_dir, VERDICTS)
+    return backtest.backtest(feed, verdicts, output_folder(spark, out_dir, "backtest"))
+
+
+def match_failed_products(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """For each failed product, the passed ones with the most similar measurements, to compare it with.
+
+    Per failed product and match: `id, place, passed_id, distance`.
+    """
+    return matching.nearest_passed(Measurements.of(load(spark, data_dir, NUMERIC)), count)
+
+
 def predict_next_station(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For each move of the held-out products, the station that their route so far suggested.
 
