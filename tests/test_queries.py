@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.shapes import SHAPES
 from tests.support import assert_same_rows, data_folder, rows_of, run_sql
 from tickline.__main__ import ready_made_queries
 from tickline.queries import (
@@ -38,6 +39,7 @@ STATEMENTS = {
     lake.ingest_run_metrics: lake_sql.RUN_METRICS,
     lake.id_integrity: lake_sql.INCONSISTENT_IDS,
     lake.duplicate_columns: lake_sql.DUPLICATE_COLUMNS,
+    lake.compact_event_table: lake_sql.COMPACTED_DAYS,
     lake.upsert_date_corrections: lake_sql.CORRECTED_DATES,
     sequences.melt_events: sequences_sql.MELTED_EVENTS,
     sequences.enrich_events: sequences_sql.ENRICHED_EVENTS,
@@ -115,9 +117,9 @@ def folders(odd_plant, empty_plant):
 def results(request, spark, folders):
     """The selected tests' results as futures. Small queries are mostly planning, so several run at a time."""
 
-    def run(query, tables: str) -> tuple[list[str], list[tuple]]:
+    def run(query, tables: str) -> tuple[dict[str, str], list[tuple]]:
         result = query(spark, folders[tables])
-        return result.columns, rows_of(result)
+        return dict(result.dtypes), rows_of(result)
 
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
     cases = dict.fromkeys((params["query"], params["tables"]) for params in selected)
@@ -131,7 +133,7 @@ def results(request, spark, folders):
 def test_matches_sql(results, folders, query, tables):
     expected_names, expected = run_sql(STATEMENTS[query], folders[tables])
     names, rows = results[query, tables].result()
-    assert names == expected_names
+    assert list(names) == expected_names
     assert_same_rows(rows, expected)
     assert rows or tables != "odd", "the made-up plant must give every query something to find"
 
@@ -148,3 +150,13 @@ def test_runs_without_data(results, query, tables):
 def test_the_description_lists_the_columns(results, query, tables):
     names, _ = results[query, tables].result()
     assert f"`{', '.join(names)}`" in " ".join(query.__doc__.split())
+
+
+@pytest.mark.parametrize("query", [ready_made_queries()[name] for name in SHAPES], ids=list(SHAPES))
+@pytest.mark.parametrize("tables", ["odd"])
+def test_column_types_and_keys(results, query, tables):
+    types, key = (text.split() for text in SHAPES[query.__name__])
+    columns, rows = results[query, tables].result()
+    assert list(columns.values()) == types
+    positions = [list(columns).index(name) for name in key]
+    assert not key or len({repr([row[position] for position in positions]) for row in rows}) == len(rows)
