@@ -76,6 +76,8 @@ def test_the_order_within_a_partition_does_not_matter(table):
 def test_only_answers_bear_loss_in_chats(table):
     # The turns are made up for the test.
     turns = [(1, 2, "assistant", "Fine"), (1, 1, "user", "How are you"), (2, None, None, None), (None, 1, "user", "x")]
-    chats = chat_examples(table("conv_id long, turn int, role string, text string", *turns, turns[0]), end_id=9)
+    rows = table("conv_id long, turn int, role string, text string", *turns, turns[0])
+    chats, parts = chat_examples(rows, end_id=9), chat_examples(rows, end_id=9, max_turns=2)
     question, answer = library_ids(["How are you", "Fine"])
     assert_same_rows(chats, [(1, [*question, 9, *answer, 9], [False] * 4 + [True] * 2), (2, [9], [False])])
+    assert_same_rows(parts.drop("loss_mask"), [(1, [*question, 9]), (1, [*answer, 9]), (2, [9])])

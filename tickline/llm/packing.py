@@ -46,17 +46,23 @@ class Piece(NamedTuple):
 
 
 def chat_examples(
-    turns: DataFrame, end_id: int, tokenizer_file: str | None = None, learned_role: str = "assistant"
+    turns: DataFrame,
+    end_id: int,
+    tokenizer_file: str | None = None,
+    learned_role: str = "assistant",
+    max_turns: int = 256,
 ) -> DataFrame:
     """One example per conversation, from `conv_id, turn, role, text`. Only the learned role's turns bear loss.
 
     Each turn ends with `end_id`. Repeated turns count once, and turns without a conversation are left out.
+    A very long conversation goes on in a new example after every `max_turns` turn numbers, so no task holds it whole.
     """
     distinct = turns.select("conv_id", "turn", "role", "text").dropna(subset="conv_id").distinct()
     learned = F.col("role").eqNullSafe(learned_role).alias("learned")
     encoded = distinct.select("conv_id", "turn", learned, token_ids("text", end_id, tokenizer_file).alias("ids"))
     in_order = F.sort_array(F.collect_list(F.struct("turn", "learned", "ids")))
-    chats = encoded.groupBy(F.col("conv_id").alias("example_id")).agg(in_order.alias("turns"))
+    part = F.floor(F.col("turn") / max_turns)
+    chats = encoded.groupBy(F.col("conv_id").alias("example_id"), part).agg(in_order.alias("turns"))
     masks = F.transform("turns", lambda turn: F.array_repeat(turn["learned"], F.size(turn["ids"])))
     return chats.select("example_id", F.flatten("turns.ids").alias("ids"), F.flatten(masks).alias("loss_mask"))
 

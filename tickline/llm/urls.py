@@ -75,6 +75,7 @@ def judge_urls(
     The models learn from the distinct URLs that a rule fits, and from `examples` with the columns `url` and `verdict`.
     A URL without a rule is blocked if its probability reaches `block_from`. Null counts as the empty URL. Unless both
     verdicts occur among the counted and among the calibrating URLs, the probability is null and only rules block.
+    URLs travel through the scoring join as 64-bit hashes; two that collide would share their mean ratio.
     """
     ruled = pages.select("page_id", "url", host_of("url").alias("host"), path_of("url").alias("path"))
     ruled = ruled.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
