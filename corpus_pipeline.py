@@ -10,7 +10,7 @@ from tickline.llm.language import keep_languages
 from tickline.llm.mixing import cycling_weights
 from tickline.llm.simhash import drop_near_duplicates
 from tickline.sources.tables import load
-from tickline.sources.workspace import materialize
+from tickline.sources.workspace import LatestCopy
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is stored as Parquet on shared storage and read by the next."""
-    docs = load(spark, sf_dir, "documents")
+    docs, latest = load(spark, sf_dir, "documents"), LatestCopy()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = latest.store(stage(spark, docs, sf_dir))
     return docs
