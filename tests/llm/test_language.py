@@ -31,6 +31,12 @@ def test_the_whole_text_decides(filters, docs):
     assert identified(filters, docs((0, f"{prose(1, 20_000, 'aa')} {prose(1, 30_000, 'bb')}")))[0].lang == "bb"
 
 
+def test_a_very_long_text_scores_like_the_part_that_it_repeats(filters, docs):
+    part = f"{prose(3, 9)} {prose(3, 4, 'bb')} xq "
+    once, many_times = identified(filters, docs((0, part), (1, part * 10_000)))
+    assert (once.score, once.margin) == pytest.approx((many_times.score, many_times.margin), rel=1e-12)
+
+
 def test_exactly_the_texts_without_a_letter_are_undetermined(filters, docs):
     for (_, text), found in zip(ODD_ROWS, identified(filters, docs(*ODD_ROWS)), strict=True):
         assert found.lang in (SYLLABLES if any(map(str.isalpha, text or "")) else ["und"])

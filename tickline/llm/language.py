@@ -26,7 +26,7 @@ MAX_LANGUAGES = 1024
 _ORDERS = (1, 3, 4)
 _SLOT_BITS = 21
 _PROBES = 2
-_SLICE_BYTES = 1 << 17
+_SLICE_BYTES = _STRETCH = 1 << 17
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
 
@@ -157,21 +157,26 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     padded = [f"{padding}{text}{padding}" for text in pc.utf8_lower(texts).to_pylist()]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
     letters = points * np.char.isalpha(points.view("<U1"))
-    return letters.astype(np.uint64), offsets_of(np.fromiter(map(len, padded), np.int64))
+    return letters, offsets_of(np.fromiter(map(len, padded), np.int64))
 
 
 def _ngrams(letters: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the hashed n-grams that lie within a word and its two borders, and their number per text."""
-    hashes, is_letter = scrambled(letters + np.uint64(1)), letters > 0
-    inner = np.ones(len(letters), bool)
-    for order in range(1, max(_ORDERS) + 1):
-        if order > 1:
-            hashes = scrambled(hashes + np.roll(letters, 1 - order))
-        if order > 2:
-            inner &= np.roll(is_letter, 2 - order)
-        if order in _ORDERS:
-            counted = is_letter if order == 1 else inner
-            yield hashes[counted], segment_sums(counted, offsets)
+    """The hashed n-grams that lie within a word and its two borders, and their number per text.
+
+    They come by order and by stretch of letters, so a very long text takes no more memory to hash than a short one.
+    """
+    overlap = max(_ORDERS) - 1
+    for start in range(0, len(letters) - overlap, _STRETCH):
+        stretch = letters[start : start + _STRETCH + overlap].astype(np.uint64)
+        size, is_letter = len(stretch) - overlap, stretch > 0
+        hashes, inner = np.ones(size, np.uint64), np.ones(size, bool)
+        for order in range(1, max(_ORDERS) + 1):
+            hashes = scrambled(hashes + stretch[order - 1 :][:size])
+            if order > 2:
+                inner &= is_letter[order - 2 :][:size]
+            if order in _ORDERS:
+                counted = is_letter[:size] if order == 1 else inner
+                yield hashes[counted], segment_sums(counted, np.clip(offsets - start, 0, size))
 
 
 def _slots(ngrams: np.ndarray) -> list[np.ndarray]:
