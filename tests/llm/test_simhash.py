@@ -1,4 +1,5 @@
 import random
+import re
 import string
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import ODD_ROWS, given, prose, words
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of
 from tickline.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
 
 
@@ -62,11 +63,14 @@ def test_groups_equal_brute_force(docs):
     assert_same_rows(near_duplicate_groups(docs(*rows)), expected)
 
 
-def test_one_whole_row_of_each_group_stays(docs):
+def test_one_whole_row_of_each_group_stays_and_texts_are_shuffled_once(docs, spark_conf):
+    spark_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
     long = prose(2, 5_000)
     keepers = [(1, long), (3, None), (5, "alone"), (5, "same id but another text"), (None, "no id")]
     copies = [(2, f"{long.upper()} more"), (1, long), (None, long), (4, " "), (None, "no id")]
-    assert rows_of(drop_near_duplicates(docs(*copies, *keepers))) == rows_of(docs(*keepers))
+    kept = drop_near_duplicates(docs(*copies, *keepers))
+    assert rows_of(kept) == rows_of(docs(*keepers))
+    assert len(re.findall(r"Exchange hashpartitioning\(\S*identity", final_plan(kept))) == 2, "texts and keepers"
 
 
 def test_an_empty_table(docs):

@@ -27,6 +27,7 @@ from tickline.parallel import shuffle_partitions
 from tickline.sources.workspace import materialize
 
 _SEED = 42
+_IDENTITY = "struct<no_id: boolean, doc_id: long, text_hash: long>"
 _SHINGLES_AT_ONCE = 1 << 15
 
 
@@ -59,7 +60,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row, with all its columns, of each group of `near_duplicate_groups`: the one with the smallest id."""
-    identity = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text")).alias("identity")
+    # The cast gives the key the type it has when stored. Otherwise the join would cast it and shuffle the texts again.
+    identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(_IDENTITY).alias("identity")
     grouped = _with_roots(docs.select(identity, fingerprint("text", shingle_words).alias("fingerprint")), max_distance)
     keepers = grouped.groupBy("root").agg(F.min("identity").alias("identity"))
     # Spark applies this limit before the shuffle too, so copies of one row can't pile up in a task.
