@@ -9,6 +9,7 @@ import pytest
 from tests import plant
 from tests.support import assert_same_rows
 from tickline.analytics import failures, flow, sensors
+from tickline.operators.checks import falling_ticks
 from tickline.operators.measurements import Measurements
 from tickline.queries import exports, models, sequences
 
@@ -91,3 +92,11 @@ def test_the_stored_principal_components_are_orthonormal(spark, odd_plant, tmp_p
     models.measurement_anomaly_scores(spark, odd_plant, str(tmp_path))
     components = np.array([row.loadings for row in spark.read.parquet(str(tmp_path / "components")).collect()])
     assert components @ components.T == pytest.approx(np.eye(5), abs=1e-9)
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_falling_ticks_are_found_within_runs_and_between_them(table, order):
+    rows = [(product, rank, tick) for product in (1, 2) for rank, tick in enumerate([5, 6, 7, 3, 4, 9, 9, 8], 1)]
+    ranked = table("id bigint, rank int, tick bigint", *rows[::order]).coalesce(2)
+    expected = [(product, *fall) for product in (1, 2) for fall in ((4, 3, 7), (8, 8, 9))]
+    assert_same_rows(falling_ticks(ranked), expected)

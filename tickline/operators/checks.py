@@ -1,8 +1,10 @@
 """Checks that the stages run on their own output."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,8 +63,21 @@ def shard_inventory(ranked: DataFrame, enriched: DataFrame, sequences: DataFrame
 
 
 def falling_ticks(ranked: DataFrame) -> DataFrame:
-    """The ranked events whose tick is below that of the event one rank earlier."""
-    return RankBlocks("id").with_previous(ranked, "tick").where(F.col("tick") < F.col("prev_tick"))
+    """`id, rank, tick, prev_tick` for the ranked events whose tick is below that of the event one rank earlier.
+
+    Rows are compared with their neighbours where they lie, and only the two ends of each run that is in order are
+    shuffled. In a table that keeps each id's rows together, that is two rows per product.
+    """
+    ends = ranked.select("id", "rank", "tick")
+    ends = ends.mapInArrow(_ends_of_runs, ends.schema)
+    return RankBlocks("id").with_previous(ends, "tick").where(F.col("tick") < F.col("prev_tick"))
+
+
+def _ends_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, ranks, ticks = (values.to_numpy(zero_copy_only=False) for values in batch.columns)
+        continues = (ids[1:] == ids[:-1]) & (ranks[1:] == ranks[:-1] + 1) & (ticks[1:] >= ticks[:-1])
+        yield batch.filter(~(np.append(False, continues) & np.append(continues, False)))
 
 
 def backward_arrivals(feed: DataFrame) -> DataFrame:
