@@ -8,7 +8,14 @@ import xxhash
 
 from tests.llm.corpus import ODD_ROWS, given, prose, words
 from tests.support import assert_same_rows, final_plan, rows_of
-from tickline.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
+from tickline.llm.simhash import (
+    CROWDING,
+    HalfBall,
+    drop_near_duplicates,
+    hamming_links,
+    near_duplicate_groups,
+    variant_bundles,
+)
 
 
 def signed(bits: int) -> int:
@@ -49,6 +56,25 @@ def test_a_dense_group_does_not_yield_all_its_pairs(table):
     assert hamming_links(table("fingerprint long", *zip(ball)), 4).count() < 10 * len(ball)
 
 
+def test_crowded_buckets_are_split_and_lose_no_variant_and_no_link(table):
+    size, per_bucket, rng = 400, 4_000, random.Random(0)
+    ball = HalfBall.plan(4, size, per_bucket)
+    # Bits that lie a multiple of the width apart cancel in the bucket number, so this family has only two homes.
+    choices = [sum((n >> bit & 1) << at for bit, at in enumerate(range(0, 64, ball.width))) for n in range(256)]
+    family = [signed(bits) for bits in rng.sample(choices, 60)] + [signed(~bits) for bits in rng.sample(choices, 60)]
+    distinct = table("fingerprint long", *zip(family))
+
+    def variants_by_bucket(limit: int) -> np.ndarray:
+        bundles = variant_bundles(distinct, ball, limit).toArrow()
+        return np.bincount(bundles["bucket"].to_numpy(), ball.sizes[bundles["bundle"].to_numpy()])
+
+    whole, split = variants_by_bucket(1 << 30), variants_by_bucket(per_bucket)
+    assert whole.sum() == split.sum() == 2_081 * len(family)
+    assert split.max() <= CROWDING * per_bucket < whole.max()
+    links = hamming_links(distinct, 4, per_bucket * len(family) // size).collect()
+    assert components(family, links) == components(family, near_pairs(family, 4))
+
+
 def test_groups_equal_brute_force(docs):
     edited = [(1000 + n, f"{prose(5, 3_000)} {prose(n, 3 * n)}") for n in range(30)]
     rows = [*ODD_ROWS, *edited, *given("documents", "doc_id", "text")]

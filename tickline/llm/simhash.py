@@ -7,11 +7,15 @@ ones meet, and colliding fingerprints are verified and linked.
 There are 2,081 variants at radius 4, so they travel in bundles. A variant's bucket is the XOR of its b-bit chunks.
 Flipping a bit of the fingerprint flips one bit of the bucket, so all variants fall into a few dozen buckets. One row
 stands for all variants that a fingerprint sends to a bucket, and the task there spells them out.
+
+A large family of near copies crowds a few buckets. Their bundles are opened before the shuffle, and the variants are
+dealt to several tasks by their hash. One variant has at most 2,081 senders, so no task's share grows with the family.
 """
 
 import math
 from functools import reduce
 from itertools import combinations, islice, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickline.functions.expressions import constant_array
 from tickline.llm.text import map_texts, offsets_of
 from tickline.operators.components import connected_components
 from tickline.operators.joins import look_up
@@ -30,6 +35,39 @@ _SEED = 42
 _IDENTITY = "struct<no_id: boolean, doc_id: long, text_hash: long>"
 _SHINGLES_AT_ONCE = 1 << 15
 
+# A bucket is split once it holds this many times the variants it was planned for.
+CROWDING = 2
+
+
+class HalfBall(NamedTuple):
+    """The bit masks that turn a fingerprint into its variants, in bundles for buckets of `width` bits.
+
+    Bundle i has `sizes[i]` masks from `firsts[i]` on. The first bundles are whole: all masks that change the bucket by
+    `moves[i]`. After them, each mask is listed again as a bundle of its own.
+    """
+
+    width: int
+    masks: np.ndarray
+    moves: np.ndarray
+    firsts: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def plan(cls, max_distance: int, fingerprints: int, variants_per_bucket: int) -> "HalfBall":
+        flips = (bits for count in range(math.ceil(max_distance / 2) + 1) for bits in combinations(range(64), count))
+        masks = np.array([sum(1 << bit for bit in bits) for bits in flips], np.uint64)
+        width = max(math.ceil(math.log2(max(fingerprints, 1) * len(masks) / variants_per_bucket)), 1)
+        folded = reduce(np.bitwise_xor, (masks >> np.uint64(shift) for shift in range(0, 64, width)))
+        move_of_mask = folded.view(np.int64) & ((1 << width) - 1)
+        moves, sizes = np.unique(move_of_mask, return_counts=True)
+        firsts = np.concatenate([offsets_of(sizes)[:-1], np.arange(len(masks))])
+        sizes = np.concatenate([sizes, np.ones(len(masks), np.int64)])
+        return cls(width, masks[np.argsort(move_of_mask, kind="stable")], moves, firsts, sizes)
+
+    def masks_of(self, bundles: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[bundles]
+        return self.masks[np.arange(sizes.sum()) + np.repeat(self.firsts[bundles] - offsets_of(sizes)[:-1], sizes)]
+
 
 def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
     """The bits that are set in the XXH64 of over half of a text's shingles, as a signed 64-bit integer.
@@ -78,36 +116,52 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, variants_per_bucke
     if not 0 <= max_distance <= 6:
         raise ValueError("The distance must be from 0 to 6 bits; beyond that a ball has too many points")
     distinct = materialize(fingerprints.select("fingerprint").dropna().distinct())
-    half = math.ceil(max_distance / 2)
-    flips = (bits for count in range(half + 1) for bits in combinations(range(64), count))
-    masks = np.array([sum(1 << bit for bit in bits) for bits in flips], np.uint64)
-    width = max(math.ceil(math.log2(max(distinct.count(), 1) * len(masks) / variants_per_bucket)), 1)
-    chunks, chunk_mask = range(0, 64, width), (1 << width) - 1
-
-    moves = reduce(np.bitwise_xor, (masks >> np.uint64(shift) for shift in chunks)).view(np.int64) & chunk_mask
-    masks = masks[np.argsort(moves, kind="stable")]
-    moves, sizes = np.unique(moves, return_counts=True)
-    bundle_offsets = offsets_of(sizes)
+    ball = HalfBall.plan(max_distance, distinct.count(), variants_per_bucket)
 
     def link_bucket(bucket: pa.Table) -> pa.Table:
-        bucket = bucket.sort_by("fingerprint")
-        members, bundle = bucket["fingerprint"].to_numpy(), bucket["bundle"].to_numpy()
-        pairs = _collisions(members.view(np.uint64), bundle_offsets[bundle], sizes[bundle], masks, max_distance)
+        members, member_of_row = np.unique(bucket["fingerprint"].to_numpy(), return_inverse=True)
+        bundles = bucket["bundle"].to_numpy()
+        sender = np.repeat(member_of_row, ball.sizes[bundles])
+        pairs = _collisions(members.view(np.uint64), sender, ball.masks_of(bundles), max_distance)
         roots = _lowest_connected(len(members), *pairs)
         linked = roots != np.arange(len(members))
         return pa.table({"a": members[linked], "b": members[roots[linked]]})
 
-    folded = reduce(lambda a, b: a.bitwiseXOR(b), (F.shiftrightunsigned("fingerprint", shift) for shift in chunks))
-    bundles = (
-        distinct.withColumn("home", folded.bitwiseAND(chunk_mask))
-        .select("*", F.posexplode(F.lit(moves)).alias("bundle", "move"))
-        .select("fingerprint", "bundle", F.col("home").bitwiseXOR(F.col("move")).alias("bucket"))
-    )
+    bundles = variant_bundles(distinct, ball, variants_per_bucket)
     # A bundle is small in bytes for the work it takes, so adaptive execution mustn't pool the buckets.
     buckets = bundles.repartition(shuffle_partitions(distinct.sparkSession), "bucket").groupBy("bucket")
     return buckets.applyInArrow(link_bucket, "a long, b long")
 
 
+def variant_bundles(distinct: DataFrame, ball: HalfBall, variants_per_bucket: int) -> DataFrame:
+    """`fingerprint, bundle, bucket`: all variants of the distinct fingerprints, with equal ones in the same bucket."""
+    bundle, parts = F.col("bundle"), F.col("parts")
+
+    def entry(values: np.ndarray, index: Column) -> Column:
+        return F.get(constant_array(values.view(np.int64).tolist(), "bigint"), index)
+
+    def sent_out(homes: DataFrame) -> DataFrame:
+        moved = homes.select("*", F.posexplode(constant_array(ball.moves.tolist(), "bigint")).alias("bundle", "move"))
+        return moved.withColumn("bucket", F.col("home").bitwiseXOR(F.col("move")))
+
+    chunks = (F.shiftrightunsigned("fingerprint", shift) for shift in range(0, 64, ball.width))
+    homes = distinct.withColumn("home", reduce(lambda a, b: a.bitwiseXOR(b), chunks).bitwiseAND((1 << ball.width) - 1))
+    load = F.sum(F.col("count") * entry(ball.sizes, bundle)) / variants_per_bucket
+    loads = sent_out(homes.groupBy("home").count()).groupBy("bucket").agg(F.ceil(load).alias("parts"))
+    crowded = materialize(loads.where(parts > CROWDING))
+
+    first_single = entry(ball.firsts, bundle) + len(ball.moves)
+    singles = F.sequence(first_single, first_single + entry(ball.sizes, bundle) - 1).cast("array<int>")
+    variant = F.col("fingerprint").bitwiseXOR(entry(ball.masks, bundle - len(ball.moves)))
+    part = F.zeroifnull(F.pmod(F.xxhash64(variant), parts))
+    return (
+        sent_out(homes)
+        .join(crowded, "bucket", "left")
+        .withColumn("bundle", F.explode(F.when(parts.isNull(), F.array(bundle)).otherwise(singles)))
+        .select("fingerprint", "bundle", (F.col("bucket") + F.shiftleft(part, ball.width)).alias("bucket"))
+    )
+
+
 def _with_roots(rows: DataFrame, max_distance: int) -> DataFrame:
     """Add `root`, the lowest fingerprint that a row's own is connected to."""
     rows = materialize(rows)
@@ -127,14 +181,12 @@ def _majority(text: bytes, shingle_words: int) -> np.ndarray:
 
 
 def _collisions(
-    members: np.ndarray, first_mask: np.ndarray, n_masks: np.ndarray, masks: np.ndarray, max_distance: int
+    members: np.ndarray, sender: np.ndarray, flipped: np.ndarray, max_distance: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Distinct, verified pairs of member numbers: all who share a variant, each with the one that is nearest to it.
 
     If two members within the distance meet halfway, the nearest is within the distance of both, even at an odd one.
     """
-    sender = np.repeat(np.arange(len(members)), n_masks)
-    flipped = masks[np.arange(len(sender)) + np.repeat(first_mask - offsets_of(n_masks)[:-1], n_masks)]
     variants = members[sender] ^ flipped
     in_order = np.sort(variants)
     shared = np.unique(in_order[1:][in_order[1:] == in_order[:-1]])
