@@ -18,7 +18,7 @@ from tickline.llm.ball_tree import NO_ID, NO_SCORE, BallTree, Leaders
 from tickline.llm.text import column
 from tickline.parallel import shuffle_partitions, tasks_for
 from tickline.sources.tables import small_table
-from tickline.sources.workspace import materialize, materialize_all
+from tickline.sources.workspace import LatestCopy, materialize_all
 
 _HITS = "query_id long, id long, score long"
 _ROUND_GROWTH = 8
@@ -51,7 +51,7 @@ def top_k_inner_products(
     def search_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search(block, shard, k)
 
-    best = small_table(spark, [], f"{_HITS}, rank int")
+    best, latest = small_table(spark, [], f"{_HITS}, rank int"), LatestCopy()
     for first, end in _rounds(shards):
         blocks = max(math.ceil(n_queries * (end - first) / shards / block_rows), 1)
         floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor_score", "id AS floor_id")
@@ -64,7 +64,7 @@ def top_k_inner_products(
         # A cell is small in bytes for the work it takes, so adaptive execution mustn't pool them.
         left, right = (side.repartition(shuffle_partitions(spark), "cell").groupBy("cell") for side in (asking, asked))
         hits = best.drop("rank").unionByName(left.cogroup(right).applyInArrow(search_cell, _HITS))
-        best = materialize(hits.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k))
+        best = latest.store(hits.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k))
     return best.select("query_id", "rank", "id", "score")
 
 
