@@ -70,6 +70,29 @@ def test_rows_within_the_last_tick_and_behind_the_verdicts_are_merged_once(table
     assert warnings == ["refresh: rows_below_marks=1"]
 
 
+def test_backfilled_rows_below_the_marks_are_merged_and_other_periods_stay(table, settings):
+    messages = [(1, 1, 0, 1, 5, 10), (2, 2, 0, 1, 5, 5000), (3, 2, 0, 2, 6, 5100), (4, 3, 0, 1, 7, 6000)]
+    judged = [(1, 0, 20), (2, 0, 7000)]
+    refresh_sequences(table(FEED_COLUMNS, *messages), table(VERDICT_COLUMNS, *judged), settings)
+    first_period = {path: path.stat().st_mtime_ns for path in data_files(f"{settings.sequences_path}/period=0")}
+
+    feed = table(FEED_COLUMNS, *messages, messages[1], (5, 2, 0, 3, 1, 5001), (6, 4, 0, 1, 9, 5500))
+    verdicts = table(VERDICT_COLUMNS, *judged, (3, 1, 6500))
+    at_once = store_feed_sequences(feed, verdicts, replace(settings, sequence_dir=settings.raw_dir))
+    for before in (5050, None):
+        assert_same_rows(refresh_sequences(feed, verdicts, settings, before).select(at_once.columns), at_once)
+    assert first_period and first_period == {path: path.stat().st_mtime_ns for path in first_period}
+
+
+def test_a_backfill_is_refused_if_the_feed_has_lost_its_old_messages(table, settings):
+    messages, verdicts = [(1, 1, 0, 1, 5, 10), (2, 1, 0, 2, 6, 500)], table(VERDICT_COLUMNS)
+    refresh_sequences(table(FEED_COLUMNS, *messages), verdicts, settings)
+    with pytest.raises(ValueError, match="whole feed"):
+        refresh_sequences(table(FEED_COLUMNS, messages[1], (3, 1, 0, 3, 7, 200)), verdicts, settings)
+    stored = refresh_sequences(table(FEED_COLUMNS, messages[1], (3, 1, 0, 3, 7, 600)), verdicts, settings)
+    assert_same_rows(stored.select("id", "tokens"), [(1, [1, 2, 3, 0])])
+
+
 def test_many_refreshes_with_a_stop_equal_one_packing(spark, odd_plant, settings):
     feed, verdicts = load(spark, odd_plant, FEED), load(spark, odd_plant, VERDICTS)
     settings = replace(settings, max_length=64)

@@ -1,5 +1,6 @@
 """Batch jobs over the live feed: enriched events, sequences, and refreshing stored sequences."""
 
+from collections import Counter
 from functools import partial
 from typing import NamedTuple
 
@@ -10,13 +11,14 @@ from tickline.config import Settings
 from tickline.operators.checks import sequence_quality
 from tickline.operators.features import enrich_feed
 from tickline.operators.feed import complete_messages, feed_events
-from tickline.operators.joins import in_ranges_of
+from tickline.operators.joins import in_ranges_of, look_up
 from tickline.operators.labels import with_labels
 from tickline.operators.packing import SEQUENCE_COLUMNS, event_heads, merge_heads, merged_head, with_sequence
 from tickline.parallel import side_by_side
 from tickline.sources.append_table import PERIOD
 from tickline.sources.keyed_table import KeyedTable
 from tickline.sources.reports import report
+from tickline.sources.workspace import materialize
 
 ARRIVAL = "arrival_tick"
 
@@ -52,20 +54,31 @@ def refreshed_sequences(spark: SparkSession, settings: Settings) -> KeyedTable:
 
 
 class Mark(NamedTuple):
-    """How far one feed has been merged: its latest arrival tick, and its rows at and below that tick."""
+    """How far one feed has been merged: its latest arrival tick, its rows at that tick, and those below it by hour."""
 
     tick: int = -(2**63)
     rows_at: int = 0
-    rows_below: int = 0
-
-    def moved_on(self, rows: DataFrame) -> tuple["Mark", int]:
-        """The mark after these rows, and how many have turned up below the old one since it was set."""
-        tick = F.when(F.col(ARRIVAL) >= self.tick, F.col(ARRIVAL)).alias("tick")
-        behind = F.sum(F.when(F.isnull("tick"), F.col("count")))
-        figures = rows.groupBy(tick).count().agg(F.max("tick"), F.max_by("count", "tick"), F.sum("count"), behind)
-        latest, rows_at, total, rows_behind = figures.first()
-        mark = self if latest is None else Mark(latest, rows_at, total - rows_at)
-        return mark, max((rows_behind or 0) - self.rows_below, 0)
+    rows_below: dict[str, int] = {}
+
+    def moved_on(self, rows: DataFrame, hour: Column) -> tuple["Mark", dict[int, int]]:
+        """The mark after these rows, and the hours that have gained or lost rows below the old one, with how many."""
+        hours = (
+            rows.groupBy(ARRIVAL)
+            .count()
+            .groupBy(hour.cast("string").alias("hour"))
+            .agg(
+                F.sum("count").alias("total"),
+                F.sum(F.when(F.col(ARRIVAL) < self.tick, F.col("count")).otherwise(0)).alias("behind"),
+                F.max(F.struct(ARRIVAL, "count")).alias("latest"),
+            )
+            .collect()
+        )
+        behind = Counter({row.hour: row.behind for row in hours})
+        behind.subtract(self.rows_below)
+        tick, rows_at = max([(self.tick, self.rows_at), *(tuple(row.latest) for row in hours)])
+        below = Counter({row.hour: row.total - (row.latest[1] if row.latest[0] == tick else 0) for row in hours})
+        changes = {int(name): change for name, change in behind.items() if change}
+        return Mark(tick, rows_at, dict(below | Counter(self.rows_below))), changes
 
 
 def refresh_sequences(feed: DataFrame, verdicts: DataFrame, settings: Settings, before: int | None = None) -> DataFrame:
@@ -75,20 +88,33 @@ def refresh_sequences(feed: DataFrame, verdicts: DataFrame, settings: Settings,
     head and the new events. Each feed has its own mark. More rows may come within a feed's latest tick, so that tick
     is read again next time, and a product's stored head is that of its *settled* events, which arrived before it.
 
-    A new message must not bear an arrival tick below its feed's mark. A repeated one may, so such rows are no error,
-    but they are counted and warned of. Returns the stored table.
+    Rows may also turn up below a mark, as after a backfill. A count per hour of arrival reveals them, with a warning,
+    and the products of those hours are packed again from all their events. That is refused if the feed has since lost
+    old messages. Returns the stored table.
     """
     spark, table = feed.sparkSession, refreshed_sequences(feed.sparkSession, settings)
-    due = F.lit(True) if before is None else F.col(ARRIVAL) < before
-    feeds = {"events": complete_messages(feed).where(due), "verdicts": verdicts.where(due & F.col("id").isNotNull())}
-    old = {name: Mark(*table.notes.get(name, ())) for name in feeds}
-    marks, behind = zip(*side_by_side(spark, *(partial(old[name].moved_on, feeds[name]) for name in feeds)))
-    new = dict(zip(feeds, marks, strict=True))
-    messages, judged = (rows.where(F.col(ARRIVAL) >= old[name].tick) for name, rows in feeds.items())
+    arrival, notes = F.col(ARRIVAL), table.notes
+    hour, due = settings.clock.hour_index(arrival), arrival.isNotNull() if before is None else arrival < before
+    feeds = {"events": complete_messages(feed), "verdicts": verdicts.where(F.col("id").isNotNull())}
+    old = {name: Mark(*notes.get(name, ())) for name in feeds}
+    feeds = {name: rows.where(due | (arrival <= old[name].tick)) for name, rows in feeds.items()}
+    moves = side_by_side(spark, *(partial(old[name].moved_on, feeds[name], hour) for name in feeds))
+    new, changes = (dict(zip(feeds, values, strict=True)) for values in zip(*moves, strict=True))
+    grown = {name: {index: n for index, n in hours.items() if n > 0} for name, hours in changes.items()}
+
+    messages, reopened = feeds["events"].where(arrival >= old["events"].tick), None
+    if grown["events"]:
+        if grown["events"] != changes["events"]:
+            raise ValueError("Messages have turned up below the mark while older ones are gone; pass the whole feed")
+        settled = feeds["events"].where(arrival < old["events"].tick)
+        reopened = materialize(settled.where(hour.isin(list(grown["events"]))).select("id").distinct())
+        messages = messages.unionByName(look_up(settled.where(in_ranges_of(reopened, "id")), reopened, "id", "semi"))
+    judged = feeds["verdicts"].where((arrival >= old["verdicts"].tick) | hour.isin(list(grown["verdicts"])))
     touched = messages.select("id").union(judged.select("id"))
 
     def repacked(stored: DataFrame | None) -> DataFrame:
-        heads = _merged_heads(messages, stored, new["events"].tick, settings.max_length)
+        trusted = stored if reopened is None else look_up(stored, reopened, "id", "anti")
+        heads = _merged_heads(messages, trusted, new["events"].tick, settings.max_length)
         # A verdict may have come long before the product's first event, so the older ones count too.
         known = feeds["verdicts"] if stored is None else feeds["verdicts"].where(in_ranges_of(touched, "id"))
         labels = known.groupBy("id").agg(F.max("response").alias("response"), F.max(ARRIVAL).alias("last_verdict"))
@@ -100,7 +126,8 @@ def refresh_sequences(feed: DataFrame, verdicts: DataFrame, settings: Settings,
     if new != old or not table.exists:
         table.update(touched, repacked, notes=new)
     table.complete()
-    report(spark, settings.reports_path, "refresh", {"rows_below_marks": sum(behind)}, sound=not any(behind))
+    behind = sum(sum(hours.values()) for hours in grown.values())
+    report(spark, settings.reports_path, "refresh", {"rows_below_marks": behind}, sound=not behind)
     return table.read()
 
 
