@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, prose
 from tests.support import rows_of
@@ -66,6 +67,14 @@ def test_a_sample_is_enough_and_does_not_depend_on_partitions(table, docs):
     assert identified(one, docs((0, prose(999, 20, "cc"))))[0].lang == "cc"
 
 
+def test_copies_do_not_thin_out_the_sample_and_a_null_text_names_no_language(spark, table):
+    rows = table(EXAMPLES, *((prose(seed, 50, lang), lang) for lang in SYLLABLES for seed in range(10)))
+    copies = spark.range(50_000).select(F.lit(prose(0, 50, "bb")), F.lit("bb"))
+    flooded = rows.union(copies).union(table(EXAMPLES, (None, "zz")))
+    one, other = (LanguageFilters.train(examples, texts_per_language=20) for examples in (rows, flooded))
+    assert one.languages == other.languages and np.array_equal(one.planes, other.planes)
+
+
 def test_empty_tables(filters, table, docs):
     assert identified(filters, docs()) == []
     assert identified(LanguageFilters.train(table(EXAMPLES)), docs((0, "text"))) == [("und", 0.0, 0.0)]

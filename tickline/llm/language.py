@@ -48,13 +48,15 @@ class LanguageFilters:
     ) -> "LanguageFilters":
         """Learn from the columns `text` and `lang`. Rows in which either is null are ignored; copies count once.
 
-        A language with more than `texts_per_language` rows is sampled down to about that many, by a hash of the
-        text. It contains the n-grams that make up `min_rate` of its own, which limits their number to the
+        A language with more than `texts_per_language` different texts is sampled down to about that many, by a hash
+        of the text. It contains the n-grams that make up `min_rate` of its own, which limits their number to the
         inverse of that, unless they are rarer than `min_relative_rate` times their rate in another language.
         This keeps quotations and shared boilerplate from putting every n-gram into every filter.
         """
-        labelled = examples.select("text", "lang").dropna(subset="lang")
-        sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+        labelled = examples.select("text", "lang").dropna()
+        # Counted by rows, a language that is mostly copies would be sampled down to next to nothing.
+        different_texts = F.greatest(F.approx_count_distinct("text"), F.lit(1))
+        sizes = dict(labelled.groupBy("lang").agg(different_texts).take(MAX_LANGUAGES + 1))
         if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"The examples name more than {MAX_LANGUAGES} languages")
         languages = sorted(sizes)
