@@ -16,10 +16,12 @@ from tests.support import Stop, assert_same_rows, data_files, stopping_at
 from tickline.__main__ import main
 from tickline.config import BadSettings, Settings
 from tickline.functions.stations import NoDateColumns
+from tickline.operators import missing
 from tickline.plans import sequences
 from tickline.plans.full_run import run_stages
-from tickline.plans.ingest import ingest_deliveries, lake_inventory, null_map_history, read_lake
+from tickline.plans.ingest import ingest, ingest_deliveries, lake_inventory, null_map_history, read_lake
 from tickline.sources.lake import MissingInputs
+from tickline.sources.reports import read_null_maps
 from tickline.sources.tables import CATEGORICAL, DATE
 from tickline.streaming.ingest import ingest_arrivals
 
@@ -80,6 +82,12 @@ def test_a_full_run_parses_each_file_once_and_writes_the_files_asked_for(spark,
     assert_same_rows(stored_sequences(spark, sharded), SEQUENCES)
 
 
+def test_the_reported_null_map_is_that_of_the_stored_lake(spark, settings):
+    ingest(spark, settings)
+    path = spark.read.parquet(f"{settings.reports_path}/runs").first().parameters["report.null_map"]
+    assert_same_rows(read_null_maps(spark, [path]).drop("report"), missing.null_map(read_lake(spark, settings)))
+
+
 def test_every_run_keeps_its_own_null_map(spark, settings, tmp_path):
     def deliver(number: int, *lines: str) -> dict[int, str]:
         (tmp_path / str(number)).mkdir(exist_ok=True)

@@ -44,9 +44,23 @@ def null_map(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     NaN counts as null. A column that by its schema can be neither isn't read.
     """
-    cells, columns = [], []
+    return _count_nulls({dataset: _fold_all(table) for dataset, table in tables.items()})
+
+
+def folded_null_map(tables: Mapping[str, Folded]) -> DataFrame:
+    """The `null_map` that folded tables would have if they were unfolded."""
+    whole = {}
     for dataset, table in tables.items():
-        folded = _fold_all(table)
+        others = [field for field in table.rows.schema if field.name != "cells"]
+        marks = array_of((_presence(field, table.cell_type) for field in others), table.cell_type)
+        rows = table.rows.select(F.concat("cells", marks).alias("cells"))
+        whole[dataset] = Folded(rows, [*table.names, *(field.name for field in others)])
+    return _count_nulls(whole)
+
+
+def _count_nulls(tables: Mapping[str, Folded]) -> DataFrame:
+    cells, columns = [], []
+    for dataset, folded in tables.items():
         holds_value = _holds_value(F.col("cell"), folded.cell_type)
         # Empty cells are dropped early, except a row's first one, which stands for the row.
         cells.append(
@@ -77,13 +91,19 @@ def _fold_all(table: DataFrame) -> Folded:
     common = max(("bigint", "double", "string"), key=lambda data_type: types[data_type])
 
     def cell(field: StructField) -> str:
-        name, data_type = quoted(field.name), field.dataType.simpleString()
-        is_missing = f"{name} IS NULL OR isnan({name})" if data_type in _FLOATING else f"{name} IS NULL"
-        return name if data_type == common and field.nullable else f"if({is_missing}, NULL, cast(0 AS {common}))"
+        as_it_is = field.dataType.simpleString() == common and field.nullable
+        return quoted(field.name) if as_it_is else _presence(field, common)
 
     cells = array_of(map(cell, table.schema), common)
     return Folded(table.select(cells.alias("cells")), table.columns)
 
 
+def _presence(field: StructField, cell_type: str) -> str:
+    """SQL for a cell that is null where the column is missing, and 0 elsewhere."""
+    name = quoted(field.name)
+    is_missing = f"{name} IS NULL OR isnan({name})" if field.dataType.simpleString() in _FLOATING else f"{name} IS NULL"
+    return f"if({is_missing}, NULL, cast(0 AS {cell_type}))"
+
+
 def _holds_value(cell: Column, data_type: str) -> Column:
     return cell.isNotNull() & ~F.isnan(cell) if data_type in _FLOATING else cell.isNotNull()

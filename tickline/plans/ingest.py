@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickline.config import Settings
 from tickline.functions.stations import LAX_DATE_NAME
 from tickline.operators.keys import key_coverage, pooled_keys, with_keys
-from tickline.operators.missing import fill_categorical, filled_cells, null_map
+from tickline.operators.missing import fill_categorical, filled_cells, folded_null_map
 from tickline.operators.wide import KEY_COLUMNS, Folded
 from tickline.parallel import side_by_side
 from tickline.sources.exports import ID, RESPONSE, Delivery, ExportFile, ParsedExport, find_exports, list_exports
@@ -44,23 +44,25 @@ def ingest(spark: SparkSession, settings: Settings, delivery: Delivery | None =
     tables = {export.dataset: export.folded() for export in exports}
     keys = pooled_keys(tables[DATE], LAX_DATE_NAME) if DATE in tables else small_table(spark, [], KEY_TABLE)
 
-    (lake, keys), quarantine = side_by_side(
+    keys, quarantine = side_by_side(
         spark,
-        lambda: write_lake(tables, keys, settings, settings.fill_word),
+        partial(settings.storage.write, keys, settings.lake_path(KEYS)),
         lambda: settings.storage.write(rows_without_id(exports), settings.lake_path(QUARANTINE)),
     )
+    lake, nulls, coverage, (quarantined,) = side_by_side(
+        spark,
+        lambda: _write_keyed(tables, keys, settings, settings.fill_word),
+        lambda: materialize(_lake_null_map(tables, keys, settings.fill_word)),
+        key_coverage(keys).first,
+        quarantine.agg(F.sum("occurrences")).first,
+    )
 
-    if CATEGORICAL in lake:
-        # Filling again changes no cell, but tells Spark that the codes can't be null, so they needn't be read.
-        lake[CATEGORICAL] = fill_categorical(lake[CATEGORICAL], settings.fill_word)
-    nulls, run_id = materialize(null_map(lake)), new_run_id()
+    run_id = new_run_id()
     null_map_path = join(settings.reports_path, "null_maps", f"{run_id}.csv")
-    _, row_counts, coverage, (quarantined,) = side_by_side(
+    _, row_counts = side_by_side(
         spark,
         lambda: write_null_map(nulls, null_map_path),
         nulls.where("column_name = 'id'").select("dataset", "row_count").collect,
-        key_coverage(keys).first,
-        quarantine.agg(F.sum("occurrences")).first,
     )
     metrics = size_metrics(lake, dict(row_counts)) | coverage.asDict() | {"rows_quarantined": quarantined or 0}
     details = {NULL_MAP_REPORT: null_map_path, "skipped": ",".join(name for name in DATASETS if name not in lake)}
@@ -111,7 +113,12 @@ def write_lake(
     Null codes become the fill word, if there is one, only after the shuffles, which so carry sparse rows.
     """
     keys = settings.storage.write(keys, settings.lake_path(KEYS))
+    return _write_keyed(tables, keys, settings, fill_word), keys
+
 
+def _write_keyed(
+    tables: Mapping[str, Folded], keys: DataFrame, settings: Settings, fill_word: str | None
+) -> dict[str, DataFrame]:
     def write(dataset: str) -> DataFrame:
         table = tables[dataset]
         wide = table.with_rows(clustered(with_keys(table.rows, keys), LAKE_PARTITIONS)).unfold()
@@ -120,7 +127,15 @@ def write_lake(
         return settings.storage.write(wide, settings.lake_path(dataset), LAKE_PARTITIONS, rebalance=False)
 
     stored = side_by_side(keys.sparkSession, *(partial(write, dataset) for dataset in tables))
-    return dict(zip(tables, stored, strict=True)), keys
+    return dict(zip(tables, stored, strict=True))
+
+
+def _lake_null_map(tables: Mapping[str, Folded], keys: DataFrame, fill_word: str) -> DataFrame:
+    """The null map of what `_write_keyed` stores, from the folded rows, so that the wide tables needn't be read."""
+    keyed = {dataset: table.with_rows(with_keys(table.rows, keys)) for dataset, table in tables.items()}
+    if codes := keyed.get(CATEGORICAL):
+        keyed[CATEGORICAL] = codes.with_cells(F.array_repeat(F.lit(fill_word), len(codes.names)))
+    return folded_null_map(keyed)
 
 
 def read_lake(spark: SparkSession, settings: Settings) -> dict[str, DataFrame]:
