@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -7,9 +8,11 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import prose
 from tests.support import assert_same_rows
 from tickline.llm.queries import URL_RULES
-from tickline.llm.urls import UrlRule, count_ngrams, judge_urls, log_ratios, matching_rule, platt_scaling
+from tickline.llm.url_rules import UrlRule, matching_rule, with_rule
+from tickline.llm.urls import count_ngrams, judge_urls, log_ratios, platt_scaling
 
 PAGES = "page_id long, url string"
+RULE_TABLE = "verdict string, host string, path string"
 
 # All addresses here are made up.
 RULED = [
@@ -33,6 +36,40 @@ def test_the_longest_fitting_rule_wins_and_every_row_is_judged(cluttered):
     assert_same_rows(judged, RULED * 2)
 
 
+def test_a_table_of_rules_judges_like_their_list(cluttered):
+    pages = cluttered(PAGES, *((None, url) for url, *_ in RULED * 2))
+    rules = cluttered(RULE_TABLE, *URL_RULES[1:] * 2, ("allow", "ORG", None), (None, "com", "/"), ("block", None, "/"))
+    judged = judge_urls(pages, rules, block_from=2).select("url", "host", "path", "rule", "verdict")
+    assert_same_rows(judged, RULED * 2)
+
+
+def test_overlapping_rules_in_either_form_equal_a_plain_search(table):
+    rng = random.Random(0)
+
+    def place(most: int) -> tuple[str, str]:
+        labels = rng.choices(["a", "b", "ab", "é", ""], k=rng.randint(1, most))
+        return ".".join(labels), "".join(rng.choices("/x😀", k=rng.randint(0, most)))
+
+    def longest(host: str, path: str) -> tuple[str | None, str | None]:
+        of_host = (rule for rule in rules if f".{host}".endswith(f".{rule.host.lower()}"))
+        fitting = (rule for rule in of_host if path.startswith(rule.path))
+        best = min(fitting, key=lambda rule: (-len(rule.name), rule.verdict == "allow", rule.name), default=None)
+        return (best.name, best.verdict) if best else (None, None)
+
+    listed, places = [place(2) for _ in range(60)], [place(4) for _ in range(400)]
+    rules = [UrlRule(rng.choice(["allow", "block"]), host.replace("b", "B"), path) for host, path in listed]
+    for form in (rules, table(RULE_TABLE, *rules)):
+        found = with_rule(table("host string, path string", *places), form).select("host", "path", "rule.*")
+        assert_same_rows(found, [(*each, *longest(*each)) for each in places])
+
+
+def test_an_empty_and_a_bad_table_of_rules(table):
+    places = table("host string, path string", ("a.org", "/"))
+    assert with_rule(places, table(RULE_TABLE)).collect() == [("a.org", "/", None)]
+    with pytest.raises(ValueError, match="maybe"):
+        with_rule(places, table(RULE_TABLE, ("maybe", "org", "/")))
+
+
 def log_likelihood(url, examples, order, min_context):
     followers = defaultdict(Counter)
     for example in examples:

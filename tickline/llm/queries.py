@@ -13,7 +13,8 @@ from tickline.llm.simhash import near_duplicate_groups
 from tickline.llm.token_store import Layout, TokenStore
 from tickline.llm.tokens import ids_crc32
 from tickline.llm.top_k import quantize, top_k_inner_products
-from tickline.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
+from tickline.llm.url_rules import ALLOW, BLOCK, UrlRule
+from tickline.llm.urls import judge_urls
 from tickline.sources.tables import load
 from tickline.sources.workspace import output_folder
 

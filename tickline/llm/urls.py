@@ -6,65 +6,25 @@ two log-likelihoods per character is turned into a probability by Platt scaling
 The counts cover every example and stay a table: scoring is a join, and no model has to fit into memory.
 """
 
-import string
 from collections.abc import Sequence
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickline.llm.text import column, valid_text
+from tickline.llm.text import valid_text
+from tickline.llm.url_rules import ALLOW, BLOCK, VERDICTS, UrlRule, host_of, path_of, with_rule
 from tickline.operators.joins import look_up, never_broadcast
 from tickline.sources.workspace import materialize
 
-ALLOW, BLOCK = "allow", "block"
-VERDICTS = (ALLOW, BLOCK)
-
 _START, _END = "\x02", "\x03"
 _ALPHABET_SIZE = 128
 _CALIBRATION_FOLDS = 5
 
 
-class UrlRule(NamedTuple):
-    """Fits a host and all its subdomains, where the path starts with the rule's."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-    @property
-    def name(self) -> str:
-        return self.host + self.path
-
-
-def host_of(url: Column | str) -> Column:
-    """What follows the first `://` up to `/`, `?` or `#`, with A to Z lower-cased. Empty if there is none."""
-    return F.translate(_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
-
-
-def path_of(url: Column | str) -> Column:
-    """What follows the host up to `?` or `#`."""
-    return _part(url, 2)
-
-
-def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
-    """The `name` and `verdict` of the longest rule that fits, or null. Of equal rules, one that blocks wins."""
-    if unknown := {rule.verdict for rule in rules} - set(VERDICTS):
-        raise ValueError(f"A rule must allow or block, not: {', '.join(sorted(unknown))}")
-    fitting = [
-        F.when(
-            F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
-    ]
-    return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
-
-
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule],
+    rules: Sequence[UrlRule] | DataFrame,
     examples: DataFrame | None = None,
     block_from: float = 0.9,
     order: int = 4,
@@ -77,8 +37,8 @@ def judge_urls(
     verdicts occur among the counted and among the calibrating URLs, the probability is null and only rules block.
     URLs travel through the scoring join as 64-bit hashes; two that collide would share their mean ratio.
     """
-    ruled = pages.select("page_id", "url", host_of("url").alias("host"), path_of("url").alias("path"))
-    ruled = ruled.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
+    places = pages.select("page_id", "url", host_of("url").alias("host"), path_of("url").alias("path"))
+    ruled = with_rule(places, rules)
     known = ruled.select("url", "rule.verdict")
     if examples is not None:
         known = known.unionByName(examples.select("url", "verdict"))
@@ -176,10 +136,6 @@ def platt_scaling(scored: DataFrame) -> tuple[float, float]:
     return float(fit[0]), float(fit[1])
 
 
-def _part(url: Column | str, group: int) -> Column:
-    return F.regexp_extract(F.coalesce(column(url), F.lit("")), "://([^/?#]*)([^?#]*)", group)
-
-
 def _windows(url: str, order: int) -> Column:
     """Each character and the end mark, with the `order` characters before it."""
     padded = F.concat(F.lit(_START * order), F.col(url), F.lit(_END))
