@@ -78,3 +78,18 @@ def test_copies_do_not_thin_out_the_sample_and_a_null_text_names_no_language(spa
 def test_empty_tables(filters, table, docs):
     assert identified(filters, docs()) == []
     assert identified(LanguageFilters.train(table(EXAMPLES)), docs((0, "text"))) == [("und", 0.0, 0.0)]
+
+
+def test_stored_filters_identify_the_same(spark, filters, docs, tmp_path):
+    filters.save(spark, str(tmp_path / "filters"))
+    rows = docs(*ODD_ROWS, *((0, prose(7, 20, lang)) for lang in SYLLABLES))
+    assert identified(LanguageFilters.load(spark, str(tmp_path / "filters")), rows) == identified(filters, rows)
+
+
+@pytest.mark.parametrize("languages", [0, 11])
+def test_any_number_of_planes_is_stored_bit_for_bit(spark, tmp_path, languages):
+    ngrams = np.random.default_rng(0).integers(0, 1 << 64, 100 * languages, np.uint64)
+    original = LanguageFilters.of([f"l{n}" for n in range(languages)], np.arange(len(ngrams)) // 100, ngrams)
+    original.save(spark, str(tmp_path / "filters"))
+    stored = LanguageFilters.load(spark, str(tmp_path / "filters"))
+    assert stored.languages == original.languages and np.array_equal(stored.planes, original.planes)

@@ -78,3 +78,10 @@ def test_the_sample_has_one_example_per_id_and_keeps_its_bound(docs, table):
     labels = table("doc_id long, label int", (1, 1), (1, 0), (2, 0), (3, 1), (4, None), (None, 1))
     assert_same_rows(labelled_sample(texts, labels), [("a", 0.5), (None, 0.0), ("c", 1.0)])
     assert labelled_sample(texts, labels, max_examples=2).count() == 2
+
+
+@pytest.mark.parametrize("learned", [True, False])
+def test_a_stored_model_scores_the_same(spark, model, table, docs, tmp_path, learned):
+    original, rows = model if learned else QualityModel.train(table(EXAMPLES)), docs(*ODD_ROWS)
+    original.save(spark, str(tmp_path / "model"))
+    assert scores(QualityModel.load(spark, str(tmp_path / "model")), rows) == scores(original, rows)

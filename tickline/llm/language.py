@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickline.llm.text import map_texts, offsets_of, owners, scrambled, segment_sums, slices, struct_of, valid_text
@@ -26,6 +26,7 @@ MAX_LANGUAGES = 1024
 _ORDERS = (1, 3, 4)
 _SLOT_BITS = 21
 _PROBES = 2
+_STORED = "bit int, lang string, false_positive_rate double, slots binary"
 _SLICE_BYTES = _STRETCH = 1 << 17
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
@@ -75,12 +76,29 @@ class LanguageFilters:
     @classmethod
     def of(cls, languages: list[str], bits: np.ndarray, ngrams: np.ndarray) -> "LanguageFilters":
         """Filters in which `languages[bits[i]]` contains the hashed n-gram `ngrams[i]`."""
-        planes = np.zeros((-(-len(languages) // 8), 1 << _SLOT_BITS), np.uint8)
+        planes = _empty_planes(len(languages))
         for slots in _slots(ngrams):
             np.bitwise_or.at(planes, (bits // 8, slots), (1 << bits % 8).astype(np.uint8))
         filled = np.array([np.count_nonzero(planes[bit // 8] & (1 << bit % 8)) for bit in range(len(languages))])
         return cls(languages, planes, (filled / (1 << _SLOT_BITS)) ** _PROBES)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageFilters":
+        """What `save` stored. It gives the same languages and scores."""
+        stored = sorted(spark.read.schema(_STORED).parquet(path).collect(), key=lambda row: row.bit)
+        planes = _empty_planes(len(stored))
+        for row in stored:
+            planes[row.bit // 8] |= np.unpackbits(np.frombuffer(row.slots, np.uint8)) << row.bit % 8
+        return cls([row.lang for row in stored], planes, np.array([row.false_positive_rate for row in stored]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the filters as a table with a row per language. An existing one is left alone, with an error."""
+        rows = [
+            (bit, name, float(rate), np.packbits(self.planes[bit // 8] & (1 << bit % 8)).tobytes())
+            for bit, (name, rate) in enumerate(zip(self.languages, self.false_positive_rates, strict=True))
+        ]
+        small_table(spark, rows, _STORED).write.parquet(path, compression="zstd")
+
     def identify(self, text: Column | str) -> Column:
         """A struct of `lang`, `score` and `margin`.
 
@@ -181,6 +199,10 @@ def _ngrams(letters: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarr
                 yield hashes[counted], segment_sums(counted, np.clip(offsets - start, 0, size))
 
 
+def _empty_planes(languages: int) -> np.ndarray:
+    return np.zeros((-(-languages // 8), 1 << _SLOT_BITS), np.uint8)
+
+
 def _slots(ngrams: np.ndarray) -> list[np.ndarray]:
     signed = ngrams.view(np.int64)
     return [signed >> (64 - probe * _SLOT_BITS) & ((1 << _SLOT_BITS) - 1) for probe in range(1, _PROBES + 1)]

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.llm.text import (
@@ -113,6 +113,17 @@ class QualityModel:
         )
         return cls(merged["feature"].to_numpy(), merged["weight"].to_numpy())
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """What `save` stored. It gives the same scores."""
+        stored = spark.read.parquet(path).toArrow()
+        return cls(stored["feature"].to_numpy(), stored["weight"].to_numpy())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a table of `feature, weight`. An existing one is left alone, with an error."""
+        weights = pa.table({"feature": self.features, "weight": self.weights})
+        spark.createDataFrame(weights).write.parquet(path, compression="zstd")
+
     def score(self, text: Column | str) -> Column:
         """The probability that a text is good. A null text scores like the empty one."""
         return map_texts(text, self._score, "double")
