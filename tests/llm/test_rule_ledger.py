@@ -80,6 +80,15 @@ def test_a_ledger_remembers_its_own_rules(spark, docs, tmp_path):
         stored.passes(PROSE_V2)
 
 
+def test_a_rule_is_added_without_the_texts_and_changes_no_earlier_verdict(ledger, tmp_path):
+    extended = ledger.extended([Rule("long", "n_words > 100")], str(tmp_path / "extended"))
+    rejected = extended.apply(Policy("brief", 1, ("long",))).where("NOT kept")
+    assert rejected.count() == sum(len(words(text)) > 100 for text in TEXTS) > 0
+    assert_same_rows(*(each.apply(PROSE_V2).select("doc_id", "kept", "reasons") for each in (extended, ledger)))
+    with pytest.raises(ValueError, match="different names"):
+        ledger.extended(RULES[:1], str(tmp_path / "twice"))
+
+
 def test_an_empty_table(docs, tmp_path):
     empty = RuleLedger.write(docs(), str(tmp_path / "ledger"))
     assert empty.apply(PROSE_V2).isEmpty() and empty.ablation(PROSE_V2).isEmpty()

@@ -69,13 +69,8 @@ class RuleLedger:
         A null text has no words. The rules are stored too, so a ledger stays readable when the list changes.
         An existing ledger is left alone, with an error.
         """
-        if len({rule.name for rule in rules}) < len(rules) or len(rules) > _MAX_RULES:
-            raise ValueError(f"A ledger takes up to {_MAX_RULES} rules with different names")
-        bits = (F.when(F.expr(rule.fails_if), 1 << bit).otherwise(0) for bit, rule in enumerate(rules))
         measured = docs.select("doc_id", measure("text").alias("measures")).select("doc_id", "measures.*")
-        measured.withColumn("failed_bits", sum(bits, F.lit(0).cast("long"))).write.parquet(path, compression="zstd")
-        Files(docs.sparkSession).write_json(join(path, _RULES_FILE), list(rules))
-        return cls.read(docs.sparkSession, path)
+        return cls._evaluate(measured, path, rules)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "RuleLedger":
@@ -84,6 +79,10 @@ class RuleLedger:
             raise FileNotFoundError(f"No finished ledger at {path}")
         return cls(spark.read.parquet(path), tuple(Rule(*rule) for rule in rules))
 
+    def extended(self, rules: Sequence[Rule], path: str) -> "RuleLedger":
+        """A new ledger with further rules, evaluated on the stored measurements. No text is read, and no bit moves."""
+        return self._evaluate(self.entries.drop("failed_bits"), path, (*self.rules, *rules))
+
     def mask(self, names: Iterable[str]) -> int:
         bits, names = {rule.name: 1 << bit for bit, rule in enumerate(self.rules)}, set(names)
         if unknown := names - bits.keys():
@@ -126,6 +125,15 @@ class RuleLedger:
         verdicts = self.passes(old).alias("kept_before"), self.passes(new).alias("kept_after")
         return self._patterns().groupBy(*verdicts).agg(*(F.sum(name).alias(name) for name in ("documents", "words")))
 
+    @classmethod
+    def _evaluate(cls, measured: DataFrame, path: str, rules: Sequence[Rule]) -> "RuleLedger":
+        if len({rule.name for rule in rules}) < len(rules) or len(rules) > _MAX_RULES:
+            raise ValueError(f"A ledger takes up to {_MAX_RULES} rules with different names")
+        bits = (F.when(F.expr(rule.fails_if), 1 << bit).otherwise(0) for bit, rule in enumerate(rules))
+        measured.withColumn("failed_bits", sum(bits, F.lit(0).cast("long"))).write.parquet(path, compression="zstd")
+        Files(measured.sparkSession).write_json(join(path, _RULES_FILE), list(rules))
+        return cls.read(measured.sparkSession, path)
+
     def _failures(self, policy: Policy) -> Column:
         return F.col("failed_bits").bitwiseAND(self.mask(policy.rules))
 
