@@ -3,12 +3,17 @@
 Each stage takes the documents that the one before kept. The two models learn from the labelled tables in `sf_dir`.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickline.llm import queries
 from tickline.llm.language import keep_languages
 from tickline.llm.mixing import cycling_weights
 from tickline.llm.simhash import drop_near_duplicates
+from tickline.llm.stages import Chain
+from tickline.session import build_session
 from tickline.sources.tables import load
 from tickline.sources.workspace import LatestCopy
 
@@ -53,3 +58,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = latest.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages into a folder that keeps their results, and show what each let through. Restarts resume."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="a folder that every executor can reach")
+    parser.add_argument("--redo-from", choices=dict(STAGES), help="run this stage and all later ones again")
+    arguments = parser.parse_args(argv)
+    chain = Chain(build_session(), STAGES, arguments.out_dir)
+    chain.run(arguments.data_dir, side_tables=["labels"], redo_from=arguments.redo_from)
+    chain.funnel().show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
