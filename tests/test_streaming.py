@@ -15,9 +15,10 @@ from tests import plant
 from tests.support import assert_matches_sql, assert_same_rows, data_files, rows_moved, stopping_at
 from tickline.plans.ingest import QUARANTINE, ingest, read_lake
 from tickline.queries import streams, streams_sql
+from tickline.sources.append_table import AppendTable
 from tickline.sources.files import Files
 from tickline.sources.tables import CORRECTIONS, DATE, FEED, NUMERIC, VERDICTS
-from tickline.streaming import corrections
+from tickline.streaming import corrections, landing, stations
 from tickline.streaming.ingest import ingest_arrivals
 
 # With each stream, the write of a marker file at which it is stopped: after some of the batch's data is stored.
@@ -56,6 +57,22 @@ def test_three_deliveries_and_a_stop_give_the_batch_result(spark, tmp_path, stre
     assert_matches_sql(result, statement, str(inbox))
 
 
+@pytest.mark.parametrize("stream", [streams.stream_wide_to_events, streams.stream_shift_load], ids=lambda s: s.__name__)
+def test_compacted_keys_give_the_batch_result_after_a_stop(spark, tmp_path, monkeypatch, stream):
+    for module in (landing, stations):
+        monkeypatch.setattr(module, "AppendTable", partial(AppendTable, merged_batches=(2,)))
+    inbox, tables = tmp_path / "inbox", plant.odd_tables()
+    for number in range(3):
+        for name in (FEED, DATE):
+            deliver(inbox, name, number, tables[name][number::3])
+        if number == 2:
+            with pytest.raises(StreamingQueryException, match="Stop"), stopping_at(Files, "write_json", 1):
+                stream(spark, str(inbox), str(tmp_path / "lake"))
+        result = stream(spark, str(inbox), str(tmp_path / "lake"))
+    assert any(tmp_path.rglob("batches=0_to_1"))
+    assert_matches_sql(result, STREAMS[stream][0], str(inbox))
+
+
 @pytest.mark.parametrize("stream", [streams.stream_sequences, streams.stream_shift_load], ids=lambda s: s.__name__)
 def test_a_small_batch_costs_no_more_after_a_long_history(spark, tmp_path, stream):
     def messages(first: int, end: int) -> pa.Table:

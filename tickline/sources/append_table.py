@@ -1,6 +1,6 @@
 """A table to which a stream appends each key once."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,8 @@ from tickline.sources.lake import PARQUET, Storage
 PERIOD = "period"
 BATCH = "batch"
 
+_COMPLETE = "_complete.json"
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -24,6 +26,10 @@ class AppendTable:
     one and only the periods in the batch need to be searched. Within them, files are sorted by key, and only the
     parts near the batch's keys are read.
 
+    A week of batches, one a minute, would still be ten thousand folders to search. So the keys, and any `recalled`
+    columns, of every 32 batches are compacted into one sorted list beside the table, and so are those of every 1,024.
+    These are the `merged_batches`, of which each must divide the next.
+
     A batch has folders of its own and looks only at earlier batches, so a replay doubles nothing.
     """
 
@@ -31,6 +37,8 @@ class AppendTable:
     path: str
     key: str
     storage: Storage = PARQUET
+    recalled: tuple[str, ...] = ()
+    merged_batches: tuple[int, ...] = (32, 1024)
 
     def add_new(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store and return one copy of each row whose key no earlier batch has brought."""
@@ -38,34 +46,62 @@ class AppendTable:
 
     def unseen(self, rows: DataFrame, batch: int) -> DataFrame:
         once = rows.distinct()
-        if batch == 0 or not (folders := self._folders(periods_of(rows))):
+        if batch == 0 or not (earlier := self.earlier(rows, batch)).inputFiles():
             return once
-        earlier = self._read(folders, rows.select(self.key, PERIOD)).where(F.col(BATCH) < batch)
         nearby = earlier.where(in_ranges_of(rows, self.key))
         return once.join(nearby.select(self.key).distinct(), self.key, "anti")
 
+    def earlier(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Key, recalled columns and period of all that earlier batches stored in the rows' periods. Rows may repeat."""
+        like = rows.select(self.key, *self.recalled, PERIOD)
+        return self._recall(range(batch), periods_of(rows), like, self.merged_batches)
+
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch's rows, and return them as stored."""
         numbered = rows.withColumn(BATCH, F.lit(batch).cast("long")).sortWithinPartitions(PERIOD, BATCH, self.key)
         self.storage.replace_partitions(numbered, self.path, [PERIOD, BATCH], rebalance=False)
-        return self._read(self._folders(["*"], batch), rows).select(rows.columns)
+        return self._read_batches([batch], ["*"], rows)
 
     def read(self) -> DataFrame:
         return self.storage.read(self.spark, self.path).drop(PERIOD, BATCH)
 
-    def periods_with(self, rows: DataFrame) -> DataFrame:
-        """All stored rows of the periods that some of the table's rows fall into."""
-        return self._read(self._folders(periods_of(rows)), rows).select(rows.columns)
-
-    def _folders(self, periods: Iterable[object], batch: int | str = "*") -> list[str]:
-        files = Files(self.spark)
-        patterns = (join(self.path, f"{PERIOD}={period}", f"{BATCH}={batch}") for period in periods)
-        return [path for pattern in patterns for path in files.glob(pattern)]
-
-    def _read(self, folders: list[str], like: DataFrame) -> DataFrame:
-        reader = self.spark.read.format(self.storage.format).option("basePath", self.path)
-        return reader.load(folders, schema=like.withColumn(BATCH, F.lit(0).cast("long")).schema)
+    def _recall(self, batches: range, periods: list, like: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
+        """The batches from the longest lists that fit them. A list that is missing is first made of shorter ones."""
+        if not sizes:
+            return self._read_batches(batches, periods, like)
+        size, shorter = sizes[-1], sizes[:-1]
+        spans = [batches[first : first + size] for first in range(0, len(batches) - size + 1, size)]
+        rest = self._recall(batches[size * len(spans) :], periods, like, shorter)
+        if not spans:
+            return rest
+        files, folder = Files(self.spark), f"{join(self.path)}_keys"
+        lists = {f"batches={span[0]}_to_{span[-1]}": span for span in spans}
+        complete = {path.split("/")[-2] for path in files.glob(join(folder, _any_of(lists), _COMPLETE))}
+        for name in lists.keys() - complete:
+            self._write_list(self._recall(lists[name], ["*"], like, shorter), join(folder, name))
+        return rest.union(self._read_matching(folder, like, lists, [f"{PERIOD}={period}" for period in periods]))
+
+    def _write_list(self, rows: DataFrame, path: str) -> None:
+        """After a stop, the list is added to what is there. That repeats rows but removes no file."""
+        order = (PERIOD, self.key)
+        in_order = rows.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
+        in_order.write.save(path, self.storage.format, "append", PERIOD, compression=self.storage.codec)
+        Files(self.spark).write_json(join(path, _COMPLETE), True)
+
+    def _read_batches(self, batches: Iterable[int], periods: list, like: DataFrame) -> DataFrame:
+        levels = [f"{PERIOD}={period}" for period in periods], [f"{BATCH}={batch}" for batch in batches]
+        return self._read_matching(self.path, like, *levels)
+
+    def _read_matching(self, folder: str, like: DataFrame, *levels: Collection[str]) -> DataFrame:
+        """The subfolders that have one of the given names at each level."""
+        found = Files(self.spark).glob(join(folder, *map(_any_of, levels))) if all(levels) else []
+        reader = self.spark.read.format(self.storage.format).options(**({"basePath": folder} if found else {}))
+        return reader.load(found, schema=like.schema).select(like.columns)
 
 
 def periods_of(rows: DataFrame) -> list[int]:
     return [period for (period,) in rows.select(PERIOD).distinct().collect()]
+
+
+def _any_of(names: Iterable[str]) -> str:
+    return "{" + ",".join(names) + "}"

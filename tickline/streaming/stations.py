@@ -32,13 +32,13 @@ def track_shift_load(feed: DataFrame, settings: Settings, every: str | None = No
     The shifts that a batch touches, however old, are counted again from their stored events.
     """
     spark, clock, start = feed.sparkSession, settings.clock, F.col("shift_start")
-    seen = AppendTable(spark, settings.lake_path("_streams/shift_load/events"), "event_id")
+    seen = AppendTable(spark, settings.lake_path("_streams/shift_load/events"), "event_id", recalled=("id", *WINDOW))
 
     def upsert(batch: DataFrame, number: int) -> None:
         events = new = seen.add_new(batch, number)
         if number > 0:
-            nearby = seen.periods_with(events).where(in_ranges_of(events, "shift_start"))
-            events = look_up(nearby, events.select(WINDOW).distinct(), WINDOW, "semi")
+            nearby = seen.earlier(new, number).where(in_ranges_of(new, "shift_start"))
+            events = new.unionByName(look_up(nearby, new.select(WINDOW).distinct(), WINDOW, "semi").distinct())
         windows = events.groupBy(*WINDOW, PERIOD).agg(
             shift_name(F.pmod(clock.hour_index(start), F.lit(24))).alias("shift"),
             F.count("*").alias("n_events"),
