@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, words
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of
 from tickline.llm.mixing import Mixer, cycling_weights, source_targets
 
 DOCS = "doc_id long, text string, source string"
@@ -26,6 +26,26 @@ def test_weights_cycle_by_code_point_with_null_last(table):
     assert dict(cycling_weights(sources, (1, 2, 3)).collect()) == {"B": 1, "a10": 2, "a2": 3, "b": 1, None: 2}
 
 
+def test_thousands_of_sources_get_their_weights_and_targets_without_meeting_in_one_task(table):
+    rng = random.Random(1)
+    names = [*sorted({"".join(rng.choices("aB9'\"\\é\uffee😀", k=rng.randint(0, 6))) for _ in range(4_000)}), None]
+    size = {name: int(rng.lognormvariate(5, 2.5)) for name in names}
+    weight = {name: place % 3 + 1 for place, name in enumerate(names)}
+    targets, open_names = {}, names
+    while True:
+        level = (sum(size.values()) - sum(targets.values())) / sum(map(weight.get, open_names))
+        if not (full := {name: 3 * size[name] for name in open_names if weight[name] * level > 3 * size[name]}):
+            break
+        targets, open_names = targets | full, [name for name in open_names if name not in full]
+    targets |= {name: weight[name] * level for name in open_names}
+
+    sizes = table("source string, source_size long", *size.items())
+    weights = cycling_weights(sizes, (1, 2, 3))
+    found = source_targets(sizes, weights, 1.0, 3).select("source", "target")
+    assert dict(weights.collect()) == weight and dict(found.collect()) == pytest.approx(targets, rel=1e-12)
+    assert "_slice" in final_plan(weights) and "Exchange" not in final_plan(found)
+
+
 def test_sources_come_near_their_targets_on_any_partitioning(cluttered):
     rng = random.Random(0)
     sources = ["hot"] * 400 + ["b"] * 150 + [None] * 120 + ["tiny"] * 5

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.llm.text import WORD_PATTERN
+from tickline.operators.timeline import Timeline
 from tickline.sources.workspace import materialize
 
 _CLASSES_PER_DOUBLING = 2
@@ -97,28 +98,39 @@ class Mixer:
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """`source, weight`, with the weights of the cycle dealt to the sources in order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", F.get(F.lit(list(cycle)), place % len(cycle)))
+    """`source, weight`, with the weights of the cycle dealt to the sources in order, null last.
+
+    Sources may be as many as web hosts, so they are numbered in slices.
+    """
+    order = {"unnamed": F.isnull("source"), "name": F.coalesce(F.col("source").cast("string"), F.lit(""))}
+    sources = materialize(docs.select("source").distinct().withColumns(order | {"corpus": F.lit(0)}))
+    numbered = Timeline.fit(sources, "corpus", list(order)).with_total(sources, "number")
+    turn = ((F.col("number") - 1) % len(cycle)).cast("int")
+    return numbered.select("source", F.get(F.lit(list(cycle)), turn).alias("weight"))
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
     """`source, source_size, target`: the mix's words shared by weight, with what a source can't give passed on.
 
-    A target is the lesser of the source's cap and its weight times a common level. Sources reach their caps in the
-    order of cap over weight, and the level is the highest that results from capping those before any one of them.
+    A target is the lesser of the source's cap and its weight times a common level. Each pass is one aggregate that
+    raises the level by what the full sources leave over, until no further source fills up.
     """
     listed = weights.groupBy(F.col("source").alias("listed")).agg(F.max("weight").cast("double").alias("weight"))
-    sources = sizes.join(listed, F.expr("source <=> listed"), "left")
-    weight = F.when(F.col("weight") > 0, F.col("weight"))
+    sources = materialize(sizes.join(listed.where("weight > 0"), F.expr("source <=> listed"), "left").drop("listed"))
+    weight = F.col("weight")
     cap = F.when(weight.isNotNull(), F.col("source_size") * max_copies).otherwise(0)
-    in_order = Window.orderBy(cap / weight, "source")
-    everyone = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    capped_words = F.sum(cap).over(in_order) - cap
-    open_weight = F.sum(weight).over(Window.orderBy(F.desc(cap / weight), F.desc("source")))
-    level = (share * F.sum("source_size").over(everyone) - capped_words) / open_weight
-    target = F.least(cap, weight * F.max("level").over(everyone))
-    return sources.withColumn("level", level).select("source", "source_size", target.alias("target"))
+
+    def raised(level: float) -> float:
+        is_full = cap <= weight * level
+        open_words = share * F.sum("source_size") - F.sum(F.when(is_full, cap).otherwise(0))
+        # Decimals add up to the same in any order.
+        open_weight = F.sum(F.when(~is_full, weight.cast("decimal(38, 18)"))).cast("double")
+        return sources.agg(F.zeroifnull(F.try_divide(open_words, open_weight))).first()[0]
+
+    level = 0.0
+    while (higher := raised(level)) > level:
+        level = higher
+    return sources.select("source", "source_size", F.least(cap, weight * level).alias("target"))
 
 
 def _stratum() -> Column:
