@@ -1,12 +1,13 @@
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests import plant
 from tickline.config import Settings
 from tickline.session import build_session
-from tickline.sources.tables import small_table
+from tickline.sources.tables import DATE, NUMERIC, small_table
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +61,12 @@ def odd_plant(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_plant(tmp_path_factory: pytest.TempPathFactory) -> str:
     tables = {name: rows.slice(0, 0) for name, rows in plant.odd_tables().items()}
     return plant.write(tables, tmp_path_factory.mktemp("empty_plant"))
+
+
+@pytest.fixture
+def dense_plant(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """600 made-up products with 40 events each."""
+    ids = range(600)
+    ticks = {f"l0_s{station}_d{station}": [product + station for product in ids] for station in range(40)}
+    tables = {DATE: pa.table({"id": ids, **ticks}), NUMERIC: pa.table({"id": ids, "response": [0] * len(ids)})}
+    return plant.write(tables, tmp_path_factory.mktemp("dense_plant"))

@@ -57,7 +57,10 @@ def final_plan(result: DataFrame) -> str:
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """After the block, the rows that its tasks have `read` from files and `written` to them."""
+    """After the block, the rows that its tasks have `read` from files, `written` to them and `shuffled`.
+
+    `per_task` is the highest mean, among the stages, of the rows that a task has written or shuffled.
+    """
     context, moved = spark.sparkContext, SimpleNamespace()
 
     def stages() -> Any:
@@ -65,12 +68,16 @@ def rows_moved(spark: SparkSession) -> Iterator[SimpleNamespace]:
         no_quantiles = context._gateway.new_array(context._jvm.double, 0)
         return context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None).iterator()
 
-    last = stages().next().stageId()
+    last = stages().next().stageId() if stages().hasNext() else -1
     yield moved
     newest_first, moved.read, moved.written = stages(), 0, 0
-    while (stage := newest_first.next()).stageId() > last:
+    moved.shuffled = moved.per_task = 0
+    while newest_first.hasNext() and (stage := newest_first.next()).stageId() > last:
         moved.read += stage.inputRecords()
         moved.written += stage.outputRecords()
+        moved.shuffled += stage.shuffleWriteRecords()
+        produced = stage.outputRecords() + stage.shuffleWriteRecords()
+        moved.per_task = max(moved.per_task, produced / max(stage.numTasks(), 1))
 
 
 class Stop(Exception):

@@ -1,8 +1,9 @@
 """Keeping all cores busy."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 from urllib.parse import unquote
 
@@ -16,6 +17,10 @@ T = TypeVar("T")
 # Parquet can be split only between row groups, which by default have this size.
 _ROW_GROUP_BYTES = 128 << 20
 
+# So many narrow rows, or cells of wide rows, take a few hundred megabytes in a task's sort.
+ROWS_PER_TASK = 1_500_000
+CELLS_PER_TASK = 4_000_000
+
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one's last tasks don't leave the cluster idle."""
@@ -35,6 +40,42 @@ def tasks_for(spark: SparkSession, rows: int, at_least: int, at_most: int = 500_
     return max(min(spark.sparkContext.defaultParallelism, rows // at_least), math.ceil(rows / at_most), 1)
 
 
+@contextmanager
+def in_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Within the block, scans and shuffles run in about so many tasks, and on all cores. With one, Spark decides.
+
+    Spark sizes tasks by compressed bytes. Events and sparse rows compress so well that such a task can take gigabytes
+    of memory. The settings are the session's, so two of these blocks must not run side by side.
+    """
+    count = max(tasks, spark.sparkContext.defaultParallelism)
+    options = {
+        "spark.sql.files.minPartitionNum": count,
+        "spark.sql.shuffle.partitions": count,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    before = {key: spark.conf.get(key, None) for key in options} if tasks > 1 else {}
+    try:
+        for key in before:
+            spark.conf.set(key, options[key])
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def sized_by_rows(rows: DataFrame) -> AbstractContextManager[None]:
+    """`in_tasks` for work on a narrow table, which is counted."""
+    return in_tasks(rows.sparkSession, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
+def sized_by_cells(rows: DataFrame, cells_per_row: int) -> AbstractContextManager[None]:
+    """`in_tasks` for work on a wide table, which is counted, and on the events that its cells become."""
+    return in_tasks(rows.sparkSession, math.ceil(rows.count() * cells_per_row / CELLS_PER_TASK))
+
+
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """Share out rows that are costly to process if they come from one file that is too small to occupy all cores."""
     spark, files = rows.sparkSession, rows.inputFiles()

@@ -10,7 +10,7 @@ from tickline.operators.events import melt_events, rank_events
 from tickline.operators.features import enrich_ranked
 from tickline.operators.labels import with_labels
 from tickline.operators.packing import pack_enriched
-from tickline.parallel import side_by_side
+from tickline.parallel import side_by_side, sized_by_rows
 from tickline.plans.ingest import open_delivery
 from tickline.sources.exports import Delivery, find_exports
 from tickline.sources.reports import Figures, report
@@ -40,7 +40,8 @@ def enrich_events(spark: SparkSession, settings: Settings) -> Figures:
     settings.storage.require(spark, settings.events_path)
     events = settings.storage.read(spark, settings.events_path)
     enriched = enrich_ranked(events, settings.clock)
-    enriched = settings.storage.write_shards(enriched, settings.enriched_path, settings.enriched_files, "rank")
+    with sized_by_rows(events):
+        enriched = settings.storage.write_shards(enriched, settings.enriched_path, settings.enriched_files, "rank")
     source_rows, (destination_rows, negative) = side_by_side(
         spark, events.count, enriched.agg(F.count("*"), F.count_if(F.col("dt_min") < 0)).first
     )
@@ -58,7 +59,8 @@ def pack_sequences(spark: SparkSession, settings: Settings) -> Figures:
         # Products that haven't been inspected yet are packed too, to be scored.
         numeric = numeric.select("id", F.lit(None).cast("int").alias("response"))
     labelled = with_labels(pack_enriched(enriched, settings.max_length), numeric)
-    sequences = settings.storage.write_shards(labelled, settings.sequences_path, settings.sequence_files)
+    with sized_by_rows(enriched):
+        sequences = settings.storage.write_shards(labelled, settings.sequences_path, settings.sequence_files)
     quality, collisions = side_by_side(
         spark, sequence_quality(sequences, settings.max_length).first, colliding_stations(enriched).collect
     )
