@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickline.functions.expressions import constant_array
 from tickline.models import measurement_risk
+from tickline.models.encoding import Encoded, fold_of
 from tickline.models.evaluation import inspection_tradeoff, is_labelled
 from tickline.models.measurement_risk import Products
 from tickline.models.scorecard import Scorecard
@@ -36,21 +37,21 @@ def select_model(
     Files(spark).write_json(join(folder, _DECISION), None)
     products = Products.of(*(tables[dataset] for dataset in DATASETS))
     examples, names = measurement_risk.prepare(products, folder, is_labelled())
-    fold = F.pmod(F.xxhash64("id"), F.lit(folds))
+    encoded = Encoded.of(examples, names, folds)
+    # Fold after fold, so that the executors hold the vectors of only one at a time.
+    cards = [Scorecard.fit_each(encoded, evidences, left_out) for left_out in range(folds)]
 
-    def unseen_scores(evidence: float, left_out: int) -> DataFrame:
-        card = Scorecard.fit_all(examples.where(fold != left_out), names, evidence)
-        return card.with_score(examples.where(fold == left_out)).select("response", "score")
-
-    def quality(evidence: float) -> dict:
-        scores = side_by_side(spark, *(partial(unseen_scores, evidence, left_out) for left_out in range(folds)))
+    def quality(evidence: float, by_fold: Sequence[Scorecard]) -> dict:
+        unseen = (card.with_score(examples.where(fold_of(folds) == fold)) for fold, card in enumerate(by_fold))
+        scores = (rows.select("response", "score") for rows in unseen)
         tradeoff = inspection_tradeoff(reduce(DataFrame.union, scores), steps=200).fillna(0.0, "mcc")
         best = tradeoff.orderBy(F.desc("mcc"), F.desc("threshold")).first()
         return {"evidence": evidence, "threshold": best.threshold, "mcc": best.mcc}
 
-    candidates = side_by_side(spark, *(partial(quality, evidence) for evidence in evidences))
+    trials = zip(evidences, zip(*cards, strict=True), strict=True)
+    candidates = side_by_side(spark, *(partial(quality, *trial) for trial in trials))
     chosen = max(candidates, key=lambda candidate: candidate["mcc"])
-    Scorecard.fit_all(examples, names, chosen["evidence"]).save(spark, folder)
+    Scorecard.fit_each(encoded, [chosen["evidence"]])[0].save(spark, folder)
     report(spark, folder, "selection", {"candidates": candidates, "chosen": chosen})
     columns = {dataset: cell_columns(table) for dataset, table in tables.items()}
     Files(spark).write_json(join(folder, _DECISION), {"threshold": chosen["threshold"], "columns": columns})

@@ -8,16 +8,17 @@ only those with clear evidence. The log-odds are a plain sum, which makes every
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.functions.expressions import array_sum, constant_array
-from tickline.models.evaluation import is_held_out, is_labelled, ranking_quality
-from tickline.parallel import tasks_for
+from tickline.functions.expressions import array_of, array_sum, constant_array
+from tickline.models.encoding import Encoded
+from tickline.models.evaluation import is_held_out, ranking_quality
+from tickline.parallel import side_by_side
 from tickline.sources.files import Files, join
 from tickline.sources.lake import PARQUET
 from tickline.sources.reports import report
@@ -25,9 +26,6 @@ from tickline.sources.reports import report
 # An input gets a weight once its tie to failure is about this many standard errors from none.
 EVIDENCE = 2.5
 
-# The solver passes over the examples some fifty times, so tasks shouldn't be tiny.
-MIN_TASK_ROWS = 2500
-
 
 @dataclass(frozen=True)
 class Scorecard:
@@ -45,31 +43,32 @@ class Scorecard:
     @classmethod
     def fit_all(cls, examples: DataFrame, number_names: Sequence[str], evidence: float = EVIDENCE) -> "Scorecard":
         """Learn from all labelled examples."""
-        learning = examples.where(is_labelled())
-        count, failed = learning.agg(F.count("*"), F.zeroifnull(F.sum("response"))).first()
+        return cls.fit_each(Encoded.of(examples, number_names), [evidence])[0]
+
+    @classmethod
+    def fit_each(cls, encoded: Encoded, evidences: Sequence[float], left_out: int | None = None) -> list["Scorecard"]:
+        """One card for each demand for evidence, learned from all folds but the one left out, if any."""
+        (count, failed), vocabulary = encoded.outcomes[left_out], encoded.vocabularies[left_out]
+        names = encoded.number_names
         if not 0 < failed < count:
-            return cls(math.log((failed + 0.5) / (count - failed + 0.5)), dict.fromkeys(number_names, 0.0), {})
-
-        vocabulary = telling_terms(learning, count, failed)
-        inputs = learning.withColumn("numbers", array_to_vector("numbers"))
-        if vocabulary:
-            inputs = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "facts", binary=True).transform(inputs)
-        parts = ["numbers", "facts"] if vocabulary else ["numbers"]
-        features = VectorAssembler(inputCols=parts, outputCol="features").transform(inputs)
-        tasks = tasks_for(examples.sparkSession, count, MIN_TASK_ROWS)
-        features = features.select("id", "response", "features").repartition(tasks, "id")
-        penalty = evidence * math.sqrt(failed * (count - failed) / count) / count
-        solver = LogisticRegression(labelCol="response", regParam=penalty, elasticNetParam=1.0, maxIter=30, tol=1e-5)
+            odds = (failed + 0.5) / (count - failed + 0.5)
+            return [cls(math.log(odds), dict.fromkeys(names, 0.0), {}) for _ in evidences]
+
+        def solve(evidence: float) -> "Scorecard":
+            penalty = evidence * math.sqrt(failed * (count - failed) / count) / count
+            solver = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=30, tol=1e-5)
+            model = solver.setLabelCol("response").fit(features)
+            weights = model.coefficients.toArray().tolist()
+            numbers = zip(names, weights[: len(names)], strict=True)
+            terms = zip(vocabulary, weights[len(names) :], strict=True)
+            return cls(model.intercept, dict(numbers), {term: weight for term, weight in sorted(terms) if weight})
+
+        features = encoded.features(left_out).persist()
         try:
-            model = solver.fit(features.persist())
+            return side_by_side(features.sparkSession, *(partial(solve, evidence) for evidence in evidences))
         finally:
             features.unpersist()
 
-        weights = model.coefficients.toArray().tolist()
-        numbers = zip(number_names, weights[: len(number_names)], strict=True)
-        terms = zip(vocabulary, weights[len(number_names) :], strict=True)
-        return cls(model.intercept, dict(numbers), {term: weight for term, weight in sorted(terms) if weight})
-
     def save(self, spark: SparkSession, folder: str) -> None:
         Files(spark).write_json(join(folder, "scorecard.json"), asdict(self))
 
@@ -86,9 +85,10 @@ class Scorecard:
 
     def with_score(self, examples: DataFrame) -> DataFrame:
         """Add `score`, an example's chance of failure."""
-        number_weights, term_weights = (constant_array(part.values(), "double") for part in (self.numbers, self.terms))
+        weighted = ((position, weight) for position, weight in enumerate(self.numbers.values()) if weight)
+        term_weights = constant_array(self.terms.values(), "double")
         effects = F.concat(
-            F.zip_with("numbers", number_weights, lambda number, weight: number * weight),
+            array_of((f"get(numbers, {position}) * double('{weight}')" for position, weight in weighted), "double"),
             F.transform("known_terms", lambda position: term_weights[position]),
         )
         chance = 1 / (1 + F.exp(-self.intercept - array_sum(effects)))
@@ -100,21 +100,3 @@ class Scorecard:
         scores = PARQUET.write(scored, join(folder, "scores"))
         report(scores.sparkSession, folder, "held_out", ranking_quality(scores))
         return scores
-
-
-def telling_terms(learning: DataFrame, count: int, failed: int) -> list[str]:
-    """The terms whose tie to failure is stronger than chance explains, however many or rare they are.
-
-    A term's log-likelihood ratio must exceed the log of its rarity. Noise then passes about as often as the term
-    occurs, so however many codes and free texts there are, only about one product's worth gets through by luck.
-    """
-    terms = learning.select("response", F.explode(F.array_distinct("terms")).alias("term"))
-    counts = terms.groupBy("term").agg(F.count("*").alias("n"), F.sum("response").alias("bad"))
-
-    def log_likelihood(bad: Column, n: Column) -> Column:
-        return sum(F.zeroifnull(part * F.log(F.try_divide(part, n))) for part in (bad, n - bad))
-
-    bad, n = F.col("bad"), F.col("n")
-    apart = log_likelihood(bad, n) + log_likelihood(failed - bad, count - n)
-    gain = apart - log_likelihood(F.lit(failed), F.lit(count))
-    return sorted(term for (term,) in counts.where(gain > F.log(count / n)).select("term").collect())
