@@ -11,6 +11,9 @@ from tickline.operators.joins import in_ranges_of, look_up
 from tickline.sources.files import Files, join, literally
 from tickline.sources.lake import PARQUET, Storage, record_schema
 
+# Up to so many integer keys, some tens of megabytes, are sent to the rows of a large change instead of the reverse.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 class KeyedTable:
     """A table whose rows are replaced by key, rewriting only the files that hold a changed key.
@@ -81,9 +84,10 @@ class KeyedTable:
         """Count the table as unwritten, so that the next change starts it afresh."""
         self._save_state(None)
 
-    def overwrite(self, rows: DataFrame, version: int = 0, notes: dict | None = None) -> None:
+    def overwrite(self, rows: DataFrame, version: int = 0, notes: dict | None = None, rebalance: bool = True) -> None:
+        """Start the table afresh. Rows that are evenly spread, with each key's together, need no rebalancing."""
         self.forget()
-        self._write(rows, self.path)
+        self._write(self._balanced(rows) if rebalance else rows, self.path)
         self._save_state({"version": version, "schema": rows.schema.toDDL(), "notes": notes, "moves": {}, "empty": []})
 
     def upsert(
@@ -114,7 +118,7 @@ class KeyedTable:
             touched = self._files_holding(keys, stored)
             old = self._read_files(self.path, touched, stored)
             changed = change(look_up(old, keys, self.key, "semi"))
-            rows = look_up(old, keys, self.key, "anti").unionByName(changed, allowMissingColumns=True)
+            rows = self._merged(old, keys, changed, len(touched))
             moves, empty = self._stage(rows, touched, state["empty"])
             state |= {"schema": rows.schema.toDDL(), "notes": notes, "moves": moves, "empty": empty}
             self._save_state(state | {"version": state["version"] + 1 if version is None else version})
@@ -129,6 +133,22 @@ class KeyedTable:
             record_schema(self.spark, self.path, state["schema"])
             self._save_state(state | {"moves": {}})
 
+    def _merged(self, old: DataFrame, keys: DataFrame, changed: DataFrame, files: int) -> DataFrame:
+        """The old rows without the keys, and the changed ones, spread over tasks for writing.
+
+        Rebalancing keeps small changes and partitions from crumbling into small files. Many files of a table without
+        partitions are pooled by their scan already, so the rows that stay are written by the task that reads them.
+        """
+        kept = look_up(old, keys, self.key, "anti")
+        if self.partition_by or files <= self.spark.sparkContext.defaultParallelism:
+            return self._balanced(kept.unionByName(changed, allowMissingColumns=True))
+        if len(self.key) == 1 and keys.count() <= MAX_BROADCAST_KEYS:
+            kept = old.join(F.broadcast(keys), self.key, "anti")
+        return kept.unionByName(changed.hint("rebalance", *self.key), allowMissingColumns=True)
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self.partition_by)
+
     def _stage(self, rows: DataFrame, touched: list[str], empty: list[str]) -> tuple[dict[str, str], list[str]]:
         """Write the rows to the journal. Returns where each file will go, and the files that are then empty."""
         vacant = defaultdict(list)
@@ -147,12 +167,13 @@ class KeyedTable:
         return moves, [name for names in vacant.values() for name in names]
 
     def _write(self, rows: DataFrame, path: str) -> DataFrame:
-        in_order = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.key)
+        in_order = rows.sortWithinPartitions(*self.partition_by, *self.key)
         return self.storage.write(in_order, path, self.partition_by, rebalance=False)
 
     def _files_holding(self, keys: DataFrame, stored: DataFrame) -> list[str]:
         nearby = stored.where(in_ranges_of(keys, self.key[0])).select(*self.key, self._file().alias("_file"))
-        return sorted(name for (name,) in look_up(nearby, keys, self.key, "semi").select("_file").distinct().collect())
+        holding = look_up(nearby.distinct(), keys, self.key, "semi")
+        return sorted(name for (name,) in holding.select("_file").distinct().collect())
 
     def _read_files(self, folder: str, names: Iterable[str], like: DataFrame) -> DataFrame:
         reader = self.spark.read.format(self.storage.format).option("basePath", folder)

@@ -10,10 +10,10 @@ from tickline.operators.features import enrich_single_rows
 from tickline.operators.joins import in_ranges_of
 from tickline.operators.labels import with_labels
 from tickline.operators.packing import SEQUENCE_ARRAYS, pack_date_rows
-from tickline.parallel import side_by_side
+from tickline.parallel import side_by_side, sized_by_cells
 from tickline.plans.corrections import apply_corrections, date_table, store_date_table
 from tickline.sources.keyed_table import KeyedTable
-from tickline.streaming.runner import on_batches
+from tickline.streaming.runner import SMALL_SCANS, on_batches
 
 # Batches are numbered from 0, so this version comes before all of them.
 _UNCORRECTED = -1
@@ -34,12 +34,14 @@ def store_uncorrected(date: DataFrame, labels: DataFrame, settings: Settings) ->
     if settings.storage.is_complete(spark, settings.lake_path(_FIRST_SEQUENCES)):
         return
     store_date_table(date, settings)
-    events, sequences = _derived(date_table(spark, settings).read(), labels, settings)
-    side_by_side(
-        spark,
-        lambda: event_table(spark, settings).overwrite(events, _UNCORRECTED),
-        lambda: sequence_table(spark, settings).overwrite(sequences, _UNCORRECTED),
-    )
+    stored = date_table(spark, settings).read()
+    with sized_by_cells(stored, len(stored.columns)):
+        events, sequences = _derived(stored, labels, settings)
+        side_by_side(
+            spark,
+            lambda: event_table(spark, settings).overwrite(events, _UNCORRECTED, rebalance=False),
+            lambda: sequence_table(spark, settings).overwrite(sequences, _UNCORRECTED, rebalance=False),
+        )
     digests = _with_digest(sequence_table(spark, settings).read()).select("id", "path_id", "digest")
     settings.storage.write(digests, settings.lake_path(_FIRST_SEQUENCES))
 
@@ -62,7 +64,7 @@ def propagate_corrections(
             lambda: sequence_table(spark, settings).update(ids, lambda _: sequences, number),
         )
 
-    return on_batches(corrections, update, "date_corrections", settings, every)
+    return on_batches(corrections, update, "date_corrections", settings, every, SMALL_SCANS)
 
 
 def sequence_changes(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -76,8 +78,10 @@ def sequence_changes(spark: SparkSession, settings: Settings) -> DataFrame:
 
 
 def _derived(date: DataFrame, labels: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """Events and sequences, spread over tasks by product. A product is shuffled as one row, not as its events."""
+    folded = fold_dates(date)
     sequences = with_labels(pack_date_rows(date, settings.max_length, settings.clock), labels)
-    return enrich_single_rows(fold_dates(date), settings.clock), sequences
+    return enrich_single_rows(folded.with_rows(folded.rows.repartition("id")), settings.clock), sequences
 
 
 def _with_digest(sequences: DataFrame) -> DataFrame:
