@@ -8,9 +8,9 @@ from tickline.config import Settings
 from tickline.operators.events import fold_dates
 from tickline.operators.features import enrich_single_rows
 from tickline.operators.feed import ACCEPTED, message_status
-from tickline.parallel import side_by_side
+from tickline.parallel import side_by_side, sized_by_cells
 from tickline.sources.append_table import PERIOD, AppendTable
-from tickline.streaming.runner import on_batches
+from tickline.streaming.runner import SMALL_SCANS, on_batches
 
 
 def event_table(spark: SparkSession, settings: Settings) -> AppendTable:
@@ -51,7 +51,8 @@ def append_enriched_events(date: DataFrame, settings: Settings, every: str | Non
     table, folded = enriched_table(date.sparkSession, settings), fold_dates(date)
 
     def append(rows: DataFrame, number: int) -> None:
-        table.append(enrich_single_rows(folded.with_rows(table.unseen(rows, number)), settings.clock), number)
+        with sized_by_cells(rows, len(folded.names)):
+            table.append(enrich_single_rows(folded.with_rows(table.unseen(rows, number)), settings.clock), number)
 
     rows = folded.rows.withColumn(PERIOD, settings.period(F.zeroifnull(F.array_min("cells"))))
-    return on_batches(rows, append, "enriched_events", settings, every)
+    return on_batches(rows, append, "enriched_events", settings, every, SMALL_SCANS)
