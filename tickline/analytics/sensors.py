@@ -3,22 +3,28 @@
 Statistics cover finite readings only.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickline.functions.batches import to_matrix
 from tickline.functions.clock import PLANT_CLOCK, Clock
 from tickline.functions.expressions import is_finite, without_noise
 from tickline.functions.stations import station_array, station_of
 from tickline.operators.labels import area_under_roc, outcomes_by_value
 from tickline.operators.measurements import Measurements, with_offset_removed
-from tickline.operators.timeline import RankBlocks, Timeline
+from tickline.operators.timeline import Timeline
+from tickline.parallel import ROWS_PER_TASK, tasks_for
 from tickline.sources.workspace import materialize
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
+_IN_TIME = [("tick", "ascending"), ("id", "ascending")]
+
 
 def series(measurements: Measurements, date: DataFrame) -> DataFrame:
     """Every finite reading with its station and tick. Undated readings stay, with a null tick."""
@@ -155,25 +161,54 @@ def _levels(readings: DataFrame, period: Column) -> DataFrame:
 
 
 def control_chart_alarms(
-    measurements: Measurements, date: DataFrame, history: int = 50, sigmas: float = 3.0, block_rows: int = 10_000
+    measurements: Measurements, date: DataFrame, history: int = 50, sigmas: float = 3.0, block_rows: int = 100_000
 ) -> DataFrame:
     """The readings that lie more than `sigmas` standard deviations from the mean of their sensor's last `history`.
 
-    Spark ranks the readings and cuts them into overlapping blocks. Within a block NumPy slides the window,
-    some ten times faster than a window function, which would add up each frame row by row.
+    Spark cuts each station's passes into stretches of about `block_rows` and shuffles them once. Within a stretch
+    NumPy slides the window, some ten times faster than a window function, which would add up each frame row by row.
+    A stretch's first readings lack their history. They are judged afterwards, among the edges of all stretches.
     """
+    passes, sensors = measurements.dated_passes(date)
+
+    def within_stretch(stretch: pa.Table) -> pa.Table:
+        stretch, found = stretch.sort_by(_IN_TIME), []
+        ids, ticks = stretch["id"].to_numpy(), stretch["tick"].to_numpy()
+        by_sensor = to_matrix(stretch["readings"].combine_chunks()).T
+        for sensor, values in zip(sensors[stretch["place"][0].as_py()], by_sensor, strict=True):
+            rows = np.flatnonzero(np.isfinite(values))
+            early = np.arange(len(rows)) < history
+            series = {"sensor": np.full(len(rows), sensor, np.int32), "id": ids[rows], "tick": ticks[rows]}
+            series |= _judged(values[rows], history, sigmas) | {"early": early, "edge": early | early[::-1]}
+            found.append(pa.table(series).filter(series["alarm"] | series["edge"]))
+        return pa.concat_tables(found)
+
+    def across_edges(edges: pa.Table) -> pa.Table:
+        edges = edges.sort_by(_IN_TIME)
+        series = {name: edges[name].to_numpy() for name in edges.column_names}
+        series |= _judged(series["reading"], history, sigmas)
+        return pa.table(series).filter(series["alarm"] & series["early"])
+
+    passes = materialize(passes)
+    count = passes.count()
+    timeline = Timeline.fit(passes, "place", ["tick", "id"], math.ceil(count / block_rows))
+    stretches = timeline.groups(passes, tasks_for(date.sparkSession, count, block_rows, ROWS_PER_TASK))
+    columns = (
+        "sensor int, id bigint, tick bigint, reading double, history_mean double, history_std double, "
+        "alarm boolean, early boolean, edge boolean"
+    )
+    judged = materialize(stretches.applyInArrow(within_stretch, columns))
+    at_edges = judged.where("edge").groupBy("sensor").applyInArrow(across_edges, columns)
+    return measurements.named(judged.where("alarm").union(at_edges).drop("alarm", "early", "edge"))
+
 
-    def alarms(block: pa.Table) -> pa.Table:
-        block = block.sort_by("rank").select(["sensor", "id", "tick", "reading"])
-        values = block.column("reading").to_numpy()
-        # A block's first rows are history only: either borrowed from the block before, or the sensor's very first.
-        histories = sliding_window_view(values[:-1], history) if len(values) > history else np.empty((0, history))
+def _judged(values: np.ndarray, history: int, sigmas: float, rows_at_once: int = 1024) -> dict[str, np.ndarray]:
+    """Consecutive readings with the mean and spread of those before. The first `history` raise no alarm."""
+    mean, std = np.zeros(len(values)), np.zeros(len(values))
+    for start in range(history, len(values), rows_at_once):
+        end = min(start + rows_at_once, len(values))
+        histories = sliding_window_view(values[start - history : end - 1], history)
         offsets = histories - histories[:, :1]
-        mean, std = histories[:, 0] + offsets.mean(axis=1), offsets.std(axis=1, ddof=1)
-        judged = block.slice(history).append_column("history_mean", [mean]).append_column("history_std", [std])
-        return judged.filter((std > 0) & (np.abs(values[history:] - mean) > sigmas * std))
-
-    readings = materialize(measurements.dated_readings(date))
-    ranked = Timeline.fit(readings, "sensor", ["tick", "id"]).with_total(readings, "rank")
-    columns = "sensor int, id bigint, tick bigint, reading double, history_mean double, history_std double"
-    return measurements.named(RankBlocks("sensor", history, block_rows).groups(ranked).applyInArrow(alarms, columns))
+        mean[start:end], std[start:end] = histories[:, 0] + offsets.mean(axis=1), offsets.std(axis=1, ddof=1)
+    alarm = (std > 0) & (np.abs(values - mean) > sigmas * std)
+    return {"reading": values, "history_mean": mean, "history_std": std, "alarm": alarm}

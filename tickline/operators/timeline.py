@@ -86,6 +86,10 @@ class Timeline:
         summed = rows.withColumn(name, total.over(self._window().rowsBetween(Window.unboundedPreceding, 0)))
         return self._plus_earlier_slices(summed, name, rows, total)
 
+    def groups(self, rows: DataFrame, tasks: int) -> GroupedData:
+        """The slices, dealt to so many tasks, for a function that takes one at a time. Their rows are in no order."""
+        return self._sliced(rows).repartition(tasks, *self._slice_key()).groupBy(*self._slice_key())
+
     def _plus_earlier_slices(self, summed: DataFrame, name: str, rows: DataFrame, total: Column) -> DataFrame:
         """Turn a running total within each slice into one within its key, given how a slice's rows add up."""
         if not self.cuts:
@@ -113,7 +117,10 @@ class Timeline:
         return all_of(F.col(name).eqNullSafe(F.col(f"prev_{name}")) for name in self.order)
 
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(self.key, *([_SLICE] if self.cuts else [])).orderBy(*self.order)
+        return Window.partitionBy(*self._slice_key()).orderBy(*self.order)
+
+    def _slice_key(self) -> list[str]:
+        return [self.key, _SLICE] if self.cuts else [self.key]
 
     def _is_cut(self) -> Column:
         return F.col(self.key).isin(sorted({cut[0] for cut in self.cuts}))
@@ -157,10 +164,6 @@ class RankBlocks:
             .drop("_block")
         )
 
-    def groups(self, ranked: DataFrame) -> GroupedData:
-        """The blocks, each with its borrowed rows, for a function that takes one block at a time."""
-        return self._overlapping(ranked).groupBy(self.key, "_block")
-
     def _overlapping(self, ranked: DataFrame) -> DataFrame:
         return ranked.withColumn("_block", F.explode_outer(F.sequence(self._block(), self._block(self.look_back))))
 
